@@ -66,6 +66,7 @@ class OwnFolder(Location):
         super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

@@ -14,3 +14,8 @@ def money_sum(amount: Column | str) -> Column:
 def money_or_zero(amount: Column | str) -> Column:
     """The amount as money, with null as 0."""
     return F.coalesce(amount, F.lit(0)).cast(MONEY)
+
+
+def payment_totals() -> list[Column]:
+    """Aggregates that add up the columns `payments` and `revenue` and keep their names."""
+    return [F.sum("payments").alias("payments"), money_sum("revenue").alias("revenue")]

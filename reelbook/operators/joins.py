@@ -70,11 +70,14 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of `keys` in all of its columns, where null equals null."""
+    if not is_small(keys) and fits_broadcast(rows):
+        # An anti join cannot broadcast its left side, so few rows first pick the keys that concern them.
+        keys = with_keys(keys, rows.select(*keys.columns))
     return _filter_by_keys(rows, keys, "left_anti")
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    others = keys.toDF(*(f"_other_{name}" for name in keys.columns))
+    others = keys.distinct().toDF(*(f"_other_{name}" for name in keys.columns))
     return rows.join(others, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in keys.columns], how)
 
 

@@ -2,9 +2,11 @@
 
 The statements lie in the `sql` folder of the job's package, under the job's name. They say what a
 job returns in the simplest terms, without regard for scale, and the tests hold the jobs to them.
+Within a statement, `$name` stands for the statement of another job.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,4 +14,12 @@ from pathlib import Path
 def plain_sql(job: Callable) -> str | None:
     """The statement for a job with its default parameters, or None if SQL cannot state its result."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    return _expanded(path) if path.exists() else None
+
+
+def _expanded(path: Path) -> str:
+    def statement(name: re.Match) -> str:
+        (other,) = Path(__file__).parent.glob(f"*/sql/{name[1]}.sql")
+        return _expanded(other)
+
+    return re.sub(r"\$(\w+)", statement, path.read_text(encoding="utf-8"))

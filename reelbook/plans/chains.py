@@ -11,7 +11,7 @@ and a film counts in full in each of its categories.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.functions.money import money_sum
+from reelbook.functions.money import money_sum, payment_totals
 from reelbook.operators.joins import lookup, roll_up
 from reelbook.sources.tables import Tables
 
@@ -85,12 +85,8 @@ def revenue_per_film(tables: Tables) -> DataFrame:
 def revenue_per_category(tables: Tables) -> DataFrame:
     """`payments` and `revenue` for every `category` name reached; categories that share a name merge."""
     payments = tables.read("payment", "rental_id", "amount").withColumnRenamed("amount", "revenue")
-    return roll_up(
-        payments.withColumn("payments", F.lit(1)),
-        *payment_to_category(tables),
-        by=["category"],
-        measures=[F.sum("payments").alias("payments"), money_sum("revenue").alias("revenue")],
-    )
+    counted = payments.withColumn("payments", F.lit(1))
+    return roll_up(counted, *payment_to_category(tables), by=["category"], measures=payment_totals())
 
 
 def customer_totals(tables: Tables, *customer_columns: str) -> DataFrame:

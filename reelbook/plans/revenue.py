@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelbook.functions.money import MONEY, money_or_zero, money_sum
+from reelbook.functions.money import MONEY, money_or_zero, money_sum, payment_totals
 from reelbook.functions.rentals import length_bucket
 from reelbook.functions.times import day_of, month_of
 from reelbook.operators.joins import lookup
@@ -37,7 +37,6 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
         tables.read("inventory", "inventory_id", "film_id", "store_id"),
         tables.read("film", "film_id", "rating", "length"),
     ).withColumn("length_bucket", length_bucket())
-    sums = [F.sum("payments").alias("payments"), money_sum("revenue").alias("revenue")]
     # With each customer's few cells in one task, the eight copies that `cube` would shuffle to count
     # distinct customers are made and merged again without leaving it.
     cells = (
@@ -51,9 +50,9 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         cells.groupBy("customer_id", "rolled_up", *CUBE_DIMENSIONS)
-        .agg(*sums)
+        .agg(*payment_totals())
         .groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(*sums, F.count("customer_id").alias("customers"))
+        .agg(*payment_totals(), F.count("customer_id").alias("customers"))
         .select("rolled_up", *CUBE_DIMENSIONS, "payments", "customers", "revenue")
     )
 

@@ -44,10 +44,17 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy can be read column by column and Spark knows its true size, so
     later joins are planned on facts rather than on estimates that grow with every iteration.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stage_in(scratch_folder(rows.sparkSession, "stage"), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage`, but the copy is removed after the block, as a job that never ends needs."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    try:
+        yield _stage_in(folder, rows)
+    finally:
+        folder.remove()
 
 
 def freeze(rows: DataFrame) -> DataFrame:
@@ -67,3 +74,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stage_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

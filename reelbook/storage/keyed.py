@@ -3,10 +3,11 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.operators.joins import without_keys
+from reelbook.operators.joins import with_keys, without_keys
+from reelbook.operators.ranking import top_rows
 from reelbook.storage.tables import Batch, Partitions, StoredTable, partition_name
 
 # A partition is compacted once it has more change folders than this.
@@ -59,6 +60,19 @@ class KeyedTable(StoredTable):
         super().append(self._stamped(rows, remove_if), batch)
         self._compact()
 
+    def newer_than_stored(self, rows: DataFrame, sequence: str) -> DataFrame:
+        """Per key, the row with the greatest `sequence`, unless the stored row's is at least as great.
+
+        Upserting only these rows makes late and repeated deliveries harmless. A stored row whose
+        sequence is null is older than any delivery.
+        """
+        known = with_keys(self.read().where(F.col(sequence).isNotNull()), rows.select(*self.keys))
+        contenders = rows.withColumn("_stored", F.lit(False)).unionByName(
+            known.select(*self.keys, sequence, F.lit(True).alias("_stored")), allowMissingColumns=True
+        )
+        winners = top_rows(contenders, self.keys, [F.desc(sequence), F.desc("_stored")], 1)
+        return winners.where(~F.col("_stored")).select(*rows.columns)
+
     def _stamped(self, rows: DataFrame, remove_if: str | None = None) -> DataFrame:
         stamped = rows.withColumn("_commit", F.lit(self.log.latest().number + 1))
         if remove_if is None:
@@ -73,10 +87,8 @@ class KeyedTable(StoredTable):
             rows = without_keys(rows, changes.select(*self.keys)).unionByName(self._newest(changes))
         return rows.where(~F.col("_removed"))
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        # A key has at most one row per change folder, so no window is larger than their number.
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
-        return changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
+    def _newest(self, changes: DataFrame, sequence: str = "_commit") -> DataFrame:
+        return top_rows(changes, self.keys, [F.desc(sequence)], 1).drop("position")
 
     def _compact(self) -> None:
         """Keep reads cheap, without rewriting a large base for the sake of a few changes."""
