@@ -33,9 +33,11 @@ class Location:
         """The bytes stored here, subfolders included."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def modified_at(self) -> int:
-        """The time of the last change in milliseconds, or 0 where the file system keeps none."""
-        return self._system.getFileStatus(self._path).getModificationTime()
+    def revision(self) -> tuple[int, int] | None:
+        """The time of the last change and the length, or None where the file system keeps neither."""
+        status = self._system.getFileStatus(self._path)
+        revision = (status.getModificationTime(), status.getLen())
+        return revision if any(revision) else None
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.times import day_of
-from reelbook.models.logistic import fit_logistic, with_probability
+from reelbook.models.logistic import LogisticModel
 from reelbook.scratch import stage
 from reelbook.sources.tables import Source, open_tables
 
@@ -24,9 +24,9 @@ def customer_churn_prediction(spark: SparkSession, source: Source, cutoff: date
     """
     rentals = open_tables(spark, source).read("rental", "customer_id", "rental_date").dropna()
     standings = stage(_standings(rentals, cutoff))
-    model = fit_logistic(standings.where(F.col("quarters_back") > 0), FEATURES, "churned")
-    scored = with_probability(standings.where(F.col("quarters_back") == 0), model)
-    return scored.select("customer_id", "past_rentals", "churned", "probability")
+    model = LogisticModel.fit(standings.where(F.col("quarters_back") > 0), FEATURES, "churned")
+    current = standings.where(F.col("quarters_back") == 0)
+    return current.select("customer_id", "past_rentals", "churned", model.probability())
 
 
 def _standings(rentals: DataFrame, cutoff: date) -> DataFrame:

@@ -1,14 +1,13 @@
 """Predicting at checkout whether a rental will come back late."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.rentals import due_at
 from reelbook.functions.times import Moment, is_before
-from reelbook.models.logistic import fit_logistic, with_probability
+from reelbook.models.logistic import LogisticModel
 from reelbook.operators.joins import lookup
 from reelbook.operators.sizing import reusable
 from reelbook.plans import chains
@@ -25,7 +24,7 @@ PRIOR_RENTALS = 4
 class LateReturnModel:
     """A logistic regression on the customer's own punctuality so far and the days that the film allows."""
 
-    regression: PipelineModel
+    regression: LogisticModel
     records: DataFrame
     late_share: float
 
@@ -41,7 +40,7 @@ class LateReturnModel:
         # Each example sees its customer's record without itself, as a new rental will.
         features = _features(F.col("returns") - 1, F.col("late_returns") - late, late_share)
         examples = lookup(cases, records, how="left").withColumns(features)
-        return cls(fit_logistic(examples, FEATURES, "late", weight="rentals"), records, late_share)
+        return cls(LogisticModel.fit(examples, FEATURES, "late", weight="rentals"), records, late_share)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LateReturnModel":
@@ -49,24 +48,22 @@ class LateReturnModel:
         commit = CommitLog(spark, path).latest()
         if not commit.folders:
             raise FileNotFoundError(f"No model is saved at {path}")
-        folder = f"{path}/{commit.folders[0]}"
-        records = spark.read.parquet(f"{folder}/records")
-        return cls(PipelineModel.load(f"{folder}/regression"), records, commit.details["late_share"])
+        records = spark.read.parquet(f"{path}/{commit.folders[0]}")
+        return cls(LogisticModel(**commit.details["regression"]), records, commit.details["late_share"])
 
     def save(self, path: str) -> None:
         """Publish the model, with the customers' records that it needs, in place of any earlier one."""
         log = CommitLog(self.records.sparkSession, path)
         earlier = log.latest()
         folder = log.new_version(earlier)
-        self.regression.save(f"{folder}/regression")
-        self.records.write.parquet(f"{folder}/records")
-        log.publish(earlier, [folder.name], late_share=self.late_share)
+        self.records.write.parquet(str(folder))
+        log.publish(earlier, [folder.name], regression=asdict(self.regression), late_share=self.late_share)
 
     def score(self, rentals: DataFrame) -> DataFrame:
         """Add `probability` to rentals with `customer_id` and `rental_duration`. Strangers count as average."""
         known = lookup(rentals, self.records, how="left")
         featured = known.withColumns(_features(F.col("returns"), F.col("late_returns"), self.late_share))
-        return with_probability(featured, self.regression).select(*rentals.columns, "probability")
+        return featured.select(*rentals.columns, self.regression.probability())
 
 
 def late_return_prediction(

@@ -1,39 +1,42 @@
 """Logistic regression over named numeric columns."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.scratch import staged
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: str, weight: str | None = None) -> PipelineModel:
-    """Learn the chance of a boolean column from non-null features.
-
-    Half an example of each outcome is added as a prior, so that a fit also exists when there are no
-    examples or they all agree.
-    """
-    observed = examples.select(
-        *(F.col(name).cast("double") for name in features),
-        F.col(outcome).cast("double").alias("label"),
-        (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
-    )
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        *(F.lit(0.0).alias(name) for name in features), F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
-    )
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="_features"),
-        LogisticRegression(featuresCol="_features", weightCol="weight", probabilityCol="_chances", regParam=1e-3, tol=1e-4),
-    ]
-    with staged(observed) as rows:
-        return Pipeline(stages=stages).fit(rows.unionByName(prior))
-
-
-def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the predicted chance as `probability`."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("_chances"))[1].alias("probability"))
+@dataclass(frozen=True)
+class LogisticModel:
+    """A fitted model as plain numbers, so that it can be saved as text and applied as a column expression."""
+
+    intercept: float
+    coefficients: dict[str, float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str, weight: str | None = None) -> "LogisticModel":
+        """Learn the chance of a boolean column from non-null features.
+
+        Half an example of each outcome is added as a prior, so that a fit also exists when there are
+        no examples or they all agree.
+        """
+        observed = examples.select(
+            F.array(*features).cast("array<double>").alias("features"),
+            F.col(outcome).cast("double").alias("label"),
+            (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
+        )
+        prior = examples.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * len(features)), "id", F.lit(0.5))
+        with staged(observed) as rows:
+            training = rows.union(prior).withColumn("features", array_to_vector(F.col("features")))
+            fitted = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(training)
+        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+
+    def probability(self) -> Column:
+        """The predicted chance for rows that have the features."""
+        log_odds = sum((F.col(name) * factor for name, factor in self.coefficients.items()), F.lit(self.intercept))
+        return (1 / (1 + F.exp(-log_odds))).alias("probability")

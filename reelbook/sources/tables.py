@@ -62,8 +62,8 @@ def parquet_tables(spark: SparkSession, folder: str) -> Tables:
     def load(table: str) -> DataFrame:
         path = f"{folder}/{table}.parquet"
         try:
-            modified_at = Location(spark, path).modified_at()
-            reader = spark.read.schema(_stored_schema(spark, path, modified_at)) if modified_at else spark.read
+            revision = Location(spark, path).revision()
+            reader = spark.read.schema(_stored_schema(spark, path, revision)) if revision else spark.read
             return reader.parquet(path)
         except Exception as error:
             raise SourceError(f"Cannot read table {table} at {path}") from error
@@ -83,6 +83,6 @@ def catalog_tables(spark: SparkSession, database: str) -> Tables:
 
 
 @lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+def _stored_schema(spark: SparkSession, path: str, revision: tuple[int, int]) -> StructType:
     """Finding a Parquet schema costs a Spark job, so it is remembered until the table changes."""
     return spark.read.parquet(path).schema
