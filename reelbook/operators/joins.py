@@ -6,33 +6,29 @@ few, per value of that column. Small parents are left for Spark to broadcast. Fo
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.operators.sizing import fits_broadcast, is_small
 from reelbook.operators.skew import SALT, hot_keys, key_sample, replicated, salted
+from reelbook.scratch import staged
 
 
 def lookup(rows: DataFrame, *parents: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of each parent in turn. `how` is 'inner', or 'left' to keep unmatched rows.
-
-    A key can be hot although no key before it is, as when one film has very many copies. So a thin
-    sample is sent along the chain ahead of the rows, to see which keys they will meet.
-    """
-    small = [is_small(parent) for parent in parents]
-    few_rows = how == "inner" and not all(small) and fits_broadcast(rows)
-    scouts = None if few_rows or all(small) else key_sample(rows)
-    for parent, parent_is_small in zip(parents, small):
+    """Add the columns of each parent in turn. `how` is 'inner', or 'left' to keep unmatched rows."""
+    large = [hop for hop, parent in enumerate(parents) if not is_small(parent)]
+    few_rows = bool(large) and how == "inner" and fits_broadcast(rows)
+    hot = {} if few_rows else _hot_keys_by_hop(rows, parents, large, how)
+    for hop, parent in enumerate(parents):
         key = _shared_column(rows, parent)
-        if parent_is_small:
-            rows = rows.join(parent, key, how)
-        elif few_rows:
+        if hop in hot:
+            rows = salted(rows, hot[hop]).join(replicated(parent, hot[hop]), [key, SALT], how).drop(SALT)
+        elif few_rows and hop in large:
             rows = _join_few(rows, parent, key)
         else:
-            rows = salted_join(rows, parent, key, hot_keys(scouts, [key]), how)
-        if scouts is not None:
-            scouts = scouts.join(parent, key, how)
+            rows = rows.join(parent, key, how)
     return rows
 
 
@@ -56,13 +52,6 @@ def roll_up(rows: DataFrame, *parents: DataFrame, by: Sequence[str], measures: S
     return rows.groupBy(*by).agg(*measures)
 
 
-def salted_join(rows: DataFrame, parent: DataFrame, key: str, is_hot: Column | None, how: str = "inner") -> DataFrame:
-    """Join on `key`, scattering the rows for which `is_hot` holds over all tasks."""
-    if is_hot is None:
-        return rows.join(parent, key, how)
-    return salted(rows, is_hot).join(replicated(parent, is_hot), [key, SALT], how).drop(SALT)
-
-
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all of its columns, where null equals null."""
     return _filter_by_keys(rows, keys, "left_semi")
@@ -81,6 +70,33 @@ def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(others, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in keys.columns], how)
 
 
+def _hot_keys_by_hop(rows: DataFrame, parents: Sequence[DataFrame], hops: Sequence[int], how: str) -> dict[int, Column]:
+    """Send a thin sample along the chain, to see at which of the given hops the rows will meet hot keys.
+
+    A key can be hot although no key before it is, as when one film has very many copies. Keeping the
+    sample after each hop shows Spark that it is small, so parents are scanned for it but not shuffled.
+    """
+    if not hops:
+        return {}
+    parents = parents[: hops[-1] + 1]
+
+    def keys_ahead(frame: DataFrame, hop: int) -> DataFrame:
+        return frame.select(*(name for name in frame.columns if any(name in parent.columns for parent in parents[hop:])))
+
+    found = {}
+    sample = key_sample(keys_ahead(rows, 0))
+    with ExitStack() as kept:
+        for hop, parent in enumerate(parents):
+            key = _shared_column(sample, parent)
+            if hop < hops[-1]:
+                sample = kept.enter_context(staged(sample))
+            if hop in hops and (is_hot := hot_keys(sample, [key])) is not None:
+                found[hop] = is_hot
+            met = parent if how == "inner" else parent.join(sample, key, "left_semi")
+            sample = keys_ahead(sample.join(met, key, how), hop + 1)
+    return found
+
+
 def _join_few(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Join rows that were within the broadcast limit at the start of the chain, such as a micro-batch.
 

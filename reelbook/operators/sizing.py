@@ -1,4 +1,4 @@
-"""Size checks, so that safeguards for large data cost nothing on small data."""
+"""What Spark knows about rows before computing them, so that safeguards cost nothing on small data."""
 
 import re
 
@@ -38,6 +38,12 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else stage(rows)
 
 
+def has_file_positions(rows: DataFrame) -> bool:
+    """Whether the rows come straight from Parquet files, and so have `_metadata.row_index`."""
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    return hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

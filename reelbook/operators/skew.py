@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.operators.sizing import shuffle_partitions, size_in_bytes
+from reelbook.operators.sizing import has_file_positions, shuffle_partitions, size_in_bytes
 
 HOT_ROWS_SETTING = "spark.reelbook.hotKeyRows"
 DEFAULT_HOT_ROWS = 25_000
@@ -50,11 +50,15 @@ def hot_keys(sample: DataFrame, keys: Sequence[str]) -> Column | None:
 def salted(rows: DataFrame, is_hot: Column) -> DataFrame:
     """Add a salt that scatters the rows of hot keys over all tasks and is 0 for other rows.
 
-    The salt depends on a row's values and its input partition, never on chance or row order. So
-    exact copies are scattered too, and a retried task sends every row where it went before.
+    The salt depends on a row's partition and on its place in its file or else its values, never on
+    chance or on the order of arrival. So exact copies are scattered too, and a retried task sends
+    every row where it went before.
     """
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    scatter = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(_salts(rows)))
+    if has_file_positions(rows):
+        traits = ["_metadata.row_index"]
+    else:
+        traits = [name for name, kind in rows.dtypes if "map<" not in kind]
+    scatter = F.pmod(F.hash(F.spark_partition_id(), *traits), F.lit(_salts(rows)))
     return rows.withColumn(SALT, F.when(is_hot, scatter).otherwise(0))
 
 

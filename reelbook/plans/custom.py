@@ -25,6 +25,11 @@ RENTALS_BY_RATING = """
 """
 
 
+def tables_named_in(text: str) -> list[str]:
+    """The tables whose names occur as words in a query. Only these need to be opened for it."""
+    return sorted(COLUMN_TYPES.keys() & re.findall(r"\w+", text.lower()))
+
+
 def sql_result(
     spark: SparkSession, source: Source, text: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def sql_result(
     as wall-clock time, like the tables' own.
     """
     tables = open_tables(spark, source)
-    for table in COLUMN_TYPES.keys() & re.findall(r"\w+", text.lower()):
+    for table in tables_named_in(text):
         tables.read(table).createOrReplaceTempView(table)
     return spark.sql(text, args={name: _bound(value) for name, value in (parameters or {}).items()})
 

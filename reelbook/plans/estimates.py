@@ -1,12 +1,12 @@
 """Answers with a known error, at a fraction of the memory or work of exact ones."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.money import money_or_zero, money_sum
 from reelbook.functions.times import month_of
 from reelbook.operators.joins import lookup, roll_up
+from reelbook.operators.sizing import has_file_positions
 from reelbook.plans import chains
 from reelbook.scratch import output_folder
 from reelbook.sources.tables import Source, open_tables
@@ -110,8 +110,7 @@ def _draw(payments: DataFrame, one_in: int, seed: int) -> DataFrame:
     A row's place in its Parquet file tells copies apart and does not depend on how a cluster splits
     the files. Other sources have no such place and fall back on Spark's seeded sample.
     """
-    try:
-        ticket = F.xxhash64(F.lit(seed), "payment_id", "_metadata.file_name", "_metadata.row_index")
-        return payments.where(F.pmod(ticket, F.lit(one_in)) == 0)
-    except AnalysisException:
+    if not has_file_positions(payments):
         return payments.sample(1 / one_in, seed)
+    ticket = F.xxhash64(F.lit(seed), "payment_id", "_metadata.file_name", "_metadata.row_index")
+    return payments.where(F.pmod(ticket, F.lit(one_in)) == 0)

@@ -21,11 +21,12 @@ class Tables:
 
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
         self.spark = spark
-        self._load = cache(load)
+        self._load = load
+        self._loaded = cache(load)
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns, or all that the table has, in their declared types."""
-        rows = self._load(table)
+        rows = self._loaded(table)
         found = {name.lower(): kind for name, kind in rows.dtypes}
         if missing := [column for column in columns if column not in found]:
             raise SourceError(f"Table {table} lacks the required column {', '.join(missing)}")
@@ -41,7 +42,11 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same source with some tables swapped, to run a job on one batch or an earlier state."""
-        return Tables(self.spark, lambda table: frames[table] if table in frames else self._load(table))
+        return Tables(self.spark, lambda table: frames[table] if table in frames else self._loaded(table))
+
+    def reopened(self) -> "Tables":
+        """The same source as it is now, including files that were added since it was first read."""
+        return Tables(self.spark, self._load)
 
     def renamed(self, stored_names: Mapping[str, str]) -> "Tables":
         """The same source where it calls tables differently, as in `{"rental_customer": "customer"}`."""

@@ -62,8 +62,8 @@ class StreamJob(ABC):
         )
 
     def tables(self) -> Tables:
-        """The static tables. A folder is opened anew for each micro-batch, so new files in it count."""
-        return open_tables(self.spark, self.source)
+        """The static tables, opened anew for each micro-batch so that files added to them count."""
+        return open_tables(self.spark, self.source).reopened()
 
     def periods(self, rows: DataFrame, *times: Column | str) -> list[date]:
         """The periods that hold any of the rows' times. The calendar bounds their number."""

@@ -45,7 +45,7 @@ class RentalPaymentMatch(StreamJob):
             .dropna(subset=["rental_id", "payment_date"])
         )
         # Matches are recomputed rather than added to, so here the payments can safely be stored first.
-        self._payments.append(payments.withColumn("period", period_of("payment_date", self.period)), batch)
+        self._payments.append(payments.distinct().withColumn("period", period_of("payment_date", self.period)), batch)
 
         at, within = F.coalesce("rental_date", "payment_date"), seconds(self.within_seconds)
         periods = self.periods(rows, at - within, at, at + within)
