@@ -17,8 +17,9 @@ WORD_FEATURES = 2**16
 def film_category_prediction(spark: SparkSession, source: Source, new_from: int = 2020) -> DataFrame:
     """A category for every film released from `new_from` on, and for every film without a known one.
 
-    A naive Bayes model learns from the whole descriptions of all other films. `labelled` says whether
-    the film has a category to check the suggestion against. A film without words gets the commonest.
+    A naive Bayes model learns from the whole descriptions of all other films. It is the complement
+    variant (Rennie et al., 2003), which does not favour large categories. A film without words gets
+    the commonest category. `labelled` says whether there is a category to check the suggestion against.
     """
     tables = open_tables(spark, source)
     labels = chains.named_links(tables).groupBy("film_id").agg(F.collect_set("category_id").alias("labels"))
@@ -30,13 +31,13 @@ def film_category_prediction(spark: SparkSession, source: Source, new_from: int
     is_training = F.col("labelled") & (F.col("release_year").isNull() | (F.col("release_year") < new_from))
     # A film with several categories is shared out between them.
     training = films.where(is_training).select("words", (1 / F.size("labels")).alias("weight"), F.explode("labels").alias("id"))
-    categories = sorted(row.id for row in training.select("id").distinct().collect())
+    categories = [row.id for row in training.groupBy("id").count().orderBy(F.desc("count"), "id").collect()]
     if not categories:
         return films.select("film_id", "labelled", F.lit(None).cast("long").alias("category_id"))
     category_ids = F.lit(categories).cast("array<bigint>")
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True),
-        NaiveBayes(weightCol="weight", smoothing=0.1),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
+        NaiveBayes(modelType="complement", weightCol="weight", smoothing=0.1),
     ]
     model = Pipeline(stages=stages).fit(training.withColumn("label", F.array_position(category_ids, F.col("id")) - 1))
     suggested = F.get(category_ids, F.col("prediction").cast("int"))

@@ -4,13 +4,15 @@ Records are first put into blocks that share a name, a name with one letter left
 phone. Each record is compared with the first of each of its blocks rather than with all the others,
 so the work stays linear even for a very common name or a placeholder address.
 
-A pair is then weighed as in Fellegi and Sunter, "A Theory for Record Linkage" (1969): each field
-multiplies the odds by how much likelier its agreement is for one person than for two. Agreement on
-a rare value therefore counts for much, and on a common one for little.
+A pair is then weighed in the manner of Fellegi and Sunter, "A Theory for Record Linkage" (1969), by
+how likely its agreements are for one person, for two people of one household, and for strangers.
+Strangers agree as often as a value is common, so a rare value counts for much and a common one for little.
 """
 
 import unicodedata
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +23,26 @@ from reelbook.operators.sizing import reusable
 from reelbook.scratch import stage
 from reelbook.sources.tables import Source, Tables, open_tables
 
-# The assumed share of records that have another record of the same person.
-DUPLICATE_SHARE = 0.1
-# By edits between two names: the chance of that for one person, and how many spellings lie so near.
-NAME_EDITS = {0: (0.80, 1), 1: (0.14, 2), 2: (0.04, 20)}
-NAME_CHANGED = 0.02
-# The chance that one person gives the same email, or the same phone, twice.
-CONTACT_KEPT = 0.5
-# How many other people, such as family, share an ordinary email or phone on average.
-CONTACT_SHARERS = 0.05
+MAX_EDITS = 2
+
+
+class Relation(NamedTuple):
+    """What is assumed about two records that are related in some way."""
+
+    # The share of records that have such a partner.
+    share: float
+    # The chance that the names are 0, 1, 2 or more edits apart.
+    name_edits: tuple[float, float, float, float]
+    # The chance that the emails are equal, and likewise the phones.
+    same_contact: float
+
+
+ONE_PERSON = Relation(share=0.1, name_edits=(0.80, 0.14, 0.04, 0.02), same_contact=0.5)
+ONE_HOUSEHOLD = Relation(share=0.1, name_edits=(0.005, 0.005, 0.01, 0.98), same_contact=0.3)
+# For every namesake, about this many strangers have a name 0, 1 or 2 edits away.
+NEAR_NAMES = (1, 2, 20)
+# The chance that some stranger has an otherwise private email or phone, by a slip or a reissued number.
+STRAY_CONTACT = 0.001
 
 # Accented Latin capitals and their plain letters.
 _ACCENTED = "".join(
@@ -49,19 +62,20 @@ def fuzzy_person_matching(spark: SparkSession, source: Source, min_probability:
     people = stage(_with_frequencies(stage(_people(open_tables(spark, source)))))
     details = people.select("person", F.struct("*").alias("details"))
     pairs = lookup(reusable(_candidates(people)), details.toDF("person", "a"), details.toDF("match", "b"))
-    edits = F.nullif(F.levenshtein("a.spelling", "b.spelling", max(NAME_EDITS)), F.lit(-1))
-    odds = _odds(people.count())
-    scored = pairs.withColumn("name_edits", edits).select(
+    evidence = {
+        "name_edits": F.nullif(F.levenshtein("a.spelling", "b.spelling", MAX_EDITS), F.lit(-1)),
+        "same_email": F.col("a.email") == F.col("b.email"),
+        "same_phone": F.col("a.phone") == F.col("b.phone"),
+    }
+    scored = pairs.withColumns(evidence).select(
         "person.role",
         F.col("person.id").alias("person_id"),
         "a.name",
         F.col("match.role").alias("match_role"),
         F.col("match.id").alias("match_id"),
         F.col("b.name").alias("match_name"),
-        "name_edits",
-        (F.col("a.email") == F.col("b.email")).alias("same_email"),
-        (F.col("a.phone") == F.col("b.phone")).alias("same_phone"),
-        (odds / (1 + odds)).alias("probability"),
+        *evidence,
+        _probability(people.count()).alias("probability"),
     )
     return scored.where(F.col("probability") >= min_probability)
 
@@ -124,22 +138,31 @@ def _candidates(people: DataFrame) -> DataFrame:
     return lookup(members, shared).where(F.col("person") != F.col("match")).select("person", "match").distinct()
 
 
-def _odds(population: int) -> Column:
-    """The odds that the records `a` and `b` are one person."""
+def _probability(population: int) -> Column:
+    """The chance that the records `a` and `b` are one person."""
+    one_person, one_household = (
+        _likelihood(relation.name_edits, relation.same_contact, relation.same_contact) * relation.share / population
+        for relation in (ONE_PERSON, ONE_HOUSEHOLD)
+    )
+    # Strangers with this name: those to expect from its two parts, and those actually seen.
+    namesakes = (_others("first") + 1) / population * (_others("last") + 1) + _others("spelling")
+    strangers = _likelihood(
+        [*(F.least(near * namesakes / population, F.lit(1.0)) for near in NEAR_NAMES), 1.0],
+        *((_others(field) + STRAY_CONTACT) / population for field in ("email", "phone")),
+    )
+    return one_person / (one_person + one_household + strangers)
+
 
-    def commoner(field: str) -> Column:
-        return F.greatest(f"a.{field}_count", f"b.{field}_count")
+def _likelihood(name_edits: Sequence[Column | float], same_email: Column | float, same_phone: Column | float) -> Column:
+    """The chance of a pair's evidence, given the chance of each kind. A missing field is no evidence."""
+    has_names = F.col("a.spelling").isNotNull() & F.col("b.spelling").isNotNull()
+    by_edits = F.get(F.array(*map(F.lit, name_edits)), F.coalesce("name_edits", F.lit(MAX_EDITS + 1)))
+    likelihood = F.when(has_names, by_edits).otherwise(1.0)
+    for agrees, chance in ((F.col("same_email"), same_email), (F.col("same_phone"), same_phone)):
+        likelihood *= F.when(agrees, chance).when(~agrees, 1 - chance).otherwise(1.0)
+    return likelihood
 
-    def others(field: str) -> Column:
-        return F.greatest(commoner(field) - 2, F.lit(0))
 
-    namesakes = commoner("first") / population * commoner("last") + others("spelling")
-    name = F.when(F.col("a.spelling").isNull() | F.col("b.spelling").isNull(), 1.0)
-    for edits, (chance, spellings) in NAME_EDITS.items():
-        name = name.when(F.col("name_edits") == edits, chance / F.least(spellings * namesakes / population, F.lit(1.0)))
-    odds = name.otherwise(NAME_CHANGED) * DUPLICATE_SHARE / population
-    for field in ("email", "phone"):
-        agrees = F.col(f"a.{field}") == F.col(f"b.{field}")
-        agreement = CONTACT_KEPT * population / (CONTACT_SHARERS + others(field))
-        odds *= F.when(agrees, agreement).when(~agrees, 1 - CONTACT_KEPT).otherwise(1.0)
-    return odds
+def _others(field: str) -> Column:
+    """How many records beyond a pair's worth have the commoner of the two values."""
+    return F.greatest(f"a.{field}_count", f"b.{field}_count", F.lit(2)) - 2

@@ -36,13 +36,13 @@ def customer_segments(
     customers = stage(
         activity.join(paid, "customer_id", "left").withColumn("total", money_or_zero("total")).select("customer_id", *MEASURES)
     )
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     point = _standardised(customers)
     cells = customers.groupBy(*(F.floor(axis * GRID_STEPS) for axis in point)).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
     )
     with staged(cells.select("features", "weight")) as weighted:
+        if len(weighted.take(2)) < 2:
+            return customers.withColumn("segment", F.lit(0))
         k_means = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.01)
         model = k_means.fit(weighted)
     return model.transform(customers.withColumn("features", array_to_vector(F.array(*point)))).drop("features")
@@ -52,4 +52,4 @@ def _standardised(customers: DataFrame) -> list[Column]:
     """Each measure's logarithm, scaled to mean 0 and variance 1 over all customers; 0 if constant."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = customers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    return [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
+    return [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]

@@ -31,7 +31,8 @@ def top_ranks(rows: DataFrame, groups: Sequence[str], value: str, limit: int) ->
     greatest_first = [F.desc("_tie.value")]
     best = top_rows(_tie_sizes(rows, tie).withColumn("_group", F.col("_tie.group")), ["_group"], greatest_first, limit)
     rank = _rows_before(Window.partitionBy("_group").orderBy(*greatest_first)) + 1
-    return lookup(rows.withColumn("_tie", tie), best.select("_tie", rank.alias("rnk"))).select(*rows.columns, "rnk")
+    ranks = best.select("_tie", rank.alias("rnk")).where(F.col("rnk") <= limit)
+    return lookup(rows.withColumn("_tie", tie), ranks).select(*rows.columns, "rnk")
 
 
 def top_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
