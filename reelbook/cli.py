@@ -6,16 +6,15 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from reelbook.exporting.batch import export_batch, export_standard_reports
+from reelbook.exporting.batch import export_sql_reports, export_standard_reports
 from reelbook.exporting.formats import FORMATS
 from reelbook.exporting.results import export_result
 from reelbook.jobs import BATCH_JOBS, STREAM_JOBS
-from reelbook.plans.custom import sql_result, tables_named_in
+from reelbook.plans.custom import read_reports
 from reelbook.session import build_session
 from reelbook.sources.database import Database
 from reelbook.sources.tables import SourceError, Tables, catalog_tables, parquet_tables
@@ -46,10 +45,8 @@ def _export(spark: SparkSession, tables: Tables, arguments: Namespace) -> None:
 
 
 def _export_sql(spark: SparkSession, tables: Tables, arguments: Namespace) -> None:
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in arguments.files}
-    tables.require({table: () for text in texts.values() for table in tables_named_in(text)})
-    reports = {label: partial(sql_result, spark, tables, text, dict(arguments.set)) for label, text in texts.items()}
-    export_batch(spark, reports, arguments.output, arguments.format)
+    reports = {label: report for path in arguments.files for label, report in read_reports(path).items()}
+    export_sql_reports(spark, tables, reports, arguments.output, arguments.format, dict(arguments.set))
 
 
 def _run(spark: SparkSession, tables: Tables, arguments: Namespace) -> None:
@@ -120,8 +117,8 @@ def _parser() -> ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     commands.add_parser("export", parents=[files], help="export the standard reports").set_defaults(action=_export)
 
-    sql = commands.add_parser("sql", parents=[files], help="export SQL files as one batch of reports")
-    sql.add_argument("files", nargs="+", type=Path, help="one query per file, labelled by the file's name")
+    sql = commands.add_parser("sql", parents=[files], help="export your own SQL reports as one batch")
+    sql.add_argument("files", nargs="+", type=Path, help="a file with one query, or a TOML file of reports")
     sql.add_argument("--set", **pairs, help="the text for a :NAME marker")
     sql.set_defaults(action=_export_sql)
 

@@ -12,19 +12,20 @@ be started again.
 import logging
 import time
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelbook.concurrency import DEFAULT_CONCURRENCY, run_each
 from reelbook.exporting.formats import WrittenResult, check_format, check_label, write_result
+from reelbook.plans import chains
+from reelbook.plans.custom import Parameters, SqlReport
 from reelbook.plans.standard import STANDARD_REPORTS, top_category_revenue
-from reelbook.scratch import output_folder
+from reelbook.scratch import cached, output_folder
 from reelbook.sources.schemas import REPORT_COLUMNS
 from reelbook.sources.tables import Source, open_tables
 from reelbook.storage.commits import CommitLog
@@ -33,7 +34,9 @@ log = logging.getLogger(__name__)
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
-SUMMARY_SCHEMA = "position int, question string, rows_returned bigint, execution_time double, status string, error string"
+SUMMARY_SCHEMA = (
+    "position int, question string, rows_returned bigint, execution_time double, status string, error string"
+)
 
 Report = Callable[[], DataFrame]
 
@@ -87,7 +90,7 @@ def export_batch(
     reports: Mapping[str, Report],
     output: str,
     file_format: str = "parquet",
-    concurrency: int = 8,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> ExportedBatch:
     """Build and write each report under its label, then the summary, replacing the previous run.
 
@@ -115,7 +118,7 @@ def export_batch(
         log.info("%s: %d rows in %.4f s", label, written.row_count, seconds)
         return Outcome(written, seconds)
 
-    outcomes = dict(zip(reports, _run_each(spark, attempt, list(reports), concurrency)))
+    outcomes = dict(zip(reports, run_each(spark, attempt, reports, concurrency)))
     summary = write_result(_summary(spark, outcomes), output, f"{run}/summary", file_format)
     results = {label: asdict(outcome.written) for label, outcome in outcomes.items() if outcome.written}
     commits.publish(previous, [run], summary=asdict(summary), results=results)
@@ -139,22 +142,32 @@ def export_standard_reports(
         f"Exercise {position}": partial(report, spark, tables, **options.get(report, {}))
         for position, report in enumerate(STANDARD_REPORTS, start=1)
     }
-    summary = export_batch(spark, reports, output, file_format).summary()
-    return summary.select("position", "question", "rows_returned", "status")
-
-
-def _run_each(
-    spark: SparkSession, attempt: Callable[[str], Outcome], labels: list[str], concurrency: int
-) -> list[Outcome]:
-    if concurrency == 1:
-        return [attempt(label) for label in labels]
-    pool = ThreadPoolExecutor(concurrency, thread_name_prefix="report")
-    try:
-        # Each report gets its own copy of the caller's job group and scheduler pool.
-        running = [pool.submit(inheritable_thread_target(spark)(attempt), label) for label in labels]
-        return [report.result() for report in running]
-    finally:
-        pool.shutdown(cancel_futures=True)
+    # Two reports start from the rentals per film, and both find them in the cache.
+    with cached(chains.rentals_per_film(tables)):
+        run = export_batch(spark, reports, output, file_format)
+    return run.summary().select("position", "question", "rows_returned", "status")
+
+
+def export_sql_reports(
+    spark: SparkSession,
+    source: Source,
+    reports: Mapping[str, SqlReport],
+    output: str,
+    file_format: str = "parquet",
+    parameters: Parameters | None = None,
+) -> ExportedBatch:
+    """Export users' own reports as one batch. If the source is unreachable, nothing is written.
+
+    Where reports create datasets, all run one after another, so that later ones can read those too.
+    """
+    tables = open_tables(spark, source)
+    tables.require({table: () for report in reports.values() for table in report.known_tables()})
+    builders = {
+        label: partial(report.result, spark, tables, f"{output}/stored", parameters)
+        for label, report in reports.items()
+    }
+    in_turn = any(report.datasets for report in reports.values())
+    return export_batch(spark, builders, output, file_format, 1 if in_turn else DEFAULT_CONCURRENCY)
 
 
 def _summary(spark: SparkSession, outcomes: Mapping[str, Outcome]) -> DataFrame:

@@ -71,8 +71,8 @@ def export_catalog(spark: SparkSession, source: Source, output: str | None = Non
 def export_films(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export all films with their descriptions as CSV under the label 'films', and return them as read back."""
     output = output_folder(spark, output, "exports")
-    films = open_tables(spark, source).read("film", "film_id", "title", "description", "rental_rate", "length", "rating")
-    export_result(films, output, "films", "csv")
+    columns = ["film_id", "title", "description", "rental_rate", "length", "rating"]
+    export_result(open_tables(spark, source).read("film", *columns), output, "films", "csv")
     return read_export(spark, output, "films")
 
 

@@ -10,6 +10,11 @@ def length_bucket(low: int = 60, high: int = 120) -> Column:
     return F.when(length < low, "short").when(length <= high, "medium").when(length > high, "long")
 
 
+def is_unreturned_at(moment: Column) -> Column:
+    """Whether a rental's `return_date` is missing or lies strictly after the moment."""
+    return F.col("return_date").isNull() | (F.col("return_date") > moment)
+
+
 def due_at() -> Column:
     """When a copy must be back: `rental_date` plus the film's `rental_duration` in days."""
     return F.col("rental_date") + F.make_dt_interval(F.col("rental_duration"))

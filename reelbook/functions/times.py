@@ -9,6 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelbook.functions.columns import as_column
+
 Moment = str | date | datetime
 
 
@@ -19,7 +21,7 @@ def wall_clock(moment: Moment) -> Column:
 
 def day_of(time: Column | str) -> Column:
     """The calendar day."""
-    return (F.col(time) if isinstance(time, str) else time).cast("date")
+    return as_column(time).cast("date")
 
 
 def period_of(time: Column | str, period: str) -> Column:
@@ -54,6 +56,16 @@ def whole_days(duration: Column) -> Column:
     return F.extract(F.lit("DAY"), duration).cast("long")
 
 
+def in_days(duration: Column) -> Column:
+    """A duration as a number of days, with its fraction."""
+    return duration.cast("decimal(20,6)").cast("double") / (24 * 60 * 60)
+
+
 def is_before(time: str, moment: Moment) -> Column:
     """Whether the column lies before the moment. Null gives false, so the negation holds the rest."""
     return F.col(time).isNotNull() & (F.col(time) < wall_clock(moment))
+
+
+def is_within(time: str, start: Moment, stop: Moment) -> Column:
+    """Whether the column lies at or after `start` and before `stop`. Null gives false."""
+    return is_before(time, stop) & (F.col(time) >= wall_clock(start))

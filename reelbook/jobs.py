@@ -5,7 +5,19 @@ from reelbook.maintenance import payments as payment_upkeep
 from reelbook.maintenance import rentals as rental_upkeep
 from reelbook.maintenance import revenue as revenue_upkeep
 from reelbook.models import categories, churn, demand, late_returns, person_matching, recommendations, segments
-from reelbook.plans import audits, baskets, custom, customers, estimates, films, networks, rentals, revenue, standard
+from reelbook.plans import (
+    audits,
+    baskets,
+    custom,
+    customers,
+    estimates,
+    films,
+    networks,
+    rentals,
+    revenue,
+    standard,
+    stock,
+)
 from reelbook.streaming.matching import RentalPaymentMatch
 from reelbook.streaming.open_rentals import OpenRentals
 from reelbook.streaming.revenue import CategoryRevenue, DailyStoreRevenue
@@ -36,10 +48,14 @@ BATCH_JOBS = {
         rentals.underpaid_rentals,
         rentals.overdue_rentals,
         rentals.overlapping_rentals,
+        rentals.return_punctuality,
+        stock.films_in_stock,
+        stock.copy_utilization,
         audits.source_table_profile,
         audits.join_key_audit,
         audits.revenue_reconciliation,
         audits.duplicate_payment_audit,
+        audits.slipped_decimal_audit,
         baskets.also_rented_films,
         baskets.category_association_rules,
         networks.duplicate_customer_clusters,

@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.functions.times import Moment, is_before, wall_clock
+from reelbook.functions.times import Moment, is_before, is_within, wall_clock
 from reelbook.maintenance.marks import from_mark, to_mark
 from reelbook.operators.joins import with_keys, without_keys
 from reelbook.operators.running import following, running, sum_before
@@ -58,7 +58,7 @@ class RentalCopy:
             return
         step = (to_mark(last) - to_mark(first)) // batches + 1
         for start, stop in pairwise(to_mark(first) + step * index for index in range(batches + 1)):
-            changes = feed.where(~is_before("received_at", from_mark(start)) & is_before("received_at", from_mark(stop)))
+            changes = feed.where(is_within("received_at", from_mark(start), from_mark(stop)))
             self.store(self.new_states(changes), Batch("received_at", start) if start > resume_at else None)
 
     def read(self) -> DataFrame:

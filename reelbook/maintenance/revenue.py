@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.money import payment_totals
-from reelbook.functions.times import Moment, is_before, month_of
+from reelbook.functions.times import Moment, is_before, is_within, month_of
 from reelbook.maintenance.marks import from_mark, to_mark
 from reelbook.operators.joins import lookup
 from reelbook.plans import chains
@@ -92,7 +92,7 @@ class PaymentFacts:
         """Write the month that holds the given day again, reading only its payments and touching no other."""
         first = month.replace(day=1)
         following = (first + timedelta(days=31)).replace(day=1)
-        payments = tables.read("payment").where(~is_before("payment_date", first) & is_before("payment_date", following))
+        payments = tables.read("payment").where(is_within("payment_date", first, following))
         self._table.replace_partitions(_facts(tables.replacing(payment=payments)), [first])
 
     def read(self) -> DataFrame:

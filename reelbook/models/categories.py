@@ -30,7 +30,8 @@ def film_category_prediction(spark: SparkSession, source: Source, new_from: int
     )
     is_training = F.col("labelled") & (F.col("release_year").isNull() | (F.col("release_year") < new_from))
     # A film with several categories is shared out between them.
-    training = films.where(is_training).select("words", (1 / F.size("labels")).alias("weight"), F.explode("labels").alias("id"))
+    weight = 1 / F.size("labels")
+    training = films.where(is_training).select("words", weight.alias("weight"), F.explode("labels").alias("id"))
     categories = [row.id for row in training.groupBy("id").count().orderBy(F.desc("count"), "id").collect()]
     if not categories:
         return films.select("film_id", "labelled", F.lit(None).cast("long").alias("category_id"))

@@ -1,15 +1,16 @@
 """Predicting at checkout whether a rental will come back late."""
 
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelbook.functions.columns import sums
 from reelbook.functions.rentals import due_at
 from reelbook.functions.times import Moment, is_before
 from reelbook.models.logistic import LogisticModel
 from reelbook.operators.joins import lookup
-from reelbook.operators.sizing import reusable
 from reelbook.plans import chains
 from reelbook.scratch import output_folder, stage
 from reelbook.sources.tables import Source, open_tables
@@ -29,21 +30,27 @@ class LateReturnModel:
     late_share: float
 
     @classmethod
-    def fit(cls, finished: DataFrame) -> "LateReturnModel":
+    def fit(cls, finished: DataFrame) -> Self:
         """Learn from rentals with `customer_id`, `rental_duration` and a known outcome `late`."""
         cases = stage(finished.groupBy("customer_id", "rental_duration", "late").agg(F.count("*").alias("rentals")))
         late = F.col("late").cast("int")
         tallies = [F.sum("rentals").alias("returns"), F.sum(late * F.col("rentals")).alias("late_returns")]
         overall = cases.agg(*tallies).fillna(0).first()
         late_share = (overall.late_returns + 0.5) / (overall.returns + 1)
-        records = cases.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*tallies)
+        records = stage(cases.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*tallies))
+        # Customers with equal records give equal examples, so the fit sees few rows however many there are.
+        examples = (
+            lookup(cases, records, how="left")
+            .groupBy("returns", "late_returns", "rental_duration", "late")
+            .agg(*sums("rentals"))
+        )
         # Each example sees its customer's record without itself, as a new rental will.
         features = _features(F.col("returns") - 1, F.col("late_returns") - late, late_share)
-        examples = lookup(cases, records, how="left").withColumns(features)
-        return cls(LogisticModel.fit(examples, FEATURES, "late", weight="rentals"), records, late_share)
+        regression = LogisticModel.fit(examples.withColumns(features), FEATURES, "late", weight="rentals")
+        return cls(regression, records, late_share)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LateReturnModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """The model last saved at a path."""
         commit = CommitLog(spark, path).latest()
         if not commit.folders:
@@ -76,16 +83,19 @@ def late_return_prediction(
     tables = open_tables(spark, source)
     rentals = tables.read("rental", "rental_id", "customer_id", "inventory_id", "rental_date", "return_date")
     allowances = tables.read("film", "film_id", "rental_duration").dropna()
-
-    def with_outcome(rows: DataFrame) -> DataFrame:
-        timed = lookup(rows.where(F.col("rental_date").isNotNull()), chains.copy_films(tables), allowances)
-        return timed.select("rental_id", "customer_id", "rental_duration", (F.col("return_date") > due_at()).alias("late"))
-
-    finished = rentals.where(is_before("rental_date", cutoff) & is_before("return_date", cutoff))
-    model = LateReturnModel.fit(with_outcome(finished))
+    outcomes = stage(
+        lookup(rentals.where(F.col("rental_date").isNotNull()), chains.copy_films(tables), allowances).select(
+            "rental_id",
+            "customer_id",
+            "rental_duration",
+            (F.col("return_date") > due_at()).alias("late"),
+            is_before("rental_date", cutoff).alias("was_taken"),
+            is_before("return_date", cutoff).alias("was_back"),
+        )
+    )
+    model = LateReturnModel.fit(outcomes.where(F.col("was_taken") & F.col("was_back")))
     model.save(output_folder(spark, output, "late-return-model"))
-    recent = reusable(with_outcome(rentals.where(~is_before("rental_date", cutoff))))
-    return model.score(recent).select("rental_id", "late", "probability")
+    return model.score(outcomes.where(~F.col("was_taken"))).select("rental_id", "late", "probability")
 
 
 def _features(returns: Column, late_returns: Column, late_share: float) -> dict[str, Column]:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.scratch import staged
+from reelbook.scratch import scratch_scope, stage
 
 
 @dataclass(frozen=True)
@@ -19,7 +20,7 @@ class LogisticModel:
     coefficients: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str, weight: str | None = None) -> "LogisticModel":
+    def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str, weight: str | None = None) -> Self:
         """Learn the chance of a boolean column from non-null features.
 
         Half an example of each outcome is added as a prior, so that a fit also exists when there are
@@ -31,8 +32,8 @@ class LogisticModel:
             (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
         )
         prior = examples.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * len(features)), "id", F.lit(0.5))
-        with staged(observed) as rows:
-            training = rows.union(prior).withColumn("features", array_to_vector(F.col("features")))
+        with scratch_scope():
+            training = stage(observed).union(prior).withColumn("features", array_to_vector(F.col("features")))
             fitted = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(training)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 

@@ -1,7 +1,7 @@
 """Finding customers, actors and staff who are probably one person.
 
 Records are first put into blocks that share a name, a name with one letter left out, an email or a
-phone. Each record is compared with the first of each of its blocks rather than with all the others,
+phone. Each record is compared with one member of each of its blocks rather than with all the others,
 so the work stays linear even for a very common name or a placeholder address.
 
 A pair is then weighed in the manner of Fellegi and Sunter, "A Theory for Record Linkage" (1969), by
@@ -17,9 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelbook.functions.columns import computed_once
 from reelbook.functions.text import email_key, full_name, phone_key
 from reelbook.operators.joins import lookup
-from reelbook.operators.sizing import reusable
 from reelbook.scratch import stage
 from reelbook.sources.tables import Source, Tables, open_tables
 
@@ -45,9 +45,8 @@ NEAR_NAMES = (1, 2, 20)
 STRAY_CONTACT = 0.001
 
 # Accented Latin capitals and their plain letters.
-_ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x180)) if letter.isupper() and unicodedata.normalize("NFD", letter) != letter
-)
+_CAPITALS = filter(str.isupper, map(chr, range(0xC0, 0x180)))
+_ACCENTED = "".join(letter for letter in _CAPITALS if not unicodedata.is_normalized("NFD", letter))
 _PLAIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 _COMPARED = ("first", "last", "spelling", "email", "phone")
 
@@ -60,22 +59,26 @@ def fuzzy_person_matching(spark: SparkSession, source: Source, min_probability:
     them. `name_edits` ignores case, accents and punctuation, and is null beyond two edits.
     """
     people = stage(_with_frequencies(stage(_people(open_tables(spark, source)))))
-    details = people.select("person", F.struct("*").alias("details"))
-    pairs = lookup(reusable(_candidates(people)), details.toDF("person", "a"), details.toDF("match", "b"))
-    evidence = {
-        "name_edits": F.nullif(F.levenshtein("a.spelling", "b.spelling", MAX_EDITS), F.lit(-1)),
-        "same_email": F.col("a.email") == F.col("b.email"),
-        "same_phone": F.col("a.phone") == F.col("b.phone"),
-    }
-    scored = pairs.withColumns(evidence).select(
-        "person.role",
-        F.col("person.id").alias("person_id"),
+    record = F.struct("role", "id", "name", *_COMPARED, *(f"{field}_count" for field in _COMPARED))
+    details = people.select("person", record)
+    pairs = lookup(stage(_candidates(people)), details.toDF("person", "one"), details.toDF("match", "other"))
+    compared = (
+        pairs.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b"))
+        .withColumn("name_edits", computed_once(F.levenshtein("a.spelling", "b.spelling", MAX_EDITS)))
+        .withColumn("name_edits", F.nullif("name_edits", F.lit(-1)))
+        .withColumns({f"same_{field}": F.col(f"a.{field}") == F.col(f"b.{field}") for field in ("email", "phone")})
+    )
+    scored = compared.select(
+        "a.role",
+        F.col("a.id").alias("person_id"),
         "a.name",
-        F.col("match.role").alias("match_role"),
-        F.col("match.id").alias("match_id"),
+        F.col("b.role").alias("match_role"),
+        F.col("b.id").alias("match_id"),
         F.col("b.name").alias("match_name"),
-        *evidence,
-        _probability(people.count()).alias("probability"),
+        "name_edits",
+        "same_email",
+        "same_phone",
+        computed_once(_probability(people.count())).alias("probability"),
     )
     return scored.where(F.col("probability") >= min_probability)
 
@@ -92,7 +95,9 @@ def _people(tables: Tables) -> DataFrame:
         (rows.withColumnRenamed(f"{role}_id", "id").withColumn("role", F.lit(role)) for role, rows in lists.items()),
     )
     return people.select(
-        F.struct("role", "id").alias("person"),
+        "role",
+        "id",
+        F.xxhash64("role", "id").alias("person"),
         full_name().alias("name"),
         _letters("first_name").alias("first"),
         _letters("last_name").alias("last"),
@@ -112,7 +117,7 @@ def _with_frequencies(people: DataFrame) -> DataFrame:
 
 
 def _candidates(people: DataFrame) -> DataFrame:
-    """Each `person` with the first record, `match`, of each block that they are in.
+    """Each `person` with the representative, `match`, of each block that they are in.
 
     Names one edit apart have a variant in common: the name itself, or the name less one letter. Where
     more than two records share an email or phone, it also forms finer blocks together with the name.
@@ -127,7 +132,7 @@ def _candidates(people: DataFrame) -> DataFrame:
         for field in ("email", "phone")
         for name in names
     ]
-    members = reusable(
+    members = stage(
         people.withColumn("omitted", F.explode(F.sequence(F.lit(1), F.coalesce(F.length(spelling), F.lit(0)) + 1)))
         .select("person", F.explode(F.array(*names, *contacts, *refined)).alias("block"))
         .dropna()

@@ -36,10 +36,9 @@ def film_recommendations(
 ) -> DataFrame:
     """Films that each personal account had not rented by `cutoff`, best first, stored as a table at `output`."""
     tables = open_tables(spark, source)
-    rentals = tables.read("rental", "customer_id", "inventory_id", "rental_date").where(is_before("rental_date", cutoff))
-    rented = lookup(rentals.drop("rental_date"), chains.personal_accounts(tables), chains.copy_films(tables))
+    earlier = tables.replacing(rental=tables.read("rental").where(is_before("rental_date", cutoff)))
     table = StoredTable(spark, output_folder(spark, output, "recommendations"))
-    table.replace(recommend(rented.select("customer_id", "film_id").dropna().distinct(), limit))
+    table.replace(recommend(chains.films_rented_by_people(earlier), limit))
     return table.read()
 
 

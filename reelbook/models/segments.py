@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.money import money_or_zero, money_sum
 from reelbook.functions.times import day_of
-from reelbook.scratch import stage, staged
+from reelbook.scratch import stage
 from reelbook.sources.tables import Source, open_tables
 
 MEASURES = ("rentals", "total", "idle_days")
@@ -32,19 +32,19 @@ def customer_segments(
         .groupBy("customer_id")
         .agg(F.count("*").alias("rentals"), F.datediff(F.lit(today), day_of(F.max("rental_date"))).alias("idle_days"))
     )
-    paid = tables.read("payment", "customer_id", "amount").groupBy("customer_id").agg(money_sum("amount").alias("total"))
-    customers = stage(
-        activity.join(paid, "customer_id", "left").withColumn("total", money_or_zero("total")).select("customer_id", *MEASURES)
-    )
+    payments = tables.read("payment", "customer_id", "amount")
+    paid = payments.groupBy("customer_id").agg(money_sum("amount").alias("total"))
+    figures = activity.join(paid, "customer_id", "left").withColumn("total", money_or_zero("total"))
+    customers = stage(figures.select("customer_id", *MEASURES))
     point = _standardised(customers)
     cells = customers.groupBy(*(F.floor(axis * GRID_STEPS) for axis in point)).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
     )
-    with staged(cells.select("features", "weight")) as weighted:
-        if len(weighted.take(2)) < 2:
-            return customers.withColumn("segment", F.lit(0))
-        k_means = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.01)
-        model = k_means.fit(weighted)
+    weighted = stage(cells.select("features", "weight"))
+    if len(weighted.take(2)) < 2:
+        return customers.withColumn("segment", F.lit(0))
+    k_means = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.01)
+    model = k_means.fit(weighted)
     return model.transform(customers.withColumn("features", array_to_vector(F.array(*point)))).drop("features")
 
 

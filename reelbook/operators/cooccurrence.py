@@ -92,7 +92,8 @@ def _best_through_giants(masks: DataFrame, limit: int, min_shared: int, tile_siz
         .where(F.bit_get("item", "basket") == 1)
         .withColumn("mask", F.lit(0))
     )
-    related = _shared_baskets(kinds_by_giant, min_shared, tile_size).union(kinds.select("item", "item", F.bit_count("item")))
+    with_itself = kinds.select("item", "item", F.bit_count("item"))
+    related = _shared_baskets(kinds_by_giant, min_shared, tile_size).union(with_itself)
     lowest_ids = top_rows(masks, ["mask"], ["item"], limit + 1).select("mask", "item").toDF("partner_mask", "partner")
     candidates = lookup(stage(related.toDF("mask", "partner_mask", "shared")), lowest_ids)
     best = top_rows(candidates, ["mask"], [F.desc("shared"), "partner"], limit + 1).select("mask", "partner", "shared")

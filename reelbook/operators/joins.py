@@ -1,64 +1,62 @@
 """Following chains of keys from a large table to its parents.
 
 Each parent is joined on the one column that it shares with the rows so far, and has one row, or a
-few, per value of that column. Small parents are left for Spark to broadcast. For large ones,
-`roll_up` removes hot keys by aggregating first, and `lookup`, which must keep every row, salts them.
+few, per value of that column. Broadcasts are left to Spark's own size check. Where a join needs a
+shuffle, `roll_up` removes hot keys by aggregating first, and `lookup`, which must keep every row,
+salts them.
 """
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.functions.columns import sums
 from reelbook.operators.sizing import fits_broadcast, is_small
 from reelbook.operators.skew import SALT, hot_keys, key_sample, replicated, salted
-from reelbook.scratch import staged
+from reelbook.scratch import scratch_scope, stage
 
 
 def lookup(rows: DataFrame, *parents: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of each parent in turn. `how` is 'inner', or 'left' to keep unmatched rows."""
-    large = [hop for hop, parent in enumerate(parents) if not is_small(parent)]
-    few_rows = bool(large) and how == "inner" and fits_broadcast(rows)
-    hot = {} if few_rows else _hot_keys_by_hop(rows, parents, large, how)
+    large = _large_hops(rows, parents)
+    if how == "inner" and 0 in large and fits_broadcast(rows):
+        return lookup(_join_few(rows, parents[0], measure=len(large) > 1), *parents[1:])
+    hot = _hot_keys_by_hop(rows, parents, large, how)
     for hop, parent in enumerate(parents):
         key = _shared_column(rows, parent)
         if hop in hot:
             rows = salted(rows, hot[hop]).join(replicated(parent, hot[hop]), [key, SALT], how).drop(SALT)
-        elif few_rows and hop in large:
-            rows = _join_few(rows, parent, key)
         else:
             rows = rows.join(parent, key, how)
     return rows
 
 
-def roll_up(rows: DataFrame, *parents: DataFrame, by: Sequence[str], measures: Sequence[Column]) -> DataFrame:
-    """Aggregate rows by columns of their last parent; rows with null or unmatched keys drop out.
+def roll_up(rows: DataFrame, *parents: DataFrame, by: Sequence[str], add: Sequence[str]) -> DataFrame:
+    """Sum the columns `add` by columns of the last parent; rows with null or unmatched keys drop out.
 
     Before any join that needs a shuffle, the rows are reduced to one per key. The join then reuses
-    that shuffle and meets no hot key. Each measure must therefore accept its own output, as
-    `F.sum("n").alias("n")` does.
+    that shuffle and meets no hot key.
     """
-    small = [is_small(parent) for parent in parents]
-    few_rows = not all(small) and fits_broadcast(rows)
-    for parent, parent_is_small in zip(parents, small):
+    large = _large_hops(rows, parents)
+    if 0 in large and fits_broadcast(rows):
+        return roll_up(_join_few(rows, parents[0], measure=len(large) > 1), *parents[1:], by=by, add=add)
+    for hop, parent in enumerate(parents):
         key = _shared_column(rows, parent)
-        if parent_is_small:
-            rows = rows.join(parent, key)
-        elif few_rows:
-            rows = _join_few(rows, parent, key)
-        else:
-            rows = rows.groupBy(key).agg(*measures).join(parent, key)
-    return rows.groupBy(*by).agg(*measures)
+        rows = (rows.groupBy(key).agg(*sums(*add)) if hop in large else rows).join(parent, key)
+    return rows.groupBy(*by).agg(*sums(*add))
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of `keys` in all of its columns, where null equals null."""
+    """The rows that equal some row of `keys` in all of its columns, where null equals null.
+
+    Neither side may repeat a key very often, so pass distinct keys where they could.
+    """
     return _filter_by_keys(rows, keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal no row of `keys` in all of its columns, where null equals null."""
+    """The rows that `with_keys` leaves out."""
     if not is_small(keys) and fits_broadcast(rows):
         # An anti join cannot broadcast its left side, so few rows first pick the keys that concern them.
         keys = with_keys(keys, rows.select(*keys.columns))
@@ -66,14 +64,30 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    others = keys.distinct().toDF(*(f"_other_{name}" for name in keys.columns))
+    others = keys.toDF(*(f"_other_{name}" for name in keys.columns))
     return rows.join(others, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in keys.columns], how)
 
 
+def _large_hops(rows: DataFrame, parents: Sequence[DataFrame]) -> list[int]:
+    """The joins in which a hot key could overload a task: Spark will shuffle them, and a side is large."""
+    is_harmless = is_small if is_small(rows) else fits_broadcast
+    return [hop for hop, parent in enumerate(parents) if not is_harmless(parent)]
+
+
+def _join_few(rows: DataFrame, parent: DataFrame, measure: bool) -> DataFrame:
+    """Join rows that Spark will broadcast, such as a micro-batch, so a large parent is only scanned.
+
+    Spark cannot know that the result is small too. Staging it shows its true size, and if that allows,
+    the next large parent is spared its shuffle as well.
+    """
+    joined = rows.join(parent, _shared_column(rows, parent))
+    return stage(joined) if measure else joined
+
+
 def _hot_keys_by_hop(rows: DataFrame, parents: Sequence[DataFrame], hops: Sequence[int], how: str) -> dict[int, Column]:
     """Send a thin sample along the chain, to see at which of the given hops the rows will meet hot keys.
 
-    A key can be hot although no key before it is, as when one film has very many copies. Keeping the
+    A key can be hot although no key before it is, as when one film has very many copies. Staging the
     sample after each hop shows Spark that it is small, so parents are scanned for it but not shuffled.
     """
     if not hops:
@@ -81,15 +95,16 @@ def _hot_keys_by_hop(rows: DataFrame, parents: Sequence[DataFrame], hops: Sequen
     parents = parents[: hops[-1] + 1]
 
     def keys_ahead(frame: DataFrame, hop: int) -> DataFrame:
-        return frame.select(*(name for name in frame.columns if any(name in parent.columns for parent in parents[hop:])))
+        ahead = {name for parent in parents[hop:] for name in parent.columns}
+        return frame.select(*(name for name in frame.columns if name in ahead))
 
     found = {}
     sample = key_sample(keys_ahead(rows, 0))
-    with ExitStack() as kept:
+    with scratch_scope():
         for hop, parent in enumerate(parents):
             key = _shared_column(sample, parent)
             if hop < hops[-1]:
-                sample = kept.enter_context(staged(sample))
+                sample = stage(sample)
             if hop in hops and (is_hot := hot_keys(sample, [key])) is not None:
                 found[hop] = is_hot
             met = parent if how == "inner" else parent.join(sample, key, "left_semi")
@@ -97,15 +112,6 @@ def _hot_keys_by_hop(rows: DataFrame, parents: Sequence[DataFrame], hops: Sequen
     return found
 
 
-def _join_few(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Join rows that were within the broadcast limit at the start of the chain, such as a micro-batch.
-
-    Following keys keeps them few, which Spark cannot know. The hint lets it scan each large parent
-    where it lies instead of shuffling it.
-    """
-    return F.broadcast(rows).join(parent, key)
-
-
 def _shared_column(rows: DataFrame, parent: DataFrame) -> str:
     left, right = dict(rows.dtypes), dict(parent.dtypes)
     shared = sorted(left.keys() & right.keys())

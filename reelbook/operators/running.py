@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelbook.operators.sizing import shuffle_partitions
 from reelbook.operators.skew import hot_keys, key_sample
 from reelbook.scratch import stage
 
@@ -49,6 +50,16 @@ def min_before(column: str) -> Measure:
     )
 
 
+def max_before(column: str) -> Measure:
+    """The greatest non-null value among all earlier rows of the group."""
+    return Measure(
+        column,
+        scan=lambda name, window: F.max(name).over(_earlier(window)),
+        summarise=lambda name, position: F.max(name),
+        merge=F.greatest,
+    )
+
+
 def previous(column: str) -> Measure:
     """The value, which must never be null, of the row directly before; null for the first."""
     return Measure(column, lambda name, window: F.lag(name).over(window), F.max_by, F.coalesce)
@@ -103,9 +114,11 @@ def _in_ranges(
     carried = summaries.select(
         "_group", "_range", *(measure.scan(name, across).alias(f"_{name}") for name, measure in measures.items())
     )
+    # Hashing would give some tasks several ranges and others none.
+    one_per_task = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    within = _in_windows(one_per_task, ["_group", "_range"], order, measures)
     # At most one row per shuffle partition plus one per hot group is broadcast.
-    within = _in_windows(ranges, ["_group", "_range"], order, measures).join(F.broadcast(carried), ["_group", "_range"])
-    return within.select(
+    return within.join(F.broadcast(carried), ["_group", "_range"]).select(
         *rows.columns,
         *(measure.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, measure in measures.items()),
     )

@@ -5,13 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.functions.money import money_or_zero, money_sum
+from reelbook.functions.money import from_cents, money_or_zero, money_sum
 from reelbook.functions.times import seconds
 from reelbook.operators.joins import lookup
 from reelbook.operators.running import previous, running
 from reelbook.operators.sizing import reusable
 from reelbook.operators.skew import key_sample
 from reelbook.plans import chains
+from reelbook.scratch import stage
 from reelbook.sources.schemas import REPORT_COLUMNS
 from reelbook.sources.tables import Source, Tables, open_tables
 
@@ -99,6 +100,22 @@ def duplicate_payment_audit(spark: SparkSession, source: Source, within_seconds:
     ).where((F.col("copies") > 1) | F.col("duplicate_of").isNotNull())
 
 
+def slipped_decimal_audit(spark: SparkSession, source: Source, times_rarer: int = 20) -> DataFrame:
+    """Payments that were probably keyed in without the decimal point, with the amount likely meant.
+
+    An amount is suspect if a hundredth of it is paid at least `times_rarer` times as often, as 2.99
+    is beside 299.00. So no price list is needed, and rare but honest large amounts pass.
+    """
+    payments = chains.paid_cents(open_tables(spark, source), "payment_id").where(F.col("cents") != 0)
+    counts = stage(payments.groupBy("cents").agg(F.count("*").alias("seen")))
+    hundredfold = counts.select((F.col("cents") * 100).alias("cents"), F.col("seen").alias("meant_seen"))
+    suspects = counts.join(hundredfold, "cents").where(F.col("seen") * times_rarer <= F.col("meant_seen"))
+    found = lookup(payments, stage(suspects.select("cents"))).distinct()
+    return found.select(
+        "payment_id", from_cents("cents").alias("amount"), from_cents(F.expr("cents DIV 100")).alias("likely_amount")
+    )
+
+
 def _profile(table: str, rows: DataFrame) -> DataFrame:
     """All columns of one table, from one scan."""
     columns = [

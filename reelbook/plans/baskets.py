@@ -15,11 +15,7 @@ def also_rented_films(spark: SparkSession, source: Source, limit: int = 5, min_c
 
     Only personal accounts count, since the others stand for many people.
     """
-    tables = open_tables(spark, source)
-    rented = lookup(
-        tables.read("rental", "customer_id", "inventory_id"), chains.personal_accounts(tables), chains.copy_films(tables)
-    )
-    partners = top_partners(rented.select("customer_id", "film_id").dropna().distinct(), limit, min_customers)
+    partners = top_partners(chains.films_rented_by_people(open_tables(spark, source)), limit, min_customers)
     return partners.toDF("film_id", "position", "other_film_id", "customers")
 
 

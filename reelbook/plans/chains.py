@@ -11,7 +11,8 @@ and a film counts in full in each of its categories.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.functions.money import money_sum, payment_totals
+from reelbook.functions.columns import sums
+from reelbook.functions.money import from_cents, money_sum, to_cents
 from reelbook.operators.joins import lookup, roll_up
 from reelbook.sources.tables import Tables
 
@@ -59,34 +60,32 @@ def categorised_films(tables: Tables, *film_columns: str) -> DataFrame:
 def rentals_per_film(tables: Tables) -> DataFrame:
     """`rentals` for every `film_id` that has any."""
     rentals = tables.read("rental", "inventory_id").withColumn("rentals", F.lit(1))
-    copies = copy_films(tables).where(F.col("film_id").isNotNull())
-    return roll_up(rentals, copies, by=["film_id"], measures=[F.sum("rentals").alias("rentals")])
+    return roll_up(rentals, copy_films(tables).where(F.col("film_id").isNotNull()), by=["film_id"], add=["rentals"])
 
 
 def rentals_per_title(tables: Tables) -> DataFrame:
     """`rentals` for every rented `title`; films that share a title merge."""
-    rentals = tables.read("rental", "inventory_id").withColumn("rentals", F.lit(1))
     titles = tables.read("film", "film_id", "title")
-    return roll_up(rentals, copy_films(tables), titles, by=["title"], measures=[F.sum("rentals").alias("rentals")])
+    return rentals_per_film(tables).join(titles, "film_id").groupBy("title").agg(*sums("rentals"))
+
+
+def paid_cents(tables: Tables, *columns: str) -> DataFrame:
+    """Some columns of every payment row, and its amount as `cents`, for sums that take several steps."""
+    return tables.read("payment", *columns, "amount").select(*columns, to_cents("amount").alias("cents"))
 
 
 def revenue_per_film(tables: Tables) -> DataFrame:
     """`revenue` for every `film_id` that a non-null amount reaches."""
-    payments = tables.read("payment", "rental_id", "amount").where(F.col("amount").isNotNull())
-    return roll_up(
-        payments.withColumnRenamed("amount", "revenue"),
-        rental_copies(tables),
-        copy_films(tables).where(F.col("film_id").isNotNull()),
-        by=["film_id"],
-        measures=[money_sum("revenue").alias("revenue")],
-    )
+    payments = paid_cents(tables, "rental_id")
+    totals = roll_up(payments, rental_copies(tables), copy_films(tables), by=["film_id"], add=["cents"])
+    return totals.dropna().select("film_id", from_cents("cents").alias("revenue"))
 
 
 def revenue_per_category(tables: Tables) -> DataFrame:
     """`payments` and `revenue` for every `category` name reached; categories that share a name merge."""
-    payments = tables.read("payment", "rental_id", "amount").withColumnRenamed("amount", "revenue")
-    counted = payments.withColumn("payments", F.lit(1))
-    return roll_up(counted, *payment_to_category(tables), by=["category"], measures=payment_totals())
+    payments = paid_cents(tables, "rental_id").withColumn("payments", F.lit(1))
+    totals = roll_up(payments, *payment_to_category(tables), by=["category"], add=["payments", "cents"])
+    return totals.select("category", "payments", from_cents("cents").alias("revenue"))
 
 
 def customer_totals(tables: Tables, *customer_columns: str) -> DataFrame:
@@ -100,7 +99,9 @@ def customer_totals(tables: Tables, *customer_columns: str) -> DataFrame:
     return totals.join(tables.read("rental_customer", "customer_id", *customer_columns), "customer_id")
 
 
-def personal_accounts(tables: Tables) -> DataFrame:
-    """The `customer_id` of accounts that stand for one person, unlike business and walk-in accounts."""
+def films_rented_by_people(tables: Tables) -> DataFrame:
+    """The distinct pairs of `customer_id` and `film_id` of personal accounts; the others stand for many people."""
     customers = tables.read("rental_customer", "customer_id", "account_type")
-    return customers.where(F.col("account_type") == "personal").select("customer_id")
+    people = customers.where(F.col("account_type") == "personal").select("customer_id")
+    rented = lookup(tables.read("rental", "customer_id", "inventory_id"), people, copy_films(tables))
+    return rented.select("customer_id", "film_id").dropna().distinct()

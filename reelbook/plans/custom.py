@@ -3,8 +3,12 @@
 import logging
 import re
 import time
+import tomllib
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +16,12 @@ from pyspark.sql import functions as F
 from reelbook.scratch import freeze
 from reelbook.sources.schemas import COLUMN_TYPES
 from reelbook.sources.tables import Source, open_tables
+from reelbook.storage.datasets import drop_snapshot, publish_view, rebuild_materialized, take_snapshot
 
 log = logging.getLogger(__name__)
 
+Parameters = Mapping[str, object]
+
 RENTALS_BY_RATING = """
     SELECT film.rating, count(*) AS rentals, count(DISTINCT rental.customer_id) AS customers
     FROM rental
@@ -25,27 +32,69 @@ RENTALS_BY_RATING = """
 """
 
 
-def tables_named_in(text: str) -> list[str]:
-    """The tables whose names occur as words in a query. Only these need to be opened for it."""
-    return sorted(COLUMN_TYPES.keys() & re.findall(r"\w+", text.lower()))
+@dataclass(frozen=True)
+class SqlReport:
+    """A query, and the datasets to create before it, each as a name and the query that defines it.
 
+    Views come first, then materialized results, then snapshots, and each may read those before it.
+    All are made afresh whenever the report runs.
+    """
 
-def sql_result(
-    spark: SparkSession, source: Source, text: str, parameters: Mapping[str, object] | None = None
-) -> DataFrame:
+    select: str
+    views: Mapping[str, str] = field(default_factory=dict)
+    materialized: Mapping[str, str] = field(default_factory=dict)
+    snapshots: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def datasets(self) -> dict[str, str]:
+        return {**self.views, **self.materialized, **self.snapshots}
+
+    def known_tables(self) -> set[str]:
+        """The rental tables that any of the report's queries names."""
+        return _known_tables(" ".join([self.select, *self.datasets.values()]))
+
+    def result(
+        self, spark: SparkSession, source: Source, store: str, parameters: Parameters | None = None
+    ) -> DataFrame:
+        """Create the datasets, keeping materialized ones in the folder `store`, and plan the query."""
+        plan = partial(sql_result, spark, open_tables(spark, source), parameters=parameters)
+        for name, text in self.views.items():
+            publish_view(plan(text), name)
+        for name, text in self.materialized.items():
+            publish_view(rebuild_materialized(plan(text), name, store), name)
+        for name, text in self.snapshots.items():
+            drop_snapshot(spark, name)
+            take_snapshot(plan(text), name)
+        return plan(self.select)
+
+
+def read_reports(path: Path) -> dict[str, SqlReport]:
+    """The reports in a local file, by label.
+
+    A TOML file has a section per report with the fields of `SqlReport`. Any other file is one query,
+    labelled by the file's name.
+    """
+    text = path.read_text(encoding="utf-8")
+    if path.suffix == ".toml":
+        return {label: SqlReport(**fields) for label, fields in tomllib.loads(text).items()}
+    return {path.stem: SqlReport(text)}
+
+
+def sql_result(spark: SparkSession, source: Source, text: str, parameters: Parameters | None = None) -> DataFrame:
     """Plan a query whose `:name` markers are bound to `parameters`, never pasted into the text.
 
-    The tables that the text names become views of the session. A datetime without a zone is taken
-    as wall-clock time, like the tables' own.
+    The rental tables that the text names become views of the session, and so does any further table
+    of the source that follows FROM or JOIN. A datetime without a zone is taken as wall-clock time.
     """
     tables = open_tables(spark, source)
-    for table in tables_named_in(text):
+    further = filter(tables.has, re.findall(r"\b(?:from|join)\s+(\w+)", text.lower()))
+    for table in _known_tables(text).union(further):
         tables.read(table).createOrReplaceTempView(table)
     return spark.sql(text, args={name: _bound(value) for name, value in (parameters or {}).items()})
 
 
 def run_sql_report(
-    spark: SparkSession, source: Source, label: str, text: str, parameters: Mapping[str, object] | None = None
+    spark: SparkSession, source: Source, label: str, text: str, parameters: Parameters | None = None
 ) -> DataFrame:
     """Run a query once, log its label, rows and seconds, and return the result in the text's order."""
     started = time.perf_counter()
@@ -61,6 +110,10 @@ def rentals_by_rating(
     return run_sql_report(spark, source, "rentals_by_rating", RENTALS_BY_RATING, {"start": start, "stop": stop})
 
 
+def _known_tables(text: str) -> set[str]:
+    return COLUMN_TYPES.keys() & re.findall(r"\w+", text.lower())
+
+
 def _bound(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo is None:
         return F.expr(f"TIMESTAMP_NTZ '{value}'")

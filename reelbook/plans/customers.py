@@ -56,21 +56,18 @@ def customer_favorite_category(spark: SparkSession, source: Source) -> DataFrame
     """The category that each customer rents most, the lowest id on a tie, and its share of their rentals."""
     tables = open_tables(spark, source)
     rentals = tables.read("rental", "customer_id", "inventory_id").where(F.col("customer_id").isNotNull())
-    film_categories = chains.named_links(tables).groupBy("film_id").agg(F.collect_list("category_id").alias("categories"))
+    per_film = chains.named_links(tables).groupBy("film_id").agg(F.collect_list("category_id").alias("categories"))
     # A rental counts in each category of its film, but towards the customer's total only in the first.
     tastes = (
-        lookup(rentals, chains.copy_films(tables), reusable(film_categories))
+        lookup(rentals, chains.copy_films(tables), reusable(per_film))
         .select("customer_id", F.posexplode("categories").alias("place", "category_id"))
         .groupBy("customer_id", "category_id")
         .agg(F.count("*").alias("rentals"), F.count_if(F.col("place") == 0).alias("counted"))
     )
-    favourites = (
-        tastes.groupBy("customer_id")
-        .agg(
-            F.min(F.struct(-F.col("rentals"), "category_id"))["category_id"].alias("category_id"),
-            F.max("rentals").alias("rentals"),
-            (F.max("rentals") / F.sum("counted")).alias("share"),
-        )
+    favourites = tastes.groupBy("customer_id").agg(
+        F.min(F.struct(-F.col("rentals"), "category_id"))["category_id"].alias("category_id"),
+        F.max("rentals").alias("rentals"),
+        (F.max("rentals") / F.sum("counted")).alias("share"),
     )
     named = lookup(favourites, chains.category_names(tables))
     return named.select("customer_id", "category_id", "category", "rentals", "share")
@@ -80,14 +77,13 @@ def shared_names_across_roles(spark: SparkSession, source: Source) -> DataFrame:
     """Names that occur in at least two of the actor, staff and customer lists, whatever their case."""
     tables = open_tables(spark, source)
     roles = {"actors": "actor", "staff_members": "staff", "customers": "rental_customer"}
-    people = reduce(
-        DataFrame.unionByName,
-        (tables.read(table, "first_name", "last_name").withColumn("role", F.lit(role)) for role, table in roles.items()),
-    )
+    names = ("first_name", "last_name")
+    lists = (tables.read(table, *names).withColumn("role", F.lit(role)) for role, table in roles.items())
     return (
-        people.withColumns({name: clean_name(name) for name in ("first_name", "last_name")})
+        reduce(DataFrame.unionByName, lists)
+        .withColumns({name: clean_name(name) for name in names})
         .dropna()
-        .groupBy("first_name", "last_name")
+        .groupBy(*names)
         .agg(*(F.count_if(F.col("role") == role).alias(role) for role in roles))
         .where(sum((F.col(role) > 0).cast("int") for role in roles) >= 2)
     )

@@ -1,14 +1,14 @@
 """Answers with a known error, at a fraction of the memory or work of exact ones."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.functions.money import money_or_zero, money_sum
+from reelbook.functions.money import from_cents, to_cents
 from reelbook.functions.times import month_of
 from reelbook.operators.joins import lookup, roll_up
 from reelbook.operators.sizing import has_file_positions
 from reelbook.plans import chains
-from reelbook.scratch import output_folder
+from reelbook.scratch import output_folder, stage
 from reelbook.sources.tables import Source, open_tables
 from reelbook.storage.tables import StoredTable
 
@@ -71,36 +71,34 @@ def approx_popular_titles(spark: SparkSession, source: Source, one_in: int = 500
     and Gries, 1982). A second pass counts only those candidates, so the counts returned are exact.
     """
     tables = open_tables(spark, source)
-    films = tables.read("film", "film_id", "title").where(F.col("title").isNotNull())
-    seen = Observation()
-    rented = lookup(tables.read("rental", "inventory_id"), chains.copy_films(tables), films).select("title")
-    (candidates,) = rented.observe(seen, F.count("*").alias("rentals")).freqItems(["title"], 0.5 / one_in).first()
-    total = seen.get["rentals"] if candidates else 0
-    return (
-        chains.rentals_per_title(tables.replacing(film=films.where(F.col("title").isin(candidates))))
-        .withColumn("total_rentals", F.lit(total).cast("long"))
-        .where(F.col("rentals") * one_in >= F.col("total_rentals"))
-    )
+    title = F.col("title")
+    films = tables.read("film", "film_id", "title").where(title.isNotNull())
+    rented = lookup(tables.read("rental", "inventory_id"), chains.copy_films(tables), films)
+    (candidates,) = rented.freqItems(["title"], 0.5 / one_in).first()
+    # All other titles are counted together under null, which completes the total.
+    counts = stage(rented.groupBy(F.when(title.isin(candidates), title)).count().toDF("title", "rentals"))
+    totalled = counts.withColumn("total_rentals", counts.agg(F.sum("rentals")).scalar())
+    return totalled.where(title.isNotNull() & (F.col("rentals") * one_in >= F.col("total_rentals")))
 
 
 def sampled_category_revenue(spark: SparkSession, source: Source, one_in: int = 10, seed: int = 0) -> DataFrame:
     """A preview of each category's revenue, scaled up from a random one in so many payment rows."""
     tables = open_tables(spark, source)
     payments = _draw(tables.read("payment", "payment_id", "rental_id", "amount"), one_in, seed)
+    figures = [F.lit(1).alias("sampled"), to_cents("amount").alias("cents")]
     drawn = roll_up(
-        payments.where(F.col("amount").isNotNull()).select("rental_id", "amount", F.lit(1).alias("sampled")),
+        payments.where(F.col("amount").isNotNull()).select("rental_id", *figures),
         chains.rental_copies(tables),
         chains.copy_films(tables),
         chains.category_links(tables),
         by=["category_id"],
-        measures=[F.sum("sampled").alias("sampled"), money_sum("amount").alias("amount")],
+        add=["sampled", "cents"],
     )
     return (
         tables.read("category", "category_id")
         .join(drawn, "category_id", "left")
-        .select(
-            "category_id", F.zeroifnull("sampled").alias("sampled"), money_or_zero(F.col("amount") * one_in).alias("revenue")
-        )
+        .fillna(0, ["sampled", "cents"])
+        .select("category_id", "sampled", from_cents(F.col("cents") * one_in).alias("revenue"))
     )
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.functions.money import MONEY, money_sum
+from reelbook.functions.columns import sums
+from reelbook.functions.money import MONEY, from_cents
+from reelbook.functions.rentals import is_unreturned_at
 from reelbook.functions.text import full_name
 from reelbook.operators.averages import above_group_mean
 from reelbook.operators.joins import lookup
@@ -35,13 +37,12 @@ def unrented_films(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.max("lent").alias("lent"))
     )
     copies = F.zeroifnull("copies")
+    value = (copies * F.col("replacement_cost")).cast(MONEY)
     return (
         tables.read("film", "film_id", "title", "replacement_cost")
         .join(stock, "film_id", "left")
         .where(F.col("lent").isNull())
-        .select(
-            "film_id", "title", copies.alias("copies"), (copies * F.col("replacement_cost")).cast(MONEY).alias("stock_value")
-        )
+        .select("film_id", "title", copies.alias("copies"), value.alias("stock_value"))
     )
 
 
@@ -68,13 +69,12 @@ def film_fact_sheet(spark: SparkSession, source: Source) -> DataFrame:
     Each figure is reduced to one row per film before they meet, so none multiplies another.
     """
     tables = open_tables(spark, source)
-    revenue = money_sum("revenue").alias("revenue")
-    per_rental = tables.read("payment", "rental_id", "amount").groupBy("rental_id").agg(money_sum("amount").alias("revenue"))
+    per_rental = chains.paid_cents(tables, "rental_id").groupBy("rental_id").agg(*sums("cents"))
     per_copy = (
         tables.read("rental", "rental_id", "inventory_id", "rental_date")
         .join(per_rental, "rental_id", "left")
         .groupBy("inventory_id")
-        .agg(F.count("*").alias("rentals"), F.max("rental_date").alias("last_rented"), revenue)
+        .agg(F.count("*").alias("rentals"), F.max("rental_date").alias("last_rented"), *sums("cents"))
     )
     trade = (
         chains.copy_films(tables)
@@ -84,7 +84,7 @@ def film_fact_sheet(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("copies"),
             F.sum("rentals").alias("rentals"),
             F.max("last_rented").alias("last_rented"),
-            revenue,
+            from_cents(F.sum("cents")).alias("revenue"),
         )
     )
     categories = (
@@ -132,7 +132,7 @@ def film_peak_demand(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     copies = chains.copy_films(tables).where(F.col("film_id").isNotNull())
     rentals = tables.read("rental", "rental_id", "inventory_id", "rental_date", "return_date").where(
-        F.col("rental_date").isNotNull() & (F.col("return_date").isNull() | (F.col("return_date") > F.col("rental_date")))
+        F.col("rental_date").isNotNull() & is_unreturned_at(F.col("rental_date"))
     )
     movements = (
         lookup(rentals, copies)
@@ -150,8 +150,8 @@ def film_peak_demand(spark: SparkSession, source: Source) -> DataFrame:
         {"out_before": sum_before("step")},
         sample=key_sample(rentals).join(copies, "inventory_id"),
     )
-    highest_then_earliest = F.struct((-F.col("out_before") - F.col("step")).alias("negated_out"), "at")
-    peaks = levels.groupBy("film_id").agg(F.min(highest_then_earliest).alias("peak"))
+    highest_then_earliest = F.struct((-F.col("out_before") - 1).alias("negated_out"), "at")
+    peaks = levels.where(F.col("step") == 1).groupBy("film_id").agg(F.min(highest_then_earliest).alias("peak"))
     return peaks.join(copies.groupBy("film_id").agg(F.count("*").alias("copies")), "film_id").select(
         "film_id", "copies", (-F.col("peak.negated_out")).alias("peak_out"), F.col("peak.at").alias("peak_at")
     )

@@ -7,7 +7,6 @@ from reelbook.functions.text import email_key, phone_key
 from reelbook.operators.bipartite import distances, page_rank
 from reelbook.operators.components import connected_components
 from reelbook.operators.joins import lookup
-from reelbook.operators.sizing import reusable
 from reelbook.plans import chains
 from reelbook.scratch import stage
 from reelbook.sources.tables import Source, open_tables
@@ -19,9 +18,8 @@ def duplicate_customer_clusters(spark: SparkSession, source: Source) -> DataFram
     Every account gets its cluster's lowest `customer_id` and the cluster's size.
     """
     accounts = open_tables(spark, source).read("rental_customer", "customer_id", "email", "phone")
-    contacts = reusable(
-        accounts.select("customer_id", F.explode(F.array(email_key("email"), phone_key("phone"))).alias("contact")).dropna()
-    )
+    contact = F.explode(F.array(email_key("email"), phone_key("phone")))
+    contacts = stage(accounts.select("customer_id", contact.alias("contact")).dropna())
     # Linking each account to the first with its contact connects as much as linking all pairs would.
     firsts = contacts.groupBy("contact").agg(F.min("customer_id").alias("first"))
     links = lookup(contacts, firsts).where(F.col("customer_id") != F.col("first")).select("customer_id", "first")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.money import MONEY, money_or_zero, money_sum
-from reelbook.functions.rentals import due_at
-from reelbook.functions.times import Moment, since_epoch, wall_clock, whole_days
+from reelbook.functions.rentals import due_at, is_unreturned_at
+from reelbook.functions.times import Moment, in_days, month_of, since_epoch, wall_clock, whole_days
 from reelbook.operators.joins import lookup
 from reelbook.operators.running import min_before, running, sum_before
 from reelbook.operators.sizing import reusable
@@ -40,9 +40,8 @@ def overdue_rentals(spark: SparkSession, source: Source, moment: Moment = "2024-
     """Rentals that were past due and still out at `moment`, with the customer's email if there is one."""
     tables = open_tables(spark, source)
     now = wall_clock(moment)
-    still_out = tables.read("rental", "rental_id", "customer_id", "inventory_id", "rental_date", "return_date").where(
-        F.col("return_date").isNull() | (F.col("return_date") > now)
-    )
+    rentals = tables.read("rental", "rental_id", "customer_id", "inventory_id", "rental_date", "return_date")
+    still_out = rentals.where(is_unreturned_at(now))
     overdue = (
         lookup(still_out, chains.copy_films(tables), tables.read("film", "film_id", "title", "rental_duration"))
         .select("rental_id", "customer_id", "title", due_at().alias("due_at"))
@@ -54,6 +53,26 @@ def overdue_rentals(spark: SparkSession, source: Source, moment: Moment = "2024-
     )
 
 
+def return_punctuality(spark: SparkSession, source: Source) -> DataFrame:
+    """Per store and month of rental: copies back on time, back late or not back, and how late on average.
+
+    The store is the copy's. Rentals whose due date is unknown are left out.
+    """
+    tables = open_tables(spark, source)
+    rentals = lookup(
+        tables.read("rental", "inventory_id", "rental_date", "return_date").where(F.col("rental_date").isNotNull()),
+        tables.read("inventory", "inventory_id", "film_id", "store_id"),
+        tables.read("film", "film_id", "rental_duration").dropna(),
+    )
+    is_late = F.col("return_date") > due_at()
+    return rentals.groupBy("store_id", month_of("rental_date").alias("month")).agg(
+        F.count_if(~is_late).alias("on_time"),
+        F.count_if(is_late).alias("late"),
+        F.count_if(F.col("return_date").isNull()).alias("not_back"),
+        F.avg(F.when(is_late, in_days(F.col("return_date") - due_at()))).alias("mean_days_late"),
+    )
+
+
 def overlapping_rentals(spark: SparkSession, source: Source) -> DataFrame:
     """Rentals of a copy that earlier rentals had not yet returned, with how many and the first of them.
 
@@ -67,7 +86,7 @@ def overlapping_rentals(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("inventory_id").isNotNull() & F.col("rental_date").isNotNull())
     )
     is_return = F.col("is_return")
-    can_block = F.coalesce(F.col("return_date") > F.col("rental_date"), F.lit(True))
+    can_block = is_unreturned_at(F.col("rental_date"))
     events = (
         rentals.withColumn("is_return", F.explode(F.array(F.lit(False), F.lit(True))))
         .where(can_block | ~is_return)

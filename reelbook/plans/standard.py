@@ -44,9 +44,7 @@ def large_categories(spark: SparkSession, source: Source, more_than: int = 65) -
     """Category names with more than so many film links, largest first."""
     tables = open_tables(spark, source)
     links = tables.read("film_category", "category_id").withColumn("film_count", F.lit(1))
-    counts = roll_up(
-        links, chains.category_names(tables), by=["category"], measures=[F.sum("film_count").alias("film_count")]
-    )
+    counts = roll_up(links, chains.category_names(tables), by=["category"], add=["film_count"])
     return counts.where(F.col("film_count") > more_than).orderBy(F.desc("film_count"), "category")
 
 
@@ -111,7 +109,9 @@ def catalog_by_category(spark: SparkSession, source: Source, category: str = "Co
     """Publish the whole catalogue as the view `film_catalog`, and list one category's films by title."""
     publish_view(film_catalog(spark, source), "film_catalog")
     films = spark.table("film_catalog").where(F.col("category") == category).drop("category")
-    return films.orderBy(*map(F.asc_nulls_last, films.columns))
+    # The view has no id, so rows that are equal throughout are told apart by the task that made them.
+    placed = films.withColumn("task", F.spark_partition_id())
+    return placed.orderBy(*map(F.asc_nulls_last, placed.columns)).drop("task")
 
 
 def top_category_revenue(spark: SparkSession, source: Source, limit: int = 5, store: str | None = None) -> DataFrame:

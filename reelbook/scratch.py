@@ -6,6 +6,7 @@ Everything that cuts a lineage is written there, so that losing an executor lose
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from reelbook.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -27,12 +30,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new, empty folder that lasts until the application ends."""
+    """A new, empty folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
     folder = OwnFolder(spark, shared_folder(spark), purpose)
     folder.remove_at_exit()
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove after the block the scratch folders that this thread made in it, staged rows included."""
+    made: list[OwnFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
     """The folder that the caller chose for a job's output, or else a new, lasting one."""
     return str(output or OwnFolder(spark, shared_folder(spark), purpose))
@@ -44,17 +61,9 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy can be read column by column and Spark knows its true size, so
     later joins are planned on facts rather than on estimates that grow with every iteration.
     """
-    return _stage_in(scratch_folder(rows.sparkSession, "stage"), rows)
-
-
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `stage`, but the copy is removed after the block, as a job that never ends needs."""
-    folder = scratch_folder(rows.sparkSession, "stage")
-    try:
-        yield _stage_in(folder, rows)
-    finally:
-        folder.remove()
+    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def freeze(rows: DataFrame) -> DataFrame:
@@ -74,8 +83,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _stage_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

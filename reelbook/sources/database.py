@@ -1,7 +1,8 @@
 """Reading tables from a relational database over JDBC, in parallel slices."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ _SLICEABLE_TYPES = ("smallint", "int", "bigint")
 
 @dataclass(frozen=True)
 class Database:
-    """How to connect. `options` are Spark's JDBC options, such as user, password and driver."""
+    """How to connect. `options` are Spark's JDBC options, such as user and password."""
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -24,7 +25,7 @@ class Database:
     def from_settings(cls, settings: Mapping[str, str]) -> "Database":
         """Take the connection from the `spark.reelbook.database.*` entries of a configuration.
 
-        `url` is required and `slices` bounds the number of connections. All other entries are passed
+        `url` is required and `slices` sets the number of parallel reads. All other entries are passed
         on as JDBC options. Pass `spark.conf.getAll` to use the session's own configuration.
         """
         options = {
@@ -38,45 +39,64 @@ class Database:
         return cls(url, options, slices)
 
     def read(
-        self, spark: SparkSession, table: str, slice_on: str | None = None, bounds: tuple[int, int] | None = None
+        self,
+        spark: SparkSession,
+        table: str,
+        slice_on: str | None = None,
+        bounds: tuple[int, int] | None = None,
+        split_on: str | None = None,
     ) -> DataFrame:
         """Every row of the table once, with filters and column choices pushed to the database.
 
         Slices divide the range of the integer column `slice_on`, by default the table's first.
         `bounds` only place the cuts and default to the column's extremes: the outer slices are open
-        ended, and the first also takes nulls. The slices are separate statements, so read from a
-        replica or snapshot if the table changes meanwhile.
+        ended, and the first also takes nulls. If one value can dominate that column, name a second
+        integer column in `split_on`, and overfull slices are divided again by it.
+
+        The slices are separate statements, so read from a replica or snapshot if the table changes.
         """
         if slice_on is None:
-            whole = self._load(spark, table, dbtable=table)
+            whole = self._load(spark, table, table)
             slice_on = next((name for name, kind in whole.dtypes if kind in _SLICEABLE_TYPES), None)
             if slice_on is None:
                 return whole
-        low, high = bounds or self._extremes(spark, table, slice_on)
-        return self._load(
-            spark,
-            table,
-            dbtable=table,
-            partitionColumn=slice_on,
-            lowerBound=low,
-            upperBound=max(high, low + self.slices),
-            numPartitions=self.slices,
-        )
+        conditions = self._ranges(spark, table, slice_on, bounds)
+        if split_on is not None:
+            conditions = self._balanced(spark, table, conditions, split_on)
+        return self._load(spark, table, table, conditions)
 
     def tables(self, spark: SparkSession) -> Tables:
         """The database as a source for any job."""
         return Tables(spark, lambda table: self.read(spark, table))
 
-    def _extremes(self, spark: SparkSession, table: str, column: str) -> tuple[int, int]:
-        query = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
-        low, high = self._load(spark, table, query=query).first()
-        return low or 0, high or 0
+    def _ranges(self, spark: SparkSession, table: str, column: str, bounds: tuple[int, int] | None = None) -> list[str]:
+        """One condition per slice. Every row meets exactly one of them."""
+        if self.slices == 1:
+            return ["1 = 1"]
+        low, high = bounds or self._ask(spark, table, [f"MIN({column})", f"MAX({column})"])
+        step = max(1, (high - low) // self.slices)
+        cuts = [low + step * index for index in range(1, self.slices)]
+        inner = (f"{column} >= {start} AND {column} < {stop}" for start, stop in pairwise(cuts))
+        return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
+
+    def _balanced(self, spark: SparkSession, table: str, conditions: list[str], column: str) -> list[str]:
+        """The slices, with those that hold over twice their share divided by ranges of another column."""
+        sizes = self._ask(spark, table, [f"COUNT(CASE WHEN {condition} THEN 1 END)" for condition in conditions])
+        overfull = [condition for condition, size in zip(conditions, sizes) if size * len(sizes) > 2 * sum(sizes)]
+        parts = self._ranges(spark, table, column) if overfull else []
+        divided = [f"{condition} AND {part}" for condition in overfull for part in parts]
+        return [condition for condition in conditions if condition not in overfull] + divided
+
+    def _ask(self, spark: SparkSession, table: str, aggregates: Sequence[str]) -> list[int]:
+        """Let the database compute integer aggregates over a table, with null as 0."""
+        columns = ", ".join(f"{aggregate} AS figure_{index}" for index, aggregate in enumerate(aggregates))
+        return [figure or 0 for figure in self._load(spark, table, f"(SELECT {columns} FROM {table}) figures").first()]
 
-    def _load(self, spark: SparkSession, table: str, **options) -> DataFrame:
+    def _load(self, spark: SparkSession, table: str, relation: str, conditions: list[str] | None = None) -> DataFrame:
         # Without a fetch size, some connectors hold a slice's whole result in memory.
-        defaults = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True}
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
         try:
-            rows = spark.read.format("jdbc").options(**(defaults | dict(self.options) | options)).load()
+            rows = spark.read.jdbc(self.url, relation, predicates=conditions, properties=options)
         except Exception as error:
             raise SourceError(
                 f"Cannot read table {table}: the database is unreachable, refused the login or lacks the table"

@@ -35,6 +35,14 @@ class Tables:
         rows = rows.withColumns(casts) if casts else rows
         return rows.select(*columns) if columns else rows
 
+    def has(self, table: str) -> bool:
+        """Whether the source offers a table of this name."""
+        try:
+            self._loaded(table)
+        except SourceError:
+            return False
+        return True
+
     def require(self, columns: Mapping[str, Sequence[str]]) -> None:
         """Fail now, before any work is done, unless every listed table has its listed columns."""
         for table, names in columns.items():

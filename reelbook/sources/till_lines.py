@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.functions.columns import computed_once
 from reelbook.sources.schemas import COLUMN_TYPES
 
 # The fields of a line in order. They are separated by commas, and neither quoted nor padded.
@@ -42,8 +43,8 @@ def parse_till_lines(lines: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        lines.withColumn("_parts", F.split("raw_line", ","))
-        .withColumn("status", status)
+        lines.withColumn("_parts", computed_once(F.split("raw_line", ",")))
+        .withColumn("status", computed_once(status))
         .withColumns({name: F.when(F.col("status") == OK, typed[name]) for name in FIELDS})
         .drop("_parts")
     )

@@ -1,6 +1,5 @@
 """Upserts and deletes on Parquet, at a cost that follows the batch rather than the table."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +7,7 @@ from pyspark.sql import functions as F
 
 from reelbook.operators.joins import with_keys, without_keys
 from reelbook.operators.ranking import top_rows
-from reelbook.storage.tables import Batch, Partitions, StoredTable, partition_name
-
-# A partition is compacted once it has more change folders than this.
-MAX_CHANGE_FOLDERS = 12
-# Changes are folded into the base only when they reach this share of its size.
-FOLD_SHARE = 0.25
+from reelbook.storage.tables import Batch, Partitions, StoredTable, by_partition
 
 _BOOKKEEPING = ("_commit", "_removed")
 
@@ -66,7 +60,7 @@ class KeyedTable(StoredTable):
         Upserting only these rows makes late and repeated deliveries harmless. A stored row whose
         sequence is null is older than any delivery.
         """
-        known = with_keys(self.read().where(F.col(sequence).isNotNull()), rows.select(*self.keys))
+        known = with_keys(self.read().where(F.col(sequence).isNotNull()), rows.select(*self.keys).distinct())
         contenders = rows.withColumn("_stored", F.lit(False)).unionByName(
             known.select(*self.keys, sequence, F.lit(True).alias("_stored")), allowMissingColumns=True
         )
@@ -80,37 +74,16 @@ class KeyedTable(StoredTable):
         return stamped.withColumn("_removed", F.coalesce(remove_if, F.lit(False))).drop(remove_if)
 
     def _current(self, folders: Sequence[str]) -> DataFrame:
-        layers = _by_partition(folders)
+        layers = by_partition(folders)
         rows = self._scan([base for base, *_ in layers])
         if change_folders := [folder for _, *changes in layers for folder in changes]:
             changes = self._scan(change_folders)
             rows = without_keys(rows, changes.select(*self.keys)).unionByName(self._newest(changes))
         return rows.where(~F.col("_removed"))
 
-    def _newest(self, changes: DataFrame, sequence: str = "_commit") -> DataFrame:
-        return top_rows(changes, self.keys, [F.desc(sequence)], 1).drop("position")
-
-    def _compact(self) -> None:
-        """Keep reads cheap, without rewriting a large base for the sake of a few changes."""
-        folded, squashed = [], []
-        for base, *changes in _by_partition(self._folders()):
-            if len(changes) <= MAX_CHANGE_FOLDERS:
-                continue
-            if self._size(changes) >= FOLD_SHARE * self._size([base]):
-                folded += [base, *changes]
-            else:
-                squashed += changes
-        if folded:
-            self._write(self._current(folded), None, keep=lambda folder: folder not in folded)
-        if squashed:
-            self._write(self._newest(self._scan(squashed)), None, keep=lambda folder: folder not in squashed)
-
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum((self.log.root / folder).size() for folder in folders)
-
-
-def _by_partition(folders: Sequence[str]) -> list[list[str]]:
-    groups = defaultdict(list)
-    for folder in folders:
-        groups[partition_name(folder)].append(folder)
-    return list(groups.values())
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return top_rows(changes, self.keys, [F.desc("_commit")], 1).drop("position")
+
+    def _merged(self, folders: Sequence[str], whole: bool) -> DataFrame:
+        """Removals must stay on record for as long as the base still has the removed rows."""
+        return self._current(folders) if whole else self._newest(self._scan(folders))

@@ -1,5 +1,6 @@
 """Parquet tables whose writes happen entirely or not at all, and at most once per batch."""
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -12,6 +13,13 @@ from reelbook.storage.commits import CommitLog
 
 Partitions = Collection[date | int | None]
 
+# A partition is compacted once more than this many folders have been added to its first, the base.
+MAX_ADDED_FOLDERS = 12
+# Added folders are folded into the base only when they reach this share of its size.
+FOLD_SHARE = 0.25
+
+# A large partition is written by about this many tasks, or by more if adaptive execution splits them.
+_WRITERS_PER_PARTITION = 8
 # The folder name under which Spark files rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -56,8 +64,9 @@ class StoredTable:
         self._write(rows, batch, keep=lambda folder: False)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows without rewriting any."""
+        """Add rows in a folder of their own. Now and then, small folders are merged."""
         self._write(self._conformed(rows), batch, keep=lambda folder: True)
+        self._compact()
 
     def replace_partitions(self, rows: DataFrame, partitions: Partitions, batch: Batch | None = None) -> None:
         """Make `rows` the whole content of the given partitions, leaving all other files in place."""
@@ -93,7 +102,7 @@ class StoredTable:
         if self.partition_by is None:
             raise ValueError(f"{self.log.root} was opened without a partition column")
         wanted = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return [folder for folder in folders if partition_name(folder) in wanted]
+        return [folder for folder in folders if _partition_name(folder) in wanted]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self._schema()
@@ -115,12 +124,44 @@ class StoredTable:
             written = [version.name]
         else:
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(str(version))
+            shared = rows.withColumn("_writer", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+            balanced = shared.hint("rebalance", self.partition_by, "_writer").drop("_writer")
+            balanced.write.partitionBy(self.partition_by).parquet(str(version))
             written = [f"{version.name}/{name}" for name in version.names() if "=" in name]
         folders = [*filter(keep, before.folders), *written]
         self.log.publish(before, folders, schema=rows.schema.jsonValue(), applied=applied)
 
-
-def partition_name(folder: str) -> str:
+    def _compact(self) -> None:
+        """Keep reads cheap, without rewriting a large base for the sake of a few rows."""
+        with_base, without_base = [], []
+        for base, *added in by_partition(self._folders()):
+            if len(added) <= MAX_ADDED_FOLDERS:
+                continue
+            if self._size(added) >= FOLD_SHARE * self._size([base]):
+                with_base += [base, *added]
+            else:
+                without_base += added
+        if with_base:
+            self._write(self._merged(with_base, whole=True), None, keep=lambda folder: folder not in with_base)
+        if without_base:
+            self._write(self._merged(without_base, whole=False), None, keep=lambda folder: folder not in without_base)
+
+    def _merged(self, folders: Sequence[str], whole: bool) -> DataFrame:
+        """The rows that take the place of some folders. `whole` says that they are all of their partitions."""
+        return self._scan(folders)
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum((self.log.root / folder).size() for folder in folders)
+
+
+def by_partition(folders: Sequence[str]) -> list[list[str]]:
+    """A table's folders in one list per partition, each in the given order."""
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[_partition_name(folder)].append(folder)
+    return list(groups.values())
+
+
+def _partition_name(folder: str) -> str:
     """The 'column=value' part of a table's folder; empty for a table without partitions."""
     return folder.partition("/")[2]

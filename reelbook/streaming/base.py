@@ -1,6 +1,7 @@
 """What all streaming jobs share: reading arriving files, and running with exactly-once results."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelbook.functions.times import period_of
+from reelbook.scratch import scratch_scope
 from reelbook.sources.schemas import table_schema
 from reelbook.sources.tables import Source, Tables, open_tables
 from reelbook.storage.tables import Batch
@@ -25,8 +27,8 @@ class StreamJob(ABC):
     state is divided; shorter periods mean less to read per batch. It must stay the same for `output`.
     """
 
-    # The tables that arrive as streams.
-    feeds: tuple[str, ...]
+    # The tables that arrive as streams, and the columns that the job needs of each.
+    feeds: Mapping[str, Sequence[str]]
 
     def __init__(self, spark: SparkSession, source: Source, output: str, period: str = "month"):
         self.spark = spark
@@ -52,10 +54,10 @@ class StreamJob(ABC):
         through what has arrived and ends.
         """
         self.prepare()
-        streams = (arriving(self.spark, landing, feed, files_per_batch) for feed in self.feeds)
+        streams = (self._arriving(landing, feed, files_per_batch) for feed in self.feeds)
         return (
             reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-            .writeStream.foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
+            .writeStream.foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -70,10 +72,13 @@ class StreamJob(ABC):
         touched = rows.select(F.explode(F.array(*(period_of(time, self.period) for time in times))).alias("period"))
         return [row.period for row in touched.dropna().distinct().collect()]
 
+    def _arriving(self, landing: str, feed: str, files_per_batch: int | None) -> DataFrame:
+        """A stream of one table's rows in their declared schema, with the table's name as the column `feed`."""
+        reader = self.spark.readStream.schema(table_schema(feed, *self.feeds[feed]))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(f"{landing}/{feed}").withColumn("feed", F.lit(feed))
 
-def arriving(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of one table's rows in its declared schema, with the table's name as the column `feed`."""
-    reader = spark.readStream.schema(table_schema(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{landing}/{table}").withColumn("feed", F.lit(table))
+    def _apply_and_tidy(self, rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.apply(rows, Batch("stream", number))

@@ -7,63 +7,60 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.money import money_sum
 from reelbook.functions.times import period_of, seconds
-from reelbook.operators.joins import lookup, with_keys
-from reelbook.scratch import staged
-from reelbook.storage.keyed import KeyedTable
+from reelbook.operators.joins import lookup
 from reelbook.storage.tables import Batch, StoredTable
 from reelbook.streaming.base import StreamJob
 
+_RENTAL = ("rental_id", "rental_date")
+_PAYMENT = ("payment_id", "rental_id", "amount", "payment_date")
+
 
 class RentalPaymentMatch(StreamJob):
     """Every dated rental with the payments made for it within an hour, each counted once.
 
     Spark's own stream join emits an unmatched row only after a watermark has passed it, and drops
-    what comes later. Here a rental is stored at once, matched or not, and its row is worked out
-    again whenever a payment for it arrives. Either side may come first.
+    what comes later. Here every batch adds to one ledger, which has a row for each rental, for each
+    match, and for each payment that came before its rental. So either side may come first, however late.
     """
 
-    feeds = ("rental", "payment")
+    feeds = {"rental": _RENTAL, "payment": _PAYMENT}
     within_seconds = 60 * 60
 
     @cached_property
-    def _payments(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output}/payments", partition_by="period")
-
-    @cached_property
-    def _matches(self) -> KeyedTable:
+    def _ledger(self) -> StoredTable:
         schema = (
-            "rental_id bigint, rental_date timestamp_ntz, payments bigint, paid decimal(22,2),"
-            " first_paid_at timestamp_ntz, period date"
+            "rental_id bigint, rental_date timestamp_ntz, payment_id bigint, amount decimal(12,2),"
+            " payment_date timestamp_ntz, period date"
         )
-        return KeyedTable(self.spark, f"{self.output}/matches", ["rental_id"], partition_by="period", schema=schema)
+        return StoredTable(self.spark, f"{self.output}/ledger", partition_by="period", schema=schema)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        rentals = rows.where(F.col("feed") == "rental").select("rental_id", "rental_date").dropna()
-        payments = (
-            rows.where(F.col("feed") == "payment")
-            .select("payment_id", "rental_id", "amount", "payment_date")
-            .dropna(subset=["rental_id", "payment_date"])
-        )
-        # Matches are recomputed rather than added to, so here the payments can safely be stored first.
-        self._payments.append(payments.distinct().withColumn("period", period_of("payment_date", self.period)), batch)
+        rentals = rows.where(F.col("feed") == "rental").select(*_RENTAL).dropna()
+        payments = rows.where(F.col("feed") == "payment").select(*_PAYMENT).dropna(subset=["rental_id", "payment_date"])
+        taken, within = F.col("rental_date"), seconds(self.within_seconds)
+        at = F.coalesce(taken, "payment_date")
 
-        at, within = F.coalesce("rental_date", "payment_date"), seconds(self.within_seconds)
-        periods = self.periods(rows, at - within, at, at + within)
-        newly_paid = with_keys(self._matches.read(periods), payments.select("rental_id")).select(*rentals.columns)
-        with staged(rentals.unionByName(newly_paid).distinct()) as affected:
-            paid = (
-                lookup(self._payments.read(periods).drop("period"), affected)
-                .where(F.col("payment_date").between(F.col("rental_date"), F.col("rental_date") + within))
-                .distinct()
-                .groupBy("rental_id")
-                .agg(
-                    F.count("*").alias("payments"),
-                    money_sum("amount").alias("paid"),
-                    F.min("payment_date").alias("first_paid_at"),
-                )
-            )
-            matches = affected.join(paid, "rental_id", "left").fillna(0, ["payments"])
-            self._matches.upsert(matches.withColumn("period", period_of("rental_date", self.period)), batch)
+        stored = self._ledger.read(self.periods(rows, at - within, at, at + within))
+        known_rentals = stored.where(F.col("payment_date").isNull()).select(*_RENTAL)
+        early_payments = stored.where(taken.isNull()).select(*_PAYMENT)
+        met = lookup(
+            _flagged_union(payments, early_payments, "new_payment"),
+            _flagged_union(rentals, known_rentals, "new_rental"),
+            how="left",
+        )
+        is_match = F.col("payment_date").between(taken, taken + within)
+        is_news = F.when(F.col("new_payment"), is_match | taken.isNull()).otherwise(is_match & F.col("new_rental"))
+        entries = rentals.unionByName(met.where(is_news).drop("new_payment", "new_rental"), allowMissingColumns=True)
+        self._ledger.append(entries.withColumn("period", period_of(at, self.period)), batch)
 
     def result(self) -> DataFrame:
-        return self._matches.read().select("rental_id", "payments", "paid", "first_paid_at")
+        entries = self._ledger.read().where(F.col("rental_date").isNotNull()).select(*_PAYMENT).distinct()
+        return entries.groupBy("rental_id").agg(
+            F.count("payment_id").alias("payments"),
+            money_sum("amount").alias("paid"),
+            F.min("payment_date").alias("first_paid_at"),
+        )
+
+
+def _flagged_union(new: DataFrame, old: DataFrame, flag: str) -> DataFrame:
+    return new.withColumn(flag, F.lit(True)).unionByName(old.withColumn(flag, F.lit(False)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelbook.maintenance.rentals import RENTAL_COLUMNS, RentalCopy
 from reelbook.operators.joins import with_keys, without_keys
-from reelbook.scratch import staged
+from reelbook.scratch import stage
 from reelbook.storage.keyed import KeyedTable
 from reelbook.storage.tables import Batch
 from reelbook.streaming.base import StreamJob
@@ -20,7 +20,7 @@ class OpenRentals(StreamJob):
     customers that a batch concerns are counted afresh from the stored states of the rentals.
     """
 
-    feeds = ("rental_change",)
+    feeds = {"rental_change": ("change_id", "op", *RENTAL_COLUMNS)}
 
     @cached_property
     def _rentals(self) -> RentalCopy:
@@ -37,18 +37,19 @@ class OpenRentals(StreamJob):
             self._customers.replace(_per_customer(self._rentals.read()))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with staged(self._rentals.new_states(rows)) as states:
-            was_open, changed = _open(self._rentals.read()), states.select("rental_id")
-            opened = _open(states.where(~F.col("deleted"))).select(*RENTAL_COLUMNS)
-            concerned = with_keys(was_open, changed).unionByName(opened).select("customer_id").distinct()
-            counts = _per_customer(without_keys(was_open, changed).unionByName(opened))
-            recounted = concerned.join(
-                counts.withColumnRenamed("customer_id", "holder"), F.col("customer_id").eqNullSafe(F.col("holder")), "left"
-            ).drop("holder")
-            self._customers.upsert(
-                recounted.withColumn("has_none", F.col("open_rentals").isNull()), batch, remove_if="has_none"
-            )
-            self._rentals.store(states, batch)
+        states = stage(self._rentals.new_states(rows))
+        was_open, changed = _open(self._rentals.read()), states.select("rental_id")
+        opened = _open(states.where(~F.col("deleted"))).select(*RENTAL_COLUMNS)
+        concerned = with_keys(was_open, changed).unionByName(opened).select("customer_id").distinct()
+        now_open = without_keys(was_open, changed).unionByName(opened)
+        counts = _per_customer(now_open).withColumnRenamed("customer_id", "holder")
+        recounted = (
+            concerned.join(counts, F.col("customer_id").eqNullSafe(F.col("holder")), "left")
+            .withColumn("has_none", F.col("open_rentals").isNull())
+            .drop("holder")
+        )
+        self._customers.upsert(recounted, batch, remove_if="has_none")
+        self._rentals.store(states, batch)
 
     def result(self) -> DataFrame:
         return self._customers.read()

@@ -5,11 +5,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.functions.money import payment_totals
+from reelbook.functions.money import money_sum, payment_totals
 from reelbook.functions.times import day_of, period_of
 from reelbook.operators.joins import without_keys
 from reelbook.plans import chains
-from reelbook.scratch import staged
+from reelbook.scratch import stage
 from reelbook.storage.tables import Batch, StoredTable
 from reelbook.streaming.base import StreamJob
 
@@ -19,7 +19,7 @@ _TOTALS = "payments bigint, revenue decimal(22,2)"
 class CategoryRevenue(StreamJob):
     """Payments and revenue per category name. Repeated rows count each time, as in the batch report."""
 
-    feeds = ("payment",)
+    feeds = {"payment": ("rental_id", "amount")}
 
     @cached_property
     def _totals(self) -> StoredTable:
@@ -39,7 +39,7 @@ class DailyStoreRevenue(StreamJob):
     Copies of a payment share its date, so repeats are only looked for in the periods of the batch.
     """
 
-    feeds = ("payment",)
+    feeds = {"payment": ("payment_id", "staff_id", "amount", "payment_date")}
 
     @cached_property
     def _totals(self) -> StoredTable:
@@ -54,17 +54,16 @@ class DailyStoreRevenue(StreamJob):
         dated = rows.where(F.col("payment_date").isNotNull())
         payments = dated.select("payment_id", "staff_id", "amount", day_of("payment_date").alias("day"))
         counted = self._counted.read(self.periods(payments, "day")).select("payment_id")
-        with staged(without_keys(payments.distinct(), counted)) as fresh:
-            added = (
-                fresh.withColumns({"payments": F.lit(1), "revenue": F.col("amount")})
-                .groupBy("day", "staff_id")
-                .agg(*payment_totals())
-                .join(self.tables().read("staff", "staff_id", "store_id"), "staff_id", "left")
-                .drop("staff_id")
-            )
-            totals = self.result().unionByName(added).groupBy("day", "store_id").agg(*payment_totals())
-            self._totals.replace(totals, batch)
-            self._counted.append(fresh.select("payment_id", period_of("day", self.period).alias("period")), batch)
+        fresh = stage(without_keys(payments.distinct(), counted))
+        added = (
+            fresh.groupBy("day", "staff_id")
+            .agg(F.count("*").alias("payments"), money_sum("amount").alias("revenue"))
+            .join(self.tables().read("staff", "staff_id", "store_id"), "staff_id", "left")
+            .drop("staff_id")
+        )
+        totals = self.result().unionByName(added).groupBy("day", "store_id").agg(*payment_totals())
+        self._totals.replace(totals, batch)
+        self._counted.append(fresh.select("payment_id", period_of("day", self.period).alias("period")), batch)
 
     def result(self) -> DataFrame:
         return self._totals.read()

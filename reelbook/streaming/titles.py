@@ -5,11 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.functions.columns import sums
 from reelbook.functions.times import month_of, period_of
 from reelbook.operators.joins import lookup, with_keys
 from reelbook.operators.ranking import top_rows
+from reelbook.operators.sizing import reusable
 from reelbook.plans import chains
-from reelbook.scratch import staged
+from reelbook.scratch import stage
 from reelbook.storage.keyed import KeyedTable
 from reelbook.storage.tables import Batch, StoredTable
 from reelbook.streaming.base import StreamJob
@@ -22,7 +24,7 @@ class MostRentedTitles(StreamJob):
     grow, so a new list can only hold titles from the old list or from the batch.
     """
 
-    feeds = ("rental",)
+    feeds = {"rental": ("inventory_id", "rental_date")}
     limit = 10
 
     @cached_property
@@ -38,24 +40,22 @@ class MostRentedTitles(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         tables = self.tables()
         rentals = rows.select("inventory_id", month_of("rental_date").alias("month")).dropna()
-        added = (
+        added = stage(
             lookup(rentals, chains.copy_films(tables), tables.read("film", "film_id", "title"))
             .groupBy("month", "title")
             .agg(F.count("*").alias("rentals"))
         )
-        stored = self._counts.read(self.periods(rentals, "month")).drop("period")
-        updated = (
-            with_keys(stored, added.select("month", "title"))
-            .unionByName(added)
-            .groupBy("month", "title")
-            .agg(F.sum("rentals").alias("rentals"))
-        )
-        with staged(updated) as counts:
-            contenders = self.result().drop("position").unionByName(counts)
-            latest = contenders.groupBy("month", "title").agg(F.max("rentals").alias("rentals"))
-            lists = top_rows(latest, ["month"], [F.desc("rentals"), F.asc_nulls_last("title")], self.limit)
-            self._lists.replace(lists.select("month", "position", "title", "rentals"), batch)
-            self._counts.upsert(counts.withColumn("period", period_of("month", self.period)), batch)
+        stored = self._counts.read(self.periods(added, "month")).drop("period")
+        earlier = with_keys(stored, added.select("month", "title"))
+        counts = reusable(earlier.unionByName(added).groupBy("month", "title").agg(*sums("rentals")))
+        contenders = self._first(counts).unionByName(self.result())
+        lists = self._first(contenders.groupBy("month", "title").agg(F.max("rentals").alias("rentals")))
+        self._lists.replace(lists, batch)
+        self._counts.upsert(counts.withColumn("period", period_of("month", self.period)), batch)
 
     def result(self) -> DataFrame:
         return self._lists.read()
+
+    def _first(self, counts: DataFrame) -> DataFrame:
+        first = top_rows(counts, ["month"], [F.desc("rentals"), F.asc_nulls_last("title")], self.limit)
+        return first.select("month", "position", "title", "rentals")

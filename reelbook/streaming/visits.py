@@ -19,7 +19,7 @@ class CustomerVisits(StreamJob):
     their period; the few that cross into another are filed under none and checked by every batch.
     """
 
-    feeds = ("rental",)
+    feeds = {"rental": ("customer_id", "rental_date")}
     gap_seconds = 30 * 60
 
     @cached_property
@@ -32,8 +32,12 @@ class CustomerVisits(StreamJob):
         rentals = rows.select("customer_id", "rental_date").dropna()
         at, gap = F.col("rental_date"), seconds(self.gap_seconds)
         nearby = self._visits.read([*self.periods(rentals, at - gap, at, at + gap), None])
-        stored = with_keys(nearby, rentals.select("customer_id")).withColumn("stored_as", F.struct("started_at", "period"))
-        spans = self._spans(rentals).unionByName(stored.drop("period"), allowMissingColumns=True)
+        stored = (
+            with_keys(nearby, rentals.select("customer_id").distinct())
+            .withColumn("stored_as", F.struct("started_at", "period"))
+            .drop("period")
+        )
+        spans = self._spans(rentals).unionByName(stored, allowMissingColumns=True)
         self._visits.upsert(self._changes(self._united(spans)), batch, remove_if="superseded")
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelbook.plain_sql import plain_sql
 from reelbook.sources.schemas import COLUMN_TYPES
@@ -72,6 +73,12 @@ def assert_matches_sql(spark: SparkSession, job: Callable, source: str) -> None:
     assert found == wanted, f"missing {list(wanted - found)[:5]}, unexpected {list(found - wanted)[:5]}"
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest task ends up with."""
+    sizes = Counter(row.task for row in rows.select(F.spark_partition_id().alias("task"), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

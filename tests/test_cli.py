@@ -10,8 +10,9 @@ from reelbook.exporting.batch import ExportedBatch
 from reelbook.exporting.results import read_export
 from reelbook.jobs import BATCH_JOBS, STREAM_JOBS
 from reelbook.plans import standard
+from reelbook.storage.datasets import read_materialized
 from reelbook.streaming.visits import CustomerVisits
-from tests.support import bag, data_files, records, rows_of, write_table
+from tests.support import bag, data_files, duck, records, rows_of, write_table
 
 
 def test_export_writes_every_report_in_its_order(spark, sample, tmp_path):
@@ -32,7 +33,8 @@ def test_an_unusable_source_ends_with_status_one_and_no_output(spark, tmp_path,
 
 
 def test_sql_files_form_a_batch_that_survives_a_bad_one(spark, sample, tmp_path):
-    (tmp_path / "long films.sql").write_text("SELECT min(length) > :minutes AS all_long FROM film WHERE length > :minutes;")
+    query = "SELECT min(length) > :minutes AS all_long FROM film WHERE length > :minutes;"
+    (tmp_path / "long films.sql").write_text(query)
     (tmp_path / "typo.sql").write_text("SELEC 1")
     files, output = sorted(map(str, tmp_path.glob("*.sql"))), str(tmp_path / "reports")
     assert main(["sql", *files, "--source", sample, "--output", output, "--set", "minutes=120"], spark) == 0
@@ -40,6 +42,28 @@ def test_sql_files_form_a_batch_that_survives_a_bad_one(spark, sample, tmp_path)
     assert rows_of(run.totals()) == [(1, 1, 2)] and rows_of(run.result("long films")) == [(True,)]
 
 
+def test_a_file_of_reports_creates_datasets_that_later_reports_read(spark, sample, tmp_path):
+    (tmp_path / "book.toml").write_text("""
+        ["Best customer"]
+        views.takings = "SELECT customer_id, amount FROM payment JOIN customer USING (customer_id)"
+        materialized.totals = "SELECT customer_id, sum(amount) AS total FROM takings GROUP BY ALL"
+        snapshots.best = "SELECT * FROM totals WHERE total > :least ORDER BY total DESC LIMIT 1"
+        select = "SELECT * FROM best"
+
+        ["Payers"]
+        select = "SELECT count(*) AS payers FROM totals"
+    """)
+    output = str(tmp_path / "reports")
+    arguments = ["sql", str(tmp_path / "book.toml"), "--source", sample, "--output", output, "--set", "least=1"]
+    query = "SELECT customer_id, sum(amount) FROM payment JOIN rental_customer USING (customer_id) GROUP BY ALL"
+    totals = duck(sample, f"{query} ORDER BY 2 DESC").fetchall()
+    for _ in range(2):
+        assert main([*arguments, "--table", "customer=rental_customer"], spark) == 0
+        run = ExportedBatch(spark, output)
+        assert [rows_of(run.result(label)) for label in run.labels] == [totals[:1], [(len(totals),)]]
+    assert bag(read_materialized(spark.newSession(), "totals", f"{output}/stored")) == bag(totals)
+
+
 def test_run_passes_typed_parameters(spark, sample, tmp_path):
     arguments = ["run", "title_search", "--source", sample, "--output", str(tmp_path)]
     assert main([*arguments, "--set", "prefix=B", "--set", "high=70"], spark) == 0
@@ -52,7 +76,8 @@ def test_run_passes_typed_parameters(spark, sample, tmp_path):
 def test_stream_catches_up_and_ends(spark, empty, tmp_path):
     write_table(tmp_path / "rental" / "one.parquet", "rental", records("customer_id rental_date", (1, "2024-05-01")))
     output = str(tmp_path / "visits")
-    assert main(["stream", "customer_visits", "--source", empty, "--landing", str(tmp_path), "--output", output], spark) == 0
+    arguments = ["stream", "customer_visits", "--source", empty, "--landing", str(tmp_path), "--output", output]
+    assert main(arguments, spark) == 0
     assert CustomerVisits(spark, empty, output).result().count() == 1
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -19,7 +20,8 @@ def source(request, data_dir):
 def test_distinct_renters_are_within_five_percent(spark, source, tmp_path):
     query = """
         SELECT category_id, date_trunc('month', rental_date)::DATE AS month, count(*), count(DISTINCT customer_id)
-        FROM rental JOIN inventory USING (inventory_id) JOIN film_category USING (film_id) JOIN category USING (category_id)
+        FROM rental JOIN inventory USING (inventory_id) JOIN film_category USING (film_id)
+        JOIN category USING (category_id)
         WHERE customer_id IS NOT NULL AND rental_date IS NOT NULL
         GROUP BY category_id, ROLLUP (month)
     """
@@ -41,7 +43,7 @@ def test_quantiles_are_real_totals_of_nearly_the_right_rank(spark, source):
     for store, total in duck(source, query).fetchall():
         stores[store].append(total)
     found = rows_of(estimates.approx_spend_quantiles(spark, source))
-    assert bag(row[:2] for row in found) == bag((store, percent) for store in stores for percent in (25, 50, 75, 90, 99))
+    assert bag(row[:2] for row in found) == bag(product(stores, (25, 50, 75, 90, 99)))
     for store, percent, customers, spend in found:
         totals = stores[store]
         assert customers == len(totals) and spend in totals
@@ -62,7 +64,8 @@ def test_popular_titles_are_all_found_with_exact_counts(spark, source, one_in):
 def assert_sample_is_plausible(result, source):
     query = """
         SELECT category_id, count(amount), coalesce(sum(amount), 0), coalesce(sum(amount * amount), 0)
-        FROM payment JOIN rental USING (rental_id) JOIN inventory USING (inventory_id) JOIN film_category USING (film_id)
+        FROM payment JOIN rental USING (rental_id) JOIN inventory USING (inventory_id)
+        JOIN film_category USING (film_id)
         RIGHT JOIN category USING (category_id) GROUP BY category_id
     """
     exact = {category: figures for category, *figures in duck(source, query).fetchall()}

@@ -15,8 +15,9 @@ from reelbook.exporting.widths import column_widths
 from tests.support import bag, data_files, rows_of, session_settings
 
 # Every string of up to three of these characters, deliberately hostile to CSV, is made up for the test.
-HOSTILE = ["".join(letters) for size in range(4) for letters in product('a ,"\\\n\r\t#\0﻿é', repeat=size)]
+HOSTILE = ["".join(letters) for size in range(4) for letters in product('a ,"\\\n\r\t#\0\ufeffé', repeat=size)]
 TEXTS = [*HOSTILE, None, "NULL", "\\N", "text", "x" * 30_000]
+BAD_LABELS = ["", ".", "..", "../up", "a/b", "a\\b", "/root", "_hidden", "a*", "s3:x", "a\n", "a "]
 
 
 def breaks_midway(spark):
@@ -58,7 +59,7 @@ class TestSingleExports:
         numbered = with_row_numbers(read_export(spark, str(tmp_path), "sorted"))
         assert bag(numbered) == bag((place, 500 - place) for place in range(1, 501))
 
-    @pytest.mark.parametrize("label", ["", ".", "..", "../up", "a/b", "a\\b", "/root", "_hidden", "a*", "s3:x", "a\n", "a "])
+    @pytest.mark.parametrize("label", BAD_LABELS)
     def test_a_label_must_be_one_plain_folder_name(self, spark, tmp_path, label):
         with pytest.raises(ValueError, match="plain folder name"):
             export_result(spark.range(1), str(tmp_path), label)

@@ -18,7 +18,9 @@ def expected(job, source):
     return bag(duck(source, plain_sql(job)).fetchall())
 
 
-@pytest.mark.parametrize("job", [payment_file_load, payment_file_upsert, rental_change_merge, category_revenue_incremental])
+@pytest.mark.parametrize(
+    "job", [payment_file_load, payment_file_upsert, rental_change_merge, category_revenue_incremental]
+)
 def test_running_again_into_the_same_folder_changes_nothing(spark, awkward, tmp_path, job):
     job(spark, awkward, output=str(tmp_path))
     assert bag(job(spark, awkward, output=str(tmp_path))) == expected(job, awkward)
@@ -53,7 +55,8 @@ def test_the_rental_copy_resumes_when_its_feed_has_grown(spark, awkward, tmp_pat
     tables = open_tables(spark, awkward)
     so_far = tables.replacing(rental_change=tables.read("rental_change").where("received_at < '2025-01-22'"))
     rental_change_merge(spark, so_far, output=str(tmp_path), batches=2)
-    assert bag(rental_change_merge(spark, tables, output=str(tmp_path), batches=1)) == expected(rental_change_merge, awkward)
+    resumed = rental_change_merge(spark, tables, output=str(tmp_path), batches=1)
+    assert bag(resumed) == expected(rental_change_merge, awkward)
 
 
 def test_a_refresh_reads_only_new_payments_and_equals_a_rebuild(spark, awkward, tmp_path):

@@ -3,7 +3,7 @@
 import random
 import string
 from collections import Counter, defaultdict
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -43,7 +43,8 @@ def frame(result) -> pd.DataFrame:
 
 def area_under_curve(outcomes: pd.Series, chances: pd.Series) -> float:
     positives = outcomes.sum()
-    return (chances.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (len(outcomes) - positives))
+    well_ordered = chances.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return well_ordered / (positives * (len(outcomes) - positives))
 
 
 def assert_valid_recommendations(rows, history: dict[int, set], limit: int):
@@ -88,7 +89,8 @@ class TestLateReturns:
 
     def test_the_saved_model_scores_alike_and_never_saw_later_returns(self, spark, awkward, tmp_path):
         tables = open_tables(spark, awkward)
-        unreturned = tables.read("rental").withColumn("return_date", F.expr("if(rental_date < '2024-10-01', return_date, NULL)"))
+        early_return = F.expr("if(rental_date < '2024-10-01', return_date, NULL)")
+        unreturned = tables.read("rental").withColumn("return_date", early_return)
         late_return_prediction(spark, tables.replacing(rental=unreturned), output=str(tmp_path))
         checkouts = unreturned.join(tables.read("inventory"), "inventory_id").join(tables.read("film"), "film_id")
         checkouts = checkouts.where("rental_date >= '2024-10-01' AND rental_duration IS NOT NULL")
@@ -113,7 +115,8 @@ class TestChurn:
     def test_later_rentals_do_not_influence_it(self, spark, awkward):
         tables = open_tables(spark, awkward)
         earlier = tables.replacing(rental=tables.read("rental").where("rental_date < '2024-10-01'"))
-        whole, cut = (customer_churn_prediction(spark, source).select("customer_id", "probability") for source in (tables, earlier))
+        predictions = (customer_churn_prediction(spark, source) for source in (tables, earlier))
+        whole, cut = (rows.select("customer_id", "probability") for rows in predictions)
         assert dict(rows_of(whole)) == pytest.approx(dict(rows_of(cut)))
 
 
@@ -121,7 +124,8 @@ class TestSegments:
     def test_segments_are_tight_and_customers_lie_nearest_their_own(self, spark, sample):
         customers = frame(customer_segments(spark, sample))
         query = """
-            SELECT customer_id, count(*), (SELECT coalesce(sum(amount), 0) FROM payment WHERE customer_id = rental.customer_id),
+            SELECT customer_id, count(*),
+                (SELECT coalesce(sum(amount), 0) FROM payment WHERE customer_id = rental.customer_id),
                 DATE '2025-01-01' - max(rental_date)::DATE
             FROM rental WHERE customer_id IS NOT NULL AND rental_date IS NOT NULL GROUP BY customer_id
         """
@@ -135,7 +139,8 @@ class TestSegments:
 
     def test_identical_customers_share_one_segment(self, spark, tmp_path):
         rentals = records("rental_id customer_id rental_date", *((number, number, "2024-05-01") for number in range(7)))
-        assert len({row.segment for row in customer_segments(spark, write_tables(tmp_path, rental=rentals)).collect()}) == 1
+        customers = customer_segments(spark, write_tables(tmp_path, rental=rentals))
+        assert len({row.segment for row in customers.collect()}) == 1
 
 
 class TestDemand:
@@ -164,7 +169,8 @@ class TestDemand:
 class TestCategories:
     def test_it_clearly_beats_the_commonest_category(self, spark, large):
         query = """
-            SELECT film_id, coalesce(release_year, 0) < 2020, coalesce(list(category_id) FILTER (category_id IS NOT NULL), [])
+            SELECT film_id, coalesce(release_year, 0) < 2020,
+                coalesce(list(category_id) FILTER (category_id IS NOT NULL), [])
             FROM film LEFT JOIN (film_category JOIN category USING (category_id)) USING (film_id) GROUP BY ALL
         """
         films = duck(large, query).fetchall()
@@ -202,9 +208,9 @@ class TestRecommendations:
         assert_valid_recommendations(found, history, 10)
         customers = Counter(film for films in history.values() for film in films)
         popular = sorted(customers, key=lambda film: (-customers[film], film))
-        by_popularity = {customer: [film for film in popular if film not in seen][:10] for customer, seen in history.items()}
+        plain = {customer: [film for film in popular if film not in seen][:10] for customer, seen in history.items()}
         hits = {customer for customer, _, film, _ in found if film in future[customer]}
-        assert len(hits) >= 1.3 * sum(not future[customer].isdisjoint(films) for customer, films in by_popularity.items())
+        assert len(hits) >= 1.3 * sum(not future[customer].isdisjoint(films) for customer, films in plain.items())
 
     @pytest.mark.parametrize("headliners", [2, 6, 100])
     def test_customers_who_have_seen_almost_everything_get_the_rest(self, spark, headliners):
@@ -222,8 +228,8 @@ def test_person_matching_finds_planted_duplicates_but_not_namesakes(spark, tmp_p
         return "".join(chance.choices(string.ascii_lowercase, k=8)).title()
 
     def account(number, **values):
-        fresh = {"first_name": word(), "last_name": word(), "email": f"{number}@x.example", "phone": f"999 {number:07d}"}
-        return fresh | values | {"customer_id": number}
+        contacts = {"email": f"{number}@x.example", "phone": f"999 {number:07d}"}
+        return {"first_name": word(), "last_name": word()} | contacts | values | {"customer_id": number}
 
     originals = [account(number) for number in range(300)]
     misspellings = [str.upper, lambda name: name[:3] + name[4:], lambda name: name + "é", lambda name: "X" + name[1:]]

@@ -14,16 +14,10 @@ from reelbook.operators.components import connected_components
 from reelbook.operators.cooccurrence import top_partners
 from reelbook.operators.joins import lookup, roll_up, with_keys, without_keys
 from reelbook.operators.ranking import top_ranks, top_rows, with_ranks
-from reelbook.operators.running import following, min_before, previous, running, sum_before
+from reelbook.operators.running import following, max_before, min_before, previous, running, sum_before
 from reelbook.operators.skew import HOT_ROWS_SETTING
 from reelbook.scratch import stage
-from tests.support import bag, physical_plan, rows_of, session_settings
-
-
-def largest_share(rows) -> float:
-    """The share of the rows that the fullest task ends up with."""
-    sizes = Counter(row.task for row in rows.select(F.spark_partition_id().alias("task"), "*").collect())
-    return max(sizes.values()) / sizes.total()
+from tests.support import bag, largest_share, physical_plan, rows_of, session_settings
 
 
 def hot_third(column: str):
@@ -65,10 +59,26 @@ class TestJoins:
             assert sorted(row.c for row in joined.collect()) == [2, 3, 4, 5, 6]
             assert rows_of(without_keys(rows, first.select(F.col("b").alias("a")))) == [(0,)]
 
+    def test_few_rows_that_multiply_along_the_chain_are_not_broadcast(self, spark):
+        rows = stage(spark.range(1).toDF("a"))
+        many = stage(spark.range(50_000).select((F.col("id") * 0).alias("a"), F.col("id").alias("b")))
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+            joined = lookup(rows, many, many.toDF("c", "b"))
+            assert "Broadcast" not in physical_plan(joined)
+            assert joined.count() == 50_000
+
+    def test_a_hot_key_is_spread_when_a_parent_outgrows_its_small_inputs(self, spark, many_tasks):
+        rows = stage(spark.range(9_000).select(hot_third("key")))
+        parent = spark.range(95).toDF("high").join(spark.range(95), F.col("high") >= F.col("id") - 95)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+            joined = lookup(rows, parent.select((F.col("high") * 95 + F.col("id")).alias("key")))
+            assert joined.count() == 9_000
+            assert largest_share(joined) < 0.15
+
     def test_rolling_up_shuffles_each_table_once(self, spark, as_if_large):
         rows = stage(spark.range(900).select(hot_third("copy"), F.lit(1).alias("n")))
         copies = stage(spark.range(900).select(F.col("id").alias("copy"), (F.col("id") % 2).alias("film")))
-        totals = roll_up(rows, copies, by=["film"], measures=[F.sum("n").alias("n")])
+        totals = roll_up(rows, copies, by=["film"], add=["n"])
         assert physical_plan(totals).count("Exchange hashpartitioning") == 3
         assert dict(rows_of(totals)) == {0: 600, 1: 300}
 
@@ -88,13 +98,15 @@ class TestRunning:
     @pytest.mark.parametrize("groups", [["key"], []])
     def test_measures_carry_across_ranges(self, spark, as_if_large, groups):
         chance = random.Random(1)
-        rows = [(chance.choice([None, None, 1, 1, 1, chance.randint(2, 60)]), at, chance.randint(-9, 99)) for at in range(300)]
-        measures = {"sum": sum_before("n"), "min": min_before("n"), "last": previous("n"), "next": following("n")}
+        keys = [None, None, 1, 1, 1]
+        rows = [(chance.choice([*keys, chance.randint(2, 60)]), at, chance.randint(-9, 99)) for at in range(300)]
+        measures = {kind.__name__: kind("n") for kind in (sum_before, min_before, max_before, previous, following)}
         expected = []
         for key, at, n in rows:
             peers = [row for row in rows if not groups or row[0] == key]
             before, after = [row[2] for row in peers if row[1] < at], [row[2] for row in peers if row[1] > at]
-            expected.append((key, at, n, sum(before), min(before, default=None), [None, *before][-1], [*after, None][0]))
+            extremes = min(before, default=None), max(before, default=None)
+            expected.append((key, at, n, sum(before), *extremes, [None, *before][-1], [*after, None][0]))
         frame = spark.createDataFrame(rows, "key int, at int, n int")
         assert bag(running(frame, groups, ["at"], measures)) == bag(expected)
 
@@ -190,7 +202,7 @@ class TestPartners:
         shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
         expected = []
         for item in range(70):
-            best = sorted((-count, other) for (one, other), count in shared.items() if one == item and count >= min_shared)
+            best = sorted((-shared[item, other], other) for other in range(70) if shared[item, other] >= min_shared)
             expected += [(item, place, other, -count) for place, (count, other) in enumerate(best[:3], start=1)]
         members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
         frame = spark.createDataFrame(members, "basket bigint, item bigint")

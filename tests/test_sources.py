@@ -6,13 +6,14 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelbook.plans.custom import run_sql_report
 from reelbook.plans.standard import customer_contacts
 from reelbook.sources.database import SETTINGS_PREFIX, Database
 from reelbook.sources.tables import SourceError, catalog_tables, parquet_tables
 from reelbook.sources.till_lines import FIELDS, parse_till_lines
-from tests.support import bag, physical_plan, records, rows_of, write_tables
+from tests.support import bag, largest_share, physical_plan, records, rows_of, write_tables
 
 
 class TestTables:
@@ -26,7 +27,8 @@ class TestTables:
             parquet_tables(spark, str(tmp_path)).read("film")
 
     def test_further_columns_and_narrower_types_are_accepted(self, spark, tmp_path):
-        spark.sql("SELECT 1S AS category_id, 'x' AS name, true AS extra").write.parquet(str(tmp_path / "category.parquet"))
+        stored = spark.sql("SELECT 1S AS category_id, 'x' AS name, true AS extra")
+        stored.write.parquet(str(tmp_path / "category.parquet"))
         category = parquet_tables(spark, str(tmp_path)).read("category")
         assert category.dtypes == [("category_id", "bigint"), ("name", "string"), ("extra", "boolean")]
 
@@ -39,15 +41,17 @@ class TestTables:
     def test_catalog_tables_under_other_names(self, spark):
         # The customer is made up for the test.
         spark.sql("CREATE DATABASE shop")
-        spark.sql("SELECT 'Ann' AS first_name, 'Lee' AS last_name, 'a@b.example' AS email").write.saveAsTable("shop.customer")
+        stored = spark.sql("SELECT 'Ann' AS first_name, 'Lee' AS last_name, 'a@b.example' AS email")
+        stored.write.saveAsTable("shop.customer")
         tables = catalog_tables(spark, "shop")
         with pytest.raises(SourceError, match="shop.rental_customer"):
             customer_contacts(spark, tables)
-        assert rows_of(customer_contacts(spark, tables.renamed({"rental_customer": "customer"}))) == [("ANN LEE", "b.example")]
+        renamed = tables.renamed({"rental_customer": "customer"})
+        assert rows_of(customer_contacts(spark, renamed)) == [("ANN LEE", "b.example")]
 
 
 class TestDatabase:
-    ROWS = [(1, 5, Decimal("1.10")), (1, 5, Decimal("1.10")), (2, None, None), (3, -70, Decimal("-0.01")), (4, 900, None)]
+    ROWS = [(1, 5, Decimal("1.10"))] * 2 + [(2, None, None), (3, -70, Decimal("-0.01")), (4, 900, None)]
 
     @pytest.fixture(scope="class")
     @classmethod
@@ -67,6 +71,14 @@ class TestDatabase:
         assert f"numPartitions={slices}" in physical_plan(payments)
         assert bag(payments) == bag(self.ROWS)
 
+    def test_a_slice_that_one_value_overfills_is_divided_again(self, spark, url):
+        customer = F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.col("id"))
+        rows = spark.range(800, numPartitions=1).select(F.nullif("id", F.lit(4)), customer).toDF("PAYMENT", "CUSTOMER")
+        rows.write.jdbc(url, "lopsided")
+        read = Database(url).read(spark, "lopsided", "customer", split_on="payment")
+        assert bag(read) == bag(rows)
+        assert largest_share(read) < 0.15
+
     def test_as_a_source_it_slices_by_itself_and_pushes_filters_down(self, spark, url):
         refunds = Database(url).tables(spark).read("payment", "payment_id", "amount").where("amount < 0")
         assert "numPartitions=8" in physical_plan(refunds) and "LessThan(AMOUNT" in physical_plan(refunds)
@@ -117,7 +129,8 @@ class TestTillLines:
     }
 
     def test_each_line_gets_the_first_status_that_applies(self, spark):
-        parsed = parse_till_lines(spark.createDataFrame([(line,) for line in self.STATUSES], "raw_line string")).collect()
+        lines = spark.createDataFrame([(line,) for line in self.STATUSES], "raw_line string")
+        parsed = parse_till_lines(lines).collect()
         assert {row.raw_line: row.status for row in parsed} == self.STATUSES
         assert all(row[name] is None for row in parsed if row.status != "ok" for name in FIELDS)
 

@@ -27,7 +27,9 @@ def shop(tmp_path_factory):
         film_category=records("film_id category_id", (1, 1), (2, 1), (3, 1), (3, 2), (4, 3), (5, 2), (6, 1), (6, 4)),
         inventory=records("inventory_id film_id", (10, 1), (20, 2), (30, 3), (31, 3), (40, 4), (50, 5), (60, 6)),
         rental=records("rental_id inventory_id", (1, 10), (2, 10), (3, 20), (4, 30), (5, 31), (6, 40), (7, 60)),
-        payment=records("customer_id rental_id amount", (1, 1, "4"), (1, 1, "1"), (2, 4, "6"), (3, 6, "4"), (4, 7, None)),
+        payment=records(
+            "customer_id rental_id amount", (1, 1, "4"), (1, 1, "1"), (2, 4, "6"), (3, 6, "4"), (4, 7, None)
+        ),
         rental_customer=records(
             "customer_id first_name last_name email",
             (1, "Ann", "Lee", "ann@a.example"),
@@ -118,7 +120,8 @@ def test_ranks_leave_gaps_and_go_by_ids(spark, shop):
 
 
 def test_the_catalog_view_covers_all_categories(spark, shop):
-    assert [row.title for row in standard.catalog_by_category(spark, shop).collect()] == ["Alpha", "Alpha", "Atlas", None]
+    comedies = standard.catalog_by_category(spark, shop)
+    assert [row.title for row in comedies.collect()] == ["Alpha", "Alpha", "Atlas", None]
     assert spark.table("film_catalog").count() == 8
 
 

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelbook import scratch
-from reelbook.storage import commits, datasets, keyed
+from reelbook.storage import commits, datasets, tables
 from reelbook.storage.commits import CommitLog, ConcurrentWriteError
 from reelbook.storage.keyed import KeyedTable
 from reelbook.storage.tables import Batch, StoredTable
-from tests.support import bag, data_files, physical_plan, rows_of, session_settings
+from tests.support import bag, data_files, physical_plan, session_settings
 
 MAY, JUNE = date(2024, 5, 1), date(2024, 6, 1)
 
@@ -37,6 +37,21 @@ class TestStoredTable:
             StoredTable(spark, str(tmp_path)).append(spark.range(number, number + 1), Batch("feed", number))
         assert ids(StoredTable(spark, str(tmp_path)).read()) == [0, 1]
 
+    @pytest.mark.parametrize("fold_share", [0, 1_000], ids=["folding", "squashing"])
+    def test_many_appends_leave_few_folders_and_the_same_rows(self, spark, tmp_path, monkeypatch, fold_share):
+        monkeypatch.setattr(tables, "MAX_ADDED_FOLDERS", 2)
+        monkeypatch.setattr(tables, "FOLD_SHARE", fold_share)
+        table = StoredTable(spark, str(tmp_path))
+        for number in (0, 1, 2, 3, 3, 4):
+            table.append(spark.range(2), Batch("feed", number))
+        assert len(table.log.latest().folders) <= 3
+        assert ids(table.read()) == [0] * 5 + [1] * 5
+
+    def test_a_large_partition_is_written_by_several_tasks(self, spark, tmp_path, as_if_large):
+        rows = spark.range(800, numPartitions=8).withColumn("month", F.lit(MAY))
+        StoredTable(spark, str(tmp_path), partition_by="month").replace(rows)
+        assert len(data_files(tmp_path)) > 2
+
     def test_an_open_reader_sees_later_commits(self, spark, tmp_path):
         reader = StoredTable(spark, str(tmp_path), schema="id bigint")
         assert ids(reader.read()) == []
@@ -86,15 +101,16 @@ class TestCommitLog:
 
 class TestKeyedTable:
     @pytest.mark.parametrize("fold_share", [0, 1_000], ids=["folding", "squashing"])
-    def test_upserts_and_deletes_act_like_a_dictionary_through_compactions(self, spark, tmp_path, monkeypatch, fold_share):
-        monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 2)
-        monkeypatch.setattr(keyed, "FOLD_SHARE", fold_share)
+    def test_it_acts_like_a_dictionary_through_compactions(self, spark, tmp_path, monkeypatch, fold_share):
+        monkeypatch.setattr(tables, "MAX_ADDED_FOLDERS", 2)
+        monkeypatch.setattr(tables, "FOLD_SHARE", fold_share)
         chance = random.Random(5)
         keys = [(name, month) for name in ("a", "b", None) for month in (MAY, None)]
         table, expected = KeyedTable(spark, str(tmp_path), ["name"], partition_by="month"), {}
         for step in range(7):
             rows = [(*key, step, chance.random() < 0.3) for key in chance.sample(keys, 4)]
-            table.upsert(spark.createDataFrame(rows, "name string, month date, step int, gone boolean"), remove_if="gone")
+            changes = spark.createDataFrame(rows, "name string, month date, step int, gone boolean")
+            table.upsert(changes, remove_if="gone")
             expected |= {(name, month): None if gone else step for name, month, _, gone in rows}
             assert bag(table.read()) == bag((*key, value) for key, value in expected.items() if value is not None)
             assert len(table.log.latest().folders) <= 6
@@ -167,10 +183,17 @@ class TestScratch:
     def test_intermediate_results_go_to_the_configured_folder(self, spark, tmp_path):
         with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
             with session_settings(spark, {scratch.SHARED_FOLDER_SETTING: str(tmp_path)}):
-                with scratch.staged(spark.range(3)) as rows:
-                    assert ids(rows) == [0, 1, 2] and data_files(tmp_path)
+                with scratch.scratch_scope():
+                    assert ids(scratch.stage(spark.range(3))) == [0, 1, 2] and data_files(tmp_path)
         assert tmp_path.exists() and not data_files(tmp_path)
 
+    def test_a_scope_removes_only_what_was_staged_within_it(self, spark):
+        with scratch.scratch_scope():
+            outer = scratch.stage(spark.range(1))
+            with scratch.scratch_scope():
+                inner = scratch.scratch_folder(spark, "inner")
+            assert ids(outer) == [0] and not inner.exists()
+
     @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
     def test_a_cluster_must_name_a_shared_folder(self, master):
         session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -32,7 +32,8 @@ def total(payments):
 
 
 def category_revenue(tables):
-    copies, films = index(tables["rental"], "rental_id", "inventory_id"), index(tables["inventory"], "inventory_id", "film_id")
+    copies = index(tables["rental"], "rental_id", "inventory_id")
+    films = index(tables["inventory"], "inventory_id", "film_id")
     names, groups = index(tables["category"], "category_id", "name"), defaultdict(list)
     for payment in tables["payment"]:
         for link in tables["film_category"]:
@@ -160,7 +161,8 @@ def test_a_late_rental_unites_two_visits_across_the_end_of_a_month(spark, tmp_pa
     before, between, after = (datetime(2024, 5, 31, 23, 40) + timedelta(minutes=30 * step) for step in range(3))
     job = CustomerVisits(spark, empty, str(tmp_path / "output"))
     for name, times, visits in [("first", [before, after], 2), ("late", [between], 1)]:
-        write_table(tmp_path / "rental" / f"{name}.parquet", "rental", [{"customer_id": 1, "rental_date": at} for at in times])
+        rentals = [{"customer_id": 1, "rental_date": at} for at in times]
+        write_table(tmp_path / "rental" / f"{name}.parquet", "rental", rentals)
         job.start(str(tmp_path)).awaitTermination()
         assert job.result().count() == visits
     assert rows_of(job.result()) == [(1, before, after, 3)]
