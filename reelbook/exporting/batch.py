@@ -122,6 +122,7 @@ def export_batch(
     summary = write_result(_summary(spark, outcomes), output, f"{run}/summary", file_format)
     results = {label: asdict(outcome.written) for label, outcome in outcomes.items() if outcome.written}
     commits.publish(previous, [run], summary=asdict(summary), results=results)
+    log.info("Results and summary written to %s/%s", output, run)
     log.info("%d succeeded, %d failed, %d in total", len(results), len(reports) - len(results), len(reports))
     return ExportedBatch(spark, output)
 

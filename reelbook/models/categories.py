@@ -1,45 +1,69 @@
-"""Suggesting a film's category from its description."""
+"""Suggesting a film's category from its description.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+The model is naive Bayes with Jelinek-Mercer smoothing: a description is taken to draw some of its
+words from its category's vocabulary and the rest from that of all films. The model is a table of
+weights per word and category, so neither the vocabulary nor the categories need fit in memory.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelbook.operators.joins import lookup
 from reelbook.operators.sizing import reusable
 from reelbook.plans import chains
+from reelbook.scratch import stage
 from reelbook.sources.tables import Source, open_tables
 
-# Words are hashed into this many features, which fixes the model's size whatever the vocabulary.
-WORD_FEATURES = 2**16
+# The share of a description's words that are assumed to come from its category.
+TOPICAL_SHARE = 0.25
+# Smoothing weakens what the words say, so the prior is weakened too, lest large categories win by size.
+PRIOR_WEIGHT = 0.5
+# A word that every film is given once. Its weight is the category's prior.
+_EVERY_FILM = ""
 
 
 def film_category_prediction(spark: SparkSession, source: Source, new_from: int = 2020) -> DataFrame:
     """A category for every film released from `new_from` on, and for every film without a known one.
 
-    A naive Bayes model learns from the whole descriptions of all other films. It is the complement
-    variant (Rennie et al., 2003), which does not favour large categories. A film without words gets
-    the commonest category. `labelled` says whether there is a category to check the suggestion against.
+    The model learns from the whole descriptions of all other films. A film without words gets the
+    commonest category. `labelled` says whether there is a category to check the suggestion against.
     """
     tables = open_tables(spark, source)
     labels = chains.named_links(tables).groupBy("film_id").agg(F.collect_set("category_id").alias("labels"))
-    films = reusable(tables.read("film", "film_id", "description", "release_year").join(labels, "film_id", "left"))
-    text = F.lower(F.coalesce("description", F.lit("")))
-    films = films.withColumns(
-        {"labelled": F.col("labels").isNotNull(), "words": F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)}
+    films = reusable(
+        tables.read("film", "film_id", "description", "release_year")
+        .join(labels, "film_id", "left")
+        .withColumn("labelled", F.col("labels").isNotNull())
     )
     is_training = F.col("labelled") & (F.col("release_year").isNull() | (F.col("release_year") < new_from))
+    words = films.where(~is_training).select("film_id", "labelled", _each_word())
+    return (
+        lookup(words, _word_weights(films.where(is_training)), how="left")
+        .groupBy("film_id", "labelled", "category_id")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("film_id", "labelled")
+        .agg(F.max(F.struct("score", "category_id"))["category_id"].alias("category_id"))
+    )
+
+
+def _word_weights(training: DataFrame) -> DataFrame:
+    """What each `word` adds to the log-likelihood of each `category_id` that it was seen in."""
     # A film with several categories is shared out between them.
-    weight = 1 / F.size("labels")
-    training = films.where(is_training).select("words", weight.alias("weight"), F.explode("labels").alias("id"))
-    categories = [row.id for row in training.groupBy("id").count().orderBy(F.desc("count"), "id").collect()]
-    if not categories:
-        return films.select("film_id", "labelled", F.lit(None).cast("long").alias("category_id"))
-    category_ids = F.lit(categories).cast("array<bigint>")
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
-        NaiveBayes(modelType="complement", weightCol="weight", smoothing=0.1),
-    ]
-    model = Pipeline(stages=stages).fit(training.withColumn("label", F.array_position(category_ids, F.col("id")) - 1))
-    suggested = F.get(category_ids, F.col("prediction").cast("int"))
-    return model.transform(films.where(~is_training)).select("film_id", "labelled", suggested.alias("category_id"))
+    counts = stage(
+        training.select("labels", _each_word())
+        .withColumn("category_id", F.explode("labels"))
+        .groupBy("word", "category_id")
+        .agg(F.sum(1 / F.size("labels")).alias("uses"))
+    )
+    sizes = reusable(counts.groupBy("category_id").agg(F.sum("uses").alias("size")))
+    in_category = F.col("uses") / F.col("size")
+    in_all_films = F.sum("uses").over(Window.partitionBy("word")) / sizes.agg(F.sum("size")).scalar()
+    evidence = F.log1p(TOPICAL_SHARE / (1 - TOPICAL_SHARE) * in_category / in_all_films)
+    weight = F.when(F.col("word") == _EVERY_FILM, PRIOR_WEIGHT * F.log("uses")).otherwise(evidence)
+    return stage(lookup(counts, sizes).select("word", "category_id", weight.alias("weight")))
+
+
+def _each_word() -> Column:
+    text = F.lower(F.coalesce("description", F.lit("")))
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.explode(F.array_append(words, _EVERY_FILM)).alias("word")

@@ -22,7 +22,7 @@ def above_group_mean(rows: DataFrame, group: str, value: str, mean: str) -> Data
     rows = reusable(rows.where(F.col(value).isNotNull()))
     totals = rows.groupBy(group).agg(F.sum(value).alias("_total"), F.count(value).alias("_n"))
     return (
-        lookup(rows, totals)
+        lookup(rows, reusable(totals))
         .where(F.col(value) * F.col("_n") > F.col("_total"))
         .select(*rows.columns, (F.col("_total").cast("double") / F.col("_n")).alias(mean))
     )

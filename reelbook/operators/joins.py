@@ -90,28 +90,29 @@ def _hot_keys_by_hop(rows: DataFrame, parents: Sequence[DataFrame], hops: Sequen
     A key can be hot although no key before it is, as when one film has very many copies. Staging the
     sample after each hop shows Spark that it is small, so parents are scanned for it but not shuffled.
     """
+    found = {}
     if not hops:
-        return {}
+        return found
     parents = parents[: hops[-1] + 1]
-
-    def keys_ahead(frame: DataFrame, hop: int) -> DataFrame:
-        ahead = {name for parent in parents[hop:] for name in parent.columns}
-        return frame.select(*(name for name in frame.columns if name in ahead))
-
-    found = {}
-    sample = key_sample(keys_ahead(rows, 0))
+    sample = key_sample(rows.select(*_keys_to(parents, rows)))
     with scratch_scope():
         for hop, parent in enumerate(parents):
-            key = _shared_column(sample, parent)
-            if hop < hops[-1]:
+            key, ahead = _shared_column(sample, parent), parents[hop + 1 :]
+            if ahead:
                 sample = stage(sample)
             if hop in hops and (is_hot := hot_keys(sample, [key])) is not None:
                 found[hop] = is_hot
-            met = parent if how == "inner" else parent.join(sample, key, "left_semi")
-            sample = keys_ahead(sample.join(met, key, how), hop + 1)
+            if _keys_to(ahead, parent):
+                sample = sample.join(parent if how == "inner" else parent.join(sample, key, "left_semi"), key, how)
+            sample = sample.select(*_keys_to(ahead, sample))
     return found
 
 
+def _keys_to(parents: Sequence[DataFrame], rows: DataFrame) -> list[str]:
+    """The columns of the rows on which any of the parents will be joined."""
+    return [name for name in rows.columns if any(name in parent.columns for parent in parents)]
+
+
 def _shared_column(rows: DataFrame, parent: DataFrame) -> str:
     left, right = dict(rows.dtypes), dict(parent.dtypes)
     shared = sorted(left.keys() & right.keys())

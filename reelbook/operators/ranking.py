@@ -21,7 +21,7 @@ def with_ranks(rows: DataFrame, value: str, ranks: Mapping[str, Sequence[str]])
     rows = reusable(rows)
     ties = {f"_tie_{name}": _tie(groups, value) for name, groups in ranks.items()}
     tables = [_ranked_ties(_tie_sizes(rows, tie)).toDF(key, name) for name, (key, tie) in zip(ranks, ties.items())]
-    return lookup(rows.withColumns(ties), *tables).select(*rows.columns, *ranks)
+    return lookup(rows.withColumns(ties), *map(reusable, tables)).select(*rows.columns, *ranks)
 
 
 def top_ranks(rows: DataFrame, groups: Sequence[str], value: str, limit: int) -> DataFrame:
@@ -32,7 +32,7 @@ def top_ranks(rows: DataFrame, groups: Sequence[str], value: str, limit: int) ->
     best = top_rows(_tie_sizes(rows, tie).withColumn("_group", F.col("_tie.group")), ["_group"], greatest_first, limit)
     rank = _rows_before(Window.partitionBy("_group").orderBy(*greatest_first)) + 1
     ranks = best.select("_tie", rank.alias("rnk")).where(F.col("rnk") <= limit)
-    return lookup(rows.withColumn("_tie", tie), ranks).select(*rows.columns, "rnk")
+    return lookup(rows.withColumn("_tie", tie), reusable(ranks)).select(*rows.columns, "rnk")
 
 
 def top_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

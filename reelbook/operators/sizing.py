@@ -34,7 +34,10 @@ def size_in_bytes(rows: DataFrame) -> int | None:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that will be read several times: staged if large, and simply recomputed if small."""
+    """Rows that will be read several times or looked up: staged if large, and simply recomputed if small.
+
+    Staging also shows Spark when a summary of large tables is small enough to broadcast.
+    """
     return rows if is_small(rows) else stage(rows)
 
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Reports written for a relational database quote their column names this way.
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    # One micro-batch can need more than the default hundred generated classes, and would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows planning noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -82,6 +82,15 @@ class TestJoins:
         assert physical_plan(totals).count("Exchange hashpartitioning") == 3
         assert dict(rows_of(totals)) == {0: 600, 1: 300}
 
+    def test_tables_bucketed_by_their_key_are_rolled_up_where_they_lie(self, spark, as_if_large):
+        rows = spark.range(900).select(hot_third("copy"), F.lit(1).alias("n"))
+        copies = spark.range(900).select(F.col("id").alias("copy"), (F.col("id") % 2).alias("film"))
+        for name, table in {"bucketed_rows": rows, "bucketed_copies": copies}.items():
+            table.coalesce(1).write.bucketBy(4, "copy").saveAsTable(name)
+        totals = roll_up(spark.table("bucketed_rows"), spark.table("bucketed_copies"), by=["film"], add=["n"])
+        assert "hashpartitioning(copy" not in physical_plan(totals)
+        assert dict(rows_of(totals)) == {0: 600, 1: 300}
+
     @pytest.mark.parametrize("schema", ["other bigint", "key int", "key bigint, value bigint"])
     def test_an_unclear_key_is_refused(self, spark, schema):
         with pytest.raises(ValueError, match="one shared column"):
