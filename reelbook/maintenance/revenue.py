@@ -53,7 +53,8 @@ class MonthlyRevenue:
             F.lit(1).alias("payments"),
             F.col("amount").alias("revenue"),
         )
-        added = lookup(batch, *chains.payment_to_category(tables)).select(*kept.columns)
+        parents = chains.payment_to_category(chains.for_payment_batch(tables, payments))
+        added = lookup(batch, *parents).select(*kept.columns)
         merged = kept.unionByName(added).groupBy("category", "month", "unrecorded").agg(*payment_totals())
         self._table.replace(merged, Batch("recorded_at", stop) if stop > start else None)
 
@@ -93,7 +94,7 @@ class PaymentFacts:
         first = month.replace(day=1)
         following = (first + timedelta(days=31)).replace(day=1)
         payments = tables.read("payment").where(is_within("payment_date", first, following))
-        self._table.replace_partitions(_facts(tables.replacing(payment=payments)), [first])
+        self._table.replace_partitions(_facts(chains.for_payment_batch(tables, payments)), [first])
 
     def read(self) -> DataFrame:
         return self._table.read()

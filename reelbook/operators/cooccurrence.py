@@ -1,21 +1,25 @@
-"""Each item's most frequent companions in baskets, exactly, however large a basket is.
+"""Each item's most frequent companions in baskets, exactly, however large a basket or common an item is.
 
-Baskets are treated by size, so that no task ever holds or pairs up more than two tiles of items.
+Pairs are not shuffled as rows. Each item is sent the lists of its companions, and the task that
+receives them counts them and passes on only the best (the "stripes" of Lin and Dyer, 2010).
 
-* The giants, the largest baskets beyond one tile, are never paired up. Each item carries a bit mask
+* A list holds one tile of a basket, so its length is bounded. Nearly all baskets are a single tile.
+* A very common item's lists are spread over tasks, whose counts are then added up.
+* The giants, the largest baskets beyond one tile, send no lists at all. Each item carries a bit mask
   of the giants that hold it, and two masks tell at once how many giants two items share.
-* Other baskets are paired tile by tile; nearly all are a single tile.
-
-Items that meet only in giants are found by their masks: among items with the same mask, only the few
-with the lowest ids can make anybody's list on the strength of giants alone.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.operators.joins import lookup
 from reelbook.operators.ranking import top_rows
 from reelbook.operators.sizing import reusable, shuffle_partitions
+from reelbook.operators.skew import SALT, hot_keys, key_sample, salted
 from reelbook.scratch import stage
 
 # The usable bits of a bigint mask.
@@ -27,13 +31,12 @@ def top_partners(
 ) -> DataFrame:
     """Per `item`, the first `limit` partners that share at least `min_shared` baskets with it.
 
-    `members` has two non-null columns, basket and item, and no row twice. The result has `item`,
-    `position`, `partner` and `shared`, ordered by `shared` descending and then by `partner`.
+    `members` has two non-null bigint columns, basket and item, and no row twice. The result has
+    `item`, `position`, `partner` and `shared`, ordered by `shared` descending and then by `partner`.
     """
     members = stage(members.toDF("basket", "item"))
     largest = _oversized(members, tile_size).orderBy(F.desc("size"), "basket").take(min(max_giants, MAX_GIANTS))
-    giants = [row.basket for row in largest]
-    if giants:
+    if giants := [row.basket for row in largest]:
         in_giant = F.col("basket").isin(giants)
         masks = stage(
             members.where(in_giant)
@@ -43,58 +46,118 @@ def top_partners(
         )
         ordinary = reusable(lookup(members.where(~in_giant), masks, how="left").fillna(0, ["mask"]))
         partners = (
-            _shared_baskets(ordinary, min_shared, tile_size)
-            .unionByName(_best_through_giants(masks, limit, min_shared, tile_size))
+            _contenders(ordinary, limit, min_shared, tile_size)
+            .unionByName(_contenders_through_giants(masks, limit, min_shared, tile_size))
             .groupBy("item", "partner")
             .agg(F.max("shared").alias("shared"))
         )
     else:
-        partners = _shared_baskets(members.withColumn("mask", F.lit(0)), min_shared, tile_size)
-    best = top_rows(partners, ["item"], [F.desc("shared"), "partner"], limit)
-    return best.select("item", "position", "partner", "shared")
+        partners = _contenders(_unmasked(members), limit, min_shared, tile_size)
+    return _best(partners, limit).select("item", "position", "partner", "shared")
 
 
-def _oversized(members: DataFrame, tile_size: int) -> DataFrame:
-    return members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_size)
+def _contenders(members: DataFrame, limit: int, min_shared: int, tile_size: int) -> DataFrame:
+    """At least the first `limit` partners that each item meets in these baskets. `shared` includes giants."""
+    is_hot = hot_keys(key_sample(members), ["item"])
+    lists = _companion_lists(members, tile_size).withColumn("is_spread", F.lit(False) if is_hot is None else is_hot)
+    by_item = salted(lists, F.col("is_spread")).repartition("item", SALT).sortWithinPartitions("item")
+    return (
+        _counted_within_tasks(by_item, limit, min_shared)
+        .groupBy("item", "partner")
+        .agg((F.sum("baskets") + F.max("giants")).alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )
 
 
-def _shared_baskets(members: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
-    """For items that meet in these baskets, in both directions, how many they share, giants included."""
+def _contenders_through_giants(masks: DataFrame, limit: int, min_shared: int, tile_size: int) -> DataFrame:
+    """Each item's first partners if only giants counted.
+
+    Items with one mask are of a kind: they have the same partners, and only the few with the lowest
+    ids can make anybody's list. So one leader stands for each kind, and its list has one place to
+    spare, as an item may find itself on it.
+    """
+    masks = masks.where(F.bit_count("mask") >= min_shared)
+    leaders = stage(masks.groupBy("mask").agg(F.min("item").alias("leader")))
+    followers = stage(lookup(masks, leaders).select("leader", "item"))
+    in_giants = (
+        leaders.withColumn("basket", F.explode(F.sequence(F.lit(0), F.lit(MAX_GIANTS - 1))))
+        .where(F.bit_get("mask", "basket") == 1)
+        .select("basket", F.col("leader").alias("item"))
+    )
+    own_kind = leaders.select("leader", "leader", F.bit_count("mask"))
+    kinds = _best(_contenders(_unmasked(in_giants), limit + 1, min_shared, tile_size).union(own_kind), limit + 1)
+    lowest = top_rows(followers, ["leader"], ["item"], limit + 1).select("leader", F.col("item").alias("partner"))
+    candidates = lookup(stage(kinds.select("item", F.col("partner").alias("leader"), "shared")), lowest)
+    lists = _best(candidates, limit + 1).select(F.col("item").alias("leader"), "partner", "shared")
+    return lookup(followers, reusable(lists)).where(F.col("item") != F.col("partner")).drop("leader")
+
+
+def _companion_lists(members: DataFrame, tile_size: int) -> DataFrame:
+    """For every member and every tile of its basket: `item`, `mask`, the tile's `partners` and their masks."""
     tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
     tile, entry = F.col("tile"), F.struct("item", "mask")
-    blocks = (
+    two_tiles = (
         lookup(members, reusable(_oversized(members, tile_size)), how="left")
         .withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
         .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        # An explicit count keeps Spark from merging these partitions, which are small only until paired.
+        # An explicit count keeps Spark from merging these partitions, which are small only until listed.
         .repartition(shuffle_partitions(members.sparkSession), "basket", "low", "high")
         .groupBy("basket", "low", "high")
-        .agg(*(F.collect_list(F.when(tile == F.col(end), entry)).alias(f"{end}_items") for end in ("low", "high")))
+        .agg(*(F.collect_list(F.when(tile == F.col(end), entry)).alias(f"{end}_tile") for end in ("low", "high")))
     )
-    pairs = (
-        blocks.withColumn("a", F.explode("low_items"))
-        .withColumn("b", F.explode("high_items"))
-        .where((F.col("low") < F.col("high")) | (F.col("a.item") < F.col("b.item")))
-        .groupBy(F.least("a.item", "b.item").alias("one"), F.greatest("a.item", "b.item").alias("two"))
-        .agg((F.count("*") + F.max(F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))))).alias("shared"))
-        .where(F.col("shared") >= min_shared)
+    other_way = F.when(F.col("low") < F.col("high"), F.col("high_tile"))
+    return (
+        two_tiles.select(F.stack(F.lit(2), "low_tile", "high_tile", other_way, "low_tile").alias("own", "met"))
+        .select("own", F.col("met.item").alias("partners"), F.col("met.mask").alias("partner_masks"))
+        .select(F.inline("own"), "partners", "partner_masks")
     )
-    return pairs.select(F.stack(F.lit(2), "one", "two", "two", "one").alias("item", "partner"), "shared")
 
 
-def _best_through_giants(masks: DataFrame, limit: int, min_shared: int, tile_size: int) -> DataFrame:
-    """Each item's best partners if only giants counted. One spare is kept, as the item may be among them."""
-    masks = masks.where(F.bit_count("mask") >= min_shared)
-    kinds = masks.select(F.col("mask").alias("item")).distinct()
-    kinds_by_giant = (
-        kinds.withColumn("basket", F.explode(F.sequence(F.lit(0), F.lit(MAX_GIANTS - 1))))
-        .where(F.bit_get("item", "basket") == 1)
-        .withColumn("mask", F.lit(0))
-    )
-    with_itself = kinds.select("item", "item", F.bit_count("item"))
-    related = _shared_baskets(kinds_by_giant, min_shared, tile_size).union(with_itself)
-    lowest_ids = top_rows(masks, ["mask"], ["item"], limit + 1).select("mask", "item").toDF("partner_mask", "partner")
-    candidates = lookup(stage(related.toDF("mask", "partner_mask", "shared")), lowest_ids)
-    best = top_rows(candidates, ["mask"], [F.desc("shared"), "partner"], limit + 1).select("mask", "partner", "shared")
-    return lookup(masks, reusable(best)).where(F.col("item") != F.col("partner")).select("item", "partner", "shared")
+def _counted_within_tasks(lists: DataFrame, limit: int, min_shared: int) -> DataFrame:
+    """Count the partners in each Arrow batch of lists, which come sorted by item.
+
+    An item whose lists all lie in one batch keeps only its best partners. Of an item that is spread,
+    or that may go on in a neighbouring batch, all counts are passed on to be added up.
+    """
+
+    def count(batch: pa.RecordBatch) -> pa.Table:
+        rows = batch["partners"].value_parent_indices().to_numpy()
+        items, masks = batch["item"].to_numpy(), batch["mask"].to_numpy()
+        is_partial = np.asarray(batch["is_spread"]) | (items == items[0]) | (items == items[-1])
+        meetings = {
+            "item": items[rows],
+            "partner": batch["partners"].flatten().to_numpy(),
+            "giants": np.bitwise_count(masks[rows] & batch["partner_masks"].flatten().to_numpy()).astype(np.int8),
+            "is_partial": is_partial[rows],
+        }
+        others = pa.table(meetings).filter(meetings["item"] != meetings["partner"])
+        counts = others.group_by(list(meetings), use_threads=False).aggregate([([], "count_all")])
+        return counts.rename_columns({"count_all": "baskets"})
+
+    def cut(counts: pa.Table) -> pa.Table:
+        is_partial, items, partners = (counts[name].to_numpy() for name in ("is_partial", "item", "partner"))
+        shared = counts["baskets"].to_numpy() + counts["giants"].to_numpy()
+        ranked = np.flatnonzero(~is_partial & (shared >= min_shared))
+        ranked = ranked[np.lexsort((partners[ranked], -shared[ranked], items[ranked]))]
+        places = np.arange(len(ranked)) - np.searchsorted(items[ranked], items[ranked])
+        kept = np.concatenate([ranked[places < limit], np.flatnonzero(is_partial)])
+        return counts.select(["item", "partner", "baskets", "giants"]).take(kept)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from cut(count(batch)).to_batches()
+
+    return lists.mapInArrow(each, "item bigint, partner bigint, baskets bigint, giants tinyint")
+
+
+def _oversized(members: DataFrame, tile_size: int) -> DataFrame:
+    return members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_size)
+
+
+def _unmasked(members: DataFrame) -> DataFrame:
+    return members.withColumn("mask", F.lit(0).cast("tinyint"))
+
+
+def _best(partners: DataFrame, limit: int) -> DataFrame:
+    return top_rows(partners, ["item"], [F.desc("shared"), "partner"], limit)

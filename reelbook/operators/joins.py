@@ -47,6 +47,18 @@ def roll_up(rows: DataFrame, *parents: DataFrame, by: Sequence[str], add: Sequen
     return rows.groupBy(*by).agg(*sums(*add))
 
 
+def narrowed_to(parent: DataFrame, rows: DataFrame) -> DataFrame:
+    """A large parent cut down to the range of keys that the rows refer to.
+
+    The filter reaches the scan. Where ids grow with time, a batch of recent rows thus reads and
+    shuffles only the recent files of its parent.
+    """
+    if is_small(parent):
+        return parent
+    key = F.col(_shared_column(rows, parent))
+    return parent.where(key.between(*rows.agg(F.min(key), F.max(key)).first()))
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all of its columns, where null equals null.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.columns import sums
 from reelbook.functions.money import from_cents, money_sum, to_cents
-from reelbook.operators.joins import lookup, roll_up
+from reelbook.operators.joins import lookup, narrowed_to, roll_up
 from reelbook.sources.tables import Tables
 
 
@@ -52,6 +52,12 @@ def payment_to_category(tables: Tables) -> list[DataFrame]:
     return [rental_copies(tables), *rental_to_category(tables)]
 
 
+def for_payment_batch(tables: Tables, payments: DataFrame) -> Tables:
+    """The source with one batch in place of all payments, and only the range of rentals that it names."""
+    rentals = narrowed_to(tables.read("rental"), payments.select("rental_id"))
+    return tables.replacing(payment=payments, rental=rentals)
+
+
 def categorised_films(tables: Tables, *film_columns: str) -> DataFrame:
     """One row per link between a known film and a known category, with some of the film's columns."""
     return lookup(category_links(tables), category_names(tables), tables.read("film", "film_id", *film_columns))

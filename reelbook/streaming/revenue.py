@@ -26,7 +26,7 @@ class CategoryRevenue(StreamJob):
         return StoredTable(self.spark, f"{self.output}/totals", schema=f"category string, {_TOTALS}")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        added = chains.revenue_per_category(self.tables().replacing(payment=rows))
+        added = chains.revenue_per_category(chains.for_payment_batch(self.tables(), rows))
         self._totals.replace(self.result().unionByName(added).groupBy("category").agg(*payment_totals()), batch)
 
     def result(self) -> DataFrame:

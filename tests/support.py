@@ -11,9 +11,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelbook.operators.skew import HOT_ROWS_SETTING
 from reelbook.plain_sql import plain_sql
 from reelbook.sources.schemas import COLUMN_TYPES
 
+# These make tiny tables take the paths of huge ones: nothing is broadcast, and a few rows make a key hot.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    HOT_ROWS_SETTING: "6",
+}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

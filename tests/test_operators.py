@@ -12,7 +12,7 @@ from reelbook.operators.averages import above_group_mean, above_mean
 from reelbook.operators.bipartite import distances, page_rank
 from reelbook.operators.components import connected_components
 from reelbook.operators.cooccurrence import top_partners
-from reelbook.operators.joins import lookup, roll_up, with_keys, without_keys
+from reelbook.operators.joins import lookup, narrowed_to, roll_up, with_keys, without_keys
 from reelbook.operators.ranking import top_ranks, top_rows, with_ranks
 from reelbook.operators.running import following, max_before, min_before, previous, running, sum_before
 from reelbook.operators.skew import HOT_ROWS_SETTING
@@ -96,6 +96,13 @@ class TestJoins:
         with pytest.raises(ValueError, match="one shared column"):
             lookup(spark.createDataFrame([], "key bigint, value bigint"), spark.createDataFrame([], schema))
 
+    def test_a_batch_reads_only_the_range_of_its_parent_that_it_names(self, spark, as_if_large):
+        parent = stage(spark.range(1_000))
+        batch = spark.createDataFrame([(990,), (992,), (992,), (None,)], "id bigint")
+        assert bag(narrowed_to(parent, batch)) == bag([(990,), (991,), (992,)])
+        assert "GreaterThanOrEqual(id,990)" in physical_plan(narrowed_to(parent, batch))
+        assert narrowed_to(parent, batch.where("id IS NULL")).isEmpty()
+
     def test_filtering_by_keys_treats_null_as_a_value(self, spark):
         rows = spark.createDataFrame([(1,), (2,), (None,)], "key int")
         keys = spark.createDataFrame([(1,), (1,), (None,)], "key int")
@@ -206,6 +213,14 @@ class TestPartners:
         ids=["plain", "tiles", "one giant", "giants and tiles", "one basket is enough", "nearly all giants"],
     )
     def test_every_treatment_of_large_baskets_is_exact(self, spark, tile_size, max_giants, min_shared):
+        self.assert_exact(spark, min_shared, tile_size=tile_size, max_giants=max_giants)
+
+    def test_counts_are_exact_when_an_items_lists_lie_in_several_batches_or_tasks(self, spark, as_if_large):
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+            self.assert_exact(spark, min_shared=2)
+
+    @staticmethod
+    def assert_exact(spark, min_shared, **options):
         chance = random.Random(4)
         baskets = [chance.sample(range(70), size) for size in [60, 50, 40, 25, 20, *[3] * 70]]
         shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
@@ -215,7 +230,7 @@ class TestPartners:
             expected += [(item, place, other, -count) for place, (count, other) in enumerate(best[:3], start=1)]
         members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
         frame = spark.createDataFrame(members, "basket bigint, item bigint")
-        assert bag(top_partners(frame, 3, min_shared, tile_size, max_giants)) == bag(expected)
+        assert bag(top_partners(frame, 3, min_shared, **options)) == bag(expected)
 
     def test_two_baskets_that_hold_everything_are_not_paired_up(self, spark):
         members = spark.range(400_000).select(F.col("id") % 2, F.floor(F.col("id") / 2))
