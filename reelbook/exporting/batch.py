@@ -12,6 +12,7 @@ be started again.
 import logging
 import time
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reelbook.concurrency import DEFAULT_CONCURRENCY, run_each
 from reelbook.exporting.formats import WrittenResult, check_format, check_label, write_result
+from reelbook.operators.sizing import is_small
 from reelbook.plans import chains
 from reelbook.plans.custom import Parameters, SqlReport
 from reelbook.plans.standard import STANDARD_REPORTS, top_category_revenue
@@ -143,8 +145,9 @@ def export_standard_reports(
         f"Exercise {position}": partial(report, spark, tables, **options.get(report, {}))
         for position, report in enumerate(STANDARD_REPORTS, start=1)
     }
-    # Two reports start from the rentals per film, and both find them in the cache.
-    with cached(chains.rentals_per_film(tables)):
+    # Two reports start from the rentals per film. Where those are costly, both find them in the cache.
+    shared = chains.rentals_per_film(tables)
+    with nullcontext() if is_small(shared) else cached(shared):
         run = export_batch(spark, reports, output, file_format)
     return run.summary().select("position", "question", "rows_returned", "status")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.operators.joins import lookup, without_keys
+from reelbook.operators.joins import lookup, narrowed_to, without_keys
 from reelbook.operators.sizing import reusable
 from reelbook.scratch import output_folder
 from reelbook.sources.schemas import table_schema
@@ -31,7 +31,7 @@ class TillArchive:
         usable = parsed.where(is_usable).select("line_id", *FIELDS)
         unusable = parsed.where(~is_usable).select("line_id", "file_name", "raw_line", F.col("status").alias("reason"))
         for table, rows in ((self.payments, usable), (self.quarantine, unusable)):
-            table.append(without_keys(rows, table.read().select("line_id")))
+            table.append(without_keys(rows, narrowed_to(table.read().select("line_id"), rows)))
 
     def outcomes(self) -> DataFrame:
         """One row per filed line with its status, and its typed fields if it was usable."""

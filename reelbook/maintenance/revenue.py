@@ -30,7 +30,7 @@ class MonthlyRevenue:
         """Add the payments recorded since the last refresh and before `until`; without it, all the rest.
 
         A late payment corrects the month in which it was paid. A span that is already covered changes
-        nothing.
+        nothing, so `until` must not lie in the future.
         """
         start = self._table.applied_batches().get("recorded_at", 0)
         unrecorded = F.col("recorded_at").isNull()

@@ -24,15 +24,20 @@ def with_ranks(rows: DataFrame, value: str, ranks: Mapping[str, Sequence[str]])
     return lookup(rows.withColumns(ties), *map(reusable, tables)).select(*rows.columns, *ranks)
 
 
+def with_count_ranks(rows: DataFrame, groups: Sequence[str], count: str) -> DataFrame:
+    """Add the rank `rnk` by a count within the groups, as `with_ranks` would but with fewer steps.
+
+    Counts that add up to n take at most about √(2n) different values, so those need no bands.
+    """
+    rows = reusable(rows).withColumn("_tie", _tie(groups, count))
+    return _with_rank_of_tie(rows, _ranked_few_ties(_tie_sizes(rows, F.col("_tie"))))
+
+
 def top_ranks(rows: DataFrame, groups: Sequence[str], value: str, limit: int) -> DataFrame:
     """The rows whose rank `rnk` in their group is at most `limit`, with all ties kept."""
-    rows = reusable(rows)
-    tie = _tie(groups, value)
-    greatest_first = [F.desc("_tie.value")]
-    best = top_rows(_tie_sizes(rows, tie).withColumn("_group", F.col("_tie.group")), ["_group"], greatest_first, limit)
-    rank = _rows_before(Window.partitionBy("_group").orderBy(*greatest_first)) + 1
-    ranks = best.select("_tie", rank.alias("rnk")).where(F.col("rnk") <= limit)
-    return lookup(rows.withColumn("_tie", tie), reusable(ranks)).select(*rows.columns, "rnk")
+    rows = reusable(rows).withColumn("_tie", _tie(groups, value))
+    best = top_rows(_tie_sizes(rows, F.col("_tie")), ["_tie.group"], [F.desc("_tie.value")], limit)
+    return _with_rank_of_tie(rows, _ranked_few_ties(best).where(F.col("rnk") <= limit))
 
 
 def top_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -53,6 +58,15 @@ def _tie_sizes(rows: DataFrame, tie: Column) -> DataFrame:
     return rows.groupBy(tie.alias("_tie")).agg(F.count("*").alias("_rows"))
 
 
+def _with_rank_of_tie(rows: DataFrame, ranks: DataFrame) -> DataFrame:
+    return lookup(rows, reusable(ranks)).drop("_tie")
+
+
+def _ranked_few_ties(sizes: DataFrame) -> DataFrame:
+    greater = _rows_before(Window.partitionBy("_tie.group").orderBy(F.desc("_tie.value")))
+    return sizes.select("_tie", (greater + 1).alias("rnk"))
+
+
 def _ranked_ties(sizes: DataFrame) -> DataFrame:
     value = F.col("_tie.value")
     level = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_UNIT_LOG)

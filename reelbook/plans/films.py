@@ -9,7 +9,7 @@ from reelbook.functions.rentals import is_unreturned_at
 from reelbook.functions.text import full_name
 from reelbook.operators.averages import above_group_mean
 from reelbook.operators.joins import lookup
-from reelbook.operators.ranking import with_ranks
+from reelbook.operators.ranking import with_count_ranks
 from reelbook.operators.running import running, sum_before
 from reelbook.operators.skew import key_sample
 from reelbook.plans import chains
@@ -60,7 +60,7 @@ def actor_rental_ranks(spark: SparkSession, source: Source) -> DataFrame:
         .join(careers, "actor_id", "left")
         .fillna(0, ["films", "rentals"])
     )
-    return with_ranks(actors, "rentals", {"rnk": []})
+    return with_count_ranks(actors, [], "rentals")
 
 
 def film_fact_sheet(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from reelbook.functions.rentals import length_bucket
 from reelbook.functions.text import email_domain, full_name
 from reelbook.operators.averages import above_mean
 from reelbook.operators.joins import roll_up
-from reelbook.operators.ranking import with_ranks
+from reelbook.operators.ranking import with_count_ranks
 from reelbook.operators.sizing import reusable
 from reelbook.plans import chains
 from reelbook.scratch import output_folder
@@ -95,7 +95,7 @@ def category_rental_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     films = chains.rentals_per_film(tables).join(tables.read("film", "film_id", "title"), "film_id")
-    ranked = with_ranks(films.join(chains.named_links(tables), "film_id"), "rentals", {"rnk": ["category_id"]})
+    ranked = with_count_ranks(films.join(chains.named_links(tables), "film_id"), ["category_id"], "rentals")
     return ranked.select("category", "title", "rentals", "rnk")
 
 

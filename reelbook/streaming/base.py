@@ -13,6 +13,7 @@ from reelbook.functions.times import period_of
 from reelbook.scratch import scratch_scope
 from reelbook.sources.schemas import table_schema
 from reelbook.sources.tables import Source, Tables, open_tables
+from reelbook.storage.commits import CommitLog
 from reelbook.storage.tables import Batch
 
 
@@ -53,6 +54,7 @@ class StreamJob(ABC):
         With an interval such as '5 minutes' the job runs until it is stopped. Without one, it works
         through what has arrived and ends.
         """
+        self._claim_output()
         self.prepare()
         streams = (self._arriving(landing, feed, files_per_batch) for feed in self.feeds)
         return (
@@ -72,6 +74,14 @@ class StreamJob(ABC):
         touched = rows.select(F.explode(F.array(*(period_of(time, self.period) for time in times))).alias("period"))
         return [row.period for row in touched.dropna().distinct().collect()]
 
+    def _claim_output(self) -> None:
+        """Refuse a folder whose state another job wrote, or divided by another period; it would be misread."""
+        log, claim = CommitLog(self.spark, self.output), {"job": type(self).__name__, "period": self.period}
+        if not (earlier := log.latest()).details:
+            log.publish(earlier, [], **claim)
+        elif earlier.details != claim:
+            raise ValueError(f"{self.output} holds the state of {earlier.details}, not of {claim}")
+
     def _arriving(self, landing: str, feed: str, files_per_batch: int | None) -> DataFrame:
         """A stream of one table's rows in their declared schema, with the table's name as the column `feed`."""
         reader = self.spark.readStream.schema(table_schema(feed, *self.feeds[feed]))

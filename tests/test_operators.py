@@ -13,7 +13,7 @@ from reelbook.operators.bipartite import distances, page_rank
 from reelbook.operators.components import connected_components
 from reelbook.operators.cooccurrence import top_partners
 from reelbook.operators.joins import lookup, narrowed_to, roll_up, with_keys, without_keys
-from reelbook.operators.ranking import top_ranks, top_rows, with_ranks
+from reelbook.operators.ranking import top_ranks, top_rows, with_count_ranks, with_ranks
 from reelbook.operators.running import following, max_before, min_before, previous, running, sum_before
 from reelbook.operators.skew import HOT_ROWS_SETTING
 from reelbook.scratch import stage
@@ -150,6 +150,12 @@ class TestRanking:
         ]
         assert bag(with_ranks(frame, "value", {"overall": [], "within": ["key"]})) == bag(expected)
 
+    def test_ranks_by_a_count_spread_a_group_in_which_most_rows_tie(self, spark, many_tasks):
+        rows = spark.range(9_000).withColumns({"key": F.lit(None).cast("int"), "n": F.least("id", F.lit(2))})
+        ranked = with_count_ranks(rows, ["key"], "n")
+        assert bag(ranked.groupBy("n", "rnk").count()) == bag([(2, 1, 8_998), (1, 8_999, 1), (0, 9_000, 1)])
+        assert largest_share(ranked) < 0.15
+
     def test_ties_count_towards_the_limit_of_top_ranks(self, spark, scores):
         frame = spark.createDataFrame(scores, "key string, value decimal(22,2)")
         ranked = [(key, value, self.rank([row for row in scores if row[0] == key], value)) for key, value in scores]

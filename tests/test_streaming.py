@@ -4,10 +4,12 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelbook.scratch import shared_folder
 from reelbook.storage.commits import CommitLog
 from reelbook.streaming.matching import RentalPaymentMatch
 from reelbook.streaming.open_rentals import OpenRentals
@@ -157,6 +159,21 @@ def test_files_without_rows_give_an_empty_result(spark, tmp_path, empty, job):
     assert rows_of(running.result()) == []
 
 
+@pytest.mark.parametrize(("job", "period"), [(CustomerVisits, "day"), (MostRentedTitles, "month")])
+def test_state_is_not_taken_over_by_another_job_or_period(spark, tmp_path, empty, job, period):
+    (tmp_path / "rental").mkdir()
+    CustomerVisits(spark, empty, str(tmp_path / "output"), "month").start(str(tmp_path)).awaitTermination()
+    with pytest.raises(ValueError, match="holds the state"):
+        job(spark, empty, str(tmp_path / "output"), period).start(str(tmp_path))
+
+
+def test_a_micro_batch_leaves_no_staged_rows_behind(spark, tmp_path):
+    deliveries, shared = Deliveries(spark, tmp_path, DailyStoreRevenue, period="month"), Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    deliveries.deliver(0)
+    assert deliveries.catch_up() and set(shared.iterdir()) == before
+
+
 def test_a_late_rental_unites_two_visits_across_the_end_of_a_month(spark, tmp_path, empty):
     before, between, after = (datetime(2024, 5, 31, 23, 40) + timedelta(minutes=30 * step) for step in range(3))
     job = CustomerVisits(spark, empty, str(tmp_path / "output"))
