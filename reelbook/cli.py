@@ -91,9 +91,12 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _start_logging(log_file: str | None) -> None:
-    handlers = [logging.StreamHandler(), *([logging.FileHandler(log_file, encoding="utf-8")] if log_file else [])]
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", handlers=handlers)
-    log.setLevel(logging.INFO)
+    """Log progress to the console. The file also gets the full traceback of every failed report."""
+    console = logging.StreamHandler()
+    console.setLevel(logging.INFO)
+    files = [logging.FileHandler(log_file, encoding="utf-8")] if log_file else []
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", handlers=[console, *files])
+    log.setLevel(logging.DEBUG)
 
 
 def _parser() -> ArgumentParser:
@@ -107,7 +110,7 @@ def _parser() -> ArgumentParser:
     common.add_argument("--output", required=True, help="folder for the results")
     common.add_argument("--table", **pairs, help="a table's name in the source, as in rental_customer=customer")
     common.add_argument("--conf", **pairs, help="a Spark setting")
-    common.add_argument("--log-file", help="also write the log to this local file")
+    common.add_argument("--log-file", help="also write the log, with tracebacks, to this local file")
 
     files = ArgumentParser(add_help=False, parents=[common])
     files.add_argument("--format", choices=FORMATS, default="parquet")

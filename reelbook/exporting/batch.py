@@ -135,10 +135,10 @@ def export_standard_reports(
     """Export the fourteen standard reports as 'Exercise 1' to 'Exercise 14' and return the written summary.
 
     The source is checked first: if it is unreachable or lacks a column, `SourceError` is raised and
-    nothing is written. Times differ from run to run, so only the summary's files hold them.
+    nothing is written. A database is read only once for all reports. Times differ from run to run,
+    so only the summary's files hold them.
     """
-    tables = open_tables(spark, source)
-    tables.require(REPORT_COLUMNS)
+    tables = open_tables(spark, source).extracted(REPORT_COLUMNS)
     output = output_folder(spark, output, "reports")
     options = {top_category_revenue: {"store": f"{output}/stored"}}
     reports = {

@@ -25,6 +25,9 @@ from reelbook.scratch import stage
 # The usable bits of a bigint mask.
 MAX_GIANTS = 63
 
+# Batches with more partners than this are divided, which bounds a task's memory.
+_PARTNERS_AT_ONCE = 1_000_000
+
 
 def top_partners(
     members: DataFrame, limit: int, min_shared: int, tile_size: int = 1_000, max_giants: int = MAX_GIANTS
@@ -146,7 +149,9 @@ def _counted_within_tasks(lists: DataFrame, limit: int, min_shared: int) -> Data
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from cut(count(batch)).to_batches()
+            pieces = 1 + len(batch["partners"].values) // _PARTNERS_AT_ONCE
+            for piece in pa.table(batch).to_batches(1 + len(batch) // pieces):
+                yield from cut(count(piece)).to_batches()
 
     return lists.mapInArrow(each, "item bigint, partner bigint, baskets bigint, giants tinyint")
 

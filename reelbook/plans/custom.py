@@ -61,7 +61,7 @@ class SqlReport:
         for name, text in self.views.items():
             publish_view(plan(text), name)
         for name, text in self.materialized.items():
-            publish_view(rebuild_materialized(plan(text), name, store), name)
+            rebuild_materialized(plan(text), name, store)
         for name, text in self.snapshots.items():
             drop_snapshot(spark, name)
             take_snapshot(plan(text), name)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbook.files import Location
+from reelbook.operators.sizing import size_in_bytes
+from reelbook.scratch import stage
 from reelbook.sources.schemas import COLUMN_TYPES
 
 
@@ -48,6 +50,18 @@ class Tables:
         for table, names in columns.items():
             self.read(table, *names)
 
+    def extracted(self, columns: Mapping[str, Sequence[str]]) -> "Tables":
+        """The same source with the listed columns of its database tables copied to scratch space.
+
+        Many jobs can then share one read of each table, see the same rows, and be planned on true sizes.
+        """
+        needed = {table: self.read(table, *names) for table, names in columns.items()}
+        try:
+            copies = {table: stage(rows) for table, rows in needed.items() if size_in_bytes(rows) is None}
+        except Exception as error:
+            raise SourceError(f"Cannot copy the source's tables: {error}") from error
+        return self.replacing(**copies)
+
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same source with some tables swapped, to run a job on one batch or an earlier state."""
         return Tables(self.spark, lambda table: frames[table] if table in frames else self._loaded(table))

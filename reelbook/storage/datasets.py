@@ -2,14 +2,14 @@
 
 * A view is computed on every read, so it follows its base data.
 * A materialized result is computed once and lasts, for every application, until it is dropped.
-* A snapshot is computed once and only the session that took it sees it.
+* A snapshot is computed once, only the session that took it sees it, and its files go with the application.
 """
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbook.scratch import freeze
+from reelbook.scratch import stage
 from reelbook.storage.tables import StoredTable
 
 
@@ -34,11 +34,12 @@ def read_view(spark: SparkSession, name: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, name: str, store: str) -> None:
-    """Compute the rows and keep them under a name in the folder `store`."""
+    """Compute the rows and keep them under a name in the folder `store`. The session's SQL can read them by it."""
     table = _materialized(rows.sparkSession, name, store)
     if table.exists():
         raise NameTakenError(f"{name} is already stored in {store}; drop it first")
     table.replace(rows)
+    publish_view(table.read(), name)
 
 
 def read_materialized(spark: SparkSession, name: str, store: str) -> DataFrame:
@@ -49,6 +50,7 @@ def read_materialized(spark: SparkSession, name: str, store: str) -> DataFrame:
 def drop_materialized(spark: SparkSession, name: str, store: str) -> None:
     """Free the name. It is no error if nothing is stored under it."""
     _materialized(spark, name, store).drop()
+    spark.catalog.dropTempView(name)
 
 
 def rebuild_materialized(rows: DataFrame, name: str, store: str) -> DataFrame:
@@ -61,9 +63,10 @@ def rebuild_materialized(rows: DataFrame, name: str, store: str) -> DataFrame:
 
 def take_snapshot(rows: DataFrame, name: str) -> None:
     """Freeze the rows as a table of this session, to be read with `spark.table(name)`."""
-    if rows.sparkSession.catalog.tableExists(_checked(name)):
+    catalog = rows.sparkSession.catalog
+    if catalog.tableExists(_checked(name)) and catalog.getTable(name).isTemporary:
         raise NameTakenError(f"This session already has a table called {name}")
-    freeze(rows).createTempView(name)
+    stage(rows).createTempView(name)
 
 
 def drop_snapshot(spark: SparkSession, name: str) -> None:

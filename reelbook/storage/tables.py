@@ -1,7 +1,7 @@
 """Parquet tables whose writes happen entirely or not at all, and at most once per batch."""
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ MAX_ADDED_FOLDERS = 12
 FOLD_SHARE = 0.25
 
 # A large partition is written by about this many tasks, or by more if adaptive execution splits them.
-_WRITERS_PER_PARTITION = 8
+_WRITERS_PER_PARTITION = 16
 # The folder name under which Spark files rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -61,17 +61,16 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        self._write(rows, batch, keep=lambda folder: False)
+        self._write(rows, batch, replaced=self._folders())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows in a folder of their own. Now and then, small folders are merged."""
-        self._write(self._conformed(rows), batch, keep=lambda folder: True)
+        self._write(self._conformed(rows), batch, replaced=[])
         self._compact()
 
     def replace_partitions(self, rows: DataFrame, partitions: Partitions, batch: Batch | None = None) -> None:
         """Make `rows` the whole content of the given partitions, leaving all other files in place."""
-        replaced = set(self._folders(partitions))
-        self._write(self._conformed(rows), batch, keep=lambda folder: folder not in replaced)
+        self._write(self._conformed(rows), batch, replaced=self._folders(partitions))
 
     def drop(self) -> None:
         """Withdraw the table from readers, if it exists."""
@@ -113,7 +112,8 @@ class StoredTable:
         reader = self.spark.read.schema(schema).options(basePath=str(self.log.root), ignoreInvalidPartitionPaths=True)
         return reader.parquet(*(f"{self.log.root}/{folder}" for folder in folders)).select(*schema.names)
 
-    def _write(self, rows: DataFrame, batch: Batch | None, keep: Callable[[str], bool]) -> None:
+    def _write(self, rows: DataFrame, batch: Batch | None, replaced: Collection[str]) -> None:
+        """Write the rows as a new version and publish it in place of the `replaced` folders."""
         if batch is not None and self.has_applied(batch):
             return
         before = self.log.latest()
@@ -128,7 +128,8 @@ class StoredTable:
             balanced = shared.hint("rebalance", self.partition_by, "_writer").drop("_writer")
             balanced.write.partitionBy(self.partition_by).parquet(str(version))
             written = [f"{version.name}/{name}" for name in version.names() if "=" in name]
-        folders = [*filter(keep, before.folders), *written]
+        gone = set(replaced)
+        folders = [folder for folder in before.folders if folder not in gone] + written
         self.log.publish(before, folders, schema=rows.schema.jsonValue(), applied=applied)
 
     def _compact(self) -> None:
@@ -142,9 +143,9 @@ class StoredTable:
             else:
                 without_base += added
         if with_base:
-            self._write(self._merged(with_base, whole=True), None, keep=lambda folder: folder not in with_base)
+            self._write(self._merged(with_base, whole=True), None, replaced=with_base)
         if without_base:
-            self._write(self._merged(without_base, whole=False), None, keep=lambda folder: folder not in without_base)
+            self._write(self._merged(without_base, whole=False), None, replaced=without_base)
 
     def _merged(self, folders: Sequence[str], whole: bool) -> DataFrame:
         """The rows that take the place of some folders. `whole` says that they are all of their partitions."""

@@ -8,9 +8,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from reelbook.exporting.batch import ExportedBatch, export_standard_reports
 from reelbook.plans.custom import run_sql_report
 from reelbook.plans.standard import customer_contacts
 from reelbook.sources.database import SETTINGS_PREFIX, Database
+from reelbook.sources.schemas import REPORT_COLUMNS
 from reelbook.sources.tables import SourceError, catalog_tables, parquet_tables
 from reelbook.sources.till_lines import FIELDS, parse_till_lines
 from tests.support import bag, largest_share, physical_plan, records, rows_of, write_tables
@@ -84,6 +86,19 @@ class TestDatabase:
         assert "numPartitions=8" in physical_plan(refunds) and "LessThan(AMOUNT" in physical_plan(refunds)
         assert refunds.dtypes[0] == ("payment_id", "bigint") and rows_of(refunds) == [(3, Decimal("-0.01"))]
 
+    def test_the_standard_reports_read_a_database_once_and_equal_those_from_files(self, spark, url, awkward, tmp_path):
+        files = parquet_tables(spark, awkward)
+        for table, columns in REPORT_COLUMNS.items():
+            files.read(table, *columns).toDF(*map(str.upper, columns)).write.jdbc(f"{url}-shop;create=true", table)
+        database = Database(f"{url}-shop", slices=2).tables(spark)
+        assert "JDBC" not in physical_plan(database.extracted({"film": ["title"]}).read("film"))
+        results = []
+        for name, source in {"files": files, "database": database}.items():
+            export_standard_reports(spark, source, str(tmp_path / name))
+            run = ExportedBatch(spark, str(tmp_path / name))
+            results.append({label: bag(run.result(label)) for label in run.labels})
+        assert len(results[0]) == 14 and results[0] == results[1]
+
     def test_an_empty_table_has_no_bounds_to_find(self, spark, url):
         assert Database(url).read(spark, "nothing").isEmpty()
 

@@ -162,7 +162,9 @@ class TestDatasets:
             datasets.materialize(base.read(), "numbers", store)
         assert ids(datasets.read_materialized(spark.newSession(), "numbers", store)) == [0, 1]
         assert ids(datasets.rebuild_materialized(base.read(), "numbers", store)) == [0, 1, 2]
+        assert ids(spark.sql("SELECT * FROM numbers")) == [0, 1, 2]
         datasets.drop_materialized(spark, "numbers", store)
+        assert not spark.catalog.tableExists("numbers")
         with pytest.raises(FileNotFoundError):
             datasets.read_materialized(spark, "numbers", store)
 
