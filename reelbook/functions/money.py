@@ -1,8 +1,8 @@
 """Exact sums of money.
 
-Amounts are added up as whole cents. That is as exact as adding decimals and much faster, since Spark
-keeps a wide decimal sum as a byte array. Cents hold totals up to 92 quadrillion, and in its default
-ANSI mode Spark raises an error beyond that.
+Amounts are added up as whole cents. That is as exact as adding decimals and somewhat faster, since
+Spark keeps a wide decimal sum as a byte array. Cents hold totals up to 92 quadrillion, and in its
+default ANSI mode Spark raises an error beyond that.
 """
 
 from decimal import Decimal

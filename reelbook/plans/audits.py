@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.functions.money import from_cents, money_or_zero, money_sum
+from reelbook.functions.columns import sums
+from reelbook.functions.money import from_cents, money_or_zero
 from reelbook.functions.times import seconds
 from reelbook.operators.joins import lookup
 from reelbook.operators.running import previous, running
-from reelbook.operators.sizing import reusable
 from reelbook.operators.skew import key_sample
 from reelbook.plans import chains
 from reelbook.scratch import stage
@@ -50,24 +50,39 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     what the category reports make of it: nothing if it drops out, a multiple if it has several.
     """
     tables = open_tables(spark, source)
-    followed = lookup(
-        tables.read("payment", "rental_id", "amount"),
-        chains.rental_copies(tables).withColumn("has_rental", F.lit(True)),
-        chains.copy_films(tables).withColumn("has_copy", F.lit(True)),
-        reusable(chains.named_links(tables).groupBy("film_id").agg(F.count("*").cast("int").alias("links"))),
-        how="left",
-    )
-    outcome = (
-        F.when(F.col("has_rental").isNull(), "no_rental")
-        .when(F.col("has_copy").isNull(), "no_copy")
-        .when(F.col("links").isNull(), "no_category")
-        .when(F.col("links") == 1, "one_category")
-        .otherwise("several_categories")
-    )
-    return followed.groupBy(outcome.alias("outcome")).agg(
-        F.count("*").alias("payments"),
-        money_or_zero(money_sum("amount")).alias("paid"),
-        money_or_zero(money_sum(F.col("amount") * F.col("links"))).alias("reported"),
+    link_counts = chains.named_links(tables).groupBy("film_id").agg(F.count("*").alias("links"))
+    hurdles = {
+        "no_rental": ("rental_id", chains.rental_copies(tables)),
+        "no_copy": ("inventory_id", chains.copy_films(tables)),
+        "no_category": ("film_id", link_counts),
+    }
+    # Rows are summed per key before each join. What finds no parent moves to columns of its own.
+    rows = chains.paid_cents(tables, "rental_id").withColumn("payments", F.lit(1))
+    figures, set_aside, is_lost = ["payments", "cents"], [], F.col("found").isNull()
+    for outcome, (key, parent) in hurdles.items():
+        lost = {f"{outcome}_{name}": F.when(is_lost, F.col(name)) for name in figures}
+        rows = (
+            rows.groupBy(key)
+            .agg(*sums(*figures, *set_aside))
+            .join(parent.withColumn("found", F.lit(True)), key, "left")
+            .withColumns(lost | {name: F.when(~is_lost, F.col(name)) for name in figures})
+            .drop("found")
+        )
+        set_aside += lost
+
+    def share(outcome: Column, prefix: str = "") -> Column:
+        return F.struct(outcome.alias("outcome"), *(F.col(prefix + name).alias(name) for name in figures))
+
+    arrived = share(F.when(F.col("links") == 1, "one_category").otherwise("several_categories"))
+    return (
+        rows.select("links", F.inline(F.array(arrived, *(share(F.lit(name), f"{name}_") for name in hurdles))))
+        .where(F.col("payments").isNotNull())
+        .groupBy("outcome")
+        .agg(
+            *sums("payments"),
+            money_or_zero(from_cents(F.sum("cents"))).alias("paid"),
+            money_or_zero(from_cents(F.sum(F.col("cents") * F.col("links")))).alias("reported"),
+        )
     )
 
 
