@@ -9,6 +9,7 @@ from reelbook.functions.money import payment_totals
 from reelbook.functions.times import Moment, is_before, is_within, month_of
 from reelbook.maintenance.marks import from_mark, to_mark
 from reelbook.operators.joins import lookup
+from reelbook.operators.sizing import reusable
 from reelbook.plans import chains
 from reelbook.scratch import output_folder
 from reelbook.sources.tables import Source, Tables, open_tables
@@ -33,28 +34,17 @@ class MonthlyRevenue:
         nothing, so `until` must not lie in the future.
         """
         start = self._table.applied_batches().get("recorded_at", 0)
-        unrecorded = F.col("recorded_at").isNull()
         payments = tables.read("payment", "rental_id", "amount", "payment_date", "recorded_at")
-        payments = payments.where(~is_before("recorded_at", from_mark(start)))
         kept = self._table.read()
         if until is None:
-            (latest,) = payments.agg(F.max("recorded_at")).first()
+            (latest,) = payments.where(~is_before("recorded_at", from_mark(start))).agg(F.max("recorded_at")).first()
             stop = start if latest is None else to_mark(latest) + 1
-            payments = payments.where(is_before("recorded_at", from_mark(stop)) | unrecorded)
-            kept = kept.where(~F.col("unrecorded"))
-        elif (stop := to_mark(until)) > start:
-            payments = payments.where(is_before("recorded_at", until))
-        else:
+            # These few can name rentals of any age, so they are followed apart from the recent payments.
+            unrecorded = _by_category(tables, reusable(payments.where(F.col("recorded_at").isNull())))
+            kept = kept.where(~F.col("unrecorded")).unionByName(unrecorded)
+        elif (stop := to_mark(until)) <= start:
             return
-        batch = payments.select(
-            "rental_id",
-            month_of("payment_date").alias("month"),
-            unrecorded.alias("unrecorded"),
-            F.lit(1).alias("payments"),
-            F.col("amount").alias("revenue"),
-        )
-        parents = chains.payment_to_category(chains.for_payment_batch(tables, payments))
-        added = lookup(batch, *parents).select(*kept.columns)
+        added = _by_category(tables, payments.where(is_within("recorded_at", from_mark(start), from_mark(stop))))
         merged = kept.unionByName(added).groupBy("category", "month", "unrecorded").agg(*payment_totals())
         self._table.replace(merged, Batch("recorded_at", stop) if stop > start else None)
 
@@ -111,6 +101,18 @@ def revenue_fact_table(
     return facts.read()
 
 
+def _by_category(tables: Tables, payments: DataFrame) -> DataFrame:
+    """Each payment of a batch once per category that it reaches, in the columns of the monthly table."""
+    batch = payments.select(
+        "rental_id",
+        month_of("payment_date").alias("month"),
+        F.col("recorded_at").isNull().alias("unrecorded"),
+        F.col("amount").alias("revenue"),
+    )
+    reached = lookup(batch, *chains.payment_to_category(chains.for_payment_batch(tables, payments)))
+    return reached.select("category", "month", "unrecorded", F.lit(1).alias("payments"), "revenue")
+
+
 def _facts(tables: Tables) -> DataFrame:
     """No payment drops out: where a key is null or unmatched, the columns beyond it are null."""
     payments = tables.read("payment", "payment_id", "payment_date", "customer_id", "rental_id", "amount")
