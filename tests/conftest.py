@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from reelbook.session import session_settings
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, session_settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -7,9 +7,10 @@ from itertools import product
 import pytest
 
 from reelbook.plans import estimates
+from reelbook.session import session_settings
 from reelbook.sources.tables import open_tables
 from reelbook.storage.tables import StoredTable
-from tests.support import bag, duck, records, rows_of, session_settings, write_tables
+from tests.support import bag, duck, records, rows_of, write_tables
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])

@@ -12,7 +12,8 @@ from reelbook.exporting.batch import ExportedBatch, export_batch
 from reelbook.exporting.comparison import compare_results
 from reelbook.exporting.results import export_result, read_export, with_row_numbers
 from reelbook.exporting.widths import column_widths
-from tests.support import bag, data_files, rows_of, session_settings
+from reelbook.session import session_settings
+from tests.support import bag, data_files, rows_of
 
 # Every string of up to three of these characters, deliberately hostile to CSV, is made up for the test.
 HOSTILE = ["".join(letters) for size in range(4) for letters in product('a ,"\\\n\r\t#\0\ufeffé', repeat=size)]

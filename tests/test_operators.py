@@ -17,7 +17,8 @@ from reelbook.operators.ranking import top_ranks, top_rows, with_count_ranks, wi
 from reelbook.operators.running import following, max_before, min_before, previous, running, sum_before
 from reelbook.operators.skew import HOT_ROWS_SETTING
 from reelbook.scratch import stage
-from tests.support import bag, largest_share, physical_plan, rows_of, session_settings
+from reelbook.session import session_settings
+from tests.support import bag, largest_share, physical_plan, rows_of
 
 
 def hot_third(column: str):

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelbook import scratch
+from reelbook.session import session_settings
 from reelbook.storage import commits, datasets, tables
 from reelbook.storage.commits import CommitLog, ConcurrentWriteError
 from reelbook.storage.keyed import KeyedTable
 from reelbook.storage.tables import Batch, StoredTable
-from tests.support import bag, data_files, physical_plan, session_settings
+from tests.support import bag, data_files, physical_plan
 
 MAY, JUNE = date(2024, 5, 1), date(2024, 6, 1)
 
