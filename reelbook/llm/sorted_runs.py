@@ -2,8 +2,7 @@
 
 Each batch adds one run to level 0. When a level has `fanout` runs, they are merged into one run of the
 next level, so there are only logarithmically many runs and a hash is rewritten once per level. All runs
-are bucketed and sorted by hash alike. A batch is therefore the only side that a merge join shuffles,
-and compaction shuffles nothing.
+are bucketed and sorted by hash alike, so a batch is the only side that a merge join shuffles or sorts.
 """
 
 import uuid
@@ -55,7 +54,7 @@ class SortedRuns:
         level = 0
         while len(full := [run for run, at in self.levels().items() if at == level]) >= self.fanout:
             level += 1
-            self._write(self._union(full), level, replaced=full)
+            self._write(self._union(full).repartition(self.buckets, "line"), level, replaced=full)
 
     def _union(self, runs: list[str]) -> DataFrame:
         if not runs:
