@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. All but the last return the columns that they were given. An empty input gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from reelbook.llm.line_dedup import drop_common_lines
 from reelbook.llm.mixing import mix_sources, repeat_copies
 from reelbook.llm.queries import MIX_MAX_COPIES, MIX_VOLUME, MIX_WEIGHTS, sequence_layout
 from reelbook.llm.simhash import drop_near_duplicates
+from reelbook.session import build_session
 from reelbook.sources.tables import open_tables
 
 
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = settled(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the placed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.source).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -60,7 +60,8 @@ def cut_excerpts(texts: pa.Array, window: int, crowded: np.ndarray) -> Excerpts:
 def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of window starts. A long text is cut at fixed places of its own, whatever its neighbours."""
     counts = -(-np.diff(offsets) // _CHUNK_BYTES)
-    cuts = np.append(np.repeat(offsets[:-1], counts) + ranges(np.zeros_like(counts), counts) * _CHUNK_BYTES, offsets[-1])
+    within = ranges(np.zeros_like(counts), counts) * _CHUNK_BYTES
+    cuts = np.append(np.repeat(offsets[:-1], counts) + within, offsets[-1])
     return ((cuts[span.start], cuts[span.stop]) for span in spans_by_size(np.diff(cuts), _CHUNK_BYTES))
 
 

@@ -126,7 +126,7 @@ class Encoder:
         cuts = [offsets[span.start] for span in spans_by_size(np.diff(offsets), _LIBRARY_CALL_BYTES)]
         ids, _ = self._by_library(binary_array(data, np.array([*cuts, len(data)])))
         counts = np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
-        return np.concatenate([alone, chained]), np.concatenate([alone_ids, ids]), np.concatenate([alone_counts, counts])
+        return np.append(alone, chained), np.append(alone_ids, ids), np.append(alone_counts, counts)
 
     def _forget_after(self, count: int) -> None:
         self._known, self._offsets = self._known[:count], self._offsets[: count + 1]

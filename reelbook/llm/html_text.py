@@ -85,7 +85,7 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     headers, furniture = [], []
     for at, element in enumerate(elements):
         is_wrapper = element.tag != "header" and cores[at] and paragraphs[at] and prose[at] > prose[0] / 2
-        headers.append(element.is_header and in_content[at])
+        headers.append(element.is_header and (element.is_content or in_content[at]))
         furniture.append(element.is_furniture and not is_wrapper and not headers[at])
     in_header, in_furniture = _within(elements, headers), _within(elements, furniture)
     return [
@@ -159,24 +159,21 @@ class _ScoredPage:
     def _widened(self, best: int) -> int:
         """The `article` element of which the best container is a section, or else its outermost mere wrapper."""
         around = list(self._containers_around(best))
-        best = next((at for at in around if self.elements[at].tag == "article"), best)
-        return best if self.elements[best].tag == "article" else min(at for at in around if self.chars[at] == self.chars[best])
+        wrapper = min(at for at in around if self.chars[at] == self.chars[best])
+        return next((at for at in around if self.elements[at].tag == "article"), wrapper)
 
     def _belongs(self, sibling: int, best: int) -> bool:
         """Whether a sibling of the best container continues the article."""
-        element = self.elements[sibling]
+        element, chosen = self.elements[sibling], self.elements[best]
         if self._link_density(sibling) > MAX_LINK_DENSITY:
             return False
-        if self.elements[best].tag in ("article", "main"):
+        scores_well = self._score(sibling) >= SIBLING_SHARE * self._score(best)
+        if chosen.tag in ("article", "main"):
             # Such an element says where the article ends; only its headline or its like can lie beside it.
-            is_like = element.tag == self.elements[best].tag and self._score(sibling) >= SIBLING_SHARE * self._score(best)
-            return is_like or (element.tag == "h1" and sibling < best)
-        if element.tag in HEADINGS or element.is_header:
-            return True
-        if element.tag in PARAGRAPHS or element.tag in _LAYOUT or element.tag in ("section", "table"):
-            return True
-        is_like = (element.tag, element.names) == (self.elements[best].tag, self.elements[best].names)
-        return (is_like and bool(element.names)) or self._score(sibling) >= SIBLING_SHARE * self._score(best)
+            return (element.tag == chosen.tag and scores_well) or (element.tag == "h1" and sibling < best)
+        is_prose = element.tag in PARAGRAPHS or element.tag in _LAYOUT or element.tag == "table" or element.is_header
+        is_like = element.tag == chosen.tag and element.names == chosen.names
+        return is_prose or scores_well or (is_like and (element.tag == "section" or bool(element.names)))
 
     def _is_menu(self, at: int) -> bool:
         element = self.elements[at]

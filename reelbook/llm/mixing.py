@@ -79,7 +79,8 @@ def _quotas(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:
     while True:
         is_capped = weight * words_per_weight >= cap
         shared = F.sum(size) * volume - F.sum(F.when(is_capped, cap).otherwise(0))
-        level, capped = sources.agg(F.try_divide(shared, F.sum(F.when(~is_capped, weight))), F.count_if(is_capped)).first()
+        sharing_weight = F.sum(F.when(~is_capped, weight))
+        level, capped = sources.agg(F.try_divide(shared, sharing_weight), F.count_if(is_capped)).first()
         if level is None or capped == capped_before:
             break
         words_per_weight, capped_before = max(level, words_per_weight), capped

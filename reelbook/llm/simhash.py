@@ -97,7 +97,8 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_
             yield pa.record_batch(list(np.hstack(found)), ["low", "high"])
 
     schema = ", ".join(["shard bigint, part bigint", *(f"{name} array<bigint>" for name in Forest._fields)])
-    trees = settled(_sharded(fingerprints, max_distance, shard_size).groupBy("shard", "part").applyInArrow(build, schema))
+    shards = _sharded(fingerprints, max_distance, shard_size).groupBy("shard", "part")
+    trees = settled(shards.applyInArrow(build, schema))
     probes = trees.select(
         "shard",
         F.explode(F.sequence(F.lit(0), "part")).alias("part"),
@@ -110,7 +111,8 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_
 
 def _grouped(docs: DataFrame, words: int, max_distance: int, shard_size: int) -> DataFrame:
     """Per row: its key, id and fingerprint, and as `group` the lowest fingerprint connected with it."""
-    rows = settled(docs.select(*key_columns(), F.col("doc_id").cast("bigint"), simhash(words=words).alias("fingerprint")))
+    fingerprint = simhash(words=words).alias("fingerprint")
+    rows = settled(docs.select(*key_columns(), F.col("doc_id").cast("bigint"), fingerprint))
     roots = connected_components(near_links(rows, max_distance, shard_size)).toDF("fingerprint", "root")
     return settled(lookup(rows, roots, how="left").withColumn("group", F.coalesce("root", "fingerprint")).drop("root"))
 

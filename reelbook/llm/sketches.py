@@ -83,6 +83,23 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
     return F.when(F.size(part) == 0, 1.0).otherwise(F.try_divide(_shared(part, whole), _comparable(part, whole, k)))
 
 
+def compare_texts(
+    rows: DataFrame, text: str, others: Sequence[str], k: int = SKETCH_SIZE, words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Fingerprint some text columns of every row, and compare the column `text` with each of the `others`.
+
+    This adds `<column>_sketch` for all of them, `distinct_shingles` for the text, and per other column
+    `<column>_resemblance` and the text's `<column>_containment` in it. Each row is judged alone, so repeated
+    rows get the same result and no rows give no rows. Null texts count as empty.
+    """
+    own, results = F.col(f"{text}_sketch"), {}
+    for other in others:
+        results[f"{other}_resemblance"] = resemblance(own, F.col(f"{other}_sketch"), k)
+        results[f"{other}_containment"] = containment(own, F.col(f"{other}_sketch"), k)
+    sketched = rows.withColumns({f"{column}_sketch": sketch(column, k, words) for column in (text, *others)})
+    return sketched.withColumns(results | {"distinct_shingles": distinct_shingles(own, k)})
+
+
 def _shared(left: Column, right: Column) -> Column:
     return F.size(F.array_intersect(left, right))
 

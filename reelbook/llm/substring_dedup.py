@@ -68,8 +68,8 @@ def _crowded_anchors(texts: DataFrame, window: int, crowded_from: int) -> np.nda
     sample = texts.where(F.pmod("version", F.lit(crowded_from)) < _HITS_IN_SAMPLE)
     excerpts = sample.mapInArrow(contexts, "anchor bigint, bytes binary")
     sizes = excerpts.groupBy("anchor").agg(F.count_distinct(F.hash("bytes")).alias("size"))
-    largest = sizes.where(F.col("size") >= min(_HITS_IN_SAMPLE, crowded_from)).orderBy(F.desc("size")).limit(MAX_CROWDED)
-    return np.sort(largest.toArrow()["anchor"].to_numpy())
+    crowded = sizes.where(F.col("size") >= min(_HITS_IN_SAMPLE, crowded_from))
+    return np.sort(crowded.orderBy(F.desc("size")).limit(MAX_CROWDED).toArrow()["anchor"].to_numpy())
 
 
 def _lone_excerpts(texts: DataFrame, window: int, crowded: Broadcast) -> DataFrame:

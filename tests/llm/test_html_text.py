@@ -15,6 +15,7 @@ ONE = "The river rose in the night, slowly at first, and by morning it had cover
 TWO = "Farmers moved their cattle uphill, as they do every spring, and waited for the water to fall."
 THREE = "By Friday the road was open again, although the bridge will need repairs."
 BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
+FRAGMENTS = "<p>|</p>|<div>|</div>|<a href>|</a>|<li>|<td>|<nav>|<![x|<|&#|9|a, b|<svg>".split("|")
 MENU = "<ul>" + '<li><a href="/x">A long link to some other story, with commas, in it</a></li>' * 9 + "</ul>"
 REMARKS = "<p>Well, I think, as I always have, that rivers, on the whole, are far too wet for my liking.</p>" * 8
 
@@ -25,7 +26,7 @@ REMARKS = "<p>Well, I think, as I always have, that rivers, on the whole, are fa
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><article><h1>Flood</h1>{BODY}</article><footer>{ONE}</footer>",
         f"<div>{MENU}</div><div><h1>Flood</h1>{BODY}</div><div>All rights reserved.</div>",
         f'<main><h1>Flood</h1><div class="x">{BODY}</div><section id="comments">{REMARKS}</section></main>',
-        f"<article><header><h1>Flood</h1><p>By a writer</p></header><div>{BODY}</div><aside>{REMARKS}</aside></article>",
+        f"<article><header><h1>Flood</h1><p>By me</p></header><div>{BODY}</div><aside>{REMARKS}</aside></article>",
         f'<article><h1>Flood</h1><p>{ONE}<div class="adSlot">Buy, buy, buy</div><p>{TWO}{MENU}<p>{THREE}</article>',
         f'<form><div class="with-sidebar"><h1>Flood</h1>{BODY}<form><p>Sign up, today</p></form></div></form>',
         f'<h1>Flood</h1><div class="part"><p>{ONE}<p>{TWO}</div><div>Advert</div><div class="part"><p>{THREE}</div>',
@@ -55,7 +56,7 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p>|</p>|<div>|</div>|<a href>|</a>|<li>|<td>|<nav>|<![x|<|&#|9|a, b|<svg>".split("|"))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
     text = main_text("".join(pieces))
     assert text == text.strip()

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelbook.llm.shingles import shingle_hashes
-from reelbook.llm.sketches import containment, distinct_shingles, merge_sketches, merged, resemblance, sketch
+from reelbook.llm.sketches import compare_texts, merge_sketches, merged, sketch
 from tests.llm.corpus import assert_passed_through, prose
 
 
@@ -41,11 +41,8 @@ def test_estimates_are_exact_for_short_texts_and_close_for_long_ones(spark):
     pairs = [(f"{prose(1, n)} {prose(2, n)}", f"{prose(1, n)} {prose(3, 2 * n)}") for n in (20, 500, 4000)]
     pairs += [(prose(4, 900), prose(5, 900)), (prose(6, 900), prose(6, 900).upper())]
     table = spark.createDataFrame([*pairs, (None, ""), ("", "ka")], "a string, b string")
-    a, b = F.col("a"), F.col("b")
-    sketches = table.select(sketch("a").alias("a"), sketch("b").alias("b"))
-    *rows, both_empty, one_empty = sketches.select(
-        resemblance(a, b), containment(a, b), distinct_shingles(a), merged(a, b)
-    ).collect()
+    figures = ["b_resemblance", "b_containment", "distinct_shingles", merged(F.col("a_sketch"), F.col("b_sketch"))]
+    *rows, both_empty, one_empty = compare_texts(table, "a", ["b"]).select(*figures).collect()
     for (left, right), (resembles, contained, count, union) in zip(pairs, rows):
         ours, theirs = set(hashed_shingles(left)), set(hashed_shingles(right))
         slack = 1e-9 if len(ours | theirs) < 128 else 0.15

@@ -29,7 +29,7 @@ def by_brute_force(ordered_texts, window):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"\x00", b"a", b"ab" * 9, b"\xff" * 11]), min_size=1).map(b"".join), st.integers(1, 40))
+@given(st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff" * 11]), min_size=1).map(b"".join), st.integers(1, 40))
 def test_suffixes_are_sorted_and_bucketed_by_their_first_bytes(data, depth):
     suffixes, pointers = sort_suffixes(np.frombuffer(data, np.uint8), depth)
     assert sorted(suffixes) == list(range(len(data)))
