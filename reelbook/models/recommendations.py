@@ -1,16 +1,12 @@
-"""Recommending films from what customers with the same films rented.
+"""Recommending films from what customers of like taste rented.
 
-A film's score for a customer is a small weight for its popularity plus, for each film they rented,
-the share of that film's customers who rented this one too. Those shares are learned among the most
-rented films, the headliners, where there is evidence for them; every other film scores by popularity
-alone. So the model has a fixed size, and no customer is ever paired with the whole catalogue.
+Customers are divided into taste groups by iterated reassignment: each moves to the group whose other
+members make their films likeliest. A film's score for a customer is then its share of the rentals in
+the few groups that suit them best, smoothed by its share overall. Every pair of the history informs the
+groups, and any film can be recommended. The model is a table of counts, and never leaves the cluster.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.times import Moment, is_before
@@ -23,11 +19,16 @@ from reelbook.scratch import output_folder, stage
 from reelbook.sources.tables import Source, open_tables
 from reelbook.storage.tables import StoredTable
 
-# A film's shares are damped as if this many more customers had rented it and nothing else.
-PRIOR_CUSTOMERS = 20
-# The most rented film starts with this score, and every other film in proportion.
-POPULARITY_WEIGHT = 0.02
+# The share of a customer's films that are assumed to follow their group's taste rather than everybody's.
+TASTE_SHARE = 0.8
+# A group's counts are smoothed as if it had so many further rentals, spread like everybody's.
+PRIOR_RENTALS = 300
+# Recommendations draw on this many of the groups that suit a customer best.
+LIKED_GROUPS = 3
 
+# In each pass one customer in so many stays put, lest customers of like taste swap groups for ever.
+_STAYS_ONE_IN = 5
+_EVERYBODY = -1
 _PLACES_PER_TASK = 10_000
 
 
@@ -42,85 +43,89 @@ def film_recommendations(
     return table.read()
 
 
-def recommend(history: DataFrame, limit: int = 10, headliners: int = 500) -> DataFrame:
+def recommend(history: DataFrame, limit: int = 10, groups: int = 64, passes: int = 5) -> DataFrame:
     """The `limit` best films of the history that each customer lacks, or all of them if there are fewer.
 
-    `history` holds distinct pairs of `customer_id` and `film_id`.
+    `history` holds distinct pairs of `customer_id` and `film_id`. A pass costs at most `groups` sums per pair.
     """
     history = stage(history)
-    popularity = history.groupBy("film_id").agg(F.count("*").alias("customers"))
-    top = popularity.orderBy(F.desc("customers"), "film_id").limit(headliners).toArrow()
-    film_ids, customers = top["film_id"].to_numpy(), top["customers"].to_numpy()
-    score_per_customer = POPULARITY_WEIGHT / int(customers.max(initial=1))
-
-    places = history.sparkSession.createDataFrame(pa.table({"film_id": film_ids, "place": np.arange(len(top))}))
-    tastes = stage(
-        history.join(F.broadcast(places), "film_id", "left")
-        .groupBy("customer_id")
-        .agg(F.collect_list("place").alias("places"), F.count("*").alias("films"))
-    )
-    affinity = _rented_together(tastes, len(top)) / (customers[:, None] + PRIOR_CUSTOMERS)
-    scored = _best_headliners(tastes, film_ids, affinity, customers * score_per_customer, limit)
-
-    short = tastes.where(F.size("places") > headliners - limit)
-    if len(top) == headliners and not short.isEmpty():
-        rest = _next_most_popular(short, history, popularity, headliners, limit)
-        scored = scored.unionByName(rest.withColumn("score", F.col("customers") * score_per_customer).drop("customers"))
-    best = top_rows(scored, ["customer_id"], [F.desc("score"), "film_id"], limit)
-    return best.select("customer_id", "position", "film_id", "score")
+    members = history.groupBy("customer_id").agg(F.count("*").alias("films"))
+    first_group = F.pmod(F.hash("customer_id"), F.lit(groups))
+    members = stage(members.withColumns({"group": first_group, "liked": F.array(first_group)}))
+    for number in range(passes):
+        members = stage(_reassigned(history, members, groups, number))
 
+    audiences, sizes = _audiences(history, members), _group_sizes(members, groups)
+    audiences = audiences.withColumn("prior", F.col("everybody") * PRIOR_RENTALS / max(sum(sizes), 1))
+    unseen = _offers(members, _ranked_lists(audiences), limit).join(history, ["customer_id", "film_id"], "left_anti")
 
-def _rented_together(tastes: DataFrame, size: int) -> np.ndarray:
-    """How many customers rented both of two different headliners. Each task adds up a matrix of its own."""
+    def add_share(score: Column, group: Column) -> Column:
+        rentals = F.zeroifnull(F.try_element_at("audience", group)) + F.col("prior")
+        return score + rentals / (F.get(_numbers(sizes), group) + PRIOR_RENTALS)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((size, size))
-        for batch in batches:
-            rented = np.zeros((len(batch), size), np.float32)
-            rented[batch["places"].value_parent_indices(), batch["places"].flatten()] = 1
-            together += rented.T @ rented
-        np.fill_diagonal(together, 0)
-        cells = np.flatnonzero(together)
-        yield pa.record_batch({"cell": cells, "customers": together.flat[cells]})
+    scored = lookup(stage(unseen), members, audiences).withColumn("score", F.aggregate("liked", F.lit(0.0), add_share))
+    best = top_rows(scored, ["customer_id"], [F.desc("score"), "film_id"], limit)
+    return best.select("customer_id", "position", "film_id", "score")
 
-    partial_counts = tastes.select("places").mapInArrow(count, "cell bigint, customers double")
-    counts = partial_counts.groupBy("cell").agg(F.sum("customers").alias("customers")).toArrow()
-    matrix = np.zeros((size, size))
-    matrix.flat[counts["cell"].to_numpy()] = counts["customers"].to_numpy()
-    return matrix
 
+def _audiences(history: DataFrame, members: DataFrame) -> DataFrame:
+    """Per film, its customers by group in the map `audience`, and all of them as `everybody`."""
+    counts = lookup(history, members).groupBy("film_id", "group").count()
+    audience = F.map_from_entries(F.collect_list(F.struct("group", "count")))
+    return stage(counts.groupBy("film_id").agg(audience.alias("audience"), F.sum("count").alias("everybody")))
+
+
+def _group_sizes(members: DataFrame, groups: int) -> list[int]:
+    sizes = dict(members.groupBy("group").sum("films").collect())
+    return [sizes.get(group, 0) for group in range(groups)]
+
+
+def _numbers(values: list[int]) -> Column:
+    # As text, the list reaches Spark in one call instead of one per value.
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
+def _reassigned(history: DataFrame, members: DataFrame, groups: int, number: int) -> DataFrame:
+    """The members after one pass. A customer's own rentals are left out of their present group's counts."""
+    sizes, member = _group_sizes(members, groups), ["customer_id", "films", "group"]
+    others = F.col("customers") - (F.col("option") == F.col("group")).cast("int")
+    lift = others / F.col("everybody") * sum(sizes) / F.get(_numbers(sizes), "option")
+    # Whole numbers add up alike in any order, so that reruns agree.
+    evidence = F.floor(F.log1p(TASTE_SHARE / (1 - TASTE_SHARE) * lift) * 1e6)
+    best_first = F.sort_array(F.collect_list(F.struct("evidence", "option")), asc=False)["option"]
+    stays = F.pmod(F.hash("customer_id", F.lit(number)), F.lit(_STAYS_ONE_IN)) == 0
+    return (
+        lookup(history, members, _audiences(history, members))
+        .select(*member, "everybody", F.explode("audience").alias("option", "customers"))
+        .groupBy(*member, "option")
+        .agg(F.sum(evidence).alias("evidence"))
+        .groupBy(*member)
+        .agg(F.slice(best_first, 1, LIKED_GROUPS).alias("liked"))
+        .withColumn("group", F.when(stays, F.col("group")).otherwise(F.get("liked", 0)))
+    )
 
-def _best_headliners(
-    tastes: DataFrame, film_ids: np.ndarray, affinity: np.ndarray, base_scores: np.ndarray, limit: int
-) -> DataFrame:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rented = np.zeros((len(batch), len(film_ids)))
-            rented[batch["places"].value_parent_indices(), batch["places"].flatten()] = 1
-            scores = np.where(rented, -np.inf, rented @ affinity + base_scores)
-            kept = min(limit, len(film_ids))
-            places = np.argpartition(-scores, kept - 1, axis=1)[:, :kept].ravel()
-            rows = np.repeat(np.arange(len(batch)), kept)
-            columns = {"customer_id": batch["customer_id"].take(rows), "film_id": film_ids[places]}
-            yield pa.record_batch({**columns, "score": scores[rows, places]}).filter(rented[rows, places] == 0)
 
-    return tastes.mapInArrow(score, "customer_id bigint, film_id bigint, score double")
+def _ranked_lists(audiences: DataFrame) -> DataFrame:
+    """Each group's films from the most rented down, and likewise everybody's, by `slot`: a group and a place."""
+    by_group = F.explode(F.map_concat("audience", F.create_map(F.lit(_EVERYBODY), "everybody")))
+    entries = audiences.select("film_id", "prior", by_group.alias("group", "customers"), F.lit(1).alias("one"))
+    order = [-F.col("customers") - F.col("prior"), "film_id"]
+    ranked = running(entries, ["group"], order, {"place": sum_before("one")})
+    return stage(ranked.select(F.struct("group", "place").alias("slot"), "film_id"))
 
 
-def _next_most_popular(short: DataFrame, history: DataFrame, popularity: DataFrame, skip: int, limit: int) -> DataFrame:
-    """Further films for customers who have rented nearly every headliner.
+def _offers(members: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
+    """The films at the head of everybody's list and of those of each customer's liked groups.
 
-    Among the most popular films, as many as a customer has rented plus `limit` must hold enough new
-    ones, so the work follows the size of the customer's own history.
+    As many places as a customer has rented, plus `limit`, must hold a list's best new films. So the work
+    follows the size of their own history, and nobody is paired with the whole catalogue.
     """
-    ranked = running(
-        popularity.withColumn("one", F.lit(1)), [], [-F.col("customers"), "film_id"], {"place": sum_before("one")}
-    )
     last = F.col("films") + limit - 1
     wanted = (
-        short.withColumn("first", F.explode(F.sequence(F.lit(skip).cast("long"), last, F.lit(_PLACES_PER_TASK))))
-        .repartition(shuffle_partitions(short.sparkSession), "customer_id", "first")
+        members.withColumn("group", F.explode(F.array_append("liked", _EVERYBODY)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(_PLACES_PER_TASK))))
+        .repartition(shuffle_partitions(members.sparkSession), "customer_id", "first")
         .withColumn("place", F.explode(F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_TASK - 1))))
     )
-    offers = lookup(stage(wanted.select("customer_id", "place")), ranked.select("place", "film_id", "customers"))
-    return offers.join(history, ["customer_id", "film_id"], "left_anti").drop("place")
+    offers = lookup(stage(wanted.select("customer_id", F.struct("group", "place").alias("slot"))), lists)
+    return offers.select("customer_id", "film_id").distinct()
