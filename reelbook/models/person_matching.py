@@ -1,8 +1,9 @@
 """Finding customers, actors and staff who are probably one person.
 
-Records are first put into blocks that share a name, a name with one letter left out, an email or a
-phone. Each record is compared with one member of each of its blocks rather than with all the others,
-so the work stays linear even for a very common name or a placeholder address.
+Records that share an email or a phone with only a few others are all compared. Beyond that, records
+are compared if their names are within two edits: among everybody, and again among those who share a
+much-used email or phone. Records that are alike in such a search are collapsed first, so the work
+stays linear even for a very common name or a placeholder address.
 
 A pair is then weighed in the manner of Fellegi and Sunter, "A Theory for Record Linkage" (1969), by
 how likely its agreements are for one person, for two people of one household, and for strangers.
@@ -24,6 +25,10 @@ from reelbook.scratch import stage
 from reelbook.sources.tables import Source, Tables, open_tables
 
 MAX_EDITS = 2
+# An email or phone that more records than this share is no household's, and is searched by name instead.
+HOUSEHOLD_RECORDS = 16
+# Names within two edits also begin within two edits, so keys made of so many letters lose no match.
+_KEY_LETTERS = 24
 
 
 class Relation(NamedTuple):
@@ -48,7 +53,8 @@ STRAY_CONTACT = 0.001
 _CAPITALS = filter(str.isupper, map(chr, range(0xC0, 0x180)))
 _ACCENTED = "".join(letter for letter in _CAPITALS if not unicodedata.is_normalized("NFD", letter))
 _PLAIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
-_COMPARED = ("first", "last", "spelling", "email", "phone")
+_CONTACTS = ("email", "phone")
+_COMPARED = ("first", "last", "spelling", *_CONTACTS)
 
 
 def fuzzy_person_matching(spark: SparkSession, source: Source, min_probability: float = 0.5) -> DataFrame:
@@ -66,7 +72,7 @@ def fuzzy_person_matching(spark: SparkSession, source: Source, min_probability:
         pairs.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b"))
         .withColumn("name_edits", computed_once(F.levenshtein("a.spelling", "b.spelling", MAX_EDITS)))
         .withColumn("name_edits", F.nullif("name_edits", F.lit(-1)))
-        .withColumns({f"same_{field}": F.col(f"a.{field}") == F.col(f"b.{field}") for field in ("email", "phone")})
+        .withColumns({f"same_{field}": F.col(f"a.{field}") == F.col(f"b.{field}") for field in _CONTACTS})
     )
     scored = compared.select(
         "a.role",
@@ -117,30 +123,62 @@ def _with_frequencies(people: DataFrame) -> DataFrame:
 
 
 def _candidates(people: DataFrame) -> DataFrame:
-    """Each `person` with the representative, `match`, of each block that they are in.
+    """The pairs of `person` and `match` that are worth weighing, each once."""
+    pairs = _within_households(people).union(_with_near_names(people))
+    ordered = pairs.select(F.greatest("person", "match").alias("person"), F.least("person", "match").alias("match"))
+    return ordered.where(F.col("person") != F.col("match")).distinct()
 
-    Names one edit apart have a variant in common: the name itself, or the name less one letter. Where
-    more than two records share an email or phone, it also forms finer blocks together with the name.
+
+def _within_households(people: DataFrame) -> DataFrame:
+    contacts = (F.when(F.col(f"{field}_count").between(2, HOUSEHOLD_RECORDS), F.col(field)) for field in _CONTACTS)
+    members = people.select("person", F.explode(F.array(*contacts)).alias("contact")).dropna()
+    return members.join(members.toDF("match", "contact"), "contact").drop("contact")
+
+
+def _with_near_names(people: DataFrame) -> DataFrame:
+    """Pairs with equal or near names in one scope: everybody, a much-used email, a much-used phone, or both.
+
+    The namesakes of a scope are each linked to the first of them, and their two ends stand for them all.
+    """
+    email, phone = (F.when(F.col(f"{field}_count") > HOUSEHOLD_RECORDS, F.col(field)) for field in _CONTACTS)
+    scopes = F.array_compact(F.array(F.lit(""), email, phone, F.concat(email, F.lit(" "), phone)))
+    members = people.where(F.isnotnull("spelling")).withColumn("scope", F.explode(scopes))
+    members = members.select("person", F.struct("scope", "spelling").alias("name"))
+    names = stage(members.groupBy("name").agg(F.array(F.min("person"), F.max("person")).alias("ends")))
+    namesakes = lookup(members, names.select("name", F.get("ends", 0).alias("match"))).select("person", "match")
+    near = (
+        lookup(
+            stage(_sharing_a_variant(names)),
+            names.select(F.xxhash64("name").alias("one"), "name", "ends"),
+            names.select(F.xxhash64("name"), "name", "ends").toDF("other", "other_name", "other_ends"),
+        )
+        .where(F.levenshtein("name.spelling", "other_name.spelling", MAX_EDITS) >= 0)
+        .select(F.explode("ends").alias("person"), "other_ends")
+        .select("person", F.explode("other_ends").alias("match"))
+    )
+    return namesakes.union(near)
+
+
+def _sharing_a_variant(names: DataFrame) -> DataFrame:
+    """Hashes `one` and `other` of names of one scope that agree once each loses up to two letters.
+
+    All names within two edits do. How many different names can share a variant is bounded by the
+    alphabet and not by the number of records.
     """
-    spelling = F.col("spelling")
-    variant = F.overlay(spelling, F.lit(""), F.col("omitted"), F.lit(1))
-    is_whole = F.col("omitted") > F.coalesce(F.length(spelling), F.lit(0))
-    names = [F.when(is_whole, F.concat(F.lit("="), spelling)), variant]
-    contacts = [F.when(is_whole, F.col(field)) for field in ("email", "phone")]
-    refined = [
-        F.when(F.col(f"{field}_count") > 2, F.concat(F.col(field), F.lit(" "), name))
-        for field in ("email", "phone")
-        for name in names
-    ]
-    members = stage(
-        people.withColumn("omitted", F.explode(F.sequence(F.lit(1), F.coalesce(F.length(spelling), F.lit(0)) + 1)))
-        .select("person", F.explode(F.array(*names, *contacts, *refined)).alias("block"))
-        .dropna()
-        .withColumn("block", F.xxhash64("block"))
+    start = F.substring("name.spelling", 1, _KEY_LETTERS)
+    # A place beyond the end omits nothing.
+    beyond = F.length("start") + 1
+    variant = F.overlay(F.overlay("start", F.lit(""), "first", F.lit(1)), F.lit(""), "second", F.lit(1))
+    keys = (
+        names.select(F.xxhash64("name").alias("one"), "name.scope", start.alias("start"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), beyond)))
+        .withColumn("second", F.explode(F.sequence("first", beyond)))
+        .select("one", F.xxhash64("scope", variant).alias("key"))
     )
-    blocks = members.groupBy("block").agg(F.min("person").alias("match"), F.max("person").alias("last"))
-    shared = blocks.where(F.col("match") != F.col("last")).drop("last")
-    return lookup(members, shared).where(F.col("person") != F.col("match")).select("person", "match").distinct()
+    extremes = keys.groupBy("key").agg(F.min("one").alias("low"), F.max("one").alias("high"))
+    shared = stage(keys.join(stage(extremes.where(F.col("low") < F.col("high")).select("key")), "key").distinct())
+    pairs = shared.join(shared.withColumnRenamed("one", "other"), "key")
+    return pairs.where(F.col("one") < F.col("other")).select("one", "other").distinct()
 
 
 def _probability(population: int) -> Column:
@@ -153,7 +191,7 @@ def _probability(population: int) -> Column:
     namesakes = (_others("first") + 1) / population * (_others("last") + 1) + _others("spelling")
     strangers = _likelihood(
         [*(F.least(near * namesakes / population, F.lit(1.0)) for near in NEAR_NAMES), 1.0],
-        *((_others(field) + STRAY_CONTACT) / population for field in ("email", "phone")),
+        *((_others(field) + STRAY_CONTACT) / population for field in _CONTACTS),
     )
     return one_person / (one_person + one_household + strangers)
 
