@@ -5,6 +5,10 @@ words from its category's vocabulary and the rest from that of all films. The mo
 weights per word and category, so neither the vocabulary nor the categories need fit in memory.
 """
 
+from collections.abc import Sequence
+from itertools import product, starmap
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +18,17 @@ from reelbook.plans import chains
 from reelbook.scratch import stage
 from reelbook.sources.tables import Source, open_tables
 
-# The share of a description's words that are assumed to come from its category.
-TOPICAL_SHARE = 0.25
-# Smoothing weakens what the words say, so the prior is weakened too, lest large categories win by size.
-PRIOR_WEIGHT = 0.5
+
+class Smoothing(NamedTuple):
+    # The share of a description's words that are assumed to come from its category.
+    topical_share: float
+    # Smoothing weakens what the words say, so the prior may be weakened too, lest large categories win by size.
+    prior_weight: float
+
+
+CANDIDATES = tuple(starmap(Smoothing, product((0.5, 0.25, 0.75), (1.0, 0.5))))
+# One training film in so many is set aside to choose among the candidates.
+VALIDATE_ONE_IN = 5
 # A word that every film is given once. Its weight is the category's prior.
 _EVERY_FILM = ""
 
@@ -25,29 +36,51 @@ _EVERY_FILM = ""
 def film_category_prediction(spark: SparkSession, source: Source, new_from: int = 2020) -> DataFrame:
     """A category for every film released from `new_from` on, and for every film without a known one.
 
-    The model learns from the whole descriptions of all other films. A film without words gets the
-    commonest category. `labelled` says whether there is a category to check the suggestion against.
+    The model learns from the whole descriptions of all other films, and its smoothing is chosen on those
+    alone. A film without words gets the commonest category. `labelled` says whether there is a category
+    to check the suggestion against.
     """
     tables = open_tables(spark, source)
     labels = chains.named_links(tables).groupBy("film_id").agg(F.collect_set("category_id").alias("labels"))
-    films = reusable(
-        tables.read("film", "film_id", "description", "release_year")
-        .join(labels, "film_id", "left")
-        .withColumn("labelled", F.col("labels").isNotNull())
-    )
-    is_training = F.col("labelled") & (F.col("release_year").isNull() | (F.col("release_year") < new_from))
-    words = films.where(~is_training).select("film_id", "labelled", _each_word())
+    films = reusable(tables.read("film", "film_id", "description", "release_year").join(labels, "film_id", "left"))
+    labelled = F.col("labels").isNotNull()
+    is_training = labelled & (F.col("release_year").isNull() | (F.col("release_year") < new_from))
+    training = films.where(is_training)
+    guessed = _guesses(training, films.where(~is_training), [choose_smoothing(training)])
+    return guessed.select("film_id", labelled.alias("labelled"), F.get("guesses", 0).alias("category_id"))
+
+
+def choose_smoothing(training: DataFrame) -> Smoothing:
+    """The candidate that is most often right on the films set aside, when it learns from the others."""
+    is_set_aside = F.pmod(F.hash("film_id"), F.lit(VALIDATE_ONE_IN)) == 0
+    guessed = _guesses(training.where(~is_set_aside), training.where(is_set_aside), CANDIDATES)
+    is_right = (F.array_contains("labels", F.get("guesses", place)) for place in range(len(CANDIDATES)))
+    right = list(guessed.agg(*map(F.count_if, is_right)).first())
+    return CANDIDATES[right.index(max(right))]
+
+
+def _guesses(training: DataFrame, films: DataFrame, smoothings: Sequence[Smoothing]) -> DataFrame:
+    """Each film's `labels` and, in `guesses`, its likeliest category under each smoothing."""
+    words = films.select("film_id", "labels", _each_word()).groupBy("film_id", "labels", "word").count()
+    scores = [F.sum(F.col("count") * _weight(smoothing)) for smoothing in smoothings]
+    best = [F.max(F.struct(F.get("scores", place), "category_id"))["category_id"] for place in range(len(scores))]
     return (
-        lookup(words, _word_weights(films.where(is_training)), how="left")
-        .groupBy("film_id", "labelled", "category_id")
-        .agg(F.sum("weight").alias("score"))
-        .groupBy("film_id", "labelled")
-        .agg(F.max(F.struct("score", "category_id"))["category_id"].alias("category_id"))
+        lookup(words, _word_lifts(training), how="left")
+        .groupBy("film_id", "labels", "category_id")
+        .agg(F.array(*scores).alias("scores"))
+        .groupBy("film_id", "labels")
+        .agg(F.array(*best).alias("guesses"))
     )
 
 
-def _word_weights(training: DataFrame) -> DataFrame:
-    """What each `word` adds to the log-likelihood of each `category_id` that it was seen in."""
+def _weight(smoothing: Smoothing) -> Column:
+    """What a word adds to the log-likelihood of a category that it was seen in."""
+    evidence = F.log1p(smoothing.topical_share / (1 - smoothing.topical_share) * F.col("lift"))
+    return F.when(F.col("word") == _EVERY_FILM, smoothing.prior_weight * F.log("uses")).otherwise(evidence)
+
+
+def _word_lifts(training: DataFrame) -> DataFrame:
+    """Each `word`'s `uses` in each `category_id`, and its `lift`: its share there over its share in all films."""
     # A film with several categories is shared out between them.
     counts = stage(
         training.select("labels", _each_word())
@@ -58,9 +91,8 @@ def _word_weights(training: DataFrame) -> DataFrame:
     sizes = reusable(counts.groupBy("category_id").agg(F.sum("uses").alias("size")))
     in_category = F.col("uses") / F.col("size")
     in_all_films = F.sum("uses").over(Window.partitionBy("word")) / sizes.agg(F.sum("size")).scalar()
-    evidence = F.log1p(TOPICAL_SHARE / (1 - TOPICAL_SHARE) * in_category / in_all_films)
-    weight = F.when(F.col("word") == _EVERY_FILM, PRIOR_WEIGHT * F.log("uses")).otherwise(evidence)
-    return stage(lookup(counts, sizes).select("word", "category_id", weight.alias("weight")))
+    lift = (in_category / in_all_films).alias("lift")
+    return stage(lookup(counts, sizes).select("word", "category_id", "uses", lift))
 
 
 def _each_word() -> Column:

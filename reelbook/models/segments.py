@@ -13,8 +13,6 @@ from reelbook.scratch import stage
 from reelbook.sources.tables import Source, open_tables
 
 MEASURES = ("rentals", "total", "idle_days")
-# Cells per standard deviation of the grid on which the centres are learned.
-GRID_STEPS = 25
 
 
 def customer_segments(
@@ -22,8 +20,8 @@ def customer_segments(
 ) -> DataFrame:
     """Each renting customer's rentals, total paid and days since the last rental, and a k-means segment.
 
-    The three measures are compared as standardised logarithms. The centres are learned from the
-    weighted means of a fine grid's cells, so the iterations cost the same for any number of customers.
+    The three measures are compared as standardised logarithms. The centres are learned from all
+    customers' points, with only exactly equal ones merged into one of greater weight.
     """
     tables = open_tables(spark, source)
     activity = (
@@ -36,16 +34,14 @@ def customer_segments(
     paid = payments.groupBy("customer_id").agg(money_sum("amount").alias("total"))
     figures = activity.join(paid, "customer_id", "left").withColumn("total", money_or_zero("total"))
     customers = stage(figures.select("customer_id", *MEASURES))
-    point = _standardised(customers)
-    cells = customers.groupBy(*(F.floor(axis * GRID_STEPS) for axis in point)).agg(
-        array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
-    )
-    weighted = stage(cells.select("features", "weight"))
+    point = array_to_vector(F.array(*_standardised(customers)))
+    equal = customers.groupBy(*MEASURES).agg(F.count("*").alias("weight"))
+    weighted = stage(equal.select(point.alias("features"), "weight"))
     if len(weighted.take(2)) < 2:
         return customers.withColumn("segment", F.lit(0))
     k_means = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.01)
     model = k_means.fit(weighted)
-    return model.transform(customers.withColumn("features", array_to_vector(F.array(*point)))).drop("features")
+    return model.transform(customers.withColumn("features", point)).drop("features")
 
 
 def _standardised(customers: DataFrame) -> list[Column]:
