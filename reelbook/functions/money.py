@@ -1,33 +1,14 @@
-"""Exact sums of money.
-
-Amounts are added up as whole cents. That is as exact as adding decimals and somewhat faster, since
-Spark keeps a wide decimal sum as a byte array. Cents hold totals up to 92 quadrillion, and in its
-default ANSI mode Spark raises an error beyond that.
-"""
-
-from decimal import Decimal
+"""Exact sums of money, added up as decimals."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelbook.functions.columns import as_column
-
 MONEY = "decimal(22,2)"
 
 
-def to_cents(amount: Column | str) -> Column:
-    """An amount with two decimals as a whole number."""
-    return (as_column(amount) * 100).cast("long")
-
-
-def from_cents(cents: Column | str) -> Column:
-    """A whole number of cents as money."""
-    return (as_column(cents) * F.lit(Decimal("0.01"))).cast(MONEY)
-
-
 def money_sum(amount: Column | str) -> Column:
     """The sum of the non-null amounts, or null if there are none. Sums of sums keep the same type."""
-    return from_cents(F.sum(to_cents(amount)))
+    return F.sum(amount).cast(MONEY)
 
 
 def money_or_zero(amount: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.columns import sums
-from reelbook.functions.money import from_cents, money_or_zero
+from reelbook.functions.money import MONEY, money_or_zero
 from reelbook.functions.times import seconds
 from reelbook.operators.joins import lookup
 from reelbook.operators.running import previous, running
@@ -57,8 +57,8 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         "no_category": ("film_id", link_counts),
     }
     # Rows are summed per key before each join. What finds no parent moves to columns of its own.
-    rows = chains.paid_cents(tables, "rental_id").withColumn("payments", F.lit(1))
-    figures, set_aside, is_lost = ["payments", "cents"], [], F.col("found").isNull()
+    rows = tables.read("payment", "rental_id", "amount").withColumn("payments", F.lit(1))
+    figures, set_aside, is_lost = ["payments", "amount"], [], F.col("found").isNull()
     for outcome, (key, parent) in hurdles.items():
         lost = {f"{outcome}_{name}": F.when(is_lost, F.col(name)) for name in figures}
         rows = (
@@ -80,8 +80,8 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("outcome")
         .agg(
             *sums("payments"),
-            money_or_zero(from_cents(F.sum("cents"))).alias("paid"),
-            money_or_zero(from_cents(F.sum(F.col("cents") * F.col("links")))).alias("reported"),
+            money_or_zero(F.sum("amount")).alias("paid"),
+            money_or_zero(F.sum(F.col("amount") * F.col("links"))).alias("reported"),
         )
     )
 
@@ -121,14 +121,12 @@ def slipped_decimal_audit(spark: SparkSession, source: Source, times_rarer: int
     An amount is suspect if a hundredth of it is paid at least `times_rarer` times as often, as 2.99
     is beside 299.00. So no price list is needed, and rare but honest large amounts pass.
     """
-    payments = chains.paid_cents(open_tables(spark, source), "payment_id").where(F.col("cents") != 0)
-    counts = stage(payments.groupBy("cents").agg(F.count("*").alias("seen")))
-    hundredfold = counts.select((F.col("cents") * 100).alias("cents"), F.col("seen").alias("meant_seen"))
-    suspects = counts.join(hundredfold, "cents").where(F.col("seen") * times_rarer <= F.col("meant_seen"))
-    found = lookup(payments, stage(suspects.select("cents"))).distinct()
-    return found.select(
-        "payment_id", from_cents("cents").alias("amount"), from_cents(F.expr("cents DIV 100")).alias("likely_amount")
-    )
+    payments = open_tables(spark, source).read("payment", "payment_id", "amount").where(F.col("amount") != 0)
+    counts = stage(payments.groupBy("amount").agg(F.count("*").alias("seen")))
+    pairs = counts.join(counts.toDF("likely_amount", "meant_seen"), F.col("amount") == F.col("likely_amount") * 100)
+    suspects = pairs.where(F.col("seen") * times_rarer <= F.col("meant_seen")).select("amount", "likely_amount")
+    found = lookup(payments, stage(suspects)).distinct()
+    return found.select("payment_id", F.col("amount").cast(MONEY), F.col("likely_amount").cast(MONEY))
 
 
 def _profile(table: str, rows: DataFrame) -> DataFrame:

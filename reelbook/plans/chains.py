@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.columns import sums
-from reelbook.functions.money import from_cents, money_sum, to_cents
+from reelbook.functions.money import MONEY, money_sum
 from reelbook.operators.joins import lookup, narrowed_to, roll_up
 from reelbook.sources.tables import Tables
 
@@ -54,7 +54,7 @@ def payment_to_category(tables: Tables) -> list[DataFrame]:
 
 def for_payment_batch(tables: Tables, payments: DataFrame) -> Tables:
     """The source with one batch in place of all payments, and only the range of rentals that it names."""
-    rentals = narrowed_to(tables.read("rental"), payments.select("rental_id"))
+    rentals = narrowed_to(tables.read("rental"), payments.select("rental_id").dropna())
     return tables.replacing(payment=payments, rental=rentals)
 
 
@@ -75,23 +75,18 @@ def rentals_per_title(tables: Tables) -> DataFrame:
     return rentals_per_film(tables).join(titles, "film_id").groupBy("title").agg(*sums("rentals"))
 
 
-def paid_cents(tables: Tables, *columns: str) -> DataFrame:
-    """Some columns of every payment row, and its amount as `cents`, for sums that take several steps."""
-    return tables.read("payment", *columns, "amount").select(*columns, to_cents("amount").alias("cents"))
-
-
 def revenue_per_film(tables: Tables) -> DataFrame:
     """`revenue` for every `film_id` that a non-null amount reaches."""
-    payments = paid_cents(tables, "rental_id")
-    totals = roll_up(payments, rental_copies(tables), copy_films(tables), by=["film_id"], add=["cents"])
-    return totals.dropna().select("film_id", from_cents("cents").alias("revenue"))
+    payments = tables.read("payment", "rental_id", "amount")
+    totals = roll_up(payments, rental_copies(tables), copy_films(tables), by=["film_id"], add=["amount"])
+    return totals.dropna().select("film_id", F.col("amount").cast(MONEY).alias("revenue"))
 
 
 def revenue_per_category(tables: Tables) -> DataFrame:
     """`payments` and `revenue` for every `category` name reached; categories that share a name merge."""
-    payments = paid_cents(tables, "rental_id").withColumn("payments", F.lit(1))
-    totals = roll_up(payments, *payment_to_category(tables), by=["category"], add=["payments", "cents"])
-    return totals.select("category", "payments", from_cents("cents").alias("revenue"))
+    payments = tables.read("payment", "rental_id", "amount").withColumn("payments", F.lit(1))
+    totals = roll_up(payments, *payment_to_category(tables), by=["category"], add=["payments", "amount"])
+    return totals.select("category", "payments", F.col("amount").cast(MONEY).alias("revenue"))
 
 
 def customer_totals(tables: Tables, *customer_columns: str) -> DataFrame:

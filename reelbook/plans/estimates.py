@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.functions.money import from_cents, to_cents
+from reelbook.functions.money import money_or_zero
 from reelbook.functions.times import month_of
 from reelbook.operators.joins import lookup, roll_up
 from reelbook.operators.sizing import has_file_positions
 from reelbook.plans import chains
-from reelbook.scratch import output_folder, stage
+from reelbook.scratch import output_folder
 from reelbook.sources.tables import Source, open_tables
 from reelbook.storage.tables import StoredTable
 
@@ -16,6 +16,8 @@ from reelbook.storage.tables import StoredTable
 SKETCH_LOG_SIZE = 14
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 10_000
+# A sketch of frequent items with m counters is off by at most 3.5 / m of the total.
+COUNTERS_PER_SHARE = 16
 
 
 def renter_sketches(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,38 +69,35 @@ def approx_spend_quantiles(
 def approx_popular_titles(spark: SparkSession, source: Source, one_in: int = 500) -> DataFrame:
     """The titles that hold at least one in so many of all rentals, without a count for every title.
 
-    A first pass keeps twice `one_in` counters, among which every such title is certain to be (Misra
-    and Gries, 1982). A second pass counts only those candidates, so the counts returned are exact.
+    One pass fills a mergeable sketch of frequent items and counts the total. An estimate is off by less
+    than a quarter of that share, so all such titles appear and none with under half the share does.
     """
     tables = open_tables(spark, source)
-    title = F.col("title")
-    films = tables.read("film", "film_id", "title").where(title.isNotNull())
+    films = tables.read("film", "film_id", "title").where(F.col("title").isNotNull())
     rented = lookup(tables.read("rental", "inventory_id"), chains.copy_films(tables), films)
-    (candidates,) = rented.freqItems(["title"], 0.5 / one_in).first()
-    # All other titles are counted together under null, which completes the total.
-    counts = stage(rented.groupBy(F.when(title.isin(candidates), title)).count().toDF("title", "rentals"))
-    totalled = counts.withColumn("total_rentals", counts.agg(F.sum("rentals")).scalar())
-    return totalled.where(title.isNotNull() & (F.col("rentals") * one_in >= F.col("total_rentals")))
+    frequent = F.call_function("approx_top_k", F.col("title"), F.lit(2 * one_in), F.lit(COUNTERS_PER_SHARE * one_in))
+    sketch = rented.agg(frequent.alias("titles"), F.count("*").alias("total_rentals"))
+    titles = sketch.select(F.inline("titles").alias("title", "rentals"), "total_rentals")
+    return titles.where(F.col("rentals") * one_in >= 0.75 * F.col("total_rentals"))
 
 
 def sampled_category_revenue(spark: SparkSession, source: Source, one_in: int = 10, seed: int = 0) -> DataFrame:
     """A preview of each category's revenue, scaled up from a random one in so many payment rows."""
     tables = open_tables(spark, source)
     payments = _draw(tables.read("payment", "payment_id", "rental_id", "amount"), one_in, seed)
-    figures = [F.lit(1).alias("sampled"), to_cents("amount").alias("cents")]
     drawn = roll_up(
-        payments.where(F.col("amount").isNotNull()).select("rental_id", *figures),
+        payments.where(F.col("amount").isNotNull()).select("rental_id", "amount", F.lit(1).alias("sampled")),
         chains.rental_copies(tables),
         chains.copy_films(tables),
         chains.category_links(tables),
         by=["category_id"],
-        add=["sampled", "cents"],
+        add=["sampled", "amount"],
     )
     return (
         tables.read("category", "category_id")
         .join(drawn, "category_id", "left")
-        .fillna(0, ["sampled", "cents"])
-        .select("category_id", "sampled", from_cents(F.col("cents") * one_in).alias("revenue"))
+        .fillna(0, ["sampled"])
+        .select("category_id", "sampled", money_or_zero(F.col("amount") * one_in).alias("revenue"))
     )
 
 
@@ -106,9 +105,11 @@ def _draw(payments: DataFrame, one_in: int, seed: int) -> DataFrame:
     """Draw every row independently, copies too, and the same rows on every run.
 
     A row's place in its Parquet file tells copies apart and does not depend on how a cluster splits
-    the files. Other sources have no such place and fall back on Spark's seeded sample.
+    the files. Other sources have no such place, so their equal rows are counted and numbered first.
     """
-    if not has_file_positions(payments):
-        return payments.sample(1 / one_in, seed)
-    ticket = F.xxhash64(F.lit(seed), "payment_id", "_metadata.file_name", "_metadata.row_index")
-    return payments.where(F.pmod(ticket, F.lit(one_in)) == 0)
+    if has_file_positions(payments):
+        placed, traits = payments, ["payment_id", "_metadata.file_name", "_metadata.row_index"]
+    else:
+        placed = payments.groupBy(payments.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        traits = [*payments.columns, "copy"]
+    return placed.where(F.pmod(F.xxhash64(F.lit(seed), *traits), F.lit(one_in)) == 0).select(*payments.columns)

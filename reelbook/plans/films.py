@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.columns import sums
-from reelbook.functions.money import MONEY, from_cents
+from reelbook.functions.money import MONEY, money_sum
 from reelbook.functions.rentals import is_unreturned_at
 from reelbook.functions.text import full_name
 from reelbook.operators.averages import above_group_mean
@@ -69,12 +69,12 @@ def film_fact_sheet(spark: SparkSession, source: Source) -> DataFrame:
     Each figure is reduced to one row per film before they meet, so none multiplies another.
     """
     tables = open_tables(spark, source)
-    per_rental = chains.paid_cents(tables, "rental_id").groupBy("rental_id").agg(*sums("cents"))
+    per_rental = tables.read("payment", "rental_id", "amount").groupBy("rental_id").agg(*sums("amount"))
     per_copy = (
         tables.read("rental", "rental_id", "inventory_id", "rental_date")
         .join(per_rental, "rental_id", "left")
         .groupBy("inventory_id")
-        .agg(F.count("*").alias("rentals"), F.max("rental_date").alias("last_rented"), *sums("cents"))
+        .agg(F.count("*").alias("rentals"), F.max("rental_date").alias("last_rented"), *sums("amount"))
     )
     trade = (
         chains.copy_films(tables)
@@ -84,7 +84,7 @@ def film_fact_sheet(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("copies"),
             F.sum("rentals").alias("rentals"),
             F.max("last_rented").alias("last_rented"),
-            from_cents(F.sum("cents")).alias("revenue"),
+            money_sum("amount").alias("revenue"),
         )
     )
     categories = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelbook.functions.columns import sums
-from reelbook.functions.money import MONEY, from_cents, money_or_zero, money_sum
+from reelbook.functions.money import MONEY, money_or_zero, money_sum
 from reelbook.functions.rentals import length_bucket
 from reelbook.functions.times import day_of, month_of
 from reelbook.operators.joins import lookup
@@ -33,7 +33,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     payments = lookup(
-        chains.paid_cents(tables, "rental_id", "customer_id"),
+        tables.read("payment", "rental_id", "customer_id", "amount"),
         chains.rental_copies(tables),
         tables.read("inventory", "inventory_id", "film_id", "store_id"),
         tables.read("film", "film_id", "rating", "length"),
@@ -43,15 +43,15 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     # distinct customers are made and merged again without leaving it.
     per_customer = (
         payments.groupBy("customer_id", *CUBE_DIMENSIONS)
-        .agg(F.count("*").alias("payments"), *sums("cents"))
+        .agg(F.count("*").alias("payments"), *sums("amount"))
         .repartition("customer_id")
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values())))))
         .withColumns(kept)
         .groupBy("customer_id", "rolled_up", *CUBE_DIMENSIONS)
-        .agg(*sums("payments", "cents"))
+        .agg(*sums("payments", "amount"))
     )
     return per_customer.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
-        *sums("payments"), F.count("customer_id").alias("customers"), from_cents(F.sum("cents")).alias("revenue")
+        *sums("payments"), F.count("customer_id").alias("customers"), money_sum("amount").alias("revenue")
     )
 
 
@@ -86,19 +86,19 @@ def store_rolling_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     per_employee = (
-        chains.paid_cents(tables, "staff_id", "payment_date")
+        tables.read("payment", "staff_id", "payment_date", "amount")
         .where(F.col("payment_date").isNotNull())
         .groupBy("staff_id", day_of("payment_date").alias("paid_on"))
-        .agg(*sums("cents"))
+        .agg(*sums("amount"))
     )
     staff = tables.read("staff", "staff_id", "store_id").where(F.col("store_id").isNotNull())
-    daily = per_employee.join(staff, "staff_id").groupBy("store_id", "paid_on").agg(*sums("cents"))
+    daily = per_employee.join(staff, "staff_id").groupBy("store_id", "paid_on").agg(*sums("amount"))
     # Each day with payments also brings the quiet days after it. Windows hold one row per day.
     next_paid_on = F.lead("paid_on").over(Window.partitionBy("store_id").orderBy("paid_on"))
     calendar = (
         daily.withColumn("until", F.coalesce(F.date_sub(next_paid_on, 1), "paid_on"))
         .withColumn("day", F.explode(F.sequence("paid_on", "until")))
-        .withColumn("revenue", money_or_zero(F.when(F.col("day") == F.col("paid_on"), from_cents("cents"))))
+        .withColumn("revenue", money_or_zero(F.when(F.col("day") == F.col("paid_on"), F.col("amount"))))
     )
     week = Window.partitionBy("store_id").orderBy("day").rowsBetween(-6, 0)
     return calendar.select("store_id", "day", "revenue", F.sum("revenue").over(week).cast(MONEY).alias("revenue_7d"))
