@@ -7,6 +7,9 @@ receives them counts them and passes on only the best (the "stripes" of Lin and
 * A very common item's lists are spread over tasks, whose counts are then added up.
 * The giants, the largest baskets beyond one tile, send no lists at all. Each item carries a bit mask
   of the giants that hold it, and two masks tell at once how many giants two items share.
+
+Exact counts are quadratic by nature: in a basket's size for the lists, and for the giants in the
+number of different masks, though there at a few machine instructions per pair.
 """
 
 from collections.abc import Iterator
@@ -38,6 +41,9 @@ def top_partners(
     `item`, `position`, `partner` and `shared`, ordered by `shared` descending and then by `partner`.
     """
     members = stage(members.toDF("basket", "item"))
+    # An item in fewer baskets than `min_shared` can neither have a partner nor be one.
+    common = members.groupBy("item").count().where(F.col("count") >= min_shared).select("item")
+    members = stage(lookup(members, stage(common)))
     largest = _oversized(members, tile_size).orderBy(F.desc("size"), "basket").take(min(max_giants, MAX_GIANTS))
     if giants := [row.basket for row in largest]:
         in_giant = F.col("basket").isin(giants)
@@ -82,19 +88,41 @@ def _contenders_through_giants(masks: DataFrame, limit: int, min_shared: int, ti
     masks = masks.where(F.bit_count("mask") >= min_shared)
     leaders = stage(masks.groupBy("mask").agg(F.min("item").alias("leader")))
     followers = stage(lookup(masks, leaders).select("leader", "item"))
-    in_giants = (
-        leaders.withColumn("basket", F.explode(F.sequence(F.lit(0), F.lit(MAX_GIANTS - 1))))
-        .where(F.bit_get("mask", "basket") == 1)
-        .select("basket", F.col("leader").alias("item"))
-    )
-    own_kind = leaders.select("leader", "leader", F.bit_count("mask"))
-    kinds = _best(_contenders(_unmasked(in_giants), limit + 1, min_shared, tile_size).union(own_kind), limit + 1)
+    kinds = _best(_nearest_masks(leaders, limit + 1, min_shared, tile_size), limit + 1)
     lowest = top_rows(followers, ["leader"], ["item"], limit + 1).select("leader", F.col("item").alias("partner"))
     candidates = lookup(stage(kinds.select("item", F.col("partner").alias("leader"), "shared")), lowest)
     lists = _best(candidates, limit + 1).select(F.col("item").alias("leader"), "partner", "shared")
     return lookup(followers, reusable(lists)).where(F.col("item") != F.col("partner")).drop("leader")
 
 
+def _nearest_masks(leaders: DataFrame, limit: int, min_shared: int, tile_size: int) -> DataFrame:
+    """At least each leader's first `limit` partners by giants shared, itself included.
+
+    Leaders are dealt into tiles. A task compares two tiles as one matrix and passes on only each row's best.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, met in (pair for batch in batches for pair in zip(*batch.columns)):
+            items, masks, partners, partner_masks = map(np.asarray, [*own.values.flatten(), *met.values.flatten()])
+            shared = np.bitwise_count(masks[:, None] & partner_masks)
+            # Partners ascend within a tile, so a stable sort settles ties by id.
+            best = np.argsort(~shared, axis=1, kind="stable")[:, :limit]
+            counts = np.take_along_axis(shared, best, axis=1).ravel().astype(np.int64)
+            found = {"item": np.repeat(items, best.shape[1]), "partner": partners[best].ravel(), "shared": counts}
+            yield pa.record_batch(found).filter(counts >= min_shared)
+
+    count = leaders.count() // tile_size + 1
+    tiles = stage(
+        leaders.groupBy(F.pmod(F.xxhash64("leader"), F.lit(count)).alias("tile")).agg(
+            F.sort_array(F.collect_list(F.struct("leader", "mask"))).alias("met")
+        )
+    )
+    visits = tiles.select(F.col("met").alias("own"), F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("tile"))
+    # An explicit count keeps Spark from merging these partitions, which are small only until compared.
+    met = visits.repartition(shuffle_partitions(leaders.sparkSession), "tile").join(tiles, "tile")
+    return met.select("own", "met").mapInArrow(compare, "item bigint, partner bigint, shared bigint")
+
+
 def _companion_lists(members: DataFrame, tile_size: int) -> DataFrame:
     """For every member and every tile of its basket: `item`, `mask`, the tile's `partners` and their masks."""
     tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
