@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from reelbook.functions.times import Moment, is_before, is_within, wall_clock
 from reelbook.maintenance.marks import from_mark, to_mark
 from reelbook.operators.joins import with_keys, without_keys
+from reelbook.operators.ranking import top_rows
 from reelbook.operators.running import following, running, sum_before
+from reelbook.operators.sizing import reusable
 from reelbook.operators.skew import key_sample
 from reelbook.scratch import output_folder
 from reelbook.sources.schemas import COLUMN_TYPES
@@ -65,6 +67,10 @@ class RentalCopy:
         """The rentals that exist now."""
         return self._table.read().where(~F.col("deleted")).select(*RENTAL_COLUMNS)
 
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The existing rentals that equal some row of `wanted` in its columns."""
+        return self._table.matching(wanted).where(~F.col("deleted")).select(*RENTAL_COLUMNS)
+
 
 def rental_change_merge(spark: SparkSession, source: Source, output: str | None = None, batches: int = 3) -> DataFrame:
     """Bring the stored copy of the rentals at `output` up to date with the change feed, and return it."""
@@ -115,14 +121,14 @@ def rental_version_history(spark: SparkSession, source: Source, output: str | No
     return history.read()
 
 
-def versions_at(history: DataFrame, moment: Moment) -> DataFrame:
-    """The versions that held at a moment. Put them in place of `rental` to run a report as of then."""
-    now = wall_clock(moment)
-    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= now)
-    not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > now)
-    return history.where(begun & not_ended).select("rental_id", "version", *VERSIONED_COLUMNS)
-
-
 def rentals_as_of(spark: SparkSession, source: Source, moment: Moment = "2025-01-15") -> DataFrame:
-    """The rental table as the database had it at an earlier moment, by the times of the changes."""
-    return versions_at(rental_versions(spark, source), moment)
+    """The rental table as the database had it at an earlier moment. It can stand in for `rental` in any job.
+
+    Per rental, the change with the greatest id among those made by then decides, or else the extract.
+    """
+    tables = open_tables(spark, source)
+    feed = tables.read("rental_change", *RENTAL_COLUMNS, "change_id", "changed_at", "op")
+    made = feed.where(F.col("changed_at") <= wall_clock(moment))
+    latest = reusable(top_rows(made, ["rental_id"], [F.desc("change_id")], 1))
+    changed = latest.where(~F.col("op").eqNullSafe("delete")).select(*RENTAL_COLUMNS)
+    return without_keys(tables.read("rental", *RENTAL_COLUMNS), latest.select("rental_id")).unionByName(changed)

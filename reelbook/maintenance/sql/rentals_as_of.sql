@@ -1,3 +1,4 @@
-SELECT rental_id, version, inventory_id, customer_id, rental_date, return_date
-FROM ($rental_version_history)
-WHERE coalesce(valid_from <= TIMESTAMP '2025-01-15', true) AND coalesce(valid_to > TIMESTAMP '2025-01-15', true)
+SELECT rental_id, rental_date, inventory_id, customer_id, return_date, staff_id
+FROM (FROM rental UNION ALL BY NAME FROM rental_change WHERE changed_at <= TIMESTAMP '2025-01-15')
+QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY change_id DESC NULLS LAST) = 1
+    AND op IS DISTINCT FROM 'delete'

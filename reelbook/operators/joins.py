@@ -48,7 +48,7 @@ def roll_up(rows: DataFrame, *parents: DataFrame, by: Sequence[str], add: Sequen
 
 
 def narrowed_to(parent: DataFrame, rows: DataFrame) -> DataFrame:
-    """A large parent cut down to the range of keys that the rows refer to.
+    """A large parent cut down to the range of keys that the rows refer to, and to null if they have it.
 
     The filter reaches the scan. Where ids grow with time, a batch of recent rows thus reads and
     shuffles only the recent files of its parent.
@@ -56,7 +56,8 @@ def narrowed_to(parent: DataFrame, rows: DataFrame) -> DataFrame:
     if is_small(parent):
         return parent
     key = F.col(_shared_column(rows, parent))
-    return parent.where(key.between(*rows.agg(F.min(key), F.max(key)).first()))
+    low, high, nulls = rows.agg(F.min(key), F.max(key), F.count_if(key.isNull())).first()
+    return parent.where(key.between(low, high) | key.isNull() if nulls else key.between(low, high))
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.operators.joins import with_keys, without_keys
+from reelbook.operators.joins import narrowed_to, with_keys, without_keys
 from reelbook.operators.ranking import top_rows
+from reelbook.scratch import stage
 from reelbook.storage.tables import Batch, Partitions, StoredTable, by_partition
 
 _BOOKKEEPING = ("_commit", "_removed")
@@ -37,6 +38,20 @@ class KeyedTable(StoredTable):
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         return self._current(self._folders(partitions)).drop(*_BOOKKEEPING)
 
+    def matching(self, wanted: DataFrame, partitions: Partitions | None = None) -> DataFrame:
+        """The rows with one of the distinct values in the single column of `wanted`, where null equals null.
+
+        They are picked before changes are laid over the base. So if `wanted` is staged and small, the
+        table is only scanned, within the range of those values, and none of it is shuffled.
+        """
+        versions = self._scan(self._folders(partitions))
+        found = with_keys(narrowed_to(versions, wanted), wanted)
+        if wanted.columns[0] in self.keys:
+            current = self._newest(found)
+        else:
+            current = with_keys(self._newest(with_keys(versions, stage(found.select(*self.keys)))), wanted)
+        return current.where(~F.col("_removed")).drop(*_BOOKKEEPING)
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         super().replace(self._stamped(rows), batch)
 
@@ -60,7 +75,7 @@ class KeyedTable(StoredTable):
         Upserting only these rows makes late and repeated deliveries harmless. A stored row whose
         sequence is null is older than any delivery.
         """
-        known = with_keys(self.read().where(F.col(sequence).isNotNull()), rows.select(*self.keys).distinct())
+        known = self.matching(stage(rows.select(self.keys[0]).distinct())).where(F.col(sequence).isNotNull())
         contenders = rows.withColumn("_stored", F.lit(False)).unionByName(
             known.select(*self.keys, sequence, F.lit(True).alias("_stored")), allowMissingColumns=True
         )

@@ -5,9 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.functions.money import money_sum
+from reelbook.functions.money import MONEY, money_sum
 from reelbook.functions.times import period_of, seconds
-from reelbook.operators.joins import lookup
+from reelbook.operators.joins import lookup, narrowed_to
+from reelbook.scratch import stage
+from reelbook.sources.schemas import table_schema
+from reelbook.storage.keyed import KeyedTable
 from reelbook.storage.tables import Batch, StoredTable
 from reelbook.streaming.base import StreamJob
 
@@ -19,48 +22,45 @@ class RentalPaymentMatch(StreamJob):
     """Every dated rental with the payments made for it within an hour, each counted once.
 
     Spark's own stream join emits an unmatched row only after a watermark has passed it, and drops
-    what comes later. Here every batch adds to one ledger, which has a row for each rental, for each
-    match, and for each payment that came before its rental. So either side may come first, however late.
+    what comes later. Here payments are kept by period, and each batch works out afresh the rows of just
+    the rentals that it names. So either side may come first, however late.
     """
 
     feeds = {"rental": _RENTAL, "payment": _PAYMENT}
     within_seconds = 60 * 60
 
     @cached_property
-    def _ledger(self) -> StoredTable:
-        schema = (
-            "rental_id bigint, rental_date timestamp_ntz, payment_id bigint, amount decimal(12,2),"
-            " payment_date timestamp_ntz, period date"
-        )
-        return StoredTable(self.spark, f"{self.output}/ledger", partition_by="period", schema=schema)
+    def _payments(self) -> StoredTable:
+        schema = f"{table_schema('payment', *_PAYMENT)}, period date"
+        return StoredTable(self.spark, f"{self.output}/payments", partition_by="period", schema=schema)
+
+    @cached_property
+    def _rentals(self) -> KeyedTable:
+        figures = f"payments bigint, paid {MONEY}, first_paid_at timestamp_ntz"
+        schema = f"{table_schema('rental', *_RENTAL)}, {figures}, period date"
+        return KeyedTable(self.spark, f"{self.output}/rentals", ["rental_id"], partition_by="period", schema=schema)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         rentals = rows.where(F.col("feed") == "rental").select(*_RENTAL).dropna()
         payments = rows.where(F.col("feed") == "payment").select(*_PAYMENT).dropna(subset=["rental_id", "payment_date"])
-        taken, within = F.col("rental_date"), seconds(self.within_seconds)
-        at = F.coalesce(taken, "payment_date")
+        taken, paid_at, within = F.col("rental_date"), F.col("payment_date"), seconds(self.within_seconds)
+        at = F.coalesce(taken, paid_at)
+        periods = self.periods(rows, at - within, at, at + within)
+        named = stage(rows.select("rental_id").dropna().distinct())
 
-        stored = self._ledger.read(self.periods(rows, at - within, at, at + within))
-        known_rentals = stored.where(F.col("payment_date").isNull()).select(*_RENTAL)
-        early_payments = stored.where(taken.isNull()).select(*_PAYMENT)
-        met = lookup(
-            _flagged_union(payments, early_payments, "new_payment"),
-            _flagged_union(rentals, known_rentals, "new_rental"),
-            how="left",
+        all_rentals = stage(rentals.union(self._rentals.matching(named, periods).select(*_RENTAL)).distinct())
+        earlier = narrowed_to(self._payments.read(periods), named).join(named, "rental_id", "left_semi")
+        all_payments = stage(payments.unionByName(earlier.select(*_PAYMENT)).distinct())
+        figures = (
+            lookup(all_payments, all_rentals)
+            .where(paid_at.between(taken, taken + within))
+            .unionByName(all_rentals, allowMissingColumns=True)
+            .groupBy(*_RENTAL)
+            .agg(F.count(paid_at), money_sum("amount"), F.min(paid_at))
+            .toDF(*_RENTAL, "payments", "paid", "first_paid_at")
         )
-        is_match = F.col("payment_date").between(taken, taken + within)
-        is_news = F.when(F.col("new_payment"), is_match | taken.isNull()).otherwise(is_match & F.col("new_rental"))
-        entries = rentals.unionByName(met.where(is_news).drop("new_payment", "new_rental"), allowMissingColumns=True)
-        self._ledger.append(entries.withColumn("period", period_of(at, self.period)), batch)
+        self._payments.append(payments.withColumn("period", period_of(paid_at, self.period)), batch)
+        self._rentals.upsert(figures.withColumn("period", period_of(taken, self.period)), batch)
 
     def result(self) -> DataFrame:
-        entries = self._ledger.read().where(F.col("rental_date").isNotNull()).select(*_PAYMENT).distinct()
-        return entries.groupBy("rental_id").agg(
-            F.count("payment_id").alias("payments"),
-            money_sum("amount").alias("paid"),
-            F.min("payment_date").alias("first_paid_at"),
-        )
-
-
-def _flagged_union(new: DataFrame, old: DataFrame, flag: str) -> DataFrame:
-    return new.withColumn(flag, F.lit(True)).unionByName(old.withColumn(flag, F.lit(False)))
+        return self._rentals.read().drop("rental_date", "period")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.maintenance.rentals import RENTAL_COLUMNS, RentalCopy
-from reelbook.operators.joins import with_keys, without_keys
+from reelbook.operators.joins import without_keys
 from reelbook.scratch import stage
 from reelbook.storage.keyed import KeyedTable
 from reelbook.storage.tables import Batch
@@ -18,6 +18,7 @@ class OpenRentals(StreamJob):
 
     A return can take away a customer's oldest rental, which no running total could undo. So the
     customers that a batch concerns are counted afresh from the stored states of the rentals.
+    Those are scanned for them, but only their own rentals are shuffled.
     """
 
     feeds = {"rental_change": ("change_id", "op", *RENTAL_COLUMNS)}
@@ -38,10 +39,10 @@ class OpenRentals(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         states = stage(self._rentals.new_states(rows))
-        was_open, changed = _open(self._rentals.read()), states.select("rental_id")
+        changed = states.select("rental_id")
         opened = _open(states.where(~F.col("deleted"))).select(*RENTAL_COLUMNS)
-        concerned = with_keys(was_open, changed).unionByName(opened).select("customer_id").distinct()
-        now_open = without_keys(was_open, changed).unionByName(opened)
+        concerned = stage(_open(self._rentals.matching(changed)).unionByName(opened).select("customer_id").distinct())
+        now_open = without_keys(_open(self._rentals.matching(concerned)), changed).unionByName(opened)
         counts = _per_customer(now_open).withColumnRenamed("customer_id", "holder")
         recounted = (
             concerned.join(counts, F.col("customer_id").eqNullSafe(F.col("holder")), "left")
