@@ -1,55 +1,60 @@
 """Stored revenue tables that are refreshed in part rather than rebuilt."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.functions.money import payment_totals
+from reelbook.functions.columns import sums
+from reelbook.functions.money import MONEY, payment_totals
 from reelbook.functions.times import Moment, is_before, is_within, month_of
 from reelbook.maintenance.marks import from_mark, to_mark
 from reelbook.operators.joins import lookup
-from reelbook.operators.sizing import reusable
 from reelbook.plans import chains
-from reelbook.scratch import output_folder
+from reelbook.scratch import output_folder, stage
+from reelbook.sources.schemas import table_schema
 from reelbook.sources.tables import Source, Tables, open_tables
 from reelbook.storage.tables import Batch, StoredTable
 
+_PAYMENT = ("rental_id", "amount", "payment_date", "recorded_at")
+
 
 class MonthlyRevenue:
     """Payments and revenue per category name and month, refreshed from newly recorded payments only.
 
-    The table records, with its rows, up to which `recorded_at` it is complete. Payments without that
-    time can't be told new from old, so their share is kept apart and replaced rather than added to.
+    The table records, with its rows, the cut before which it is closed; such payments are never read
+    again. Only the caller moves the cut, so a mistyped or tied `recorded_at` cannot hide later rows.
+    Payments after the cut, or without that time, are open: the table remembers which of them it has
+    counted, and follows only the others to their categories.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "category string, month date, unrecorded boolean, payments bigint, revenue decimal(22,2)"
-        self._table = StoredTable(spark, path, schema=schema)
+        totals = f"category string, month date, payments bigint, revenue {MONEY}"
+        self._table = StoredTable(spark, path, schema=f"{totals}, {table_schema('payment', *_PAYMENT)}, copies bigint")
 
     def refresh(self, tables: Tables, until: Moment | None = None) -> None:
-        """Add the payments recorded since the last refresh and before `until`; without it, all the rest.
+        """Count the new payments recorded before `until` and close the table up to it; without it, all new ones.
 
-        A late payment corrects the month in which it was paid. A span that is already covered changes
-        nothing, so `until` must not lie in the future.
+        A late payment corrects the month in which it was paid. A span that is already closed changes
+        nothing, so nothing may be recorded before `until` any more.
         """
         start = self._table.applied_batches().get("recorded_at", 0)
-        payments = tables.read("payment", "rental_id", "amount", "payment_date", "recorded_at")
-        kept = self._table.read()
-        if until is None:
-            (latest,) = payments.where(~is_before("recorded_at", from_mark(start))).agg(F.max("recorded_at")).first()
-            stop = start if latest is None else to_mark(latest) + 1
-            # These few can name rentals of any age, so they are followed apart from the recent payments.
-            unrecorded = _by_category(tables, reusable(payments.where(F.col("recorded_at").isNull())))
-            kept = kept.where(~F.col("unrecorded")).unionByName(unrecorded)
-        elif (stop := to_mark(until)) <= start:
+        if until is not None and to_mark(until) <= start:
             return
-        added = _by_category(tables, payments.where(is_within("recorded_at", from_mark(start), from_mark(stop))))
-        merged = kept.unionByName(added).groupBy("category", "month", "unrecorded").agg(*payment_totals())
-        self._table.replace(merged, Batch("recorded_at", stop) if stop > start else None)
+        is_due = F.lit(True) if until is None else is_before("recorded_at", until)
+        offered = tables.read("payment", *_PAYMENT).where(~is_before("recorded_at", from_mark(start)) & is_due)
+        counted = self._table.read().where(F.isnotnull("copies")).select(*_PAYMENT, "copies")
+        new = _uncounted(offered, counted.where(is_due))
+        # Rows without a time can name rentals of any age, so they are followed apart from the recent ones.
+        added = (_by_category(tables, new.where(test("recorded_at"))) for test in (F.isnull, F.isnotnull))
+        totals = reduce(DataFrame.unionByName, added, self.read()).groupBy("category", "month").agg(*payment_totals())
+        still_open = counted.unionByName(new) if until is None else counted.where(~is_due)
+        closed = None if until is None else Batch("recorded_at", to_mark(until))
+        self._table.replace(totals.unionByName(still_open, allowMissingColumns=True), closed)
 
     def read(self) -> DataFrame:
-        return self._table.read().groupBy("category", "month").agg(*payment_totals())
+        return self._table.read().where(F.isnull("copies")).select("category", "month", "payments", "revenue")
 
 
 def category_revenue_incremental(
@@ -60,7 +65,8 @@ def category_revenue_incremental(
 ) -> DataFrame:
     """Bring the stored monthly category revenue up to date, one batch per cut and one for the rest.
 
-    The result equals a full rebuild. Batches that an earlier run applied are skipped.
+    The result equals a full rebuild. Batches that an earlier run applied are skipped. Add a later cut
+    now and then, to keep the open rest short.
     """
     tables = open_tables(spark, source)
     revenue = MonthlyRevenue(spark, output_folder(spark, output, "monthly-revenue"))
@@ -75,6 +81,9 @@ class PaymentFacts:
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, partition_by="month")
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def rebuild(self, tables: Tables) -> None:
         """Write all months, and a folder for undated payments."""
         self._table.replace(_facts(tables))
@@ -93,24 +102,34 @@ class PaymentFacts:
 def revenue_fact_table(
     spark: SparkSession, source: Source, output: str | None = None, restate: date = date(2024, 6, 1)
 ) -> DataFrame:
-    """Write the wide payment table, restate one month of it, and return all rows as stored."""
+    """Restate one month of the wide payment table, which the first run writes whole, and return it as stored."""
     tables = open_tables(spark, source)
     facts = PaymentFacts(spark, output_folder(spark, output, "payment-facts"))
-    facts.rebuild(tables)
+    if not facts.exists():
+        facts.rebuild(tables)
     facts.rewrite_month(tables, restate)
     return facts.read()
 
 
+def _uncounted(offered: DataFrame, counted: DataFrame) -> DataFrame:
+    """The offered payments, with their number of `copies`, less those that were counted before."""
+    rows = offered.withColumn("copies", F.lit(1).cast("bigint"))
+    if counted.isEmpty():
+        return rows
+    balances = rows.unionByName(counted.withColumn("copies", -F.col("copies"))).groupBy(*_PAYMENT).agg(*sums("copies"))
+    return stage(balances.where(F.col("copies") > 0))
+
+
 def _by_category(tables: Tables, payments: DataFrame) -> DataFrame:
     """Each payment of a batch once per category that it reaches, in the columns of the monthly table."""
     batch = payments.select(
         "rental_id",
         month_of("payment_date").alias("month"),
-        F.col("recorded_at").isNull().alias("unrecorded"),
-        F.col("amount").alias("revenue"),
+        F.col("copies").alias("payments"),
+        (F.col("amount") * F.col("copies")).cast(MONEY).alias("revenue"),
     )
     reached = lookup(batch, *chains.payment_to_category(chains.for_payment_batch(tables, payments)))
-    return reached.select("category", "month", "unrecorded", F.lit(1).alias("payments"), "revenue")
+    return reached.select("category", "month", "payments", "revenue")
 
 
 def _facts(tables: Tables) -> DataFrame:
