@@ -50,14 +50,15 @@ class Database:
 
         Slices divide the range of the integer column `slice_on`, by default the table's first.
         `bounds` only place the cuts and default to the column's extremes: the outer slices are open
-        ended, and the first also takes nulls. If one value can dominate that column, name a second
-        integer column in `split_on`, and overfull slices are divided again by it.
+        ended, and the first also takes nulls. Overfull slices are divided again by the integer column
+        `split_on`; where neither column is named, that is the table's second.
 
         The slices are separate statements, so read from a replica or snapshot if the table changes.
         """
         if slice_on is None:
             whole = self._load(spark, table, table)
-            slice_on = next((name for name, kind in whole.dtypes if kind in _SLICEABLE_TYPES), None)
+            integers = (name for name, kind in whole.dtypes if kind in _SLICEABLE_TYPES)
+            slice_on, split_on = next(integers, None), split_on or next(integers, None)
             if slice_on is None:
                 return whole
         conditions = self._ranges(spark, table, slice_on, bounds)
