@@ -3,9 +3,11 @@
 import inspect
 import json
 import logging
+import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import SparkSession
 from reelbook.exporting.batch import export_sql_reports, export_standard_reports
 from reelbook.exporting.formats import FORMATS
 from reelbook.exporting.results import export_result
-from reelbook.jobs import BATCH_JOBS, STREAM_JOBS
+from reelbook.jobs import BATCH_JOBS, STREAM_JOBS, UPKEEP_JOBS
 from reelbook.plans.custom import read_reports
 from reelbook.session import build_session
 from reelbook.sources.database import Database
@@ -46,16 +48,23 @@ def _export(spark: SparkSession, tables: Tables, arguments: Namespace) -> None:
 
 def _export_sql(spark: SparkSession, tables: Tables, arguments: Namespace) -> None:
     reports = {label: report for path in arguments.files for label, report in read_reports(path).items()}
-    export_sql_reports(spark, tables, reports, arguments.output, arguments.format, dict(arguments.set))
+    parameters = {name: _sql_value(text) for name, text in arguments.set}
+    export_sql_reports(spark, tables, reports, arguments.output, arguments.format, parameters)
 
 
 def _run(spark: SparkSession, tables: Tables, arguments: Namespace) -> None:
     job = BATCH_JOBS[arguments.job]
     folders = {"output", "store"} & inspect.signature(job).parameters.keys()
     options = dict.fromkeys(folders, f"{arguments.output}/stored/{arguments.job}")
+    if "store" in options:
+        options["store"] = f"{arguments.output}/stored"
     options |= {name: _typed(job, name, text) for name, text in arguments.set}
-    folder = export_result(job(spark, tables, **options), arguments.output, arguments.job, arguments.format)
-    log.info("%s: written to %s", arguments.job, folder)
+    result = job(spark, tables, **options)
+    if job in UPKEEP_JOBS and not arguments.export:
+        log.info("%s: the table at %s is up to date", arguments.job, options["output"])
+    else:
+        folder = export_result(result, arguments.output, arguments.job, arguments.format)
+        log.info("%s: written to %s", arguments.job, folder)
 
 
 def _stream(spark: SparkSession, tables: Tables, arguments: Namespace) -> None:
@@ -83,6 +92,13 @@ def _typed(job: Callable, name: str, text: str) -> object:
     return text if isinstance(parameter.default, str | None) else json.loads(text)
 
 
+def _sql_value(text: str) -> object:
+    """A number where the text is plainly one, and otherwise text. Single quotes make anything text."""
+    if number := re.fullmatch(r"-?(?:0|[1-9][0-9]*)(\.[0-9]+)?", text):
+        return Decimal(text) if number[1] else int(text)
+    return text[1:-1] if re.fullmatch(r"'.*'", text, re.DOTALL) else text
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -122,12 +138,13 @@ def _parser() -> ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[files], help="export your own SQL reports as one batch")
     sql.add_argument("files", nargs="+", type=Path, help="a file with one query, or a TOML file of reports")
-    sql.add_argument("--set", **pairs, help="the text for a :NAME marker")
+    sql.add_argument("--set", **pairs, help="the number or text for a :NAME marker; quote it as '5' to force text")
     sql.set_defaults(action=_export_sql)
 
     run = commands.add_parser("run", parents=[files], help="run one job and export its result")
     run.add_argument("job", choices=BATCH_JOBS, metavar="JOB")
     run.add_argument("--set", **pairs, help="a parameter of the job")
+    run.add_argument("--export", action="store_true", help="after an upkeep job, also export its whole table")
     run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", parents=[common], help="keep a result current as files arrive")

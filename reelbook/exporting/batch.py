@@ -1,20 +1,19 @@
 """Exporting a set of reports together, with a summary of how each fared.
 
-Every run has a version folder of its own and is published as a whole once its summary is written::
+Every run delivers to the same paths, where any tool can open the files::
 
-    <output>/v000002-<random>/summary/
-    <output>/v000002-<random>/results/<label>/
+    <output>/summary/
+    <output>/results/<label>/
 
-So readers see one complete run and nothing of earlier or stopped ones, and a stopped run can simply
-be started again.
+A run takes the place of the last one only when all of it is written, and the summary is there only
+while the results beside it are its own. A stopped run can simply be started again.
 """
 
 import logging
 import time
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
-from dataclasses import asdict
-from functools import partial
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,15 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.concurrency import DEFAULT_CONCURRENCY, run_each
-from reelbook.exporting.formats import WrittenResult, check_format, check_label, write_result
+from reelbook.exporting.folders import publishing
+from reelbook.exporting.formats import check_format, check_label, read_result, write_result
+from reelbook.files import Location
 from reelbook.operators.sizing import is_small
 from reelbook.plans import chains
-from reelbook.plans.custom import Parameters, SqlReport
-from reelbook.plans.standard import STANDARD_REPORTS, top_category_revenue
+from reelbook.plans.custom import TAKINGS_REPORTS, SqlReport, StatementReport
+from reelbook.plans.standard import STANDARD_REPORTS, catalog_by_category, top_category_revenue
+from reelbook.plans.workspace import Parameters, SqlWorkspace
 from reelbook.scratch import cached, output_folder
 from reelbook.sources.schemas import REPORT_COLUMNS
 from reelbook.sources.tables import Source, open_tables
-from reelbook.storage.commits import CommitLog
 
 log = logging.getLogger(__name__)
 
@@ -39,14 +40,15 @@ FAILED = "FAILED"
 SUMMARY_SCHEMA = (
     "position int, question string, rows_returned bigint, execution_time double, status string, error string"
 )
+STANDARD_LABELS = {report: f"Exercise {position}" for position, report in enumerate(STANDARD_REPORTS, start=1)}
 
 Report = Callable[[], DataFrame]
 
 
 class Outcome(NamedTuple):
-    """How one report fared: its written result and seconds taken, or its error."""
+    """How one report fared: its rows written and seconds taken, or its error."""
 
-    written: WrittenResult | None = None
+    rows: int = 0
     seconds: float = 0.0
     error: str | None = None
 
@@ -56,27 +58,23 @@ class ExportedBatch:
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._output = output
-        commit = CommitLog(spark, output).latest()
-        if "summary" not in commit.details:
+        self._root = Location(spark, output)
+        if not (self._root / "summary").exists():
             raise FileNotFoundError(f"{output} holds no complete run")
-        self._run = commit.details
-        self.folder = f"{output}/{commit.folders[0]}"
 
-    @property
+    @cached_property
     def labels(self) -> list[str]:
         """The reports that succeeded, in the order of the batch."""
-        return list(self._run["results"])
+        return [row.question for row in sorted(self.summary().collect()) if row.status == SUCCESS]
 
     def result(self, label: str) -> DataFrame:
         """One successful report's rows, read from its files."""
-        if label not in self._run["results"]:
-            raise FileNotFoundError(f"The last run in {self._output} has no result for {label!r}")
-        return WrittenResult(**self._run["results"][label]).read(self._spark, self._output)
+        check_label(label)
+        return read_result(self._spark, self._root / f"results/{label}")
 
     def summary(self) -> DataFrame:
         """One row per report, with the columns of `SUMMARY_SCHEMA`. `question` is the label."""
-        return WrittenResult(**self._run["summary"]).read(self._spark, self._output)
+        return read_result(self._spark, self._root / "summary")
 
     def totals(self) -> DataFrame:
         """One row that counts the reports: `succeeded`, `failed` and `total`."""
@@ -103,29 +101,27 @@ def export_batch(
     check_format(file_format)
     for label in reports:
         check_label(label)
-    commits = CommitLog(spark, output)
-    previous = commits.latest()
-    run = commits.new_version(previous).name
 
-    def attempt(label: str) -> Outcome:
+    def attempt(draft: Location, label: str) -> Outcome:
         started = time.perf_counter()
         try:
-            written = write_result(reports[label](), output, f"{run}/results/{label}", file_format)
+            rows = write_result(reports[label](), unfinished := draft / f"unfinished/{label}", file_format)
+            unfinished.move_to(draft / f"results/{label}")
         except Exception as error:
             reason = f"{type(error).__name__}: {error}".splitlines()[0]
             log.error("%s failed: %s", label, reason)
             log.debug("Where %s failed", label, exc_info=True)
             return Outcome(error=reason)
         seconds = round(time.perf_counter() - started, 4)
-        log.info("%s: %d rows in %.4f s", label, written.row_count, seconds)
-        return Outcome(written, seconds)
-
-    outcomes = dict(zip(reports, run_each(spark, attempt, reports, concurrency)))
-    summary = write_result(_summary(spark, outcomes), output, f"{run}/summary", file_format)
-    results = {label: asdict(outcome.written) for label, outcome in outcomes.items() if outcome.written}
-    commits.publish(previous, [run], summary=asdict(summary), results=results)
-    log.info("Results and summary written to %s/%s", output, run)
-    log.info("%d succeeded, %d failed, %d in total", len(results), len(reports) - len(results), len(reports))
+        log.info("%s: %d rows in %.4f s", label, rows, seconds)
+        return Outcome(rows, seconds)
+
+    with publishing(spark, output, "results", "summary") as draft:
+        outcomes = dict(zip(reports, run_each(spark, partial(attempt, draft), reports, concurrency)))
+        write_result(_summary(spark, outcomes), draft / "summary", file_format)
+    failed = sum(outcome.error is not None for outcome in outcomes.values())
+    log.info("Results and summary written to %s", output)
+    log.info("%d succeeded, %d failed, %d in total", len(reports) - failed, failed, len(reports))
     return ExportedBatch(spark, output)
 
 
@@ -140,10 +136,9 @@ def export_standard_reports(
     """
     tables = open_tables(spark, source).extracted(REPORT_COLUMNS)
     output = output_folder(spark, output, "reports")
-    options = {top_category_revenue: {"store": f"{output}/stored"}}
+    options = dict.fromkeys([catalog_by_category, top_category_revenue], {"store": f"{output}/stored"})
     reports = {
-        f"Exercise {position}": partial(report, spark, tables, **options.get(report, {}))
-        for position, report in enumerate(STANDARD_REPORTS, start=1)
+        label: partial(report, spark, tables, **options.get(report, {})) for report, label in STANDARD_LABELS.items()
     }
     # Two reports start from the rentals per film. Where those are costly, both find them in the cache.
     shared = chains.rentals_per_film(tables)
@@ -155,7 +150,7 @@ def export_standard_reports(
 def export_sql_reports(
     spark: SparkSession,
     source: Source,
-    reports: Mapping[str, SqlReport],
+    reports: Mapping[str, SqlReport | StatementReport],
     output: str,
     file_format: str = "parquet",
     parameters: Parameters | None = None,
@@ -163,24 +158,32 @@ def export_sql_reports(
     """Export users' own reports as one batch. If the source is unreachable, nothing is written.
 
     Where reports create datasets, all run one after another, so that later ones can read those too.
+    Views and materialized results are kept in `<output>/stored`, where later runs find them by name.
     """
-    tables = open_tables(spark, source)
-    tables.require({table: () for report in reports.values() for table in report.known_tables()})
-    builders = {
-        label: partial(report.result, spark, tables, f"{output}/stored", parameters)
-        for label, report in reports.items()
-    }
-    in_turn = any(report.datasets for report in reports.values())
-    return export_batch(spark, builders, output, file_format, 1 if in_turn else DEFAULT_CONCURRENCY)
+    workspace = SqlWorkspace(spark, source, f"{output}/stored", parameters)
+    definitions = [text for report in reports.values() for text in report.definitions]
+    workspace.check_source([*definitions, *(report.select for report in reports.values())])
+    builders = {label: partial(report.result, workspace) for label, report in reports.items()}
+    return export_batch(spark, builders, output, file_format, 1 if definitions else DEFAULT_CONCURRENCY)
+
+
+def export_takings(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Export the takings per store, per film and of the big earners, as SQL reports that create their datasets.
+
+    The three results are returned together as exported, with the label of each in `question`.
+    """
+    run = export_sql_reports(spark, source, TAKINGS_REPORTS, output_folder(spark, output, "takings"))
+    labelled = (run.result(label).select(F.lit(label).alias("question"), "*") for label in TAKINGS_REPORTS)
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def _summary(spark: SparkSession, outcomes: Mapping[str, Outcome]) -> DataFrame:
     columns = {
         "position": list(range(1, len(outcomes) + 1)),
         "question": list(outcomes),
-        "rows_returned": [outcome.written.row_count if outcome.written else 0 for outcome in outcomes.values()],
+        "rows_returned": [outcome.rows for outcome in outcomes.values()],
         "execution_time": [outcome.seconds for outcome in outcomes.values()],
-        "status": [SUCCESS if outcome.written else FAILED for outcome in outcomes.values()],
+        "status": [FAILED if outcome.error else SUCCESS for outcome in outcomes.values()],
         "error": [outcome.error for outcome in outcomes.values()],
     }
     return spark.createDataFrame(pa.table(columns), SUMMARY_SCHEMA).coalesce(1)

@@ -1,13 +1,15 @@
 """Writing a result as Parquet or CSV files from which every value can be read back unchanged."""
 
+import json
 import re
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelbook.files import Location
+
 FORMATS = ("parquet", "csv")
 
 # RFC 4180 quoting, with nothing trimmed and times to the microsecond. An empty field is null and a
@@ -24,32 +26,12 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-
-@dataclass(frozen=True)
-class WrittenResult:
-    """What is needed to read a written result. `folder` is relative to the root it was written under."""
-
-    folder: str
-    file_format: str
-    schema: dict
-    row_count: int
-    null_text: str = ""
-
-    def read(self, spark: SparkSession, root: str) -> DataFrame:
-        """The rows from the files, with the names and types that they were written with."""
-        reader = spark.read.schema(StructType.fromJson(self.schema))
-        path = f"{root}/{self.folder}"
-        if self.file_format == "parquet":
-            return reader.parquet(path)
-        # Spark turns every field that equals `nullValue` into null, quoted or not. Naming a text that
-        # cannot occur leaves only the unquoted empty fields null.
-        return reader.options(**CSV_OPTIONS).csv(
-            path, multiLine=True, mode="FAILFAST", nullValue=self.null_text or _unused_text()
-        )
+# CSV files do not tell their types, so each folder declares them in this file, which other tools skip.
+_DESCRIPTION = "_result.json"
 
 
-def write_result(rows: DataFrame, root: str, folder: str, file_format: str) -> WrittenResult:
-    """Write rows to a new folder, in their order across the files, counting them on the way.
+def write_result(rows: DataFrame, folder: Location, file_format: str) -> int:
+    """Write rows to a new folder, in their order across the files, and return their number.
 
     An empty result still leaves a file with its column names.
     """
@@ -58,12 +40,28 @@ def write_result(rows: DataFrame, root: str, folder: str, file_format: str) -> W
     writer = rows.observe(counted, F.count("*").alias("rows")).write
     null_text = ""
     if file_format == "parquet":
-        writer.parquet(f"{root}/{folder}")
+        writer.parquet(str(folder))
     else:
         # With a single column a null would make a blank line, which CSV readers skip.
         null_text = _unused_text() if len(rows.columns) == 1 else ""
-        writer.options(**CSV_OPTIONS).csv(f"{root}/{folder}", nullValue=null_text)
-    return WrittenResult(folder, file_format, rows.schema.jsonValue(), counted.get["rows"], null_text)
+        writer.options(**CSV_OPTIONS).csv(str(folder), nullValue=null_text)
+    description = {"format": file_format, "schema": rows.schema.jsonValue(), "null_text": null_text}
+    (folder / _DESCRIPTION).create_text(json.dumps(description))
+    return counted.get["rows"]
+
+
+def read_result(spark: SparkSession, folder: Location) -> DataFrame:
+    """The rows that `write_result` left in a folder, with the names and types that they were written with."""
+    if not (folder / _DESCRIPTION).exists():
+        raise FileNotFoundError(f"Nothing is exported at {folder}")
+    description = json.loads((folder / _DESCRIPTION).read_text())
+    reader = spark.read.schema(StructType.fromJson(description["schema"]))
+    if description["format"] == "parquet":
+        return reader.parquet(str(folder))
+    # Spark turns every field that equals `nullValue` into null, quoted or not. Naming a text that
+    # cannot occur leaves only the unquoted empty fields null.
+    null_text = description["null_text"] or _unused_text()
+    return reader.options(**CSV_OPTIONS).csv(str(folder), multiLine=True, mode="FAILFAST", nullValue=null_text)
 
 
 def check_format(file_format: str) -> None:

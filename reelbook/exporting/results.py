@@ -1,40 +1,34 @@
 """Exporting one result under its label.
 
-The files lie in a version folder under `<output>/<label>`. A new export takes the place of the
-earlier one only when it is complete, so a failed export leaves the earlier one readable.
+The files lie directly in `<output>/<label>`, for any tool to read. A new export takes the place of
+the earlier one only when it is complete, so a failed export leaves the earlier one readable.
 """
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelbook.exporting.formats import WrittenResult, check_label, write_result
+from reelbook.exporting.folders import publishing
+from reelbook.exporting.formats import check_label, read_result, write_result
+from reelbook.files import Location
 from reelbook.operators.joins import lookup
 from reelbook.operators.sizing import reusable
 from reelbook.plans import chains
 from reelbook.scratch import output_folder
 from reelbook.sources.tables import Source, open_tables
-from reelbook.storage.commits import CommitLog
 
 
 def export_result(rows: DataFrame, output: str, label: str, file_format: str = "parquet") -> str:
     """Export rows under a label, replacing any earlier export, and return the folder with the files."""
-    log = _log(rows.sparkSession, output, label)
-    earlier = log.latest()
-    version = log.new_version(earlier)
-    written = write_result(rows, str(log.root), version.name, file_format)
-    log.publish(earlier, [version.name], result=asdict(written))
-    return str(version)
+    check_label(label)
+    with publishing(rows.sparkSession, output, label) as draft:
+        write_result(rows, draft / label, file_format)
+    return f"{output}/{label}"
 
 
 def read_export(spark: SparkSession, output: str, label: str) -> DataFrame:
     """The rows of the current export of a label, read with the schema declared when it was written."""
-    log = _log(spark, output, label)
-    details = log.latest().details
-    if "result" not in details:
-        raise FileNotFoundError(f"Nothing is exported as {label!r} in {output}")
-    return WrittenResult(**details["result"]).read(spark, str(log.root))
+    check_label(label)
+    return read_result(spark, Location(spark, output) / label)
 
 
 def with_row_numbers(export: DataFrame) -> DataFrame:
@@ -74,8 +68,3 @@ def export_films(spark: SparkSession, source: Source, output: str | None = None)
     columns = ["film_id", "title", "description", "rental_rate", "length", "rating"]
     export_result(open_tables(spark, source).read("film", *columns), output, "films", "csv")
     return read_export(spark, output, "films")
-
-
-def _log(spark: SparkSession, output: str, label: str) -> CommitLog:
-    check_label(label)
-    return CommitLog(spark, f"{output}/{label}")

@@ -39,6 +39,12 @@ class Location:
         revision = (status.getModificationTime(), status.getLen())
         return revision if any(revision) else None
 
+    def move_to(self, target: "Location") -> None:
+        """Rename the file or folder within its file system. An existing target is refused."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self} to {target}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

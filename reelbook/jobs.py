@@ -1,6 +1,7 @@
 """The jobs that the command line offers, by name."""
 
-from reelbook.exporting import comparison, results, widths
+from reelbook.exporting import batch, comparison, results, widths
+from reelbook.maintenance import nightly
 from reelbook.maintenance import payments as payment_upkeep
 from reelbook.maintenance import rentals as rental_upkeep
 from reelbook.maintenance import revenue as revenue_upkeep
@@ -24,6 +25,15 @@ from reelbook.streaming.revenue import CategoryRevenue, DailyStoreRevenue
 from reelbook.streaming.titles import MostRentedTitles
 from reelbook.streaming.visits import CustomerVisits
 
+# These keep a large table current and return all of it, so their result is exported only on request.
+UPKEEP_JOBS = (
+    payment_upkeep.payment_file_load,
+    payment_upkeep.payment_file_upsert,
+    rental_upkeep.rental_change_merge,
+    rental_upkeep.rental_version_history,
+    revenue_upkeep.revenue_fact_table,
+)
+
 BATCH_JOBS = {
     job.__name__: job
     for job in (
@@ -69,13 +79,11 @@ BATCH_JOBS = {
         results.export_films,
         widths.report_column_widths,
         comparison.spender_changes,
-        payment_upkeep.payment_file_load,
-        payment_upkeep.payment_file_upsert,
-        rental_upkeep.rental_change_merge,
-        rental_upkeep.rental_version_history,
+        batch.export_takings,
+        *UPKEEP_JOBS,
         rental_upkeep.rentals_as_of,
         revenue_upkeep.category_revenue_incremental,
-        revenue_upkeep.revenue_fact_table,
+        nightly.nightly_refresh,
         recommendations.film_recommendations,
         late_returns.late_return_prediction,
         churn.customer_churn_prediction,

@@ -7,30 +7,37 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from reelbook.plans.workspace import Parameters, SqlWorkspace
 from reelbook.scratch import freeze
-from reelbook.sources.schemas import COLUMN_TYPES
-from reelbook.sources.tables import Source, open_tables
-from reelbook.storage.datasets import drop_snapshot, publish_view, rebuild_materialized, take_snapshot
+from reelbook.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
-Parameters = Mapping[str, object]
-
+# Rentals are counted per copy and customer first, so that repeats of a hot pair never reach the joins.
 RENTALS_BY_RATING = """
-    SELECT film.rating, count(*) AS rentals, count(DISTINCT rental.customer_id) AS customers
-    FROM rental
+    SELECT film.rating, sum(lent.rentals) AS rentals, count(DISTINCT lent.customer_id) AS customers
+    FROM (
+        SELECT inventory_id, customer_id, count(*) AS rentals
+        FROM rental
+        WHERE rental_date >= :start AND rental_date < :stop
+        GROUP BY inventory_id, customer_id
+    ) AS lent
     JOIN inventory USING (inventory_id)
     JOIN film USING (film_id)
-    WHERE rental.rental_date >= :start AND rental.rental_date < :stop
     GROUP BY film.rating
 """
 
+# Per kind of dataset, the words with which a relational database creates it.
+_KIND_WORDS = {
+    "view": "VIEW",
+    "materialized_view": r"MATERIALIZED\s+VIEW",
+    "temp_table": r"TEMP(?:ORARY)?\s+TABLE",
+}
+
 
 @dataclass(frozen=True)
 class SqlReport:
@@ -46,51 +53,94 @@ class SqlReport:
     snapshots: Mapping[str, str] = field(default_factory=dict)
 
     @property
-    def datasets(self) -> dict[str, str]:
-        return {**self.views, **self.materialized, **self.snapshots}
-
-    def known_tables(self) -> set[str]:
-        """The rental tables that any of the report's queries names."""
-        return _known_tables(" ".join([self.select, *self.datasets.values()]))
-
-    def result(
-        self, spark: SparkSession, source: Source, store: str, parameters: Parameters | None = None
-    ) -> DataFrame:
-        """Create the datasets, keeping materialized ones in the folder `store`, and plan the query."""
-        plan = partial(sql_result, spark, open_tables(spark, source), parameters=parameters)
+    def definitions(self) -> list[str]:
+        return [*self.views.values(), *self.materialized.values(), *self.snapshots.values()]
+
+    def result(self, workspace: SqlWorkspace) -> DataFrame:
+        """Create the datasets and plan the query."""
         for name, text in self.views.items():
-            publish_view(plan(text), name)
+            workspace.create_view(name, text)
         for name, text in self.materialized.items():
-            rebuild_materialized(plan(text), name, store)
+            workspace.materialize(name, text, replace=True)
         for name, text in self.snapshots.items():
-            drop_snapshot(spark, name)
-            take_snapshot(plan(text), name)
-        return plan(self.select)
+            workspace.snapshot(name, text)
+        return workspace.plan(self.select)
 
 
-def read_reports(path: Path) -> dict[str, SqlReport]:
-    """The reports in a local file, by label.
+@dataclass(frozen=True)
+class StatementReport:
+    """A report as it is written for a relational database, whose dataset Spark SQL could not create itself.
 
-    A TOML file has a section per report with the fields of `SqlReport`. Any other file is one query,
-    labelled by the file's name.
+    `kind` is 'view', 'materialized_view' or 'temp_table', and `create` the matching `CREATE … name AS query`.
+    A materialized view that exists is an error unless `drop`, a `DROP MATERIALIZED VIEW`, names it.
     """
-    text = path.read_text(encoding="utf-8")
-    if path.suffix == ".toml":
-        return {label: SqlReport(**fields) for label, fields in tomllib.loads(text).items()}
-    return {path.stem: SqlReport(text)}
 
+    kind: str
+    create: str
+    select: str
+    drop: str | None = None
 
-def sql_result(spark: SparkSession, source: Source, text: str, parameters: Parameters | None = None) -> DataFrame:
-    """Plan a query whose `:name` markers are bound to `parameters`, never pasted into the text.
+    @property
+    def definitions(self) -> list[str]:
+        return [self.create]
+
+    def result(self, workspace: SqlWorkspace) -> DataFrame:
+        """Drop and create the dataset, and plan the query."""
+        if self.kind not in _KIND_WORDS:
+            raise ValueError(f"The kind must be one of {tuple(_KIND_WORDS)}, not {self.kind!r}")
+        name, query = _parts(self.create, rf"CREATE\s+(?:OR\s+REPLACE\s+)?{_KIND_WORDS[self.kind]}\s+(\w+)\s+AS\b(.*)")
+        if self.drop:
+            workspace.drop_materialized(*_parts(self.drop, r"DROP\s+MATERIALIZED\s+VIEW\s+(?:IF\s+EXISTS\s+)?(\w+)"))
+        if self.kind == "view":
+            workspace.create_view(name, query)
+        elif self.kind == "materialized_view":
+            workspace.materialize(name, query)
+        else:
+            workspace.snapshot(name, query)
+        return workspace.plan(self.select)
+
+
+_TOTALS = "count(*) AS payments, CAST(sum(amount) AS DECIMAL(22, 2)) AS total"
+
+# Takings per store and per film, and the films that took over 100. Each report builds on the one before.
+TAKINGS_REPORTS = {
+    "view": StatementReport(
+        "view",
+        create="""
+            CREATE OR REPLACE VIEW film_payments AS
+            SELECT amount, store_id, film_id
+            FROM payment JOIN rental USING (rental_id) JOIN inventory USING (inventory_id)
+        """,
+        select=f"SELECT store_id AS group_id, {_TOTALS} FROM film_payments GROUP BY store_id",
+    ),
+    "materialized_view": StatementReport(
+        "materialized_view",
+        drop="DROP MATERIALIZED VIEW IF EXISTS film_takings",
+        create=f"""
+            CREATE MATERIALIZED VIEW film_takings AS
+            SELECT film_id AS group_id, {_TOTALS} FROM film_payments GROUP BY film_id
+        """,
+        select="SELECT * FROM film_takings",
+    ),
+    "temp_table": StatementReport(
+        "temp_table",
+        create="CREATE TEMPORARY TABLE big_earners AS SELECT * FROM film_takings WHERE total > 100",
+        select="SELECT * FROM big_earners",
+    ),
+}
+
+
+def read_reports(path: Path) -> dict[str, SqlReport | StatementReport]:
+    """The reports in a local file, by label.
 
-    The rental tables that the text names become views of the session, and so does any further table
-    of the source that follows FROM or JOIN. A datetime without a zone is taken as wall-clock time.
+    A TOML file has a section per report with the fields of `SqlReport` or of `StatementReport`. Any other
+    file is one query, labelled by the file's name.
     """
-    tables = open_tables(spark, source)
-    further = filter(tables.has, re.findall(r"\b(?:from|join)\s+(\w+)", text.lower()))
-    for table in _known_tables(text).union(further):
-        tables.read(table).createOrReplaceTempView(table)
-    return spark.sql(text, args={name: _bound(value) for name, value in (parameters or {}).items()})
+    text = path.read_text(encoding="utf-8")
+    if path.suffix != ".toml":
+        return {path.stem: SqlReport(text)}
+    sections = tomllib.loads(text).items()
+    return {label: (StatementReport if "kind" in fields else SqlReport)(**fields) for label, fields in sections}
 
 
 def run_sql_report(
@@ -98,7 +148,7 @@ def run_sql_report(
 ) -> DataFrame:
     """Run a query once, log its label, rows and seconds, and return the result in the text's order."""
     started = time.perf_counter()
-    result = freeze(sql_result(spark, source, text, parameters))
+    result = freeze(SqlWorkspace(spark, source, parameters=parameters).plan(text))
     log.info("%s: %d rows in %.4f s", label, result.count(), time.perf_counter() - started)
     return result
 
@@ -110,11 +160,8 @@ def rentals_by_rating(
     return run_sql_report(spark, source, "rentals_by_rating", RENTALS_BY_RATING, {"start": start, "stop": stop})
 
 
-def _known_tables(text: str) -> set[str]:
-    return COLUMN_TYPES.keys() & re.findall(r"\w+", text.lower())
-
-
-def _bound(value: object) -> object:
-    if isinstance(value, datetime) and value.tzinfo is None:
-        return F.expr(f"TIMESTAMP_NTZ '{value}'")
-    return value
+def _parts(statement: str, form: str) -> tuple[str, ...]:
+    match = re.fullmatch(rf"(?:\s|--[^\n]*\n)*{form}", statement.rstrip("; \t\r\n"), re.IGNORECASE | re.DOTALL)
+    if match is None:
+        raise ValueError(f"This statement does not fit the report's kind: {' '.join(statement.split())[:80]}")
+    return match.groups()

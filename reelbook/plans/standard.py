@@ -17,7 +17,15 @@ from reelbook.operators.sizing import reusable
 from reelbook.plans import chains
 from reelbook.scratch import output_folder
 from reelbook.sources.tables import Source, open_tables
-from reelbook.storage.datasets import drop_snapshot, publish_view, rebuild_materialized, take_snapshot
+from reelbook.storage import datasets
+
+# The view `film_catalog` in the form in which it is kept for later runs.
+FILM_CATALOG = """
+    SELECT films.title, categories.name AS category, films.rental_rate, films.length
+    FROM {film_category} AS links
+    JOIN {category} AS categories USING (category_id)
+    JOIN {film} AS films USING (film_id)
+"""
 
 
 def price_list(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
@@ -105,9 +113,20 @@ def film_catalog(spark: SparkSession, source: Source) -> DataFrame:
     return films.select("title", "category", "rental_rate", "length")
 
 
-def catalog_by_category(spark: SparkSession, source: Source, category: str = "Comedy") -> DataFrame:
-    """Publish the whole catalogue as the view `film_catalog`, and list one category's films by title."""
-    publish_view(film_catalog(spark, source), "film_catalog")
+def catalog_by_category(
+    spark: SparkSession, source: Source, category: str = "Comedy", store: str | None = None
+) -> DataFrame:
+    """Publish the whole catalogue as the view `film_catalog`, and list one category's films by title.
+
+    The view outlives the run in the folder `store`, if given, and beside the tables of a catalog source.
+    """
+    tables, bases = open_tables(spark, source), ("film", "film_category", "category")
+    datasets.publish_view(film_catalog(spark, tables), "film_catalog")
+    if store:
+        datasets.store_view(spark, FILM_CATALOG.format(**{name: name for name in bases}), "film_catalog", store)
+    if tables.in_catalog:
+        query = FILM_CATALOG.format(**{name: tables.in_catalog(name) for name in bases})
+        datasets.publish_catalog_view(spark, query, tables.in_catalog("film_catalog"))
     films = spark.table("film_catalog").where(F.col("category") == category).drop("category")
     # The view has no id, so rows that are equal throughout are told apart by the task that made them.
     placed = films.withColumn("task", F.spark_partition_id())
@@ -117,10 +136,14 @@ def catalog_by_category(spark: SparkSession, source: Source, category: str = "Co
 def top_category_revenue(spark: SparkSession, source: Source, limit: int = 5, store: str | None = None) -> DataFrame:
     """Rebuild `category_revenue` for all categories in the folder `store`, and list its highest rows.
 
-    A category whose payments all lack an amount has null revenue, which sorts first.
+    A category whose payments all lack an amount has null revenue, which sorts first. With a catalog
+    source, the stored result also gets its name beside the tables.
     """
-    revenue = chains.revenue_per_category(open_tables(spark, source)).select("category", "revenue")
-    stored = rebuild_materialized(revenue, "category_revenue", output_folder(spark, store, "stored"))
+    tables, store = open_tables(spark, source), output_folder(spark, store, "stored")
+    revenue = chains.revenue_per_category(tables).select("category", "revenue")
+    stored = datasets.rebuild_materialized(revenue, "category_revenue", store)
+    if tables.in_catalog:
+        datasets.publish_catalog_table(spark, "category_revenue", store, tables.in_catalog("category_revenue"))
     return stored.orderBy(F.desc_nulls_first("revenue"), F.asc_nulls_last("category")).limit(limit)
 
 
@@ -130,8 +153,8 @@ def most_rented_titles(spark: SparkSession, source: Source, limit: int = 10) ->
     Films that share a title merge, and ties at the cut go to the earlier title.
     """
     titles = chains.rentals_per_title(open_tables(spark, source))
-    drop_snapshot(spark, "temp_rent")
-    take_snapshot(titles.orderBy(F.desc("rentals"), F.asc_nulls_last("title")).limit(limit), "temp_rent")
+    datasets.drop_snapshot(spark, "temp_rent")
+    datasets.take_snapshot(titles.orderBy(F.desc("rentals"), F.asc_nulls_last("title")).limit(limit), "temp_rent")
     return spark.table("temp_rent")
 
 

@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +19,19 @@ _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a local session may leave it unset.
+
+    It then gets a temporary one, which goes with the application, default output and all.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelbook-"))
+    temporary = OwnFolder(spark, Path(tempfile.gettempdir()).as_uri(), "reelbook")
+    temporary.remove_at_exit()
+    context.setCheckpointDir(str(temporary))
     return context.getCheckpointDir()
 
 
@@ -51,7 +57,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
-    """The folder that the caller chose for a job's output, or else a new, lasting one."""
+    """The folder that the caller chose for a job's output, or else a new one in the shared folder."""
     return str(output or OwnFolder(spark, shared_folder(spark), purpose))
 
 

@@ -19,10 +19,16 @@ class SourceError(RuntimeError):
 
 
 class Tables:
-    """The tables of one source. `load` is called at most once per table, when a job first reads it."""
+    """The tables of one source. `load` is called at most once per table, when a job first reads it.
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+    Where all tables are just those of a catalog, `in_catalog` gives each one's full name there.
+    """
+
+    def __init__(
+        self, spark: SparkSession, load: Callable[[str], DataFrame], in_catalog: Callable[[str], str] | None = None
+    ):
         self.spark = spark
+        self.in_catalog = in_catalog
         self._load = load
         self._loaded = cache(load)
 
@@ -60,7 +66,7 @@ class Tables:
             copies = {table: stage(rows) for table, rows in needed.items() if size_in_bytes(rows) is None}
         except Exception as error:
             raise SourceError(f"Cannot copy the source's tables: {error}") from error
-        return self.replacing(**copies)
+        return self.replacing(**copies) if copies else self
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same source with some tables swapped, to run a job on one batch or an earlier state."""
@@ -68,11 +74,12 @@ class Tables:
 
     def reopened(self) -> "Tables":
         """The same source as it is now, including files that were added since it was first read."""
-        return Tables(self.spark, self._load)
+        return Tables(self.spark, self._load, self.in_catalog)
 
     def renamed(self, stored_names: Mapping[str, str]) -> "Tables":
         """The same source where it calls tables differently, as in `{"rental_customer": "customer"}`."""
-        return Tables(self.spark, lambda table: self._load(stored_names.get(table, table)))
+        in_catalog = self.in_catalog and (lambda table: self.in_catalog(stored_names.get(table, table)))
+        return Tables(self.spark, lambda table: self._load(stored_names.get(table, table)), in_catalog)
 
 
 Source = Tables | str | PathLike
@@ -106,7 +113,7 @@ def catalog_tables(spark: SparkSession, database: str) -> Tables:
             raise SourceError(f"The catalog has no table {database}.{table}")
         return spark.table(f"{database}.{table}")
 
-    return Tables(spark, load)
+    return Tables(spark, load, lambda table: f"{database}.{table}")
 
 
 @lru_cache(maxsize=256)

@@ -1,15 +1,18 @@
 """Three ways to give a result a name, which differ in when it is computed and who sees it.
 
-* A view is computed on every read, so it follows its base data.
+* A view is computed on every read, so it follows its base data. Its definition can be stored for later runs.
 * A materialized result is computed once and lasts, for every application, until it is dropped.
 * A snapshot is computed once, only the session that took it sees it, and its files go with the application.
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelbook.files import Location
 from reelbook.scratch import stage
+from reelbook.storage.commits import CommitLog
 from reelbook.storage.tables import StoredTable
 
 
@@ -27,6 +30,33 @@ def publish_catalog_view(spark: SparkSession, query: str, name: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(_checked, name.split('.')))} AS {query}")
 
 
+def store_view(spark: SparkSession, query: str, name: str, store: str) -> None:
+    """Keep a view's SQL under its name in the folder `store`, in place of whatever had that name."""
+    log = CommitLog(spark, _folder(name, store))
+    if log.latest().details != {"view": query}:
+        log.publish(log.latest(), [], view=query)
+
+
+def stored_names(spark: SparkSession, store: str) -> list[str]:
+    """The names under which anything was ever kept in the folder `store`."""
+    return Location(spark, store).names()
+
+
+def read_stored(spark: SparkSession, name: str, store: str, plan: Callable[[str], DataFrame]) -> DataFrame | None:
+    """A materialized result as stored, or a stored view as `plan` makes it of its SQL; None if it was dropped."""
+    table = _materialized(spark, name, store)
+    if query := table.log.latest().details.get("view"):
+        return plan(query)
+    return table.read() if table.exists() else None
+
+
+def publish_catalog_table(spark: SparkSession, name: str, store: str, catalog_name: str) -> None:
+    """Let every session that shares the catalog read a materialized result, as it is now, by name."""
+    (folder,) = _materialized(spark, name, store).log.latest().folders
+    path = f"{_folder(name, store)}/{folder}".replace("`", "``")
+    publish_catalog_view(spark, f"SELECT * FROM parquet.`{path}`", catalog_name)
+
+
 def read_view(spark: SparkSession, name: str) -> DataFrame:
     """The view over the files that exist now, rather than those that Spark listed earlier."""
     spark.catalog.refreshTable(name)
@@ -63,8 +93,7 @@ def rebuild_materialized(rows: DataFrame, name: str, store: str) -> DataFrame:
 
 def take_snapshot(rows: DataFrame, name: str) -> None:
     """Freeze the rows as a table of this session, to be read with `spark.table(name)`."""
-    catalog = rows.sparkSession.catalog
-    if catalog.tableExists(_checked(name)) and catalog.getTable(name).isTemporary:
+    if is_session_table(rows.sparkSession, name):
         raise NameTakenError(f"This session already has a table called {name}")
     stage(rows).createTempView(name)
 
@@ -74,8 +103,18 @@ def drop_snapshot(spark: SparkSession, name: str) -> None:
     spark.catalog.dropTempView(_checked(name))
 
 
+def is_session_table(spark: SparkSession, name: str) -> bool:
+    """Whether the name is taken by a view or snapshot of this very session."""
+    return spark.catalog.tableExists(_checked(name)) and spark.catalog.getTable(name).isTemporary
+
+
 def _materialized(spark: SparkSession, name: str, store: str) -> StoredTable:
-    return StoredTable(spark, f"{store}/{_checked(name)}")
+    return StoredTable(spark, _folder(name, store))
+
+
+def _folder(name: str, store: str) -> str:
+    """SQL ignores the case of names, so folders do not have any."""
+    return f"{store}/{_checked(name).lower()}"
 
 
 def _checked(name: str) -> str:
