@@ -1,7 +1,9 @@
 """Building small sources, and comparing results with DuckDB's."""
 
+import tomllib
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelbook.operators.skew import HOT_ROWS_SETTING
 from reelbook.plain_sql import plain_sql
@@ -33,6 +36,8 @@ ARROW_TYPES = {
     "decimal(12,2)": pa.decimal128(12, 2),
 }
 
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
+
 
 def records(columns: str, *rows: tuple) -> list[dict]:
     """Rows for `write_tables`, from column names separated by spaces and tuples of values."""
@@ -74,11 +79,19 @@ def duck(source: str, query: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(query)
 
 
-def assert_matches_sql(spark: SparkSession, job: Callable, source: str) -> None:
+def assert_has_shape(result: DataFrame, rows: Counter, shape: dict) -> None:
+    assert result.schema.simpleString() == StructType.fromDDL(shape["columns"]).simpleString()
+    if places := [result.columns.index(name) for name in shape["key"]]:
+        assert len({tuple(row[place] for place in places) for row in rows}) == rows.total()
+
+
+def assert_matches_sql(spark: SparkSession, job: Callable, source: str, shapes: dict = SHAPES) -> None:
     result, expected = job(spark, source), duck(source, plain_sql(job))
     assert result.columns == [column[0] for column in expected.description]
     found, wanted = bag(result), bag(expected.fetchall())
     assert found == wanted, f"missing {list(wanted - found)[:5]}, unexpected {list(found - wanted)[:5]}"
+    if job.__name__ in shapes:
+        assert_has_shape(result, found, shapes[job.__name__])
 
 
 def largest_share(rows: DataFrame) -> float:
@@ -93,3 +106,13 @@ def physical_plan(result: DataFrame) -> str:
 
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
+
+
+@contextmanager
+def shuffle_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the size of each shuffle file that was written in it."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    first, sizes = spark.sparkContext._jsc.sc().newShuffleId(), []
+    yield sizes
+    files = (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data"))
+    sizes += [file.stat().st_size for file in files if int(file.name.split("_")[1]) > first]

@@ -1,7 +1,7 @@
 """The commands, from arguments to files and exit status."""
 
 import csv
-from pathlib import Path
+from decimal import Decimal
 
 import pytest
 
@@ -20,7 +20,7 @@ def test_export_writes_every_report_in_its_order(spark, sample, tmp_path):
     run = ExportedBatch(spark, str(tmp_path))
     assert run.labels == [f"Exercise {position}" for position in range(1, 15)]
     lines = []
-    for path in sorted(data_files(Path(run.folder) / "results" / "Exercise 5")):
+    for path in sorted(data_files(tmp_path / "results" / "Exercise 5")):
         with path.open(encoding="utf-8", newline="") as file:
             lines += [(row["title"], row["category"]) for row in csv.DictReader(file)]
     assert lines == rows_of(standard.film_categories(spark, sample).fillna(""))
@@ -64,6 +64,57 @@ def test_a_file_of_reports_creates_datasets_that_later_reports_read(spark, sampl
     assert bag(read_materialized(spark.newSession(), "totals", f"{output}/stored")) == bag(totals)
 
 
+def test_users_sql_means_what_it_says(spark, sample, tmp_path):
+    (tmp_path / "book.toml").write_text("""
+        [shadowing]
+        views.customer = "SELECT * FROM rental_customer LIMIT 10"
+        select = "SELECT count(*) FROM customer"
+        [commas]
+        select = "SELECT count(*) FROM nation n, region r WHERE n.n_regionkey = r.r_regionkey"
+        [limited]
+        select = "SELECT :code AS code, :rate AS rate FROM film LIMIT :n"
+        [misfit]
+        kind = "view"
+        create = "CREATE TEMP TABLE few AS SELECT 1"
+        select = "SELECT * FROM few"
+    """)
+    (tmp_path / "later.sql").write_text("SELECT count(*) FROM few")
+    (tmp_path / "few.toml").write_text("""
+        [few]
+        kind = "view"
+        create = "create or replace view Few as select * from film limit 3;"
+        select = "SELECT count(*) FROM few"
+    """)
+    output = str(tmp_path / "reports")
+
+    def results(session, file, *options):
+        assert main(["sql", str(tmp_path / file), "--source", sample, "--output", output, *options], session) == 0
+        run = ExportedBatch(session, output)
+        return {label: rows_of(run.result(label)) for label in run.labels}
+
+    found = results(spark.newSession(), "book.toml", "--set", "n=1", "--set", "code=007", "--set", "rate=0.99")
+    assert found == {"shadowing": [(10,)], "commas": [(25,)], "limited": [("007", Decimal("0.99"))]}
+    assert results(spark.newSession(), "few.toml") == {"few": [(3,)]}
+    assert results(spark.newSession(), "later.sql") == {"later": [(3,)]}
+
+
+def test_an_alias_may_be_named_like_a_table_that_the_source_lacks(spark, tmp_path):
+    write_table(tmp_path / "film.parquet", "film", records("rating", ("PG",)))
+    (tmp_path / "alias.sql").write_text("SELECT rating AS category FROM film")
+    arguments = ["sql", str(tmp_path / "alias.sql"), "--output", str(tmp_path / "reports"), "--source"]
+    assert main([*arguments, "/nowhere/at/all"], spark) == 1 and not (tmp_path / "reports").exists()
+    assert main([*arguments, str(tmp_path)], spark) == 0
+    assert rows_of(ExportedBatch(spark, str(tmp_path / "reports")).result("alias")) == [("PG",)]
+
+
+def test_restating_a_month_copies_nothing_else(spark, awkward, tmp_path):
+    arguments = ["run", "revenue_fact_table", "--source", awkward, "--output", str(tmp_path)]
+    assert main(arguments, spark) == 0
+    before = data_files(tmp_path)
+    assert main([*arguments, "--set", "restate=2024-06-20"], spark) == 0
+    assert {path.parent.name for path in data_files(tmp_path) - before} == {"month=2024-06-01"}
+
+
 def test_run_passes_typed_parameters(spark, sample, tmp_path):
     arguments = ["run", "title_search", "--source", sample, "--output", str(tmp_path)]
     assert main([*arguments, "--set", "prefix=B", "--set", "high=70"], spark) == 0

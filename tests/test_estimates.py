@@ -10,7 +10,7 @@ from reelbook.plans import estimates
 from reelbook.session import session_settings
 from reelbook.sources.tables import open_tables
 from reelbook.storage.tables import StoredTable
-from tests.support import bag, duck, records, rows_of, write_tables
+from tests.support import bag, duck, physical_plan, records, rows_of, write_tables
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -53,13 +53,19 @@ def test_quantiles_are_real_totals_of_nearly_the_right_rank(spark, source):
 
 
 @pytest.mark.parametrize("one_in", [500, 5])
-def test_popular_titles_are_all_found_with_exact_counts(spark, source, one_in):
-    query = f"""
-        SELECT title, count(*) AS rentals, (sum(rentals) OVER ())::BIGINT AS total
-        FROM rental JOIN inventory USING (inventory_id) JOIN film USING (film_id)
-        WHERE title IS NOT NULL GROUP BY title QUALIFY rentals * {one_in} >= total
+def test_popular_titles_keep_their_bounds_in_one_pass(spark, source, one_in):
+    query = """
+        SELECT title, count(*) FROM rental JOIN inventory USING (inventory_id) JOIN film USING (film_id)
+        WHERE title IS NOT NULL GROUP BY title
     """
-    assert bag(estimates.approx_popular_titles(spark, source, one_in)) == bag(duck(source, query).fetchall())
+    exact = dict(duck(source, query).fetchall())
+    total, result = sum(exact.values()), estimates.approx_popular_titles(spark, source, one_in)
+    assert physical_plan(result).count("FileScan") == 3
+    found = rows_of(result)
+    assert bag((title,) for title in exact if exact[title] * one_in >= total) <= bag(row[:1] for row in found)
+    for title, rentals, total_rentals in found:
+        assert total_rentals == total and exact[title] * one_in >= total / 2
+        assert abs(rentals - exact[title]) * one_in <= total / 4
 
 
 def assert_sample_is_plausible(result, source):

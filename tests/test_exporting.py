@@ -5,6 +5,7 @@ from datetime import datetime
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,7 @@ class TestSingleExports:
         with pytest.raises(Exception, match="broke midway"):
             export_result(breaks_midway(spark), str(tmp_path), "numbers")
         assert bag(read_export(spark, str(tmp_path), "numbers")) == bag([(0,), (1,)])
+        assert spark.read.parquet(str(tmp_path / "numbers")).count() == len(pq.read_table(tmp_path / "numbers")) == 2
 
     def test_row_order_runs_through_many_files(self, spark, tmp_path, as_if_large):
         with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "40"}):
@@ -100,6 +102,9 @@ class TestBatches:
         export_batch(spark, {"kept": lambda: spark.range(1), "broken": lambda: breaks_midway(spark)}, str(tmp_path))
         run = ExportedBatch(spark, str(tmp_path))
         assert run.labels == ["kept"] and rows_of(run.result("kept")) == [(0,)]
+        assert [folder.name for folder in (tmp_path / "results").iterdir()] == ["kept"]
+        assert pq.read_table(tmp_path / "results" / "kept").to_pydict() == {"id": [0]}
+        assert pq.read_table(tmp_path / "summary")["status"].to_pylist() == ["SUCCESS", "FAILED"]
         for label in ("broken", "removed"):
             with pytest.raises(FileNotFoundError):
                 run.result(label)

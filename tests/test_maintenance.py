@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from reelbook.maintenance.nightly import nightly_refresh
 from reelbook.maintenance.payments import PaymentBook, TillArchive, payment_file_load, payment_file_upsert
 from reelbook.maintenance.rentals import RentalCopy, rental_change_merge
 from reelbook.maintenance.revenue import MonthlyRevenue, PaymentFacts, category_revenue_incremental
 from reelbook.plain_sql import plain_sql
 from reelbook.sources.tables import open_tables
-from tests.support import bag, data_files, duck, rows_of
+from tests.support import bag, data_files, duck, records, rows_of, write_tables
 
 
 def expected(job, source):
@@ -19,7 +20,7 @@ def expected(job, source):
 
 
 @pytest.mark.parametrize(
-    "job", [payment_file_load, payment_file_upsert, rental_change_merge, category_revenue_incremental]
+    "job", [payment_file_load, payment_file_upsert, rental_change_merge, category_revenue_incremental, nightly_refresh]
 )
 def test_running_again_into_the_same_folder_changes_nothing(spark, awkward, tmp_path, job):
     job(spark, awkward, output=str(tmp_path))
@@ -64,7 +65,7 @@ def test_a_refresh_reads_only_new_payments_and_equals_a_rebuild(spark, awkward,
     payments = tables.read("payment")
     early = F.expr("recorded_at < '2024-08-01'")
     first = payments.where(early | F.expr("recorded_at IS NULL AND payment_id < 200"))
-    MonthlyRevenue(spark, str(tmp_path)).refresh(tables.replacing(payment=first))
+    category_revenue_incremental(spark, tables.replacing(payment=first), str(tmp_path), cuts=("2024-08-01",))
     # If the second refresh read the early payments again, it would find them spoiled.
     spoiled = payments.withColumn("amount", F.when(early, F.col("amount") * 0).otherwise(F.col("amount")))
     revenue = MonthlyRevenue(spark, str(tmp_path))
@@ -72,6 +73,27 @@ def test_a_refresh_reads_only_new_payments_and_equals_a_rebuild(spark, awkward,
     assert bag(revenue.read()) == expected(category_revenue_incremental, awkward)
 
 
+def test_odd_recording_times_hide_no_payment_and_none_is_followed_twice(spark, tmp_path):
+    def refreshed(name, rental_ids, *payments, cuts=()):
+        source = write_tables(
+            tmp_path / name,
+            payment=records("rental_id amount recorded_at", *payments),
+            rental=records("rental_id inventory_id", *((rental_id, 1) for rental_id in rental_ids)),
+            inventory=records("inventory_id film_id", (1, 1)),
+            film_category=records("film_id category_id", (1, 1)),
+            category=records("category_id", (1,)),
+        )
+        return rows_of(category_revenue_incremental(spark, source, str(tmp_path / "revenue"), cuts))
+
+    first = [(1, "1.00", "2024-08-01"), (1, "2.00", "2042-08-01"), (1, "4.00", None)]
+    assert refreshed("first", [1], *first) == [(None, None, 3, Decimal("7.00"))]
+    # The first rental is gone, so its payments count only if they are remembered.
+    later = [*first, (2, "8.00", "2024-08-01"), (2, "16.00", "2024-08-02"), (2, "32.00", None)]
+    assert refreshed("second", [2], *later) == [(None, None, 6, Decimal("63.00"))]
+    closed = refreshed("third", [2], *later, later[3], cuts=("2024-08-02",))
+    assert closed == [(None, None, 7, Decimal("71.00"))]
+
+
 @pytest.mark.parametrize("kept", ["payment_id % 2 = 0", "false"])
 def test_rewriting_a_month_touches_no_other(spark, awkward, tmp_path, kept):
     tables, june = open_tables(spark, awkward), date(2024, 6, 1)

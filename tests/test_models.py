@@ -19,7 +19,7 @@ from reelbook.models.person_matching import fuzzy_person_matching
 from reelbook.models.recommendations import film_recommendations, recommend
 from reelbook.models.segments import customer_segments
 from reelbook.sources.tables import open_tables
-from tests.support import bag, duck, records, rows_of, write_tables
+from tests.support import SHAPES, assert_has_shape, bag, duck, records, rows_of, write_tables
 
 JOBS = [
     film_category_prediction,
@@ -64,6 +64,8 @@ def assert_valid_recommendations(rows, history: dict[int, set], limit: int):
 def test_empty_tables_give_no_rows_and_awkward_ones_no_gaps(spark, empty, awkward, job):
     nothing, something = job(spark, empty), job(spark, awkward)
     assert rows_of(nothing) == [] and nothing.dtypes == something.dtypes
+    if job.__name__ in SHAPES:
+        assert_has_shape(something, bag(something), SHAPES[job.__name__])
     assert all(row[-1] is not None and np.isfinite(row[-1]) for row in rows_of(something))
 
 
@@ -212,13 +214,22 @@ class TestRecommendations:
         hits = {customer for customer, _, film, _ in found if film in future[customer]}
         assert len(hits) >= 1.3 * sum(not future[customer].isdisjoint(films) for customer, films in plain.items())
 
-    @pytest.mark.parametrize("headliners", [2, 6, 100])
-    def test_customers_who_have_seen_almost_everything_get_the_rest(self, spark, headliners):
+    @pytest.mark.parametrize("groups", [1, 6])
+    def test_customers_who_have_seen_almost_everything_get_the_rest(self, spark, groups):
         history = {1: set(range(20)), 2: set(range(18)), 3: set(range(9)), 4: {0}, 5: {19}}
         pairs = [(customer, film) for customer, films in history.items() for film in films]
-        found = recommend(spark.createDataFrame(pairs, "customer_id bigint, film_id bigint"), 4, headliners)
+        found = recommend(spark.createDataFrame(pairs, "customer_id bigint, film_id bigint"), 4, groups, passes=1)
         assert_valid_recommendations(rows_of(found), history, 4)
 
+    def test_a_niche_customer_gets_a_film_from_far_down_the_charts(self, spark):
+        chance = random.Random(1)
+        pairs = [(customer, film) for customer in range(400) for film in chance.sample(range(600), 60)]
+        pairs += [(1_000 + fan, 1_000 + film) for fan in range(12) for film in range(12) if fan != film]
+        customers = Counter(film for _, film in pairs)
+        assert min(customers[film] for film in range(600)) > customers[1_000]
+        found = recommend(spark.createDataFrame(pairs, "customer_id bigint, film_id bigint"), 1, passes=3)
+        assert sum(customer == film >= 1_000 for customer, _, film, _ in rows_of(found)) >= 10
+
 
 def test_person_matching_finds_planted_duplicates_but_not_namesakes(spark, tmp_path):
     # All people, addresses and phone numbers are made up for the test, and misspelt on purpose.
@@ -256,3 +267,32 @@ def test_person_matching_finds_planted_duplicates_but_not_namesakes(spark, tmp_p
     found = fuzzy_person_matching(spark, source).select("role", "person_id", "match_role", "match_id")
     planted = [("customer", 1_000 + number, "customer", number) for number in range(60)]
     assert bag(found) == bag([*planted, ("customer", 4_001, "customer", 2_050), ("customer", 80, "actor", 1)])
+
+
+@pytest.mark.parametrize("phones", [50, 2], ids=["households", "switchboards"])
+def test_person_matching_finds_two_typos_among_others_on_the_same_phone(spark, tmp_path, phones):
+    # All people, addresses and phone numbers are made up for the test, and misspelt on purpose.
+    chance = random.Random(phones)
+    ids, accounts, planted = iter(chance.sample(range(10**6), 2_000)), [], set()
+
+    def word():
+        return "".join(chance.choices(string.ascii_lowercase[:20], k=7))
+
+    def account(first, last, **contact):
+        accounts.append({"customer_id": next(ids), "first_name": first, "last_name": last, **contact})
+        return accounts[-1]["customer_id"]
+
+    for number in range(50):
+        first, last, phone = word(), word(), f"999 {number % phones:07d}"
+        pair = account(first, last, phone=phone), account(f"x{first[1:]}", f"{last[:3]}z{last[3:]}", phone=phone)
+        planted.add((max(pair), min(pair)))
+        for _ in range(2):
+            account(word(), last, phone=phone)
+    for number in range(1_300):
+        account(word(), word(), email="none@x.example" if number < 500 else f"{number}@x.example")
+    found = fuzzy_person_matching(spark, write_tables(tmp_path, rental_customer=accounts), min_probability=0)
+    scored = {(row.person_id, row.match_id): row for row in found.collect()}
+    assert {pair for pair, row in scored.items() if row.name_edits == 2} == planted
+    assert len(scored) < len(accounts)
+    if phones == 50:
+        assert {pair for pair, row in scored.items() if row.probability >= 0.5} == planted

@@ -5,9 +5,12 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelbook.functions.money import money_sum
 from reelbook.operators.averages import above_group_mean, above_mean
 from reelbook.operators.bipartite import distances, page_rank
 from reelbook.operators.components import connected_components
@@ -243,3 +246,18 @@ class TestPartners:
         members = spark.range(400_000).select(F.col("id") % 2, F.floor(F.col("id") / 2))
         partners = top_partners(members, limit=2, min_shared=2)
         assert dict(rows_of(partners.groupBy("partner").count())) == {0: 199_999, 1: 199_999, 2: 2}
+
+    def test_giants_that_half_overlap_are_counted_exactly(self, spark):
+        holds = np.random.default_rng(0).random((30, 4_000)) < 0.5
+        members = spark.createDataFrame(pa.table(dict(zip(("basket", "item"), np.nonzero(holds)))))
+        shared = holds.T.astype(np.float32) @ holds
+        np.fill_diagonal(shared, 0)
+        expected = zip(range(4_000), [1] * 4_000, shared.argmax(axis=1).tolist(), shared.max(axis=1).tolist())
+        assert bag(top_partners(members, limit=1, min_shared=2)) == bag(expected)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_money_adds_up_exactly_beyond_64_bits_of_cents(spark, ansi):
+    greatest = Decimal("9999999999.99")
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert rows_of(spark.range(9_400_000).agg(money_sum(F.lit(greatest)))) == [(greatest * 9_400_000,)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelbook.exporting.batch import ExportedBatch, export_standard_reports
 from reelbook.plans.custom import run_sql_report
-from reelbook.plans.standard import customer_contacts
+from reelbook.plans.standard import catalog_by_category, customer_contacts, film_catalog, top_category_revenue
 from reelbook.sources.database import SETTINGS_PREFIX, Database
 from reelbook.sources.schemas import REPORT_COLUMNS
 from reelbook.sources.tables import SourceError, catalog_tables, parquet_tables
@@ -51,6 +51,16 @@ class TestTables:
         renamed = tables.renamed({"rental_customer": "customer"})
         assert rows_of(customer_contacts(spark, renamed)) == [("ANN LEE", "b.example")]
 
+    def test_other_sessions_find_the_datasets_beside_a_catalog_source(self, spark, awkward, tmp_path):
+        spark.sql("CREATE DATABASE chain")
+        for table in ("film", "film_category", "category", "inventory", "rental", "payment"):
+            spark.sql(f"CREATE VIEW chain.{table} AS SELECT * FROM parquet.`{awkward}/{table}.parquet`")
+        catalog_by_category(spark, catalog_tables(spark, "chain"))
+        revenue = top_category_revenue(spark, catalog_tables(spark, "chain"), limit=100, store=str(tmp_path))
+        later = spark.newSession()
+        assert bag(later.sql("SELECT * FROM chain.film_catalog")) == bag(film_catalog(spark, awkward))
+        assert bag(later.sql("SELECT * FROM chain.category_revenue")) == bag(revenue)
+
 
 class TestDatabase:
     ROWS = [(1, 5, Decimal("1.10"))] * 2 + [(2, None, None), (3, -70, Decimal("-0.01")), (4, 900, None)]
@@ -81,6 +91,11 @@ class TestDatabase:
         assert bag(read) == bag(rows)
         assert largest_share(read) < 0.15
 
+    def test_as_a_source_it_balances_its_slices(self, spark, url):
+        rows = spark.range(800, numPartitions=1).select(F.greatest("id", F.lit(600)), F.col("id") % 100)
+        rows.toDF("FILM", "CATEGORY").write.jdbc(url, "links")
+        assert largest_share(Database(url).tables(spark).read("links")) < 0.15
+
     def test_as_a_source_it_slices_by_itself_and_pushes_filters_down(self, spark, url):
         refunds = Database(url).tables(spark).read("payment", "payment_id", "amount").where("amount < 0")
         assert "numPartitions=8" in physical_plan(refunds) and "LessThan(AMOUNT" in physical_plan(refunds)
@@ -162,3 +177,9 @@ def test_a_sql_report_binds_parameters_and_keeps_names_and_order(spark, tmp_path
         result = run_sql_report(spark, source, "quoted", text, {"title": "It's"})
     assert result.columns == ["Film No."] and rows_of(result) == [(3,), (1,)]
     assert "quoted: 2 rows in" in caplog.text
+
+
+def test_a_users_own_view_is_not_overwritten_by_a_table_of_its_name(spark, sample):
+    session = spark.newSession()
+    session.range(10).createTempView("film")
+    assert rows_of(run_sql_report(session, sample, "own", "SELECT count(*) FROM film")) == [(10,)]

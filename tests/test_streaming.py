@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelbook.scratch import shared_folder
+from reelbook.session import session_settings
 from reelbook.storage.commits import CommitLog
 from reelbook.streaming.matching import RentalPaymentMatch
 from reelbook.streaming.open_rentals import OpenRentals
@@ -17,7 +18,7 @@ from reelbook.streaming.revenue import CategoryRevenue, DailyStoreRevenue
 from reelbook.streaming.titles import MostRentedTitles
 from reelbook.streaming.visits import CustomerVisits
 from tests.awkward import awkward_tables
-from tests.support import bag, rows_of, write_table, write_tables
+from tests.support import bag, rows_of, shuffle_sizes, write_table, write_tables
 
 
 def index(rows, key, value):
@@ -183,3 +184,25 @@ def test_a_late_rental_unites_two_visits_across_the_end_of_a_month(spark, tmp_pa
         job.start(str(tmp_path)).awaitTermination()
         assert job.result().count() == visits
     assert rows_of(job.result()) == [(1, before, after, 3)]
+
+
+@pytest.mark.parametrize("job", [OpenRentals, RentalPaymentMatch])
+def test_a_batch_of_one_row_does_not_shuffle_the_state(spark, tmp_path, job):
+    at, size = datetime(2024, 5, 1), 40_000
+    rentals = [{"rental_id": number, "customer_id": number, "rental_date": at} for number in range(size)]
+    feeds = {
+        "rental": rentals,
+        "payment": [{"payment_id": number, "rental_id": number, "payment_date": at} for number in range(size)],
+        "rental_change": [rental | {"change_id": 1, "op": "update"} for rental in rentals],
+    }
+    running = job(spark, write_tables(tmp_path / "source", rental=rentals), str(tmp_path / "output"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        for feed in job.feeds:
+            write_table(tmp_path / feed / "many.parquet", feed, feeds[feed][1:])
+        running.start(str(tmp_path)).awaitTermination()
+        for feed in job.feeds:
+            write_table(tmp_path / feed / "one.parquet", feed, feeds[feed][:1])
+        with shuffle_sizes(spark) as sizes:
+            running.start(str(tmp_path)).awaitTermination()
+    assert sum(sizes) < size / 10
+    assert running.result().count() == size
