@@ -34,6 +34,11 @@ def utf8(column: str = "text") -> Column:
     return text_or_empty(column).cast("binary")
 
 
+def valid_utf8(text: Column) -> Column:
+    """The bytes of a text for a tokenizer, which needs U+FFFD in place of any that are not UTF-8."""
+    return F.make_valid_utf8(text).cast("binary")
+
+
 def key_columns() -> list[Column]:
     doc_id = F.col("doc_id").cast("bigint")
     return [F.coalesce(doc_id, F.lit(_GREATEST_ID)).alias("id"), F.xxhash64(doc_id, text_or_empty()).alias("version")]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.llm.arrays import binary_array, offsets_of, ranges, slices_by_bytes
-from reelbook.llm.documents import broadcast_with_code, settled, unwrapped, utf8, wrapped
+from reelbook.llm.documents import broadcast_with_code, settled, text_or_empty, unwrapped, valid_utf8, wrapped
 from reelbook.llm.encoding import SLICE_BYTES, Encoder
 
 CAPACITY = 2048
@@ -52,7 +52,7 @@ def cut_into_pieces(docs: DataFrame, end_id: int, capacity: int = CAPACITY, toke
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_utf8(text_or_empty()).alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 

@@ -59,7 +59,8 @@ class SortedRuns:
     def _union(self, runs: list[str]) -> DataFrame:
         if not runs:
             return self.spark.createDataFrame([], RUN_SCHEMA)
-        return reduce(DataFrame.union, map(self._open, runs))
+        # Spark unites rows bucket by bucket, but bare columnar scans end to end. The filter makes them rows.
+        return reduce(DataFrame.union, (self._open(run).dropna() for run in runs))
 
     def _open(self, run: str) -> DataFrame:
         """Spark learns of buckets only from its catalog, where the run stands just until it is resolved."""

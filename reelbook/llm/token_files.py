@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelbook.files import Location
 from reelbook.llm.arrays import binary_array, each, offsets_of, slices_by_bytes, spans_by_size
-from reelbook.llm.documents import KEY, broadcast_with_code, key_columns, random_draw, utf8
+from reelbook.llm.documents import KEY, broadcast_with_code, key_columns, random_draw, text_or_empty, valid_utf8
 from reelbook.llm.encoding import SLICE_BYTES, Encoder
 
 DICTIONARY_BYTES = 110 << 10
@@ -77,8 +77,8 @@ def write_token_files(
             start += len(ids)
 
     # The place that a row came from lets the ranges part even rows that are repeated without end.
-    origin = F.spark_partition_id().alias("origin")
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"), *key_columns(), origin)
+    origin, text = F.spark_partition_id().alias("origin"), valid_utf8(text_or_empty()).alias("text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text, *key_columns(), origin)
     ordered = texts.repartitionByRange(*KEY, "origin").sortWithinPartitions(*KEY).select("doc_id", "text")
     blocks = ordered.mapInArrow(compress, _BLOCK_SCHEMA)
     described = {
@@ -144,7 +144,7 @@ def _train_dictionary(docs: DataFrame, encoder: Broadcast, end_id: int, id_type:
             ids, offsets = encoder.value.encode(batch["text"], end_id)
             yield pa.record_batch({"draw": batch["draw"], "ids": binary_array(ids.astype(id_type), offsets)})
 
-    excerpt = F.substring(F.col("text"), 1, SAMPLE_CHARS).cast("binary")
+    excerpt = valid_utf8(F.substring(text_or_empty(), 1, SAMPLE_CHARS))
     drawn = docs.where(F.isnotnull("text")).select(random_draw(0).alias("draw"), excerpt.alias("text"))
     sample = drawn.where(F.col("draw") * docs.count() < limit).mapInArrow(serialise, "draw double, ids binary")
     arrays = [bytes(row.ids) for row in sample.orderBy("draw").take(limit)]

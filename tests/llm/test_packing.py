@@ -64,3 +64,9 @@ def test_awkward_rows_are_cut_placed_and_assembled_without_loss(docs, tokenizer)
 
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed).collect()}
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in rows)
+
+
+def test_bytes_that_are_not_utf8_become_the_replacement_character(spark, tokenizer):
+    # The text is corrupted on purpose.
+    (piece,) = cut_into_pieces(spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS string) AS text"), 0).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*tokenizer.encode("a\N{REPLACEMENT CHARACTER}").ids, 0]
