@@ -83,7 +83,9 @@ class Database:
     def _balanced(self, spark: SparkSession, table: str, conditions: list[str], column: str) -> list[str]:
         """The slices, with those that hold over twice their share divided by ranges of another column."""
         sizes = self._ask(spark, table, [f"COUNT(CASE WHEN {condition} THEN 1 END)" for condition in conditions])
-        overfull = [condition for condition, size in zip(conditions, sizes) if size * len(sizes) > 2 * sum(sizes)]
+        # A slice with fewer rows than it would get parts is not worth dividing.
+        most = max(2 * sum(sizes) / len(sizes), self.slices)
+        overfull = [condition for condition, size in zip(conditions, sizes) if size > most]
         parts = self._ranges(spark, table, column) if overfull else []
         divided = [f"{condition} AND {part}" for condition in overfull for part in parts]
         return [condition for condition in conditions if condition not in overfull] + divided
