@@ -5,6 +5,7 @@ each level. A container's points are discounted by the share of its text that is
 container is kept, together with those of its siblings that look like more of the same article.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,10 +24,14 @@ MAX_LENGTH_POINTS = 3
 FULL_PARAGRAPH_CHARS = 25
 # A container that calls itself content gets these points on top.
 CONTENT_POINTS = 10
+# The points of the container that holds a top heading count this many times.
+HEADLINE_FACTOR = 1.5
 # A sibling is kept if it reaches this share of the best container's score.
 SIBLING_SHARE = 0.2
 # Beyond this share of link text, a block beside the article, or a list within it, is a menu.
 MAX_LINK_DENSITY = 0.5
+# A name, a date or a reply link beside a reader's comment is shorter than this.
+BYLINE_CHARS = 60
 
 # Containers that only lay out a part of an article, and never stand for it.
 _LAYOUT = frozenset("blockquote dl figure hgroup ol tbody tfoot thead tr ul".split())
@@ -50,7 +55,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     elements, blocks = read_page(html)
-    page = _ScoredPage(elements, _without_furniture(elements, blocks))
+    page = _ScoredPage(elements, _without_threads(elements, _without_furniture(elements, blocks)))
     return "\n\n".join(block.text for block in page.article())
 
 
@@ -95,6 +100,34 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     ]
 
 
+def _without_threads(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks outside comment threads that no name gives away.
+
+    A thread follows other prose and has nothing but headings and two or more entries of one make, each
+    with a text and a byline: a short block that is a link, or that is no proper paragraph.
+    """
+
+    def is_byline(block: Block) -> bool:
+        is_loose = elements[block.element].tag not in PARAGRAPHS or elements[block.element].tag == "li"
+        return len(block.text) < BYLINE_CHARS and (is_loose or block.link_chars > 0)
+
+    def is_prose(block: Block) -> bool:
+        is_menu = block.link_chars > MAX_LINK_DENSITY * len(block.text)
+        return not (is_menu or is_byline(block) or elements[block.element].tag in HEADINGS)
+
+    bylines = _totals(elements, ((block.element, is_byline(block)) for block in blocks))
+    prose = [block.element for block in blocks if is_prose(block)]
+    texts, entries = _totals(elements, ((at, 1) for at in prose)), defaultdict(list)
+    for at, element in enumerate(elements):
+        if at and texts[at] and bylines[at] and element.tag in ("article", "div", "li"):
+            entries[element.parent, element.tag, element.names].append(texts[at])
+    is_thread = [False] * len(elements)
+    for (parent, *_), sizes in entries.items():
+        is_thread[parent] |= len(sizes) > 1 and sum(sizes) == texts[parent] and prose[0] < parent
+    in_thread = _within(elements, is_thread)
+    return [block for block in blocks if not in_thread[block.element]]
+
+
 def _points(text: str) -> float:
     commas = text.count(",") + text.count("，") + text.count("、") + text.count("،")
     return min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) / CHARS_PER_POINT, MAX_LENGTH_POINTS) + commas
@@ -111,6 +144,7 @@ class _ScoredPage:
         self.containers = [0] * len(elements)
         for at, element in enumerate(elements):
             self.containers[at] = at if self._is_container(at) else self.containers[element.parent]
+        self.headlined = {self.containers[block.element] for block in blocks if elements[block.element].tag == "h1"}
         self.points = [0.0] * len(elements)
         for block in blocks:
             points = _points(block.text)
@@ -154,7 +188,8 @@ class _ScoredPage:
         return self.points[at] * (1 - self._link_density(at))
 
     def _rating(self, at: int) -> float:
-        return (self.points[at] + CONTENT_POINTS * self.elements[at].is_content) * (1 - self._link_density(at))
+        points = self.points[at] * (HEADLINE_FACTOR if at and at in self.headlined else 1)
+        return (points + CONTENT_POINTS * self.elements[at].is_content) * (1 - self._link_density(at))
 
     def _widened(self, best: int) -> int:
         """The `article` element of which the best container is a section, or else its outermost mere wrapper."""

@@ -108,6 +108,7 @@ class _PageReader(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._at_line_start = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _PAGE_TAGS:
@@ -120,7 +121,7 @@ class _PageReader(HTMLParser):
             if self._depth(*ended) > self._depth(*barriers):
                 self._close_from(self._depth(*ended))
         if tag == "br":
-            self._pieces.append(" ")
+            self._break_line()
         if tag not in VOID:
             self._open_element(tag, dict(attrs))
 
@@ -137,6 +138,7 @@ class _PageReader(HTMLParser):
         current = self._current()
         if not current.is_hidden:
             self._pieces.append(data)
+            self._at_line_start &= data.isspace()
             if current.in_link:
                 self._link_chars += len(" ".join(data.split()))
 
@@ -155,6 +157,13 @@ class _PageReader(HTMLParser):
         self._close_from(1)
         self._end_block()
 
+    def _break_line(self) -> None:
+        """One break is only white space, but an empty line parts two paragraphs."""
+        if self._at_line_start:
+            self._end_block()
+        self._pieces.append(" ")
+        self._at_line_start = True
+
     def _current(self) -> Element:
         return self.elements[self._open[-1]]
 

@@ -18,6 +18,7 @@ BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 FRAGMENTS = "<p>|</p>|<div>|</div>|<a href>|</a>|<li>|<td>|<nav>|<![x|<|&#|9|a, b|<svg>".split("|")
 MENU = "<ul>" + '<li><a href="/x">A long link to some other story, with commas, in it</a></li>' * 9 + "</ul>"
 REMARKS = "<p>Well, I think, as I always have, that rivers, on the whole, are far too wet for my liking.</p>" * 8
+THREAD = "<div><b>A reader</b> wrote<p>Well, well, well, what a lot of water, I must say, and so wet.</p></div>" * 9
 
 
 @pytest.mark.parametrize(
@@ -34,6 +35,8 @@ REMARKS = "<p>Well, I think, as I always have, that rivers, on the whole, are fa
         f"<div><h1>Flood</h1><div>{ONE}</div><div>{TWO}</div>{THREE}</div><div hidden>{REMARKS}</div>",
         f'<div class="cookie-notice">{REMARKS}</div><script>x="<p>{ONE}</p>"</script><h1>Flood</h1>{BODY}<!-- no -->',
         f"<article><h1>Flood</h1><section><p><b>{ONE}<br><p>{TWO}</b></section><section><p>{THREE}",
+        f"<div><h1>Flood</h1>{BODY}</div><div><h3>Nine thoughts</h3>{THREAD}</div>",
+        f"<div>Welcome</div><div><h1>Flood</h1>{ONE}<br><br>{TWO}<br/> <br/>{THREE}</div><div>Goodbye</div>",
     ],
 )
 def test_the_article_is_found_among_furniture(page):
