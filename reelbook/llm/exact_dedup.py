@@ -110,7 +110,8 @@ class ExactDedupStream:
                 "digest", F.col("first.doc_id").alias("first_id"), F.col("first.locator").alias("original")
             )
             batch = self._sightings(self._read(_distinct_files(touched, "file")))
-            sightings = settled(lookup(batch, firsts))
+            # Every row finds its digest, but an inner join would compute each twice, to test it for null.
+            sightings = settled(lookup(batch, firsts, how="left"))
             is_hit = F.col("locator") != F.col("original")
             fresh = sightings.where(~is_hit).select("doc_id", "digest", "first_id", F.lit(False).alias("is_copy"))
             decisions = fresh.unionByName(self._verified(sightings.where(is_hit)), allowMissingColumns=True)
