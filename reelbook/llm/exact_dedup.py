@@ -119,9 +119,12 @@ class ExactDedupStream:
 
     def _verified(self, hits: DataFrame) -> DataFrame:
         """Compare the whole text of each hit with that of the document which it hit."""
-        wanted = stage(hits.select(F.explode(F.array("locator", "original")).alias("locator")).distinct())
-        stored = self._read(_distinct_files(wanted, "locator.file")).select(_locator(), "text")
-        texts = settled(stored.join(wanted, "locator", "left_semi").select("locator", normalised_text().alias("text")))
+        locators = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
+        stored = self._read(_distinct_files(locators, "locator.file")).select(_locator(), "text")
+        # File names take no room when stored, so by their size Spark would broadcast far too many locators.
+        wanted = stage(locators.select(F.xxhash64("locator").alias("wanted")).distinct())
+        fetched = stored.join(wanted, F.xxhash64("locator") == F.col("wanted"), "left_semi")
+        texts = settled(fetched.select("locator", normalised_text().alias("text")))
         is_copy = F.col("text") == F.col("original_text")
         return lookup(hits.join(texts, "locator"), texts.toDF("original", "original_text")).select(
             "doc_id",
