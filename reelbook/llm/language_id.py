@@ -63,9 +63,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: fl
         return language, score, not has_letter(text) or (bool(shared.value.languages) and score < min_confidence)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
-    def verdicts(texts: pa.Array) -> pa.Array:
+    def predictions(texts: pa.Array) -> pa.Array:
         kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
         return pa.array([judge(text.decode(errors="replace")) for text in each(texts)], kind)
 
-    rows = wrapped(docs, verdicts(utf8()).alias("verdict"))
-    return unwrapped(rows, {name: F.col("verdict")[name] for name in ("lang_pred", "score", "rejected")})
+    rows = wrapped(docs, predictions(utf8()).alias("prediction"))
+    return unwrapped(rows, {name: F.col("prediction")[name] for name in ("lang_pred", "score", "rejected")})

@@ -12,7 +12,7 @@ SYLLABLES = {
     "cc": "eau qué oi ç aux ien è gn".split(),
 }
 # Names that the operators use for their working columns.
-CLASHING = "id version document line lines dropped draw rank group root shard row verdict a.b".split()
+CLASHING = "id version document line lines dropped draw rank group root shard row prediction a.b".split()
 NOTICE = "This made-up notice is repeated at the foot of many, many documents."
 
 

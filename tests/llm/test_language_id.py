@@ -20,9 +20,9 @@ def test_awkward_rows_unknown_scripts_and_calibration(docs):
     model = train_language_model(docs)
     rows = identify_languages(docs, model).collect()
     assert_passed_through(rows)
-    verdicts = {row.doc_id: (row.lang_pred, row.score, row.rejected) for row in rows}
-    assert all(verdicts[doc_id] == ("und", 0.0, True) for doc_id in (300, 301, 302, 303))
-    assert verdicts[306][::2] == ("bb", False) and verdicts[204][::2] == ("aa", False)
+    predictions = {row.doc_id: (row.lang_pred, row.score, row.rejected) for row in rows}
+    assert all(predictions[doc_id] == ("und", 0.0, True) for doc_id in (300, 301, 302, 303))
+    assert predictions[306][::2] == ("bb", False) and predictions[204][::2] == ("aa", False)
 
     assert model.predict("Это предложение написано на языке, которого модель никогда не видела.")[1] < 0.65
     assert model.predict(f"{prose(1, 30_000, 'cc')} {prose(2, 90_000, 'bb')}")[0] == "bb"

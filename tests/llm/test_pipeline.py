@@ -7,6 +7,7 @@ import corpus_pipeline
 from reelbook.llm import queries
 from reelbook.scratch import stage
 from tests.llm.corpus import NOTICE, assert_passed_through
+from tests.support import bag
 
 PIECES = "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,sequence_id:bigint,offset:bigint"
 COLUMNS = {
@@ -48,3 +49,10 @@ def test_every_stage_takes_effect_and_leaves_other_columns_alone(spark, docs, co
     assert [ids(distinct)[doc_id] for doc_id in (201, 202, 203, 204, 400, 500)] == [1, 0, 0, 0, 2, 1]
     assert ids(mixed).total() > len(distinct) and ids(mixed) <= ids(distinct * 2)
     assert ids(row for row in pieces if row.piece == 0) == ids(mixed)
+
+
+@pytest.mark.parametrize("job", [queries.source_mix, queries.stored_token_ids, queries.packed_sequences])
+def test_a_rerun_that_loses_its_shuffle_files_agrees(spark, corpus, request, job):
+    undisturbed = bag(job(spark, corpus))
+    request.getfixturevalue("losing_shuffle_files")
+    assert bag(job(spark, corpus)) == undisturbed
