@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from reelbook.exporting.batch import export_sql_reports, export_standard_reports
+from reelbook.exporting.folders import reclaimable
 from reelbook.exporting.formats import FORMATS
 from reelbook.exporting.results import export_result
 from reelbook.jobs import BATCH_JOBS, STREAM_JOBS, UPKEEP_JOBS
@@ -32,6 +33,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             for name, job in jobs.items():
                 print(f"{kind} {name}\n    {inspect.getdoc(job).splitlines()[0]}")
         return 0
+    if arguments.command == "reclaimable":
+        for folder in reclaimable(spark or build_session(), arguments.output):
+            print(folder)
+        return 0
     _start_logging(arguments.log_file)
     spark = spark or build_session(settings=dict(arguments.conf))
     try:
@@ -134,6 +139,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="reelbook", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
+    commands.add_parser("reclaimable", help="list what later runs replaced in a folder").add_argument("output")
     commands.add_parser("export", parents=[files], help="export the standard reports").set_defaults(action=_export)
 
     sql = commands.add_parser("sql", parents=[files], help="export your own SQL reports as one batch")

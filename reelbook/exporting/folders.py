@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from reelbook.files import Location, OwnFolder
+from reelbook.storage.commits import CommitLog
 
 
 @contextmanager
@@ -32,3 +33,20 @@ def publishing(spark: SparkSession, output: str, *names: str) -> Iterator[Locati
                 (draft / name).move_to(root / name)
     finally:
         draft.remove()
+
+
+def reclaimable(spark: SparkSession, output: str) -> Iterator[str]:
+    """The folders anywhere under `output` that no reader is led to any more: replaced exports and table versions."""
+    root = Location(spark, output)
+    names = root.names()
+    if "_SUCCESS" in names:
+        return
+    log = CommitLog(spark, output)
+    superseded = log.superseded()
+    yield from superseded
+    for name in names:
+        folder = root / name
+        if name == "_replaced":
+            yield from (f"{folder}/{run}" for run in folder.names())
+        elif not (name.startswith("_") or name in log.latest().versions or str(folder) in superseded):
+            yield from reclaimable(spark, str(folder)) if folder.is_folder() else ()

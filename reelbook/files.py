@@ -29,6 +29,9 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
     def size(self) -> int:
         """The bytes stored here, subfolders included."""
         return self._system.getContentSummary(self._path).getLength()

@@ -96,7 +96,10 @@ def parquet_tables(spark: SparkSession, folder: str) -> Tables:
     def load(table: str) -> DataFrame:
         path = f"{folder}/{table}.parquet"
         try:
-            revision = Location(spark, path).revision()
+            location = Location(spark, path)
+            if not location.exists():
+                raise FileNotFoundError(path)
+            revision = location.revision()
             reader = spark.read.schema(_stored_schema(spark, path, revision)) if revision else spark.read
             return reader.parquet(path)
         except Exception as error:

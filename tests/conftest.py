@@ -1,6 +1,7 @@
 """One Spark session and three sets of tables for all tests."""
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,9 @@ from reelbook.session import session_settings
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, write_tables
 
+# Spark gives up on a stage at its fourth failure in a row.
+LOSSES = 3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -40,6 +44,24 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def losing_shuffle_files(spark):
+    """While a test runs, make Spark forget all shuffle output a few times, as when an executor dies."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def lose():
+        for _ in range(LOSSES):
+            if not finished.wait(0.7):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -2,15 +2,16 @@
 
 import csv
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from reelbook.cli import main
 from reelbook.exporting.batch import ExportedBatch
-from reelbook.exporting.results import read_export
+from reelbook.exporting.results import export_result, read_export
 from reelbook.jobs import BATCH_JOBS, STREAM_JOBS
 from reelbook.plans import standard
-from reelbook.storage.datasets import read_materialized
+from reelbook.storage.datasets import read_materialized, rebuild_materialized
 from reelbook.streaming.visits import CustomerVisits
 from tests.support import bag, data_files, duck, records, rows_of, write_table
 
@@ -132,6 +133,17 @@ def test_stream_catches_up_and_ends(spark, empty, tmp_path):
     assert CustomerVisits(spark, empty, output).result().count() == 1
 
 
+def test_reclaimable_lists_just_what_a_later_run_replaced(spark, tmp_path, capsys):
+    def run():
+        export_result(rebuild_materialized(spark.range(1), "kept", f"{tmp_path}/stored"), str(tmp_path), "numbers")
+        return {path.name for path in data_files(tmp_path)}
+
+    first = run()
+    run()
+    assert main(["reclaimable", str(tmp_path)], spark) == 0
+    assert {path.name for line in capsys.readouterr().out.splitlines() for path in data_files(Path(line))} == first
+
+
 def test_list_describes_every_job(capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 2 * (len(BATCH_JOBS) + len(STREAM_JOBS))

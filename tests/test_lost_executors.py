@@ -1,7 +1,5 @@
 """Results stay right when finished work is lost and Spark does it again."""
 
-import threading
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,27 +10,6 @@ from reelbook.plans.films import film_peak_demand
 from reelbook.plans.networks import duplicate_customer_clusters, film_centrality
 from tests.support import assert_matches_sql, bag
 
-# Spark gives up on a stage at its fourth failure in a row.
-LOSSES = 3
-
-
-@pytest.fixture
-def losing_shuffle_files(spark):
-    """While a test runs, make Spark forget all shuffle output a few times, as when an executor dies."""
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if not finished.wait(0.7):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
 
 @pytest.mark.parametrize(
     "job", [film_peak_demand, revenue_fact_table, export_catalog, duplicate_customer_clusters, film_centrality]
