@@ -24,8 +24,8 @@ MAX_LENGTH_POINTS = 3
 FULL_PARAGRAPH_CHARS = 25
 # A container that calls itself content gets these points on top.
 CONTENT_POINTS = 10
-# The points of the container that holds a top heading count this many times.
-HEADLINE_FACTOR = 1.5
+# So does the one that holds the headline, which is the page's last top heading.
+HEADLINE_POINTS = 6
 # A sibling is kept if it reaches this share of the best container's score.
 SIBLING_SHARE = 0.2
 # Beyond this share of link text, a block beside the article, or a list within it, is a menu.
@@ -81,11 +81,14 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     """The blocks outside furniture. The headings in an article's own header count as outside.
 
     Some sites wrap a whole page in a form, or in something named after its sidebar. So an element is no
-    furniture if it holds most of the page's prose along with its `main` element or its top heading.
+    furniture if it holds most of the page's prose along with its `main` element, its top heading or,
+    where it has neither, its only article.
     """
     prose = _totals(elements, ((block.element, len(block.text) - block.link_chars) for block in blocks))
     paragraphs = _totals(elements, ((block.element, elements[block.element].tag not in HEADINGS) for block in blocks))
-    cores = _totals(elements, ((at, element.tag in ("h1", "main")) for at, element in enumerate(elements)))
+    articles = [at for at, element in enumerate(elements) if element.tag == "article" and not element.is_furniture]
+    tops = [at for at, element in enumerate(elements) if element.tag in ("h1", "main")]
+    cores = _totals(elements, ((at, 1) for at in tops or (articles if len(articles) == 1 else [])))
     in_content = _within(elements, [element.is_content and not element.is_furniture for element in elements])
     headers, furniture = [], []
     for at, element in enumerate(elements):
@@ -104,7 +107,8 @@ def _without_threads(elements: list[Element], blocks: list[Block]) -> list[Block
     """The blocks outside comment threads that no name gives away.
 
     A thread follows other prose and has nothing but headings and two or more entries of one make, each
-    with a text and a byline: a short block that is a link, or that is no proper paragraph.
+    with a text and a byline: a short block that is a link, or that is no proper paragraph. What holds
+    the headline or calls itself content is no thread, and within an `article` only nested ones are entries.
     """
 
     def is_byline(block: Block) -> bool:
@@ -118,8 +122,12 @@ def _without_threads(elements: list[Element], blocks: list[Block]) -> list[Block
     bylines = _totals(elements, ((block.element, is_byline(block)) for block in blocks))
     prose = [block.element for block in blocks if is_prose(block)]
     texts, entries = _totals(elements, ((at, 1) for at in prose)), defaultdict(list)
+    headlines = _totals(elements, ((at, element.tag == "h1") for at, element in enumerate(elements)))
+    in_article = _within(elements, [element.tag == "article" for element in elements])
     for at, element in enumerate(elements):
-        if at and texts[at] and bylines[at] and element.tag in ("article", "div", "li"):
+        can_be_entry = element.tag == "article" or (element.tag in ("div", "li") and not in_article[at])
+        is_exempt = headlines[element.parent] or elements[element.parent].is_content
+        if can_be_entry and texts[at] and bylines[at] and not is_exempt:
             entries[element.parent, element.tag, element.names].append(texts[at])
     is_thread = [False] * len(elements)
     for (parent, *_), sizes in entries.items():
@@ -144,7 +152,10 @@ class _ScoredPage:
         self.containers = [0] * len(elements)
         for at, element in enumerate(elements):
             self.containers[at] = at if self._is_container(at) else self.containers[element.parent]
-        self.headlined = {self.containers[block.element] for block in blocks if elements[block.element].tag == "h1"}
+        self.headline = max((block.element for block in blocks if elements[block.element].tag == "h1"), default=0)
+        # A headline in a box of its own says nothing about the container around that box.
+        holder = elements[elements[self.headline].parent].block
+        self.headed = self._above(holder) if elements[holder].is_header else holder
         self.points = [0.0] * len(elements)
         for block in blocks:
             points = _points(block.text)
@@ -155,8 +166,9 @@ class _ScoredPage:
         best = self._widened(max((at for at, points in enumerate(self.points) if points), key=self._rating, default=0))
         around = self._above(best)
         is_sibling = [self._is_child(at, around) and self._belongs(at, best) for at in range(len(self.elements))]
-        chosen = _within(self.elements, [at == best or (best and kept) for at, kept in enumerate(is_sibling)])
-        menus = [bool(chosen[at]) and at != best and self._is_menu(at) for at in range(len(self.elements))]
+        chosen = _within(self.elements, [at == best or kept for at, kept in enumerate(is_sibling)])
+        chosen[self.headline] |= around < self.headline < best
+        menus = [chosen[at] and at != best and self._is_menu(at) for at in range(len(self.elements))]
         in_menu = _within(self.elements, menus)
         return [block for block in self.blocks if chosen[block.element] and not in_menu[block.element]]
 
@@ -188,12 +200,18 @@ class _ScoredPage:
         return self.points[at] * (1 - self._link_density(at))
 
     def _rating(self, at: int) -> float:
-        points = self.points[at] * (HEADLINE_FACTOR if at and at in self.headlined else 1)
+        points = self.points[at] + HEADLINE_POINTS * (0 < at == self.headed)
         return (points + CONTENT_POINTS * self.elements[at].is_content) * (1 - self._link_density(at))
 
     def _widened(self, best: int) -> int:
-        """The `article` element of which the best container is a section, or else its outermost mere wrapper."""
+        """The whole of which the best container is a part.
+
+        That is an `article` element, or else the headline's container if most of its text is the part's,
+        together with any mere wrappers.
+        """
         around = list(self._containers_around(best))
+        if self.headed and self.headed in around and self.chars[best] > self.chars[self.headed] / 2:
+            best = self.headed
         wrapper = min(at for at in around if self.chars[at] == self.chars[best])
         return next((at for at in around if self.elements[at].tag == "article"), wrapper)
 
@@ -204,8 +222,8 @@ class _ScoredPage:
             return False
         scores_well = self._score(sibling) >= SIBLING_SHARE * self._score(best)
         if chosen.tag in ("article", "main"):
-            # Such an element says where the article ends; only its headline or its like can lie beside it.
-            return (element.tag == chosen.tag and scores_well) or (element.tag == "h1" and sibling < best)
+            # Such an element says where the article ends; only its like can continue it.
+            return element.tag == chosen.tag and scores_well
         is_prose = element.tag in PARAGRAPHS or element.tag in _LAYOUT or element.tag == "table" or element.is_header
         is_like = element.tag == chosen.tag and element.names == chosen.names
         return is_prose or scores_well or (is_like and (element.tag == "section" or bool(element.names)))

@@ -37,6 +37,9 @@ THREAD = "<div><b>A reader</b> wrote<p>Well, well, well, what a lot of water, I
         f"<article><h1>Flood</h1><section><p><b>{ONE}<br><p>{TWO}</b></section><section><p>{THREE}",
         f"<div><h1>Flood</h1>{BODY}</div><div><h3>Nine thoughts</h3>{THREAD}</div>",
         f"<div>Welcome</div><div><h1>Flood</h1>{ONE}<br><br>{TWO}<br/> <br/>{THREE}</div><div>Goodbye</div>",
+        f"<div><h1>Flood</h1><div><div><p>{ONE}<p>{TWO}</div></div><div><p>{THREE}</div></div><div>Bye</div>",
+        f"<div><div><h1>Flood</h1></div><div><div>{BODY}</div></div><div>Goodbye</div></div>",
+        f'<div class="sidebar-right"><article><h2>Flood</h2>{BODY}</article><div><p>Weather</p></div></div>',
     ],
 )
 def test_the_article_is_found_among_furniture(page):
@@ -53,6 +56,12 @@ def test_text_is_decoded_and_nothing_short_or_linked_within_the_article_is_lost(
     assert main_text(page) == "a &lt; béc d\n\nNo.\n\nx\n\ny z z\n\nNo."
 
 
+def test_titled_sections_of_an_article_are_not_taken_for_comments():
+    sections = f"<div><div>First</div><p>{TWO}</p></div><div><div>Second</div><p>{THREE}</p></div>"
+    assert main_text(f"<article><p>{ONE}<div>{sections}").split("\n\n") == [ONE, "First", TWO, "Second", THREE]
+    assert THREE in main_text(f"<div>{ONE}</div><div><h1>Flood</h1>{sections * 3}</div>")
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + BODY) == f"{ONE}\n\n{TWO}\n\n{THREE}"
     assert main_text(f"<article>{BODY * 5_000}").count(THREE) == 5_000
