@@ -47,6 +47,8 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null UTF-8 texts laid end to end, each followed by `end_id`, and their offsets."""
         ids, counts = self._by_library(texts) if self._opens_word is None else self._by_words(texts)
+        # Arrow's allocator would otherwise hold on to every outgrown copy of the known words.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, np.cumsum(counts), end_id), offsets_of(counts + 1)
 
     @cached_property
