@@ -206,11 +206,16 @@ def _places(excerpts: pa.RecordBatch) -> np.ndarray:
 
 
 def _originals(excerpts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Per excerpt, the row of the earliest one with the same bytes, and whether that lies at an earlier place."""
+    """Per excerpt, the row of the earliest one with the same bytes, and whether it is a copy of that one.
+
+    A place counts as a copy only once, however often repeated rows bring it.
+    """
     contents, places = excerpts["bytes"].dictionary_encode().indices.to_numpy(), _places(excerpts)
     order = np.lexsort((places, contents))
     original = order[run_starts(contents[order])][contents]
-    return original, places[original] < places
+    once, is_copy = order[run_starts(places[order])], np.zeros(len(order), bool)
+    is_copy[once] = places[original[once]] < places[once]
+    return original, is_copy
 
 
 def _without_spans(text: bytes, spans: list[dict]) -> bytes:

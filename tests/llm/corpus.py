@@ -46,7 +46,7 @@ def awkward_rows() -> list[tuple]:
         (None, prose(3, 29), "aa", "s2"),
         (400, prose(401, 50), "aa", "s3"),
         (400, prose(402, 50), "aa", "s3"),
-        *[(500, prose(500, 60), "aa", "s0")] * 3,
+        *[(500, f"{prose(500, 60)} {prose(9, 40)}", "aa", "s0")] * 3,
     ]
     return [(*row, None if row[1] is None else len(row[1])) for row in rows]
 
