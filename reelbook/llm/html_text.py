@@ -5,8 +5,10 @@ each level. A container's points are discounted by the share of its text that is
 container is kept, together with those of its siblings that look like more of the same article.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +16,16 @@ from pyspark.sql import functions as F
 
 from reelbook.llm.arrays import each
 from reelbook.llm.documents import utf8
-from reelbook.llm.html_tree import BLOCKS, HEADINGS, PARAGRAPHS, Block, Element, read_page
+from reelbook.llm.html_tree import (
+    BLOCKS,
+    FURNITURE_TAGS,
+    FURNITURE_WORDS,
+    HEADINGS,
+    PARAGRAPHS,
+    Block,
+    Element,
+    read_page,
+)
 
 # What is left of a paragraph's points at its container, and at each of the containers above.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -32,9 +43,22 @@ SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.5
 # A name, a date or a reply link beside a reader's comment is shorter than this.
 BYLINE_CHARS = 60
+# A copyright or cookie notice is shorter than this.
+NOTICE_CHARS = 250
 
 # Containers that only lay out a part of an article, and never stand for it.
-_LAYOUT = frozenset("blockquote dl figure hgroup ol tbody tfoot thead tr ul".split())
+_ROWS = frozenset("tbody tfoot thead tr".split())
+_LAYOUT = _ROWS | frozenset("blockquote dl figure hgroup ol ul".split())
+# The words in the name of an element that arranges a whole page.
+_FRAME_WORDS = frozenset("columns container grid layout page site wrap wrapper".split())
+
+# What stands between the links of a menu, above an advert, and in a copyright or cookie notice.
+_SEPARATORS = re.compile(r"[|·•«»‹›<>/]+")
+_ADVERT_LABEL = re.compile(
+    r"\W{0,3}(advert|advertisement|sponsored( content| links)?|anzeige|werbung|publicité|publicidad)\W{0,3}",
+    re.IGNORECASE,
+)
+_NOTICE = re.compile(r"^(copyright )?©|^copyright (\(c\) )?\d{4}|all rights reserved|\buses? cookies\b", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -55,8 +79,9 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     elements, blocks = read_page(html)
-    page = _ScoredPage(elements, _without_threads(elements, _without_furniture(elements, blocks)))
-    return "\n\n".join(block.text for block in page.article())
+    for sift in (_without_furniture, _without_threads, _without_adverts):
+        blocks = sift(elements, blocks)
+    return "\n\n".join(block.text for block in _ScoredPage(elements, blocks).article() if not _is_row_of_links(block))
 
 
 def _totals(elements: list[Element], amounts: Iterator[tuple[int, int]]) -> list[int]:
@@ -82,7 +107,7 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
 
     Some sites wrap a whole page in a form, or in something named after its sidebar. So an element is no
     furniture if it holds most of the page's prose along with its `main` element, its top heading or,
-    where it has neither, its only article.
+    where it has neither, its only article. Nor are the page's `_frames`, if no paragraph is left otherwise.
     """
     prose = _totals(elements, ((block.element, len(block.text) - block.link_chars) for block in blocks))
     paragraphs = _totals(elements, ((block.element, elements[block.element].tag not in HEADINGS) for block in blocks))
@@ -96,6 +121,9 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
         headers.append(element.is_header and (element.is_content or in_content[at]))
         furniture.append(element.is_furniture and not is_wrapper and not headers[at])
     in_header, in_furniture = _within(elements, headers), _within(elements, furniture)
+    if all(in_furniture[block.element] for block in blocks if _is_prose(elements, block)):
+        frames = _frames(elements, blocks, furniture)
+        in_furniture = _within(elements, [marked and at not in frames for at, marked in enumerate(furniture)])
     return [
         block
         for block in blocks
@@ -103,24 +131,72 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     ]
 
 
+def _frames(elements: list[Element], blocks: list[Block], furniture: list[bool]) -> set[int]:
+    """The forms and layout boxes that hold other furniture and, beside it, most of the page's prose."""
+
+    def can_frame(element: Element) -> bool:
+        marks = element.names & FURNITURE_WORDS
+        if element.tag in FURNITURE_TAGS:
+            return element.tag == "form" and not marks
+        return marks == {"sidebar"} and not element.names.isdisjoint(_FRAME_WORDS)
+
+    nearest, own_prose = [0] * len(elements), [0] * len(elements)
+    for at, element in enumerate(elements):
+        nearest[at] = at if furniture[at] else nearest[element.parent]
+    for block in blocks:
+        own_prose[nearest[block.element]] += len(block.text) - block.link_chars
+    holder = own_prose.index(max(own_prose))
+    holds_furniture = any(furniture[at] and nearest[element.parent] == holder for at, element in enumerate(elements))
+    frames = set()
+    if holds_furniture and own_prose[holder] > sum(own_prose) / 2:
+        while holder and can_frame(elements[holder]):
+            frames.add(holder)
+            holder = nearest[elements[holder].parent]
+    return frames
+
+
+def _is_byline(elements: list[Element], block: Block) -> bool:
+    """Whether a block is short, and a link or no proper paragraph."""
+    is_loose = elements[block.element].tag not in PARAGRAPHS or elements[block.element].tag == "li"
+    return len(block.text) < BYLINE_CHARS and (is_loose or block.link_chars > 0)
+
+
+def _is_prose(elements: list[Element], block: Block) -> bool:
+    is_menu = block.link_chars > MAX_LINK_DENSITY * len(block.text)
+    return not (is_menu or _is_byline(elements, block) or elements[block.element].tag in HEADINGS)
+
+
+def _is_row_of_links(block: Block) -> bool:
+    """Whether a block is nothing but links with separators between them."""
+    is_separated = _SEPARATORS.fullmatch(block.outside_links) and _SEPARATORS.search(block.text[1:-1])
+    return bool(block.link_chars and is_separated)
+
+
+def _is_notice(block: Block) -> bool:
+    return len(block.text) < NOTICE_CHARS and bool(_NOTICE.search(block.text))
+
+
+def _without_adverts(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks other than the labels of adverts, and outside the boxes that hold such a label and no prose."""
+    is_label = [elements[block.element].tag in ("div", "p") and _ADVERT_LABEL.fullmatch(block.text) for block in blocks]
+    if not any(is_label):
+        return blocks
+    prose = _totals(elements, ((block.element, _is_prose(elements, block)) for block in blocks))
+    headings = _totals(elements, ((block.element, elements[block.element].tag in HEADINGS) for block in blocks))
+    boxes = {elements[block.element].parent for block in compress(blocks, is_label)} - {0}
+    in_advert = _within(elements, [at in boxes and not prose[at] + headings[at] for at in range(len(elements))])
+    return [block for block, label in zip(blocks, is_label) if not label and not in_advert[block.element]]
+
+
 def _without_threads(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks outside comment threads that no name gives away.
 
     A thread follows other prose and has nothing but headings and two or more entries of one make, each
-    with a text and a byline: a short block that is a link, or that is no proper paragraph. What holds
-    the headline or calls itself content is no thread, and within an `article` only nested ones are entries.
+    with a text and a byline. What holds the headline or calls itself content is no thread, and within
+    an `article` only nested ones are entries.
     """
-
-    def is_byline(block: Block) -> bool:
-        is_loose = elements[block.element].tag not in PARAGRAPHS or elements[block.element].tag == "li"
-        return len(block.text) < BYLINE_CHARS and (is_loose or block.link_chars > 0)
-
-    def is_prose(block: Block) -> bool:
-        is_menu = block.link_chars > MAX_LINK_DENSITY * len(block.text)
-        return not (is_menu or is_byline(block) or elements[block.element].tag in HEADINGS)
-
-    bylines = _totals(elements, ((block.element, is_byline(block)) for block in blocks))
-    prose = [block.element for block in blocks if is_prose(block)]
+    bylines = _totals(elements, ((block.element, _is_byline(elements, block)) for block in blocks))
+    prose = [block.element for block in blocks if _is_prose(elements, block)]
     texts, entries = _totals(elements, ((at, 1) for at in prose)), defaultdict(list)
     headlines = _totals(elements, ((at, element.tag == "h1") for at, element in enumerate(elements)))
     in_article = _within(elements, [element.tag == "article" for element in elements])
@@ -170,7 +246,10 @@ class _ScoredPage:
         chosen[self.headline] |= around < self.headline < best
         menus = [chosen[at] and at != best and self._is_menu(at) for at in range(len(self.elements))]
         in_menu = _within(self.elements, menus)
-        return [block for block in self.blocks if chosen[block.element] and not in_menu[block.element]]
+        kept = (block for block in self.blocks if chosen[block.element] and not in_menu[block.element])
+        # The article itself may well speak of cookies or copyright.
+        in_best = _within(self.elements, [at == best for at in range(len(self.elements))])
+        return [block for block in kept if in_best[block.element] or not _is_notice(block)]
 
     def _is_container(self, at: int) -> bool:
         """A `div` or a cell with a single block of text is only a paragraph by another name."""
@@ -189,9 +268,14 @@ class _ScoredPage:
         yield 0
 
     def _is_child(self, at: int, container: int) -> bool:
-        """Whether this is a block with text, and with no other block between it and the container."""
+        """Whether this is a block with text, and with no other block between it and the container.
+
+        A table's children are its cells, since a row of a page's layout holds a sidebar as well as the article.
+        """
         element = self.elements[at]
-        return bool(at and self.chars[at]) and element.block == at and self.elements[element.parent].block == container
+        if not (at and self.chars[at]) or element.block != at or element.tag in _ROWS:
+            return False
+        return container == (self._above(at) if element.tag in ("td", "th") else self.elements[element.parent].block)
 
     def _link_density(self, at: int) -> float:
         return self.link_chars[at] / max(self.chars[at], 1)
@@ -226,7 +310,11 @@ class _ScoredPage:
             return element.tag == chosen.tag and scores_well
         is_prose = element.tag in PARAGRAPHS or element.tag in _LAYOUT or element.tag == "table" or element.is_header
         is_like = element.tag == chosen.tag and element.names == chosen.names
-        return is_prose or scores_well or (is_like and (element.tag == "section" or bool(element.names)))
+        # A cell of one paragraph has no score. It counts by its length, unless it stands beside the article.
+        is_further_row = element.tag == "td" and element.parent != chosen.parent
+        is_sizeable = self.chars[sibling] >= SIBLING_SHARE * self.chars[best]
+        is_part = element.tag == "section" or (is_further_row and is_sizeable)
+        return is_prose or scores_well or (is_like and (is_part or bool(element.names)))
 
     def _is_menu(self, at: int) -> bool:
         element = self.elements[at]

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import chain
 
 # Kinds of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -18,23 +19,32 @@ BLOCKS = PARAGRAPHS | frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+    "audio button canvas datalist iframe label noscript object script select style svg template textarea title "
+    "video".split()
 )
 
 # The tags, ARIA roles and words in class names or ids that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+PROMOTION_WORDS = frozenset(
+    "ad ads adsense advert advertisement advertising adverts promo share sharing signup sponsor sponsored "
+    "subscribe".split()
 )
-# The words in class names or ids that mark an article, and first words that describe a state instead of a part.
+FURNITURE_WORDS = PROMOTION_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer gdpr header "
+    "masthead menu modal nav navigation newsletter notice pager pagination popup recommended related replies reply "
+    "sidebar social submenu subnav toolbar widget".split()
+)
+# The words that are run together with those, before and after them, as in "topnav" and "adslot".
+PLACE_WORDS = "bottom global left main page right side site top user".split()
+BOX_WORDS = "area bar block box container links list section slot unit wrap wrapper".split()
+# The words in class names or ids that mark an article.
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# The first and the last words of names that describe a state instead of a part.
 STATE_WORDS = frozenset("category has is no tag with without".split())
+STATE_ENDINGS = frozenset("closed disabled enabled free open".split())
 
 # Per start tag: the open elements that it ends by itself, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
@@ -48,6 +58,9 @@ _IMPLIED_ENDS = {
 }
 _PAGE_TAGS = frozenset(["body", "head", "html"])
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_RUN_TOGETHER = re.compile(
+    f"(?:{'|'.join(PLACE_WORDS)})?({'|'.join(sorted(FURNITURE_WORDS))})(?:{'|'.join(BOX_WORDS)})?"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Numeric character references far beyond Unicode, which Python's integers refuse to parse.
 _ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -64,6 +77,7 @@ class Element:
     is_content: bool = False
     is_hidden: bool = False
     in_link: bool = False
+    in_code: bool = False
     block: int = 0
 
     @property
@@ -78,6 +92,7 @@ class Block:
     text: str
     link_chars: int
     element: int
+    outside_links: str
 
 
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
@@ -91,7 +106,8 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
 def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
     split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return frozenset(word for words in split if words and words[0] not in STATE_WORDS for word in words)
+    parts = (words for words in split if words and words[0] not in STATE_WORDS and words[-1] not in STATE_ENDINGS)
+    return frozenset(found[1] if (found := _RUN_TOGETHER.fullmatch(word)) else word for word in chain(*parts))
 
 
 def _hides(attributes: dict[str, str | None]) -> bool:
@@ -107,6 +123,7 @@ class _PageReader(HTMLParser):
         self._open = [0]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
+        self._unlinked: list[str] = []
         self._link_chars = 0
         self._at_line_start = False
 
@@ -141,6 +158,8 @@ class _PageReader(HTMLParser):
             self._at_line_start &= data.isspace()
             if current.in_link:
                 self._link_chars += len(" ".join(data.split()))
+            elif words := data.strip():
+                self._unlinked.append(words)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read `<![…` as a comment, as browsers do. The standard library raises on unknown keywords."""
@@ -149,8 +168,9 @@ class _PageReader(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces and not self._current().is_hidden:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, min(self._link_chars, len(text)), self._current().block))
-            self._pieces, self._link_chars = [], 0
+                link_chars = min(self._link_chars, len(text))
+                self.blocks.append(Block(text, link_chars, self._current().block, "".join(self._unlinked)))
+            self._pieces, self._unlinked, self._link_chars = [], [], 0
 
     def close(self) -> None:
         super().close()
@@ -178,10 +198,22 @@ class _PageReader(HTMLParser):
             self._depths[self._current().tag].pop()
             self._open.pop()
 
+    def _telling_words(self, tag: str) -> frozenset[str]:
+        """The names that would mark an element opened here as furniture.
+
+        Headings are named after their text and highlighted code after its syntax. A link that follows
+        other words of a paragraph is part of their sentence, unless it promotes something.
+        """
+        parent = self._current()
+        if tag in HEADINGS or (parent.in_code and tag not in BLOCKS):
+            return frozenset()
+        in_sentence = tag == "a" and self._unlinked and self.elements[parent.block].tag in PARAGRAPHS
+        return PROMOTION_WORDS if in_sentence else FURNITURE_WORDS
+
     def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent, position = self._current(), len(self.elements)
         words, role = _name_words(attributes), (attributes.get("role") or "").lower()
-        is_named = tag not in HEADINGS and not words.isdisjoint(FURNITURE_WORDS)
+        is_named = not words.isdisjoint(self._telling_words(tag))
         is_furniture = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or is_named
         # Furniture within a line of text, such as a share link, cannot be left out later as a block.
         is_hidden = parent.is_hidden or tag in UNSHOWN or _hides(attributes) or (is_furniture and tag not in BLOCKS)
@@ -193,6 +225,7 @@ class _PageReader(HTMLParser):
             is_content=tag in ("article", "main") or role in ("article", "main") or not words.isdisjoint(CONTENT_WORDS),
             is_hidden=is_hidden,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
+            in_code=tag in ("code", "pre") or (parent.in_code and tag not in BLOCKS),
             block=position if tag in BLOCKS else parent.block,
         )
         self.elements.append(element)

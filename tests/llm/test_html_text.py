@@ -51,6 +51,78 @@ def test_the_article_is_found_among_furniture(page):
     ]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="layout-sidebar"><div>{BODY}</div><div class="sidebar"><p>About us, and more</p></div></div>',
+        f'<a href="#x">Skip</a><form><div id="menu"><a href="/">Home</a></div><div>{BODY}</div></form>',
+        f'<header><h1>Site</h1></header><div class="content-sidebar-wrap"><article>{BODY}</article><aside>Us</aside>',
+        f'<form><div class="page-sidebar-left"><nav>{MENU}</nav><div>{BODY}</div></div></form>',
+        f'<header><h1>Site</h1></header><article class="post comments-open">{BODY}</article>',
+    ],
+)
+def test_an_article_without_a_headline_is_found_inside_what_only_looks_like_furniture(page):
+    assert main_text(page).split("\n\n") == [ONE, TWO, THREE]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<nav>{MENU}</nav><form><p>{ONE}</p><input name="email"></form>',
+        f'<div class="sidebar"><nav>{MENU}</nav>{BODY}</div>',
+        f'<div class="sidebar-wrapper"><div class="widget">{BODY}</div><p>More</p></div>',
+        f'<div class="comments-wrapper">{REMARKS}<form>Reply</form></div>',
+        f'<footer class="site-footer"><nav>{MENU}</nav>{BODY}</footer>',
+        f'<div class="site-footer"><nav>{MENU}</nav>{BODY}</div>',
+    ],
+)
+def test_a_page_of_nothing_but_furniture_has_no_text(page):
+    assert main_text(page) == ""
+
+
+@pytest.mark.parametrize(
+    "intruder",
+    [
+        '<div class="x7"><span>Advertisement</span></div>',
+        '<div class="x7"><p>- Anzeige -</p><a href="/shoes">Buy now</a></div>',
+        '<div class="adslot">Buy our fine shoes</div>',
+        '<p><a href="/1">Previous</a> | <a href="/3">Next</a></p>',
+        "<div><label>Your email</label><input><button>Go</button></div>",
+    ],
+)
+def test_what_intrudes_between_paragraphs_is_left_out(intruder):
+    page = f"<article><p>{ONE}</p>{intruder}<p>{TWO}</p></article>"
+    assert main_text(page).split("\n\n") == [ONE, TWO]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<p>We use cookies to count our readers. <button>OK</button></p><div>{BODY}</div><p>© 2024 The Valley</p>",
+        f'<div class="topnav"><p>{THREE}</p></div><div>{BODY}</div><div id="sitefooter"><p>{ONE}</p></div>',
+        f"<table><tr><td>The Valley<tr><td>{MENU}<td>{BODY}<td>Sunny, mild<tr><td>Written in the valley</table>",
+        f"<table><tr><td><p>{ONE}</p><p>{TWO}</p></td></tr><tr><td><p>{THREE}</p></td></tr></table>",
+    ],
+)
+def test_siblings_are_kept_only_where_they_continue_the_article(page):
+    assert main_text(page).split("\n\n") == [ONE, TWO, THREE]
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<pre>depth = 1 <span class="code-comment"># metres</span></pre>', "depth = 1 # metres"),
+        ('<p>See <a class="related-link" href="/r">the report</a> for more.</p>', "See the report for more."),
+        ('<p>It rained. <a class="share" href="/s">Share this</a></p>', "It rained."),
+        ('<p>«<a href="/r">La crue</a>»</p>', "«La crue»"),
+        ("<p>The council's site uses cookies, it admits.</p>", "The council's site uses cookies, it admits."),
+        ("<h2>Advertisement</h2>", "Advertisement"),
+    ],
+)
+def test_the_articles_own_words_are_not_taken_for_furniture(markup, text):
+    assert main_text(f"<article>{BODY}{markup}</article>").split("\n\n") == [ONE, TWO, THREE, text]
+
+
 def test_text_is_decoded_and_nothing_short_or_linked_within_the_article_is_lost():
     page = "<article><p> a &amp;lt;\n b&#233;<i>c</i><br>d </p><p>No.</p><ul><li>x<li><a href=y>y</a> z z</ul><p>No."
     assert main_text(page) == "a &lt; béc d\n\nNo.\n\nx\n\ny z z\n\nNo."
