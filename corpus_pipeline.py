@@ -5,6 +5,7 @@ tables. All but the last return the columns that they were given. An empty input
 """
 
 from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from reelbook.llm.documents import settled, unwrapped, wrapped
 from reelbook.llm.language_id import identify_languages, train_language_model
 from reelbook.llm.line_dedup import drop_common_lines
 from reelbook.llm.mixing import mix_sources, repeat_copies
-from reelbook.llm.queries import MIX_MAX_COPIES, MIX_VOLUME, MIX_WEIGHTS, sequence_layout
+from reelbook.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
+from reelbook.llm.queries import MIX_MAX_COPIES, MIX_VOLUME, MIX_WEIGHTS, PACKED_END_ID, sequence_layout
 from reelbook.llm.simhash import drop_near_duplicates
 from reelbook.session import build_session
 from reelbook.sources.tables import open_tables
@@ -62,8 +64,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written as Parquet and read by the next stage."""
+    return _through(spark, STAGES, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like `run`, but with one row per sequence that holds its token ids, ready for a trainer to read."""
+    mix = _through(spark, STAGES[:-1], sf_dir)
+    return assemble_sequences(place_pieces(cut_into_pieces(mix, PACKED_END_ID)))
+
+
+def _through(spark: SparkSession, stages: Sequence[tuple[str, Callable]], sf_dir: str) -> DataFrame:
     docs = open_tables(spark, sf_dir).read("documents")
-    for _, apply in STAGES:
+    for _, apply in stages:
         docs = settled(apply(spark, docs, sf_dir))
     return docs
 
@@ -71,9 +83,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the placed pieces")
+    parser.add_argument("output", help="new folder for the result")
+    parser.add_argument("--sequences", action="store_true", help="write the sequences' token ids, not their layout")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.source).write.parquet(arguments.output)
+    job = training_sequences if arguments.sequences else run
+    job(build_session("corpus-pipeline"), arguments.source).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

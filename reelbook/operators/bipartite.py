@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelbook.operators.sizing import is_small, shuffle_partitions
 from reelbook.operators.skew import SALT, hot_keys, key_sample, replicated, salted
-from reelbook.scratch import cached, stage
+from reelbook.scratch import cached, scratch_folder, stage
 
 # How much work the loss of an executor can undo, and how deep a plan can get.
 _ITERATIONS_PER_STAGE = 5
@@ -26,13 +26,21 @@ def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """
     (side,) = origins.columns
     (other,) = set(edges.columns) - {side}
-    levels = [stage(origins)]
+    spark = edges.sparkSession
+    # The levels are partitions of one table, so the result is a single scan however deep the search went.
+    folder = f"{scratch_folder(spark, 'distances')}/levels"
+
+    def stored(nodes: DataFrame, depth: int) -> DataFrame:
+        nodes.write.parquet(f"{folder}/distance={depth}")
+        return spark.read.schema(nodes.schema).parquet(f"{folder}/distance={depth}")
+
+    levels = [stored(origins.select(F.col(side).cast(edges.schema[side].dataType)), 0)]
     with _edges_from(edges, side) as outward, _edges_from(edges, other) as back:
         while not levels[-1].isEmpty():
             reached = back(outward(levels[-1]).select(other).distinct()).select(side).distinct()
             # Neighbours are at most one level apart, so only the last two levels can hold them already.
-            levels.append(stage(reached.join(reduce(DataFrame.union, levels[-2:]), side, "left_anti")))
-    return reduce(DataFrame.union, (level.withColumn("distance", F.lit(depth)) for depth, level in enumerate(levels)))
+            levels.append(stored(reached.join(reduce(DataFrame.union, levels[-2:]), side, "left_anti"), len(levels)))
+    return spark.read.schema(levels[0].withColumn("distance", F.lit(0)).schema).parquet(folder)
 
 
 def page_rank(edges: DataFrame, side: str, iterations: int, damping: float) -> DataFrame:

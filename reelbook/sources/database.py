@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from decimal import Decimal
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,10 @@ from reelbook.sources.tables import SourceError, Tables
 
 SETTINGS_PREFIX = "spark.reelbook.database."
 
-_SLICEABLE_TYPES = ("smallint", "int", "bigint")
+Cut = int | Decimal | date
+
+_INTEGER_TYPES = ("smallint", "int", "bigint")
+_OTHER_SLICEABLE_TYPES = ("decimal", "date", "timestamp")
 
 
 @dataclass(frozen=True)
@@ -43,22 +48,25 @@ class Database:
         spark: SparkSession,
         table: str,
         slice_on: str | None = None,
-        bounds: tuple[int, int] | None = None,
+        bounds: tuple[Cut, Cut] | None = None,
         split_on: str | None = None,
     ) -> DataFrame:
         """Every row of the table once, with filters and column choices pushed to the database.
 
-        Slices divide the range of the integer column `slice_on`, by default the table's first.
+        Slices divide the range of `slice_on`, an integer, decimal, date or timestamp column. It defaults
+        to the table's first such column, with integers preferred; a table without any is one slice.
         `bounds` only place the cuts and default to the column's extremes: the outer slices are open
-        ended, and the first also takes nulls. Overfull slices are divided again by the integer column
-        `split_on`; where neither column is named, that is the table's second.
+        ended, and the first also takes nulls. Overfull slices are divided again by `split_on`; where
+        neither column is named, that is the next such column.
 
         The slices are separate statements, so read from a replica or snapshot if the table changes.
         """
         if slice_on is None:
             whole = self._load(spark, table, table)
-            integers = (name for name, kind in whole.dtypes if kind in _SLICEABLE_TYPES)
-            slice_on, split_on = next(integers, None), split_on or next(integers, None)
+            integers = [name for name, kind in whole.dtypes if kind in _INTEGER_TYPES]
+            others = [name for name, kind in whole.dtypes if kind.startswith(_OTHER_SLICEABLE_TYPES)]
+            sliceable = iter(integers + others)
+            slice_on, split_on = next(sliceable, None), split_on or next(sliceable, None)
             if slice_on is None:
                 return whole
         conditions = self._ranges(spark, table, slice_on, bounds)
@@ -70,13 +78,14 @@ class Database:
         """The database as a source for any job."""
         return Tables(spark, lambda table: self.read(spark, table))
 
-    def _ranges(self, spark: SparkSession, table: str, column: str, bounds: tuple[int, int] | None = None) -> list[str]:
+    def _ranges(self, spark: SparkSession, table: str, column: str, bounds: tuple[Cut, Cut] | None = None) -> list[str]:
         """One condition per slice. Every row meets exactly one of them."""
         if self.slices == 1:
             return ["1 = 1"]
         low, high = bounds or self._ask(spark, table, [f"MIN({column})", f"MAX({column})"])
-        step = max(1, (high - low) // self.slices)
-        cuts = [low + step * index for index in range(1, self.slices)]
+        if low is None:
+            return ["1 = 1"]
+        cuts = [_literal(_between(low, high, index, self.slices)) for index in range(1, self.slices)]
         inner = (f"{column} >= {start} AND {column} < {stop}" for start, stop in pairwise(cuts))
         return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
 
@@ -84,16 +93,16 @@ class Database:
         """The slices, with those that hold over twice their share divided by ranges of another column."""
         sizes = self._ask(spark, table, [f"COUNT(CASE WHEN {condition} THEN 1 END)" for condition in conditions])
         # A slice with fewer rows than it would get parts is not worth dividing.
-        most = max(2 * sum(sizes) / len(sizes), self.slices)
+        most = max(2 * sum(sizes) / self.slices, self.slices)
         overfull = [condition for condition, size in zip(conditions, sizes) if size > most]
         parts = self._ranges(spark, table, column) if overfull else []
         divided = [f"{condition} AND {part}" for condition in overfull for part in parts]
         return [condition for condition in conditions if condition not in overfull] + divided
 
-    def _ask(self, spark: SparkSession, table: str, aggregates: Sequence[str]) -> list[int]:
-        """Let the database compute integer aggregates over a table, with null as 0."""
+    def _ask(self, spark: SparkSession, table: str, aggregates: Sequence[str]) -> list[Cut | None]:
+        """Let the database compute aggregates over a table."""
         columns = ", ".join(f"{aggregate} AS figure_{index}" for index, aggregate in enumerate(aggregates))
-        return [figure or 0 for figure in self._load(spark, table, f"(SELECT {columns} FROM {table}) figures").first()]
+        return list(self._load(spark, table, f"(SELECT {columns} FROM {table}) figures").first())
 
     def _load(self, spark: SparkSession, table: str, relation: str, conditions: list[str] | None = None) -> DataFrame:
         # Without a fetch size, some connectors hold a slice's whole result in memory.
@@ -105,3 +114,18 @@ class Database:
                 f"Cannot read table {table}: the database is unreachable, refused the login or lacks the table"
             ) from error
         return rows.toDF(*(name.lower() for name in rows.columns))
+
+
+def _between(low: Cut, high: Cut, part: int, parts: int) -> Cut:
+    """The value that lies so many equal parts of the way from `low` to `high`, rounded up to its type's unit."""
+    rest = (high - low) * (parts - part)
+    return high - (rest / parts if isinstance(rest, Decimal) else rest // parts)
+
+
+def _literal(value: Cut) -> str:
+    """A value as SQL. Times use the JDBC escapes, which every connector turns into its own dialect."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value.isoformat(' ', 'seconds')}'}}"
+    if isinstance(value, date):
+        return f"{{d '{value.isoformat()}'}}"
+    return f"{value:f}" if isinstance(value, Decimal) else str(value)

@@ -1,4 +1,6 @@
+import zlib
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,16 @@ def test_every_stage_takes_effect_and_leaves_other_columns_alone(spark, docs, co
     assert ids(row for row in pieces if row.piece == 0) == ids(mixed)
 
 
+def test_the_training_sequences_hold_exactly_the_pieces_of_the_layout(spark, corpus):
+    held = []
+    for sequence in corpus_pipeline.training_sequences(spark, corpus).collect():
+        tokens = len(sequence.ids) // 4
+        assert tokens <= 2048
+        for doc_id, (start, stop) in zip(sequence.doc_ids, pairwise([*sequence.offsets, tokens])):
+            held.append((doc_id, stop - start, zlib.crc32(sequence.ids[4 * start : 4 * stop])))
+    assert held and bag(held) == bag(corpus_pipeline.run(spark, corpus).select("doc_id", "length", "ids_crc32"))
+
+
 @pytest.mark.parametrize("job", [queries.source_mix, queries.stored_token_ids, queries.packed_sequences])
 def test_a_rerun_that_loses_its_shuffle_files_agrees(spark, corpus, request, job):
     undisturbed = bag(job(spark, corpus))

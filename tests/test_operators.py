@@ -198,6 +198,7 @@ class TestGraphs:
         edges = stage(spark.createDataFrame([*chain, *hub, (90, 200), (91, 200)], "actor bigint, film bigint"))
         found = distances(edges, spark.range(1).toDF("actor"))
         assert bag(found) == bag([(0, 0), (1, 1), (2, 2), (3, 2), (4, 3), *((actor, 2) for actor in range(20, 40))])
+        assert "Union" not in physical_plan(found)
 
     @pytest.mark.parametrize("iterations", [0, 3])
     def test_page_rank_equals_updating_all_nodes_at_once(self, spark, iterations):

@@ -96,6 +96,28 @@ class TestDatabase:
         rows.toDF("FILM", "CATEGORY").write.jdbc(url, "links")
         assert largest_share(Database(url).tables(spark).read("links")) < 0.15
 
+    @pytest.mark.parametrize(
+        ("table", "value"),
+        [
+            ("by_amount", "cast(id / 100 - 2 AS decimal(12, 2))"),
+            ("by_day", "date'2023-01-01' + cast(id AS int)"),
+            ("by_time", "timestamp'2024-05-01 00:00:00.25' + make_dt_interval(0, 0, cast(id AS int))"),
+        ],
+    )
+    def test_a_table_without_integers_is_sliced_by_amounts_or_times(self, spark, url, table, value):
+        rows = spark.range(800, numPartitions=1).selectExpr(f"CASE WHEN id % 100 > 0 THEN {value} END AS NOTED")
+        rows.write.jdbc(url, table)
+        read = Database(url).read(spark, table)
+        assert read.count() == 800 and bag(read) == bag(Database(url, slices=1).read(spark, table))
+        assert largest_share(read) < 0.15
+
+    def test_a_first_column_of_nulls_leaves_the_slicing_to_the_second(self, spark, url):
+        rows = spark.range(800, numPartitions=1).selectExpr("cast(NULL AS int) AS STAFF", "id AS PAYMENT")
+        rows.write.jdbc(url, "unstaffed")
+        read = Database(url).read(spark, "unstaffed")
+        assert bag(read) == bag(rows)
+        assert largest_share(read) < 0.15
+
     def test_as_a_source_it_slices_by_itself_and_pushes_filters_down(self, spark, url):
         refunds = Database(url).tables(spark).read("payment", "payment_id", "amount").where("amount < 0")
         assert "numPartitions=8" in physical_plan(refunds) and "LessThan(AMOUNT" in physical_plan(refunds)
