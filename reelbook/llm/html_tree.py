@@ -62,6 +62,7 @@ _RUN_TOGETHER = re.compile(
     f"(?:{'|'.join(PLACE_WORDS)})?({'|'.join(sorted(FURNITURE_WORDS))})(?:{'|'.join(BOX_WORDS)})?"
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # Numeric character references far beyond Unicode, which Python's integers refuse to parse.
 _ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -173,6 +174,12 @@ class _PageReader(HTMLParser):
             self._pieces, self._unlinked, self._link_chars = [], [], 0
 
     def close(self) -> None:
+        """Markup that never ends takes the rest of the page, as in browsers.
+
+        Older standard libraries would give it as text, and search for its end anew from every `<` in it.
+        """
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._close_from(1)
         self._end_block()

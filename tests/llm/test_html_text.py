@@ -1,6 +1,7 @@
 """The pages, their articles and their readers' comments are made up for these tests."""
 
 import re
+import time
 from html import unescape
 
 import pytest
@@ -139,6 +140,19 @@ def test_deep_and_long_pages_are_read_whole():
     assert main_text(f"<article>{BODY * 5_000}").count(THREE) == 5_000
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<!-- a > b", "</p ", "<?x ", "<![x "])
+def test_markup_that_never_ends_is_no_text_and_is_skipped_at_once(unfinished):
+    started = time.process_time()
+    assert main_text(f"<p>{ONE} {unfinished}") == ONE
+    assert main_text(f"<p>{ONE} {unfinished * 50_000}") == ONE
+    assert time.process_time() - started < 5
+
+
+@pytest.mark.parametrize("ending", ["1 <", "1 < 2", "Q&A", "R&"])
+def test_a_last_word_is_not_taken_for_unfinished_markup(ending):
+    assert main_text(f"<p>{ONE} {ending}") == f"{ONE} {ending}"
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
