@@ -8,7 +8,7 @@ container is kept, together with those of its siblings that look like more of th
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import compress
+from itertools import compress, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,6 +60,16 @@ _ADVERT_LABEL = re.compile(
 )
 _NOTICE = re.compile(r"^(copyright )?©|^copyright (\(c\) )?\d{4}|all rights reserved|\buses? cookies\b", re.IGNORECASE)
 
+# The headings that surely stand over readers' comments, those that may, and those that may stand over links.
+_COMMENTS = "(?:comments?|reply|replies|responses?|kommentare?|commentaires?|comentarios?)"
+_FURNITURE_TITLE = re.compile(
+    rf"(?P<thread>(?:\d+|readers?['’]?|user|(?:add|leave|post) a) {_COMMENTS}|(?:{_COMMENTS}|discussion) ?\(\d+\))"
+    rf"|(?P<maybe_thread>{_COMMENTS})"
+    r"|(?P<links>(?:more|popular|related)(?: articles| links| posts| stories)?|read (?:more|next)|see also"
+    r"|you (?:may|might) also like)",
+    re.IGNORECASE,
+)
+
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add each page's article as `text`: its blocks in page order, separated by an empty line.
@@ -79,7 +89,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     elements, blocks = read_page(html)
-    for sift in (_without_furniture, _without_threads, _without_adverts):
+    for sift in (_without_furniture, _without_titled_furniture, _without_threads, _without_adverts):
         blocks = sift(elements, blocks)
     return "\n\n".join(block.text for block in _ScoredPage(elements, blocks).article() if not _is_row_of_links(block))
 
@@ -161,9 +171,12 @@ def _is_byline(elements: list[Element], block: Block) -> bool:
     return len(block.text) < BYLINE_CHARS and (is_loose or block.link_chars > 0)
 
 
+def _is_link(block: Block) -> bool:
+    return block.link_chars > MAX_LINK_DENSITY * len(block.text)
+
+
 def _is_prose(elements: list[Element], block: Block) -> bool:
-    is_menu = block.link_chars > MAX_LINK_DENSITY * len(block.text)
-    return not (is_menu or _is_byline(elements, block) or elements[block.element].tag in HEADINGS)
+    return not (_is_link(block) or _is_byline(elements, block) or elements[block.element].tag in HEADINGS)
 
 
 def _is_row_of_links(block: Block) -> bool:
@@ -188,6 +201,55 @@ def _without_adverts(elements: list[Element], blocks: list[Block]) -> list[Block
     return [block for block, label in zip(blocks, is_label) if not label and not in_advert[block.element]]
 
 
+def _without_titled_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks outside comments and lists of links that follow some prose, and that their heading gives away.
+
+    An article may have its own section on comments, so that bare word counts only over a byline or over nothing.
+    """
+    first_prose = next((at for at, block in enumerate(blocks) if _is_prose(elements, block)), len(blocks))
+    headings = (at for at in range(first_prose, len(blocks)) if elements[blocks[at].element].tag in HEADINGS)
+    titles = ((at, _FURNITURE_TITLE.fullmatch(blocks[at].text.rstrip(":"))) for at in headings)
+    kinds = {at: title.lastgroup for at, title in titles if title}
+    if not kinds:
+        return blocks
+    sections, dropped = _Sections(elements, blocks), set()
+    for heading, kind in kinds.items():
+        if heading in dropped:
+            continue
+        section = sections.under(heading)
+        if kind == "links":
+            furniture = list(takewhile(lambda at: _is_link(blocks[at]), section))
+        else:
+            is_signed = bool(section) and _is_byline(elements, blocks[section[0]])
+            furniture = section if kind == "thread" or is_signed else []
+        if furniture or not section:
+            dropped.update([heading, *furniture])
+    return [block for at, block in enumerate(blocks) if at not in dropped]
+
+
+class _Sections:
+    """A heading's section ends with the box that it shares with other text, or at a heading of its rank or above."""
+
+    def __init__(self, elements: list[Element], blocks: list[Block]):
+        self.elements = elements
+        self.blocks = blocks
+        self.sizes = _totals(elements, ((at, 1) for at in range(len(elements))))
+        self.block_counts = _totals(elements, ((block.element, 1) for block in blocks))
+
+    def under(self, heading: int) -> list[int]:
+        """The positions of the blocks under the heading at this position."""
+        box = self.blocks[heading].element
+        endings = {tag for tag in HEADINGS if tag <= self.elements[box].tag}
+        while box and self.block_counts[box] == 1:
+            box = self.elements[box].parent
+
+        def continues(at: int) -> bool:
+            element = self.blocks[at].element
+            return box <= element < box + self.sizes[box] and self.elements[element].tag not in endings
+
+        return list(takewhile(continues, range(heading + 1, len(self.blocks))))
+
+
 def _without_threads(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks outside comment threads that no name gives away.
 

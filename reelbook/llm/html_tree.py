@@ -19,8 +19,8 @@ BLOCKS = PARAGRAPHS | frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN = frozenset(
-    "audio button canvas datalist iframe label noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas datalist iframe label noembed noframes noscript object script select style svg template "
+    "textarea title video".split()
 )
 
 # The tags, ARIA roles and words in class names or ids that mark what surrounds an article.
@@ -37,6 +37,8 @@ FURNITURE_WORDS = PROMOTION_WORDS | frozenset(
     "masthead menu modal nav navigation newsletter notice pager pagination popup recommended related replies reply "
     "sidebar social submenu subnav toolbar widget".split()
 )
+# Short forms of those, which count only as a whole name: "side" does, and "side-by-side" does not.
+SHORT_NAMES = {"aside": "sidebar", "foot": "footer", "rail": "sidebar", "side": "sidebar"}
 # The words that are run together with those, before and after them, as in "topnav" and "adslot".
 PLACE_WORDS = "bottom global left main page right side site top user".split()
 BOX_WORDS = "area bar block box container links list section slot unit wrap wrapper".split()
@@ -44,7 +46,7 @@ BOX_WORDS = "area bar block box container links list section slot unit wrap wrap
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # The first and the last words of names that describe a state instead of a part.
 STATE_WORDS = frozenset("category has is no tag with without".split())
-STATE_ENDINGS = frozenset("closed disabled enabled free open".split())
+STATE_ENDINGS = frozenset("closed disabled enabled free off on open".split())
 
 # Per start tag: the open elements that it ends by itself, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
@@ -99,14 +101,14 @@ class Block:
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements and the non-empty blocks of a page, both in page order."""
     reader = _PageReader()
-    reader.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    reader.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
     reader.close()
     return reader.elements, reader.blocks
 
 
 def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    names = " ".join(attributes.get(naming) or "" for naming in ("class", "id", "itemprop")).split()
+    split = ([word.lower() for word in _NAME_WORD.findall(SHORT_NAMES.get(name, name))] for name in names)
     parts = (words for words in split if words and words[0] not in STATE_WORDS and words[-1] not in STATE_ENDINGS)
     return frozenset(found[1] if (found := _RUN_TOGETHER.fullmatch(word)) else word for word in chain(*parts))
 

@@ -124,6 +124,49 @@ def test_the_articles_own_words_are_not_taken_for_furniture(markup, text):
     assert main_text(f"<article>{BODY}{markup}</article>").split("\n\n") == [ONE, TWO, THREE, text]
 
 
+@pytest.mark.parametrize("frame", ["<article>{}{}</article>", "<div><div>{}</div><div>{}</div></div>"])
+@pytest.mark.parametrize(
+    "appendage",
+    [
+        f"<h3>1 comment</h3><div><b>A reader</b><p>{ONE}</p></div>",
+        f"<h3>Reader comments</h3>{REMARKS}",
+        f"<section><div><h2>Comments (9)</h2></div>{THREAD}<h3>Older ones</h3>{REMARKS}</section>",
+        f"<h2>Comments</h2>{THREAD}",
+        f'<h2>Kommentare</h2><div class="comment">{REMARKS}</div>',
+        f"<h3>Leave a reply</h3><p>{TWO}</p>",
+        f"<h3>Related articles</h3>{MENU}",
+        f'<div itemprop="comment">{REMARKS}</div>',
+        f'<div class="side">{REMARKS}</div><div id="foot">{REMARKS}</div>',
+        f"<noframes>{ONE}</noframes>",
+    ],
+)
+def test_what_is_appended_to_an_article_is_left_out(frame, appendage):
+    page = "\N{BYTE ORDER MARK}" + frame.format(f"<h1>Flood</h1>{BODY}", appendage)
+    assert main_text(page).split("\n\n") == ["Flood", ONE, TWO, THREE]
+
+
+@pytest.mark.parametrize(
+    ("markup", "kept"),
+    [
+        ("<h2>Comments</h2>", ["Comments"]),
+        ("<h2>Comments</h2><h3>By the mayor</h3>", ["Comments", "By the mayor"]),
+        ("<h2>3 responses to the flood</h2>", ["3 responses to the flood"]),
+        ("<h2>See also</h2>", ["See also"]),
+        (f"<h2>Read more</h2>{MENU}", []),
+        (f"<div><h2>2 comments</h2>{REMARKS}</div>", []),
+        (f"<h2>2 comments</h2>{REMARKS}<h2>Later</h2>", ["Later"]),
+        ('<div class="side-by-side"><p>Before</p><p>After</p></div>', ["Before", "After"]),
+    ],
+)
+def test_the_article_goes_on_under_and_after_a_suspect_heading(markup, kept):
+    page = f'<div class="post comments-on"><p>{ONE}</p>{markup}<p>{TWO}</p></div>'
+    assert main_text(page).split("\n\n") == [ONE, *kept, TWO]
+
+
+def test_a_byte_order_mark_is_no_text():
+    assert main_text(f"\N{BYTE ORDER MARK}<p>{ONE}</p>") == ONE
+
+
 def test_text_is_decoded_and_nothing_short_or_linked_within_the_article_is_lost():
     page = "<article><p> a &amp;lt;\n b&#233;<i>c</i><br>d </p><p>No.</p><ul><li>x<li><a href=y>y</a> z z</ul><p>No."
     assert main_text(page) == "a &lt; béc d\n\nNo.\n\nx\n\ny z z\n\nNo."
