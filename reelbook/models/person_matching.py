@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelbook.functions.columns import computed_once
 from reelbook.functions.text import email_key, full_name, phone_key
 from reelbook.operators.joins import lookup
+from reelbook.operators.sizing import partitions_for
 from reelbook.scratch import stage
 from reelbook.sources.tables import Source, Tables, open_tables
 
@@ -29,6 +30,7 @@ MAX_EDITS = 2
 HOUSEHOLD_RECORDS = 16
 # Names within two edits also begin within two edits, so keys made of so many letters lose no match.
 _KEY_LETTERS = 24
+_VARIANTS_PER_TASK = 2_000_000
 
 
 class Relation(NamedTuple):
@@ -132,7 +134,7 @@ def _candidates(people: DataFrame) -> DataFrame:
 def _within_households(people: DataFrame) -> DataFrame:
     contacts = (F.when(F.col(f"{field}_count").between(2, HOUSEHOLD_RECORDS), F.col(field)) for field in _CONTACTS)
     members = people.select("person", F.explode(F.array(*contacts)).alias("contact")).dropna()
-    return members.join(members.toDF("match", "contact"), "contact").drop("contact")
+    return members.hint("merge").join(members.toDF("match", "contact"), "contact").drop("contact")
 
 
 def _with_near_names(people: DataFrame) -> DataFrame:
@@ -166,21 +168,27 @@ def _sharing_a_variant(names: DataFrame) -> DataFrame:
     alphabet and not by the number of records.
     """
     start = F.substring("name.spelling", 1, _KEY_LETTERS)
+    starts = names.select(F.xxhash64("name").alias("one"), "name.scope", start.alias("start"))
     # A place beyond the end omits nothing.
     beyond = F.length("start") + 1
-    variant = F.overlay(F.overlay("start", F.lit(""), "first", F.lit(1)), F.lit(""), "second", F.lit(1))
+    tasks = partitions_for(starts, beyond * (beyond + 1) / 2, _VARIANTS_PER_TASK)
     keys = (
-        names.select(F.xxhash64("name").alias("one"), "name.scope", start.alias("start"))
+        starts.repartition(tasks, "one")
         .withColumn("first", F.explode(F.sequence(F.lit(1), beyond)))
-        .withColumn("second", F.explode(F.sequence("first", beyond)))
-        .select("one", F.xxhash64("scope", variant).alias("key"))
+        .withColumn("shorter", _without_letter("start", "first"))
+        .withColumn("second", F.explode(F.sequence("first", F.length("shorter") + 1)))
+        .select("one", F.xxhash64("scope", _without_letter("shorter", "second")).alias("key"))
+        .repartition(tasks, "key")
     )
-    extremes = keys.groupBy("key").agg(F.min("one").alias("low"), F.max("one").alias("high"))
-    shared = stage(keys.join(stage(extremes.where(F.col("low") < F.col("high")).select("key")), "key").distinct())
-    pairs = shared.join(shared.withColumnRenamed("one", "other"), "key")
+    # Spark takes the variants, over a hundred per name, to be no larger than the names and would broadcast them.
+    pairs = keys.hint("merge").join(keys.withColumnRenamed("one", "other"), "key")
     return pairs.where(F.col("one") < F.col("other")).select("one", "other").distinct()
 
 
+def _without_letter(text: str, place: str) -> Column:
+    return F.overlay(text, F.lit(""), place, F.lit(1))
+
+
 def _probability(population: int) -> Column:
     """The chance that the records `a` and `b` are one person."""
     one_person, one_household = (

@@ -104,6 +104,20 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_plans(result: DataFrame) -> list[str]:
+    """The parts of the plan whose rows Spark means to gather in one process and broadcast."""
+
+    def below(plan) -> list[str]:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if plan.nodeName() == "BroadcastExchange":
+            return [plan.toString()]
+        children = plan.children()
+        return [part for index in range(children.size()) for part in below(children.apply(index))]
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 

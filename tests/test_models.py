@@ -4,12 +4,14 @@ import random
 import string
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reelbook.models import person_matching
 from reelbook.models.categories import film_category_prediction
 from reelbook.models.churn import customer_churn_prediction
 from reelbook.models.demand import category_demand_forecast
@@ -18,8 +20,9 @@ from reelbook.models.logistic import LogisticModel
 from reelbook.models.person_matching import fuzzy_person_matching
 from reelbook.models.recommendations import film_recommendations, recommend
 from reelbook.models.segments import customer_segments
+from reelbook.scratch import stage
 from reelbook.sources.tables import open_tables
-from tests.support import SHAPES, assert_has_shape, bag, duck, records, rows_of, write_tables
+from tests.support import SHAPES, assert_has_shape, bag, broadcast_plans, duck, records, rows_of, write_tables
 
 JOBS = [
     film_category_prediction,
@@ -296,3 +299,21 @@ def test_person_matching_finds_two_typos_among_others_on_the_same_phone(spark, t
     assert len(scored) < len(accounts)
     if phones == 50:
         assert {pair for pair, row in scored.items() if row.probability >= 0.5} == planted
+
+
+def test_person_matching_never_broadcasts_the_variants_of_names(spark, tmp_path, monkeypatch):
+    # The names are made up for the test. Any two are within two edits, so they share many variants.
+    accounts = [
+        {"customer_id": number, "first_name": f"{one}ristobel", "last_name": f"{other}uckleworth"}
+        for number, (one, other) in enumerate(product("bcdfghjk", repeat=2))
+    ]
+    broadcasts = []
+
+    def watched_stage(rows):
+        broadcasts.extend(broadcast_plans(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(person_matching, "stage", watched_stage)
+    found = fuzzy_person_matching(spark, write_tables(tmp_path, rental_customer=accounts), min_probability=0)
+    assert bag(found.select("match_id", "person_id")) == bag(combinations(range(len(accounts)), 2))
+    assert broadcasts and not [plan for plan in broadcasts if "explode(sequence" in plan]
