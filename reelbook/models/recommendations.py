@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.times import Moment, is_before
+from reelbook.models.tastes import BLOCK_SIZE, baskets_in_blocks, group_evidence
 from reelbook.operators.joins import lookup
 from reelbook.operators.ranking import top_rows
 from reelbook.operators.running import running, sum_before
-from reelbook.operators.sizing import shuffle_partitions
+from reelbook.operators.sizing import partitions_for
 from reelbook.plans import chains
 from reelbook.scratch import output_folder, stage
 from reelbook.sources.tables import Source, open_tables
@@ -30,6 +31,9 @@ LIKED_GROUPS = 3
 _STAYS_ONE_IN = 5
 _EVERYBODY = -1
 _PLACES_PER_TASK = 10_000
+_OFFERS_PER_TASK = 1_000_000
+# So many places of each list are broadcast, whatever the size of the catalogue. Deeper ones are shuffled.
+_BROADCAST_PLACES = 256
 
 
 def film_recommendations(
@@ -52,25 +56,35 @@ def recommend(history: DataFrame, limit: int = 10, groups: int = 64, passes: int
     members = history.groupBy("customer_id").agg(F.count("*").alias("films"))
     first_group = F.pmod(F.hash("customer_id"), F.lit(groups))
     members = stage(members.withColumns({"group": first_group, "liked": F.array(first_group)}))
+    blocks = partitions_for(members, F.col("films") + groups, BLOCK_SIZE)
+    baskets = stage(baskets_in_blocks(history, members, blocks))
     for number in range(passes):
-        members = stage(_reassigned(history, members, groups, number))
+        members = stage(_reassigned(baskets, blocks, members, groups, number))
 
-    audiences, sizes = _audiences(history, members), _group_sizes(members, groups)
+    audiences, sizes = _audiences(baskets, members), _group_sizes(members, groups)
     audiences = audiences.withColumn("prior", F.col("everybody") * PRIOR_RENTALS / max(sum(sizes), 1))
-    unseen = _offers(members, _ranked_lists(audiences), limit).join(history, ["customer_id", "film_id"], "left_anti")
+    # As many places as a customer has rented, plus `limit`, must hold a list's best new films. So the work
+    # follows the size of their own history, and nobody is paired with the whole catalogue.
+    members = members.withColumn("places", F.col("films") + limit)
+    lists = _ranked_lists(audiences, members.agg(F.max("places")).first()[0] or 0)
 
-    def add_share(score: Column, group: Column) -> Column:
+    def share(group: Column) -> Column:
         rentals = F.zeroifnull(F.try_element_at("audience", group)) + F.col("prior")
-        return score + rentals / (F.get(_numbers(sizes), group) + PRIOR_RENTALS)
+        return F.zeroifnull(rentals / (F.get(_numbers(sizes), group) + PRIOR_RENTALS))
 
-    scored = lookup(stage(unseen), members, audiences).withColumn("score", F.aggregate("liked", F.lit(0.0), add_share))
-    best = top_rows(scored, ["customer_id"], [F.desc("score"), "film_id"], limit)
-    return best.select("customer_id", "position", "film_id", "score")
+    def best(offers: DataFrame) -> DataFrame:
+        return top_rows(offers.distinct(), ["customer_id"], [F.desc("score"), "film_id"], limit)
 
+    score = sum(share(F.get("liked", rank)) for rank in range(LIKED_GROUPS)).alias("score")
+    is_avid = F.col("places") > _BROADCAST_PLACES
+    ordinary = _offers_in_place(members.where(~is_avid), baskets, lists, score)
+    avid = _shuffled_offers(members.where(is_avid), history, lists, score)
+    return best(ordinary).union(best(avid)).select("customer_id", "position", "film_id", "score")
 
-def _audiences(history: DataFrame, members: DataFrame) -> DataFrame:
+
+def _audiences(baskets: DataFrame, members: DataFrame) -> DataFrame:
     """Per film, its customers by group in the map `audience`, and all of them as `everybody`."""
-    counts = lookup(history, members).groupBy("film_id", "group").count()
+    counts = lookup(baskets, members).withColumn("film_id", F.explode("rented")).groupBy("film_id", "group").count()
     audience = F.map_from_entries(F.collect_list(F.struct("group", "count")))
     return stage(counts.groupBy("film_id").agg(audience.alias("audience"), F.sum("count").alias("everybody")))
 
@@ -85,47 +99,68 @@ def _numbers(values: list[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
 
-def _reassigned(history: DataFrame, members: DataFrame, groups: int, number: int) -> DataFrame:
+def _reassigned(baskets: DataFrame, blocks: int, members: DataFrame, groups: int, number: int) -> DataFrame:
     """The members after one pass. A customer's own rentals are left out of their present group's counts."""
     sizes, member = _group_sizes(members, groups), ["customer_id", "films", "group"]
-    others = F.col("customers") - (F.col("option") == F.col("group")).cast("int")
-    lift = others / F.col("everybody") * sum(sizes) / F.get(_numbers(sizes), "option")
-    # Whole numbers add up alike in any order, so that reruns agree.
-    evidence = F.floor(F.log1p(TASTE_SHARE / (1 - TASTE_SHARE) * lift) * 1e6)
+    baskets = lookup(baskets, members.select(*member))
     best_first = F.sort_array(F.collect_list(F.struct("evidence", "option")), asc=False)["option"]
     stays = F.pmod(F.hash("customer_id", F.lit(number)), F.lit(_STAYS_ONE_IN)) == 0
     return (
-        lookup(history, members, _audiences(history, members))
-        .select(*member, "everybody", F.explode("audience").alias("option", "customers"))
+        group_evidence(baskets, blocks, sizes, TASTE_SHARE / (1 - TASTE_SHARE), LIKED_GROUPS)
+        .repartition(blocks, "customer_id")
         .groupBy(*member, "option")
-        .agg(F.sum(evidence).alias("evidence"))
+        .agg(F.sum("evidence").alias("evidence"))
         .groupBy(*member)
         .agg(F.slice(best_first, 1, LIKED_GROUPS).alias("liked"))
         .withColumn("group", F.when(stays, F.col("group")).otherwise(F.get("liked", 0)))
     )
 
 
-def _ranked_lists(audiences: DataFrame) -> DataFrame:
-    """Each group's films from the most rented down, and likewise everybody's, by `slot`: a group and a place."""
+def _ranked_lists(audiences: DataFrame, places: int) -> DataFrame:
+    """Each group's films from the most rented down, and likewise everybody's, by `slot`: a group and a place.
+
+    The lists have as many `places` as any customer needs, and each film comes with its audience.
+    """
     by_group = F.explode(F.map_concat("audience", F.create_map(F.lit(_EVERYBODY), "everybody")))
     entries = audiences.select("film_id", "prior", by_group.alias("group", "customers"), F.lit(1).alias("one"))
     order = [-F.col("customers") - F.col("prior"), "film_id"]
     ranked = running(entries, ["group"], order, {"place": sum_before("one")})
-    return stage(ranked.select(F.struct("group", "place").alias("slot"), "film_id"))
+    slots = stage(ranked.where(F.col("place") < places).select(F.struct("group", "place").alias("slot"), "film_id"))
+    return stage(lookup(slots, audiences))
 
 
-def _offers(members: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
-    """The films at the head of everybody's list and of those of each customer's liked groups.
+def _offers_in_place(members: DataFrame, baskets: DataFrame, lists: DataFrame, score: Column) -> DataFrame:
+    """Scored new films for customers with short histories. The lists come to them, so no offer is shuffled."""
+    wanted = (
+        lookup(baskets, members)
+        .repartition(_offer_tasks(members), "customer_id")
+        .withColumn("group", _each_list())
+        .withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.col("places") - 1)))
+        .withColumn("slot", F.struct("group", "place"))
+    )
+    offers = wanted.join(F.broadcast(lists.where(F.col("slot.place") < _BROADCAST_PLACES)), "slot")
+    return offers.where(~F.array_contains("rented", F.col("film_id"))).select("customer_id", "film_id", score)
 
-    As many places as a customer has rented, plus `limit`, must hold a list's best new films. So the work
-    follows the size of their own history, and nobody is paired with the whole catalogue.
-    """
-    last = F.col("films") + limit - 1
+
+def _shuffled_offers(members: DataFrame, history: DataFrame, lists: DataFrame, score: Column) -> DataFrame:
+    """The same for histories of any length, whose offers are spread over many tasks."""
+    last = F.col("places") - 1
     wanted = (
-        members.withColumn("group", F.explode(F.array_append("liked", _EVERYBODY)))
+        members.withColumn("group", _each_list())
         .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(_PLACES_PER_TASK))))
-        .repartition(shuffle_partitions(members.sparkSession), "customer_id", "first")
+        .repartition(_offer_tasks(members), "customer_id", "first")
         .withColumn("place", F.explode(F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_TASK - 1))))
     )
-    offers = lookup(stage(wanted.select("customer_id", F.struct("group", "place").alias("slot"))), lists)
-    return offers.select("customer_id", "film_id").distinct()
+    slots = stage(wanted.select("customer_id", "liked", F.struct("group", "place").alias("slot")))
+    # Runs of places compress so well that Spark would take millions of them for few enough to broadcast.
+    offers = lookup(slots, lists.hint("merge")).select("customer_id", "film_id", score)
+    return offers.join(lookup(history, members.select("customer_id")), ["customer_id", "film_id"], "left_anti")
+
+
+def _each_list() -> Column:
+    """The lists that a customer's offers come from: those of their liked groups, and everybody's."""
+    return F.explode(F.array_append("liked", _EVERYBODY))
+
+
+def _offer_tasks(members: DataFrame) -> int:
+    return partitions_for(members, F.col("places") * (LIKED_GROUPS + 1), _OFFERS_PER_TASK)

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reelbook.models import person_matching
+from reelbook.models import person_matching, recommendations
 from reelbook.models.categories import film_category_prediction
 from reelbook.models.churn import customer_churn_prediction
 from reelbook.models.demand import category_demand_forecast
@@ -22,7 +22,7 @@ from reelbook.models.recommendations import film_recommendations, recommend
 from reelbook.models.segments import customer_segments
 from reelbook.scratch import stage
 from reelbook.sources.tables import open_tables
-from tests.support import SHAPES, assert_has_shape, bag, broadcast_plans, duck, records, rows_of, write_tables
+from tests.support import SHAPES, assert_has_shape, bag, broadcast_plans, duck, records, rows_of, shuffle_sizes, write_tables
 
 JOBS = [
     film_category_prediction,
@@ -233,6 +233,23 @@ class TestRecommendations:
         found = recommend(spark.createDataFrame(pairs, "customer_id bigint, film_id bigint"), 1, passes=3)
         assert sum(customer == film >= 1_000 for customer, _, film, _ in rows_of(found)) >= 10
 
+    def test_a_rental_is_not_shuffled_once_per_group_or_offer(self, spark):
+        chance = random.Random(2)
+        pairs = [(customer, film) for customer in range(2_000) for film in chance.sample(range(200), 20)]
+        history = spark.createDataFrame(chance.sample(pairs, len(pairs)), "customer_id bigint, film_id bigint")
+        with shuffle_sizes(spark) as sizes:
+            assert len(rows_of(recommend(history, passes=1))) == 2_000 * 10
+        assert sum(sizes) < 100 * len(pairs)
+
+    def test_dividing_long_histories_between_tasks_changes_nothing(self, spark, monkeypatch):
+        chance = random.Random(3)
+        pairs = [(customer, film) for customer in range(60) for film in chance.sample(range(90), customer + 1)]
+        history = spark.createDataFrame(pairs, "customer_id bigint, film_id bigint")
+        whole = bag(recommend(history, 3, groups=8, passes=2))
+        monkeypatch.setattr("reelbook.models.tastes.BLOCK_SIZE", 16)
+        monkeypatch.setattr(recommendations, "_BROADCAST_PLACES", 12)
+        assert whole.total() == 60 * 3 and bag(recommend(history, 3, groups=8, passes=2)) == whole
+
 
 def test_person_matching_finds_planted_duplicates_but_not_namesakes(spark, tmp_path):
     # All people, addresses and phone numbers are made up for the test, and misspelt on purpose.
