@@ -2,7 +2,7 @@
 
 The model is naive Bayes with Jelinek-Mercer smoothing: a description is taken to draw some of its
 words from its category's vocabulary and the rest from that of all films. The model is a table of
-weights per word and category, so neither the vocabulary nor the categories need fit in memory.
+weights per word and category, so the vocabulary need not fit in memory.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelbook.functions.columns import computed_once
+from reelbook.functions.text import display_length
 from reelbook.operators.joins import lookup
-from reelbook.operators.sizing import reusable
+from reelbook.operators.sizing import partitions_for, reusable
 from reelbook.plans import chains
 from reelbook.scratch import stage
 from reelbook.sources.tables import Source, open_tables
@@ -31,6 +33,9 @@ CANDIDATES = tuple(starmap(Smoothing, product((0.5, 0.25, 0.75), (1.0, 0.5))))
 VALIDATE_ONE_IN = 5
 # A word that every film is given once. Its weight is the category's prior.
 _EVERY_FILM = ""
+# Films are scored in blocks of about this much text, where a film's scores count as some characters too.
+_CHARACTERS_PER_BLOCK = 4_000_000
+_CHARACTERS_PER_FILM = 100
 
 
 def film_category_prediction(spark: SparkSession, source: Source, new_from: int = 2020) -> DataFrame:
@@ -60,16 +65,42 @@ def choose_smoothing(training: DataFrame) -> Smoothing:
 
 
 def _guesses(training: DataFrame, films: DataFrame, smoothings: Sequence[Smoothing]) -> DataFrame:
-    """Each film's `labels` and, in `guesses`, its likeliest category under each smoothing."""
-    words = films.select("film_id", "labels", _each_word()).groupBy("film_id", "labels", "word").count()
-    scores = [F.sum(F.col("count") * _weight(smoothing)) for smoothing in smoothings]
-    best = [F.max(F.struct(F.get("scores", place), "category_id"))["category_id"] for place in range(len(scores))]
+    """Each film's `labels` and, in `guesses`, its likeliest category under each smoothing.
+
+    Every word of a film adds to the score of every category that it was seen in. Those terms are too many
+    to shuffle, so a word's lifts go once to each block of films that uses it, and are added up there.
+    """
+    blocks = partitions_for(films, display_length(F.col("description")) + _CHARACTERS_PER_FILM, _CHARACTERS_PER_BLOCK)
+    categories = F.collect_list(F.struct("category_id", "uses", "lift")).alias("categories")
+    lifts = _word_lifts(training).groupBy("word").agg(categories)
+    places = range(len(smoothings))
+    scores = [F.sum(F.col("count") * F.get("weights", place)) for place in places]
+    best = [F.max(F.struct(F.get("scores", place), "category_id"))["category_id"] for place in places]
     return (
-        lookup(words, _word_lifts(training), how="left")
-        .groupBy("film_id", "labels", "category_id")
+        lookup(_films_by_word(films, blocks), lifts, how="left")
+        .repartitionById(blocks, "block")
+        .select("block", "word", "films", F.inline_outer("categories"))
+        .withColumn("weights", computed_once(F.array(*map(_weight, smoothings))))
+        .select("block", "category_id", "weights", F.inline("films"))
+        .groupBy("film_id", "block", "category_id")
         .agg(F.array(*scores).alias("scores"))
-        .groupBy("film_id", "labels")
+        .groupBy("film_id", "block")
         .agg(F.array(*best).alias("guesses"))
+        .join(films.select("film_id", "labels").distinct(), "film_id", "left")
+        .drop("block")
+    )
+
+
+def _films_by_word(films: DataFrame, blocks: int) -> DataFrame:
+    """Per `block` and `word`, the `films` that use it, each with its `count`."""
+    return stage(
+        films.withColumn("block", F.pmod(F.xxhash64("film_id"), F.lit(blocks)).cast("int"))
+        .repartitionById(blocks, "block")
+        .select("block", "film_id", _each_word())
+        .groupBy("word", "block", "film_id")
+        .count()
+        .groupBy("word", "block")
+        .agg(F.collect_list(F.struct("film_id", "count")).alias("films"))
     )
 
 

@@ -198,6 +198,25 @@ class TestCategories:
         )
         assert (2, False, suggested) in rows_of(film_category_prediction(spark, source))
 
+    def test_a_word_is_not_shuffled_once_per_film_and_category(self, spark, as_if_large, tmp_path):
+        # The descriptions are made up for the test: ten words that all categories use, and one that tells.
+        chance, films, categories = random.Random(4), range(6_000), 60
+
+        def description(film):
+            return " ".join([*(f"word{number}" for number in chance.sample(range(30), 10)), f"hint{film % categories}"])
+
+        rows = ((film, 1999 if film < 3_000 else 2021, description(film)) for film in films)
+        source = write_tables(
+            tmp_path,
+            film=records("film_id release_year description", *rows),
+            category=records("category_id", *zip(range(categories))),
+            film_category=records("film_id category_id", *((film, film % categories) for film in films)),
+        )
+        with shuffle_sizes(spark) as sizes:
+            found = bag(film_category_prediction(spark, source))
+        assert found == bag((film, True, film % categories) for film in films[3_000:])
+        assert sum(sizes) < 500 * len(films)
+
 
 class TestRecommendations:
     def test_they_hit_more_often_than_the_most_popular_films(self, spark, sample):
