@@ -1,8 +1,8 @@
 """Turning texts into token ids with a tokenizer file of the `tokenizers` library.
 
-Most of a corpus is words that were seen before. A byte-level BPE never joins text across the space
-before a word, so each worker encodes a distinct word once and looks it up from then on. The ids are
-exactly those of the library. Tokenizers of any other kind are handed whole texts.
+Most of a corpus is words that were seen before. A byte-level BPE never joins a word to the one before,
+to the punctuation after it or to a line break, so each worker encodes a distinct word once and looks it up
+from then on. The ids are exactly those of the library. Tokenizers of any other kind are handed whole texts.
 """
 
 import json
@@ -10,13 +10,14 @@ import os
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from string import digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reelbook.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, spans_by_size
+from reelbook.llm.arrays import binary_array, flat_bytes, offsets_of, spans_by_size
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Callers encode about this much text at a time, which bounds the working arrays.
@@ -27,6 +28,9 @@ _MAX_KNOWN_WORDS = 1_500_000
 _LIBRARY_CALL_BYTES = 16 << 10
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# Per length up to eight, the bits that so many bytes fill in a little-endian number.
+_BYTE_MASKS = np.array([256**length - 1 for length in range(9)], np.uint64)
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Encoder:
@@ -40,9 +44,11 @@ class Encoder:
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
         self._opens_word = _bytes_that_open_words(json.loads(self._definition))
         self.greatest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
-        self._known = pa.array([], pa.binary())
-        self._ids = np.empty(0, np.uint32)
-        self._offsets = np.zeros(1, np.int64)
+        self._id_type = np.min_scalar_type(self.greatest_id)
+        # The words in the order in which they were learnt, and the bytes of their ids.
+        self._known = self._known_ids = pa.array([], pa.binary())
+        # Their hashes in ascending order, and the position of the word that each belongs to.
+        self._hashes, self._positions = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null UTF-8 texts laid end to end, each followed by `end_id`, and their offsets."""
@@ -70,6 +76,21 @@ class Encoder:
             sizes[token_id] = len(token.content.encode())
         return sizes
 
+    @cached_property
+    def _touches_added_tokens(self) -> np.ndarray:
+        """Per byte, whether an added token holds it, or it is a digit, which keeps a single-word one from matching."""
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return np.isin(np.arange(256), list((added + digits).encode()))
+
+    @cached_property
+    def _ends_letter(self) -> np.ndarray:
+        """Per pair of bytes, whether it ends in a character of one or two bytes that the library takes for a letter."""
+        ends = np.zeros((256, 256), bool)
+        for character in map(chr, range(0x800)):
+            if len(self._tokenizer.pre_tokenizer.pre_tokenize_str(f"a{character}")) == 1:
+                ends[..., *character.encode()] = True
+        return ends
+
     def _by_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids and the number of them per text. Small calls keep the library's own objects few."""
         ids, counts = [np.empty(0, np.uint32)], []
@@ -82,35 +103,50 @@ class Encoder:
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[self._opens_word[data[spaces + 1]]]] = True
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_offsets)
         words = binary_array(data, cuts).dictionary_encode()
         entries = self._entries(words.dictionary)
-        starts, counts = self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
-        occurrences = words.indices.to_numpy()
-        counts = counts[occurrences]
-        ids = self._ids[ranges(starts[occurrences], counts)]
-        return ids, np.diff(offsets_of(counts)[np.searchsorted(cuts, text_offsets)])
+        ids, offsets = flat_bytes(self._known_ids.take(entries).take(words.indices))
+        counts = np.diff(offsets[np.searchsorted(cuts, text_offsets)]) // self._id_type.itemsize
+        return ids.view(self._id_type).astype(np.uint32), counts
+
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """Where texts laid end to end can be cut without changing an id. Their own ends are among the places."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text_offsets] = True
+        is_space = data[:-1] == ord(" ")
+        # White space at the end of a text is not followed by the next text's first word.
+        before_word = np.frombuffer(data[1:].tobytes().translate(self._opens_word), bool) & ~is_cut[1:-1]
+        is_cut[:-2] |= is_space & before_word
+        # Line breaks and the usual punctuation all come before the letters in ASCII.
+        marks = np.flatnonzero((data[:-1] < ord("A")) & ~is_space)
+        marks = marks[~self._touches_added_tokens[data[marks]] & (marks >= 2)]
+        is_cut[marks[self._ends_letter[data[marks - 2], data[marks - 1]]]] = True
+        line_breaks = marks[(data[marks] == ord("\n")) & before_word[marks]]
+        is_cut[line_breaks] = is_cut[line_breaks + 1] = True
+        return np.flatnonzero(is_cut)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The positions of distinct words among the known ones, after learning those that are new."""
         if len(self._known) > _MAX_KNOWN_WORDS:
             self._forget_after(_MAX_KNOWN_WORDS // 2)
-        # The few words are hashed and the many known ones only scanned.
-        places = pc.index_in(self._known, value_set=words).fill_null(-1).to_numpy()
-        found = np.flatnonzero(places >= 0)
-        entries = np.full(len(words), -1)
-        entries[places[found]] = found
-        new = np.flatnonzero(entries < 0)
+        hashes = _word_hashes(words)
+        by_hash = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[by_hash])
+        entries, is_new = np.empty(len(words), np.int32), np.ones(len(words), bool)
+        if len(self._known):
+            # A hash only proposes a word. One that shares its hash with another is merely learnt again.
+            entries[by_hash] = self._positions.take(places, mode="clip")
+            is_new = pc.not_equal(self._known.take(entries), words).to_numpy(zero_copy_only=False)[by_hash]
+        new, places = by_hash[is_new], places[is_new]
         if len(new):
             order, ids, counts = self._encode_words(words.take(new))
             entries[new[order]] = len(self._known) + np.arange(len(new))
+            learnt = binary_array(ids.astype(self._id_type), offsets_of(counts))
             self._known = pa.concat_arrays([self._known, words.take(new[order])])
-            self._ids = np.concatenate([self._ids, ids])
-            self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(counts)])
+            self._known_ids = pa.concat_arrays([self._known_ids, learnt])
+            self._hashes = np.insert(self._hashes, places, hashes[new])
+            self._positions = np.insert(self._positions, places, entries[new])
         return entries
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,8 +167,21 @@ class Encoder:
         return np.append(alone, chained), np.append(alone_ids, ids), np.append(alone_counts, counts)
 
     def _forget_after(self, count: int) -> None:
-        self._known, self._offsets = self._known[:count], self._offsets[: count + 1]
-        self._ids = self._ids[: self._offsets[-1]]
+        self._known, self._known_ids = self._known[:count], self._known_ids[:count]
+        kept = self._positions < count
+        self._hashes, self._positions = self._hashes[kept], self._positions[kept]
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """Per word, a hash of its length and of its first, middle and last eight bytes."""
+    data, offsets = flat_bytes(words)
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    lengths = np.diff(offsets)
+    mask, rest = _BYTE_MASKS[np.minimum(lengths, 8)], np.maximum(lengths - 8, 0)
+    hashes = lengths.astype(np.uint64)
+    for skipped in (0, rest // 2, rest):
+        hashes = (hashes ^ (hashes >> 32)) * _HASH_FACTOR + (eights[offsets[:-1] + skipped] & mask)
+    return hashes
 
 
 def _bytes_that_open_words(definition: dict) -> np.ndarray | None:

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.files import Location
@@ -125,16 +125,20 @@ class TokenFiles:
             blocks = blocks.where((F.col("last_id") >= low) & (F.col("first_id") <= high))
             index = F.filter(index, lambda entry: entry.doc_id.isin(list(doc_ids)))
         part_start = F.get(F.from_json(F.lit(json.dumps(self.manifest["part_starts"])), "array<bigint>"), "part")
-        documents = F.transform(
-            index,
-            lambda entry: F.struct(
-                entry.doc_id.alias("doc_id"),
-                (part_start + entry.start).alias("start"),
-                entry.n_tokens.alias("n_tokens"),
-                F.substring("frames", (entry.offset + 1).cast("int"), entry["size"].cast("int")).alias("frame"),
-            ),
-        )
-        frames = blocks.select(F.inline(documents))
+
+        def documents(block: Column) -> Column:
+            return F.transform(
+                index,
+                lambda entry: F.struct(
+                    entry.doc_id.alias("doc_id"),
+                    (part_start + entry.start).alias("start"),
+                    entry.n_tokens.alias("n_tokens"),
+                    F.substring(block, (entry.offset + 1).cast("int"), entry["size"].cast("int")).alias("frame"),
+                ),
+            )
+
+        # As a lambda's argument the block is copied out of its row once, and not again for every document.
+        frames = blocks.select(F.inline(F.flatten(F.transform(F.array("frames"), documents))))
         return frames.mapInArrow(decompress, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 

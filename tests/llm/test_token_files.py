@@ -1,6 +1,6 @@
 import json
 import os
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +10,7 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from reelbook.llm import encoding
 from reelbook.llm.encoding import Encoder
@@ -44,6 +44,37 @@ def test_forgetting_words_changes_no_id(encoder, tokenizer, monkeypatch):
         assert_encodes_alike(encoder, tokenizer, [prose(seed, 5_000, "bb")])
 
 
+def test_known_words_are_not_encoded_again_beside_punctuation_or_line_breaks(tokenizer, monkeypatch):
+    encoder, sent = Encoder(), []
+    words = ["river", "stone", "café", "straße", "река"]
+    assert_encodes_alike(encoder, tokenizer, [f"{word} {word}{mark}\n{word}" for word, mark in zip(words, ".,!?;")])
+    by_library = encoder._by_library
+    monkeypatch.setattr(encoder, "_by_library", lambda texts: sent.extend(texts.to_pylist()) or by_library(texts))
+    recombined = [f"{first} {first}{mark}\n{second}" for first, mark, second in product(words, ".,!?;", words)]
+    assert_encodes_alike(encoder, tokenizer, recombined)
+    assert sent == []
+
+
+def test_no_id_depends_on_a_cut_or_on_the_next_text(encoder, tokenizer):
+    pieces = ["it", "é", "×", "中", " ", "\n", ".", "'", "s", "7", "<|endoftext|>"]
+    assert_encodes_alike(encoder, tokenizer, ["".join(text) for text in product(pieces, repeat=4)])
+
+
+def test_added_tokens_with_punctuation_or_line_breaks_stay_whole(tokenizer, tmp_path):
+    extended, path = Tokenizer.from_str(tokenizer.to_str()), str(tmp_path / "extended.json")
+    extended.add_tokens(["e.g", "end\nof", AddedToken("zq", single_word=True)])
+    extended.save(path)
+    pieces = ["e.g", "end\nof", "zq", "it", " ", "\n", ",", "7"]
+    assert_encodes_alike(Encoder(path), extended, ["".join(text) for text in product(pieces, repeat=4)])
+
+
+def test_words_that_share_a_hash_keep_their_own_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr(encoding, "_word_hashes", lambda words: np.zeros(len(words), np.uint64))
+    encoder = Encoder()
+    for seed in (0, 1, 0):
+        assert_encodes_alike(encoder, tokenizer, [prose(seed, 200)])
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     path = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert_encodes_alike(Encoder(path), Tokenizer.from_file(path), ["Two  Words.", "", prose(1, 50)])
