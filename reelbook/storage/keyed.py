@@ -38,14 +38,17 @@ class KeyedTable(StoredTable):
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         return self._current(self._folders(partitions)).drop(*_BOOKKEEPING)
 
-    def matching(self, wanted: DataFrame, partitions: Partitions | None = None) -> DataFrame:
+    def matching(
+        self, wanted: DataFrame, partitions: Partitions | None = None, ends: DataFrame | None = None
+    ) -> DataFrame:
         """The rows with one of the distinct values in the single column of `wanted`, where null equals null.
 
         They are picked before changes are laid over the base. So if `wanted` is staged and small, the
-        table is only scanned, within the range of those values, and none of it is shuffled.
+        table is only scanned, within the range of those values, and none of it is shuffled. `ends` may give
+        a few rows with the same range as `wanted`, null included, which saves reading all of it to find that.
         """
         versions = self._scan(self._folders(partitions))
-        found = with_keys(narrowed_to(versions, wanted), wanted)
+        found = with_keys(narrowed_to(versions, wanted if ends is None else ends), wanted)
         if wanted.columns[0] in self.keys:
             current = self._newest(found)
         else:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.money import MONEY, money_sum
 from reelbook.functions.times import period_of, seconds
-from reelbook.operators.joins import lookup, narrowed_to
-from reelbook.scratch import stage
+from reelbook.operators.joins import lookup, narrowed_to, with_keys
+from reelbook.scratch import stage, stage_apart
 from reelbook.sources.schemas import table_schema
 from reelbook.storage.keyed import KeyedTable
 from reelbook.storage.tables import Batch, StoredTable
@@ -41,16 +41,16 @@ class RentalPaymentMatch(StreamJob):
         return KeyedTable(self.spark, f"{self.output}/rentals", ["rental_id"], partition_by="period", schema=schema)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        rentals = rows.where(F.col("feed") == "rental").select(*_RENTAL).dropna()
-        payments = rows.where(F.col("feed") == "payment").select(*_PAYMENT).dropna(subset=["rental_id", "payment_date"])
         taken, paid_at, within = F.col("rental_date"), F.col("payment_date"), seconds(self.within_seconds)
-        at = F.coalesce(taken, paid_at)
-        periods = self.periods(rows, at - within, at, at + within)
-        named = stage(rows.select("rental_id").dropna().distinct())
+        # Each use of a micro-batch reads both feeds in full, so rentals and payments are gathered in one pass.
+        arrived = rows.drop("feed").where(F.isnotnull("rental_id") & (taken.isNotNull() | paid_at.isNotNull()))
+        entries = arrived.withColumn("is_new", F.lit(True))
+        if self._payments.exists():
+            entries = entries.unionByName(self._stored_for(arrived).withColumn("is_new", F.lit(False)))
+        once = entries.groupBy(*arrived.columns).agg(F.every("is_new").alias("is_new"))
+        rentals, payments = stage_apart(once, taken.isNotNull())
 
-        all_rentals = stage(rentals.union(self._rentals.matching(named, periods).select(*_RENTAL)).distinct())
-        earlier = narrowed_to(self._payments.read(periods), named).join(named, "rental_id", "left_semi")
-        all_payments = stage(payments.unionByName(earlier.select(*_PAYMENT)).distinct())
+        all_rentals, all_payments = rentals.select(*_RENTAL), payments.select(*_PAYMENT)
         figures = (
             lookup(all_payments, all_rentals)
             .where(paid_at.between(taken, taken + within))
@@ -59,8 +59,23 @@ class RentalPaymentMatch(StreamJob):
             .agg(F.count(paid_at), money_sum("amount"), F.min(paid_at))
             .toDF(*_RENTAL, "payments", "paid", "first_paid_at")
         )
-        self._payments.append(payments.withColumn("period", period_of(paid_at, self.period)), batch)
+        new_payments = payments.where("is_new").select(*_PAYMENT)
+        self._payments.append(new_payments.withColumn("period", period_of(paid_at, self.period)), batch)
         self._rentals.upsert(figures.withColumn("period", period_of(taken, self.period)), batch)
 
     def result(self) -> DataFrame:
         return self._rentals.read().drop("rental_date", "period")
+
+    def _stored_for(self, arrived: DataFrame) -> DataFrame:
+        """The stored rentals and payments with the arrived rows' rental ids, from the periods within their reach."""
+        at, within = F.coalesce("rental_date", "payment_date"), seconds(self.within_seconds)
+        reach = F.array(*(period_of(time, self.period) for time in (at - within, at, at + within)))
+        named = stage(arrived.select("rental_id", F.explode(reach).alias("period")).distinct())
+        # The lowest and highest id of each period tell what to read of both tables.
+        ends = stage(named.groupBy("period").agg(F.array(F.min("rental_id"), F.max("rental_id")).alias("ids")))
+        periods = self.periods(ends, "period")
+        ids, end_ids = named.select("rental_id"), ends.select(F.explode("ids").alias("rental_id"))
+
+        rentals = self._rentals.matching(ids, periods, end_ids).select(*_RENTAL)
+        payments = with_keys(narrowed_to(self._payments.read(periods), end_ids), ids).select(*_PAYMENT)
+        return rentals.unionByName(payments, allowMissingColumns=True)

@@ -18,7 +18,7 @@ from reelbook.streaming.revenue import CategoryRevenue, DailyStoreRevenue
 from reelbook.streaming.titles import MostRentedTitles
 from reelbook.streaming.visits import CustomerVisits
 from tests.awkward import awkward_tables
-from tests.support import bag, rows_of, shuffle_sizes, write_table, write_tables
+from tests.support import bag, records, rows_of, shuffle_sizes, write_table, write_tables
 
 
 def index(rows, key, value):
@@ -206,3 +206,40 @@ def test_a_batch_of_one_row_does_not_shuffle_the_state(spark, tmp_path, job):
             running.start(str(tmp_path)).awaitTermination()
     assert sum(sizes) < size / 10
     assert running.result().count() == size
+
+
+def test_matching_reads_its_first_batch_once_and_later_ones_twice(spark, tmp_path):
+    deliveries = Deliveries(spark, tmp_path, RentalPaymentMatch, period="month")
+    for part, passes in enumerate([1, 2]):
+        deliveries.deliver(part)
+        query = deliveries.new_job().start(str(deliveries.landing))
+        query.awaitTermination()
+        delivered = sum(len(rows[part::3]) for rows in deliveries.waiting.values())
+        assert sum(progress.numInputRows for progress in query.recentProgress) == passes * delivered
+
+
+@pytest.fixture
+def matched(spark, tmp_path, empty):
+    """Delivers one named batch of rentals and payments, and gives the result so far."""
+
+    def deliver(name, rentals, payments):
+        for (feed, columns), rows in zip(RentalPaymentMatch.feeds.items(), (rentals, payments)):
+            write_table(tmp_path / feed / f"{name}.parquet", feed, records(" ".join(columns), *rows))
+        job = RentalPaymentMatch(spark, empty, str(tmp_path / "output"))
+        job.start(str(tmp_path)).awaitTermination()
+        return bag(job.result())
+
+    return deliver
+
+
+def test_matching_ignores_nulls_and_copies_whichever_side_comes_alone(matched):
+    at, later = datetime(2024, 5, 1), datetime(2024, 8, 1)
+    paid = (1, 1, "1.00", at)
+    payments = [paid, paid, (2, 1, None, at), (3, None, "2.00", at), (4, 2, "4.00", None), (None, 1, "8.00", at)]
+    assert not matched("payments", [], payments)
+    expected = [(1, 3, Decimal("9.00"), at), (2, 0, None, None)]
+    assert matched("rentals", [(1, at), (1, at), (2, at), (3, None), (None, at)], []) == bag(expected)
+    assert matched("copies", [(1, at)], payments) == bag(expected)
+    # An id that comes again with other values is a row of its own.
+    expected += [(1, 1, Decimal("16.00"), later)]
+    assert matched("reused", [(1, later)], [(1, 1, "16.00", later)]) == bag(expected)
