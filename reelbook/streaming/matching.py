@@ -77,5 +77,7 @@ class RentalPaymentMatch(StreamJob):
         ids, end_ids = named.select("rental_id"), ends.select(F.explode("ids").alias("rental_id"))
 
         rentals = self._rentals.matching(ids, periods, end_ids).select(*_RENTAL)
+        # A rental whose hour runs into an unread period is out of the batch's reach, and would lose its payments there.
+        rentals = rentals.where(period_of(F.col("rental_date") + within, self.period).isin(periods))
         payments = with_keys(narrowed_to(self._payments.read(periods), end_ids), ids).select(*_PAYMENT)
         return rentals.unionByName(payments, allowMissingColumns=True)

@@ -243,3 +243,11 @@ def test_matching_ignores_nulls_and_copies_whichever_side_comes_alone(matched):
     # An id that comes again with other values is a row of its own.
     expected += [(1, 1, Decimal("16.00"), later)]
     assert matched("reused", [(1, later)], [(1, 1, "16.00", later)]) == bag(expected)
+
+
+def test_a_stray_payment_does_not_undo_a_match_across_the_end_of_a_month(matched):
+    taken, paid_at = datetime(2024, 5, 31, 23, 30), datetime(2024, 6, 1, 0, 10)
+    expected = bag([(1, 1, Decimal("1.00"), paid_at)])
+    assert matched("prompt", [(1, taken)], [(1, 1, "1.00", paid_at)]) == expected
+    assert matched("stray", [], [(2, 1, "2.00", datetime(2024, 5, 15))]) == expected
+    assert matched("late", [], [(3, 1, "4.00", taken)]) == bag([(1, 2, Decimal("5.00"), taken)])
