Count each pair of films once in also_rented_films

Symptom: also_rented_films shuffled 227 MB for 50 MB of input.
Evidence: 108 MB were lists that sent every pair to both of its films. Another 19 MB shuffled all counts to add them up, finished or not, and basket sizes were counted twice.
Fix: List a pair only for its less popular film and use that count for both films. Stage the counts so that only unfinished ones are shuffled to be added, and reuse the basket sizes. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 828 -> 739 s, shuffle 3.89 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.86 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3629 -> 2859 s, shuffle 25.70 -> 15.87 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 5.02 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 829 -> 793 s, shuffle 3.01 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.01 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 252 MB.

@@ -3,6 +3,7 @@
 Pairs are not shuffled as rows. Each item is sent the lists of its companions, and the task that
 receives them counts them and passes on only the best (the "stripes" of Lin and Dyer, 2010).
 
+* A pair is listed and counted once, for its less popular item, and the count then serves both items.
 * A list holds one tile of a basket, so its length is bounded. Nearly all baskets are a single tile.
 * A very common item's lists are spread over tasks, whose counts are then added up.
 * The giants, the largest baskets beyond one tile, send no lists at all. Each item carries a bit mask
@@ -16,14 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbook.operators.joins import lookup
 from reelbook.operators.ranking import top_rows
 from reelbook.operators.sizing import reusable, shuffle_partitions
 from reelbook.operators.skew import SALT, hot_keys, key_sample, salted
-from reelbook.scratch import stage
+from reelbook.scratch import stage, stage_apart
 
 # The usable bits of a bigint mask.
 MAX_GIANTS = 63
@@ -42,9 +43,11 @@ def top_partners(
     """
     members = stage(members.toDF("basket", "item"))
     # An item in fewer baskets than `min_shared` can neither have a partner nor be one.
-    common = members.groupBy("item").count().where(F.col("count") >= min_shared).select("item")
-    members = stage(lookup(members, stage(common)))
-    largest = _oversized(members, tile_size).orderBy(F.desc("size"), "basket").take(min(max_giants, MAX_GIANTS))
+    common = members.groupBy("item").count().where(F.col("count") >= min_shared)
+    # Any fixed order of the items gives the same counts, so a rough popularity will do.
+    members = stage(lookup(members, stage(common.select("item", F.floor(F.log2("count")).alias("popularity")))))
+    oversized = reusable(_oversized(members, tile_size))
+    largest = oversized.orderBy(F.desc("size"), "basket").take(min(max_giants, MAX_GIANTS))
     if giants := [row.basket for row in largest]:
         in_giant = F.col("basket").isin(giants)
         masks = stage(
@@ -55,25 +58,29 @@ def top_partners(
         )
         ordinary = reusable(lookup(members.where(~in_giant), masks, how="left").fillna(0, ["mask"]))
         partners = (
-            _contenders(ordinary, limit, min_shared, tile_size)
+            _contenders(ordinary, oversized, limit, min_shared, tile_size)
             .unionByName(_contenders_through_giants(masks, limit, min_shared, tile_size))
             .groupBy("item", "partner")
             .agg(F.max("shared").alias("shared"))
         )
     else:
-        partners = _contenders(_unmasked(members), limit, min_shared, tile_size)
+        partners = _contenders(_unmasked(members), oversized, limit, min_shared, tile_size)
     return _best(partners, limit).select("item", "position", "partner", "shared")
 
 
-def _contenders(members: DataFrame, limit: int, min_shared: int, tile_size: int) -> DataFrame:
+def _contenders(members: DataFrame, oversized: DataFrame, limit: int, min_shared: int, tile_size: int) -> DataFrame:
     """At least the first `limit` partners that each item meets in these baskets. `shared` includes giants."""
     is_hot = hot_keys(key_sample(members), ["item"])
-    lists = _companion_lists(members, tile_size).withColumn("is_spread", F.lit(False) if is_hot is None else is_hot)
+    lists = _companion_lists(members, oversized, tile_size)
+    lists = lists.withColumn("is_spread", F.lit(False) if is_hot is None else is_hot)
     by_item = salted(lists, F.col("is_spread")).repartition("item", SALT).sortWithinPartitions("item")
+    # Only partial counts need a shuffle to be added up.
+    partial, whole = stage_apart(_counted_within_tasks(by_item, limit, min_shared), F.col("is_partial"))
     return (
-        _counted_within_tasks(by_item, limit, min_shared)
-        .groupBy("item", "partner")
-        .agg((F.sum("baskets") + F.max("giants")).alias("shared"))
+        partial.groupBy("item", "partner")
+        .agg(F.sum("baskets").alias("baskets"), F.max("giants").alias("giants"))
+        .unionByName(whole.drop("is_partial"))
+        .select("item", "partner", (F.col("baskets") + F.col("giants")).alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
 
@@ -123,47 +130,52 @@ def _nearest_masks(leaders: DataFrame, limit: int, min_shared: int, tile_size: i
     return met.select("own", "met").mapInArrow(compare, "item bigint, partner bigint, shared bigint")
 
 
-def _companion_lists(members: DataFrame, tile_size: int) -> DataFrame:
-    """For every member and every tile of its basket: `item`, `mask`, the tile's `partners` and their masks."""
+def _companion_lists(members: DataFrame, oversized: DataFrame, tile_size: int) -> DataFrame:
+    """For every member and every tile of its basket: `item`, `mask`, and the tile's `partners` that come before it.
+
+    Popular items come first, and then low ids. The partners' masks are given only where the item has one to compare.
+    """
     tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
-    tile, entry = F.col("tile"), F.struct("item", "mask")
-    two_tiles = (
-        lookup(members, reusable(_oversized(members, tile_size)), how="left")
+    two_tiles = Window.partitionBy("basket", "low", "high").orderBy(F.desc("popularity"), "item")
+    before = two_tiles.rowsBetween(Window.unboundedPreceding, -1)
+
+    def listed(column: str) -> Column:
+        in_low = F.col("tile") == F.col("low")
+        lows, highs = (F.collect_list(F.when(side, F.col(column))).over(before) for side in (in_low, ~in_low))
+        return F.when(F.col("other") == F.col("low"), lows).otherwise(highs)
+
+    return (
+        lookup(members, oversized, how="left")
         .withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
         .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
         # An explicit count keeps Spark from merging these partitions, which are small only until listed.
         .repartition(shuffle_partitions(members.sparkSession), "basket", "low", "high")
-        .groupBy("basket", "low", "high")
-        .agg(*(F.collect_list(F.when(tile == F.col(end), entry)).alias(f"{end}_tile") for end in ("low", "high")))
-    )
-    other_way = F.when(F.col("low") < F.col("high"), F.col("high_tile"))
-    return (
-        two_tiles.select(F.stack(F.lit(2), "low_tile", "high_tile", other_way, "low_tile").alias("own", "met"))
-        .select("own", F.col("met.item").alias("partners"), F.col("met.mask").alias("partner_masks"))
-        .select(F.inline("own"), "partners", "partner_masks")
+        .withColumns({"partners": listed("item"), "partner_masks": F.when(F.col("mask") != 0, listed("mask"))})
+        .where(F.size("partners") > 0)
+        .select("item", "mask", "partners", "partner_masks")
     )
 
 
 def _counted_within_tasks(lists: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    """Count the partners in each Arrow batch of lists, which come sorted by item.
+    """Count the pairs in each Arrow batch of lists, which come sorted by item, and give them both ways round.
 
-    An item whose lists all lie in one batch keeps only its best partners. Of an item that is spread,
-    or that may go on in a neighbouring batch, all counts are passed on to be added up.
+    Where an item's lists all lie in one batch, a pair is kept only among the best of either of its items.
+    Of an item that is spread, or that may go on in a neighbouring batch, all counts are passed on to be added up.
     """
 
     def count(batch: pa.RecordBatch) -> pa.Table:
         rows = batch["partners"].value_parent_indices().to_numpy()
-        items, masks = batch["item"].to_numpy(), batch["mask"].to_numpy()
+        items, masks = batch["item"].to_numpy(), batch["mask"].to_numpy()[rows]
+        masks[masks != 0] &= batch["partner_masks"].flatten().to_numpy()
         is_partial = np.asarray(batch["is_spread"]) | (items == items[0]) | (items == items[-1])
         meetings = {
             "item": items[rows],
             "partner": batch["partners"].flatten().to_numpy(),
-            "giants": np.bitwise_count(masks[rows] & batch["partner_masks"].flatten().to_numpy()).astype(np.int8),
+            "giants": np.bitwise_count(masks).astype(np.int8),
             "is_partial": is_partial[rows],
         }
-        others = pa.table(meetings).filter(meetings["item"] != meetings["partner"])
-        counts = others.group_by(list(meetings), use_threads=False).aggregate([([], "count_all")])
+        counts = pa.table(meetings).group_by(list(meetings), use_threads=False).aggregate([([], "count_all")])
         return counts.rename_columns({"count_all": "baskets"})
 
     def cut(counts: pa.Table) -> pa.Table:
@@ -173,15 +185,19 @@ def _counted_within_tasks(lists: DataFrame, limit: int, min_shared: int) -> Data
         ranked = ranked[np.lexsort((partners[ranked], -shared[ranked], items[ranked]))]
         places = np.arange(len(ranked)) - np.searchsorted(items[ranked], items[ranked])
         kept = np.concatenate([ranked[places < limit], np.flatnonzero(is_partial)])
-        return counts.select(["item", "partner", "baskets", "giants"]).take(kept)
+        return counts.select(["item", "partner", "baskets", "giants", "is_partial"]).take(kept)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pieces = 1 + len(batch["partners"].values) // _PARTNERS_AT_ONCE
             for piece in pa.table(batch).to_batches(1 + len(batch) // pieces):
-                yield from cut(count(piece)).to_batches()
+                counts = count(piece)
+                yield from cut(counts).to_batches()
+                yield from cut(counts.rename_columns({"item": "partner", "partner": "item"})).to_batches()
 
-    return lists.mapInArrow(each, "item bigint, partner bigint, baskets bigint, giants tinyint")
+    # Spark hands empty lists to Arrow much faster than a long run of null ones.
+    lists = lists.withColumn("partner_masks", F.coalesce("partner_masks", F.array()))
+    return lists.mapInArrow(each, "item bigint, partner bigint, baskets bigint, giants tinyint, is_partial boolean")
 
 
 def _oversized(members: DataFrame, tile_size: int) -> DataFrame:

@@ -21,7 +21,7 @@ from reelbook.operators.running import following, max_before, min_before, previo
 from reelbook.operators.skew import HOT_ROWS_SETTING
 from reelbook.scratch import stage
 from reelbook.session import session_settings
-from tests.support import bag, largest_share, physical_plan, rows_of
+from tests.support import bag, largest_share, physical_plan, rows_of, shuffle_sizes
 
 
 def hot_third(column: str):
@@ -243,6 +243,15 @@ class TestPartners:
         frame = spark.createDataFrame(members, "basket bigint, item bigint")
         assert bag(top_partners(frame, 3, min_shared, **options)) == bag(expected)
 
+    def test_a_pair_is_shuffled_for_only_one_of_its_items(self, spark):
+        baskets, size = 20, 100
+        # Every item is in two baskets, under an id that does not compress.
+        members = spark.range(baskets * size).select(F.floor(F.col("id") / size), F.xxhash64(F.col("id") % 1_000))
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "100"}), shuffle_sizes(spark) as sizes:
+            found = rows_of(top_partners(members, limit=1, min_shared=2))
+        assert [shared for *_, shared in found] == [2] * 1_000
+        assert sum(sizes) < 5 * baskets * size**2
+
     def test_two_baskets_that_hold_everything_are_not_paired_up(self, spark):
         members = spark.range(400_000).select(F.col("id") % 2, F.floor(F.col("id") / 2))
         partners = top_partners(members, limit=2, min_shared=2)

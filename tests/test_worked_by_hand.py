@@ -7,6 +7,7 @@ import pytest
 
 from reelbook.maintenance.rentals import rental_version_history, rentals_as_of
 from reelbook.plans.audits import duplicate_payment_audit, revenue_reconciliation
+from reelbook.plans.baskets import also_rented_films
 from reelbook.plans.films import film_peak_demand
 from reelbook.plans.revenue import revenue_cube
 from tests.support import bag, records, write_tables
@@ -106,3 +107,17 @@ def test_versions_follow_the_order_of_the_log(spark, changed):
 )
 def test_a_rental_has_one_state_at_any_moment(spark, changed, day, expected):
     assert bag(rentals_as_of(spark, changed, january(day)).select("rental_id", "staff_id")) == bag(expected)
+
+
+def test_films_rented_together_count_both_ways_despite_nulls_and_repeats(spark, tmp_path):
+    rented = {1: [1, 1, 2, 3, 5, None], 2: [1, 2, 3, 5, 9], 3: [1, 3, 4], 4: [3], 5: [1, 2], 6: [1, 2], None: [1, 2]}
+    accounts = [(1, "personal"), *((number, "personal") for number in range(1, 5)), (5, "business"), (6, None)]
+    source = write_tables(
+        tmp_path,
+        rental=records("customer_id inventory_id", *((who, copy) for who in rented for copy in rented[who])),
+        inventory=records("inventory_id film_id", (1, -1), (1, -1), (2, 20), (3, 2**40), (4, 40), (5, None)),
+        rental_customer=records("customer_id account_type", *accounts),
+    )
+    partners = {-1: [(2**40, 3), (20, 2)], 20: [(-1, 2), (2**40, 2)], 2**40: [(-1, 3), (20, 2)]}
+    expected = [(film, place, *other) for film in partners for place, other in enumerate(partners[film], start=1)]
+    assert bag(also_rented_films(spark, source)) == bag(expected)
