Scan payments once per refresh in category_revenue_incremental

Symptom: category_revenue_incremental read 48.0M rows to count 2.1M payments in three batches.
Evidence: The id range, the hot-key sample, the join and the open rest each went back to the payment table. Closed spans also searched it for undated rows, which they cannot hold.
Fix: Stage each batch once and work from that copy, which is removed after the refresh. Only the open batch is split into dated and undated rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 550 -> 470 s, shuffle 1.36 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 2.56 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 355 -> 355 MB; at 6 GB of input CPU 2040 -> 2022 s, shuffle 11.21 -> 9.79 GB, spill 0.00 -> 0.00 GB, read 33.88 -> 16.42 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 560 -> 376 s, shuffle 1.36 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 2.55 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 338 -> 355 MB.

@@ -12,7 +12,7 @@ from reelbook.functions.times import Moment, is_before, is_within, month_of
 from reelbook.maintenance.marks import from_mark, to_mark
 from reelbook.operators.joins import lookup
 from reelbook.plans import chains
-from reelbook.scratch import output_folder, stage
+from reelbook.scratch import output_folder, scratch_scope, stage, stage_apart
 from reelbook.sources.schemas import table_schema
 from reelbook.sources.tables import Source, Tables, open_tables
 from reelbook.storage.tables import Batch, StoredTable
@@ -46,12 +46,18 @@ class MonthlyRevenue:
         offered = tables.read("payment", *_PAYMENT).where(~is_before("recorded_at", from_mark(start)) & is_due)
         counted = self._table.read().where(F.isnotnull("copies")).select(*_PAYMENT, "copies")
         new = _uncounted(offered, counted.where(is_due))
-        # Rows without a time can name rentals of any age, so they are followed apart from the recent ones.
-        added = (_by_category(tables, new.where(test("recorded_at"))) for test in (F.isnull, F.isnotnull))
-        totals = reduce(DataFrame.unionByName, added, self.read()).groupBy("category", "month").agg(*payment_totals())
-        still_open = counted.unionByName(new) if until is None else counted.where(~is_due)
-        closed = None if until is None else Batch("recorded_at", to_mark(until))
-        self._table.replace(totals.unionByName(still_open, allowMissingColumns=True), closed)
+        # Following a batch reads it several times, so it is staged and the source is scanned only once.
+        with scratch_scope():
+            if until is None:
+                # Rows without a time can name rentals of any age, so they are followed apart from the recent ones.
+                parts = stage_apart(new, F.isnull("recorded_at"))
+                still_open, closed = reduce(DataFrame.unionByName, parts, counted), None
+            else:
+                parts = [stage(new.drop("recorded_at"))]
+                still_open, closed = counted.where(~is_due), Batch("recorded_at", to_mark(until))
+            entries = reduce(DataFrame.unionByName, (_by_category(tables, part) for part in parts), self.read())
+            totals = entries.groupBy("category", "month").agg(*payment_totals())
+            self._table.replace(totals.unionByName(still_open, allowMissingColumns=True), closed)
 
     def read(self) -> DataFrame:
         return self._table.read().where(F.isnull("copies")).select("category", "month", "payments", "revenue")
@@ -117,7 +123,7 @@ def _uncounted(offered: DataFrame, counted: DataFrame) -> DataFrame:
     if counted.isEmpty():
         return rows
     balances = rows.unionByName(counted.withColumn("copies", -F.col("copies"))).groupBy(*_PAYMENT).agg(*sums("copies"))
-    return stage(balances.where(F.col("copies") > 0))
+    return balances.where(F.col("copies") > 0)
 
 
 def _by_category(tables: Tables, payments: DataFrame) -> DataFrame:

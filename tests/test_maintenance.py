@@ -94,6 +94,36 @@ def test_odd_recording_times_hide_no_payment_and_none_is_followed_twice(spark, t
     assert closed == [(None, None, 7, Decimal("71.00"))]
 
 
+def test_each_refresh_scans_the_payments_once(spark, awkward, tmp_path, as_if_large):
+    tables, scanned = open_tables(spark, awkward), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    payments = tables.read("payment")
+    source = tables.replacing(payment=payments.mapInArrow(counting, payments.schema))
+    result = category_revenue_incremental(spark, source, str(tmp_path))
+    assert bag(result) == expected(category_revenue_incremental, awkward)
+    assert scanned.value == 3 * payments.count()
+
+
+@pytest.mark.parametrize("recorded_at", ["2023-05-01", "2024-07-01", None])
+def test_nulls_and_repeats_count_alike_in_any_batch_while_the_others_are_empty(spark, tmp_path, recorded_at):
+    payments = [*[(1, "1.00", "2023-04-30")] * 2, (1, None, None), (None, "2.00", None), (2, "4.00", None)]
+    source = write_tables(
+        tmp_path,
+        payment=records("rental_id amount payment_date recorded_at", *((*row, recorded_at) for row in payments)),
+        rental=records("rental_id inventory_id", (1, 1), (1, 1), (2, None)),
+        inventory=records("inventory_id film_id", (1, 1)),
+        film_category=records("film_id category_id", (1, 1), (1, 2)),
+        category=records("category_id", (1,)),
+    )
+    totals = [(None, date(2023, 4, 1), 4, Decimal("4.00")), (None, None, 2, None)]
+    assert bag(category_revenue_incremental(spark, source)) == bag(totals)
+
+
 @pytest.mark.parametrize("kept", ["payment_id % 2 = 0", "false"])
 def test_rewriting_a_month_touches_no_other(spark, awkward, tmp_path, kept):
     tables, june = open_tables(spark, awkward), date(2024, 6, 1)
