List pairs both ways beside giant baskets in also_rented_films

Symptom: With one customer holding a fifth of the rentals, counting each pair once raised the shuffle and the task memory of also_rented_films.
Evidence: A giant basket lets nearly every pair reach the minimum, so the mirrored counts outweighed the shorter lists.
Fix: List a pair one way only where a single basket cannot qualify it, and both ways otherwise.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 828 -> 739 s, shuffle 3.89 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.86 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3629 -> 2859 s, shuffle 25.70 -> 15.87 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 5.02 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 829 -> 793 s, shuffle 3.01 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.01 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 252 MB.

@@ -4,6 +4,7 @@ Pairs are not shuffled as rows. Each item is sent the lists of its companions, a
 receives them counts them and passes on only the best (the "stripes" of Lin and Dyer, 2010).
 
 * A pair is listed and counted once, for its less popular item, and the count then serves both items.
+  Where one basket can be enough, as beside giants, too many counts would follow, so pairs go both ways.
 * A list holds one tile of a basket, so its length is bounded. Nearly all baskets are a single tile.
 * A very common item's lists are spread over tasks, whose counts are then added up.
 * The giants, the largest baskets beyond one tile, send no lists at all. Each item carries a bit mask
@@ -58,24 +59,26 @@ def top_partners(
         )
         ordinary = reusable(lookup(members.where(~in_giant), masks, how="left").fillna(0, ["mask"]))
         partners = (
-            _contenders(ordinary, oversized, limit, min_shared, tile_size)
+            _contenders(ordinary, oversized, limit, min_shared, tile_size, one_way=False)
             .unionByName(_contenders_through_giants(masks, limit, min_shared, tile_size))
             .groupBy("item", "partner")
             .agg(F.max("shared").alias("shared"))
         )
     else:
-        partners = _contenders(_unmasked(members), oversized, limit, min_shared, tile_size)
+        partners = _contenders(_unmasked(members), oversized, limit, min_shared, tile_size, one_way=min_shared > 1)
     return _best(partners, limit).select("item", "position", "partner", "shared")
 
 
-def _contenders(members: DataFrame, oversized: DataFrame, limit: int, min_shared: int, tile_size: int) -> DataFrame:
+def _contenders(
+    members: DataFrame, oversized: DataFrame, limit: int, min_shared: int, tile_size: int, one_way: bool
+) -> DataFrame:
     """At least the first `limit` partners that each item meets in these baskets. `shared` includes giants."""
     is_hot = hot_keys(key_sample(members), ["item"])
-    lists = _companion_lists(members, oversized, tile_size)
+    lists = _companion_lists(members, oversized, tile_size, one_way)
     lists = lists.withColumn("is_spread", F.lit(False) if is_hot is None else is_hot)
     by_item = salted(lists, F.col("is_spread")).repartition("item", SALT).sortWithinPartitions("item")
     # Only partial counts need a shuffle to be added up.
-    partial, whole = stage_apart(_counted_within_tasks(by_item, limit, min_shared), F.col("is_partial"))
+    partial, whole = stage_apart(_counted_within_tasks(by_item, limit, min_shared, one_way), F.col("is_partial"))
     return (
         partial.groupBy("item", "partner")
         .agg(F.sum("baskets").alias("baskets"), F.max("giants").alias("giants"))
@@ -130,18 +133,19 @@ def _nearest_masks(leaders: DataFrame, limit: int, min_shared: int, tile_size: i
     return met.select("own", "met").mapInArrow(compare, "item bigint, partner bigint, shared bigint")
 
 
-def _companion_lists(members: DataFrame, oversized: DataFrame, tile_size: int) -> DataFrame:
-    """For every member and every tile of its basket: `item`, `mask`, and the tile's `partners` that come before it.
+def _companion_lists(members: DataFrame, oversized: DataFrame, tile_size: int, one_way: bool) -> DataFrame:
+    """For every member and every tile of its basket: `item`, `mask`, the tile's `partners` and their masks.
 
-    Popular items come first, and then low ids. The partners' masks are given only where the item has one to compare.
+    With `one_way`, these are only the partners before the item, where popular items come first and then low ids.
+    The partners' masks are given only where the item has one to compare.
     """
     tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
     two_tiles = Window.partitionBy("basket", "low", "high").orderBy(F.desc("popularity"), "item")
-    before = two_tiles.rowsBetween(Window.unboundedPreceding, -1)
+    met = two_tiles.rowsBetween(Window.unboundedPreceding, -1 if one_way else Window.unboundedFollowing)
 
     def listed(column: str) -> Column:
         in_low = F.col("tile") == F.col("low")
-        lows, highs = (F.collect_list(F.when(side, F.col(column))).over(before) for side in (in_low, ~in_low))
+        lows, highs = (F.collect_list(F.when(side, F.col(column))).over(met) for side in (in_low, ~in_low))
         return F.when(F.col("other") == F.col("low"), lows).otherwise(highs)
 
     return (
@@ -157,8 +161,8 @@ def _companion_lists(members: DataFrame, oversized: DataFrame, tile_size: int) -
     )
 
 
-def _counted_within_tasks(lists: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    """Count the pairs in each Arrow batch of lists, which come sorted by item, and give them both ways round.
+def _counted_within_tasks(lists: DataFrame, limit: int, min_shared: int, one_way: bool) -> DataFrame:
+    """Count the pairs in each Arrow batch of lists, which come sorted by item. Pairs listed `one_way` are mirrored.
 
     Where an item's lists all lie in one batch, a pair is kept only among the best of either of its items.
     Of an item that is spread, or that may go on in a neighbouring batch, all counts are passed on to be added up.
@@ -175,7 +179,8 @@ def _counted_within_tasks(lists: DataFrame, limit: int, min_shared: int) -> Data
             "giants": np.bitwise_count(masks).astype(np.int8),
             "is_partial": is_partial[rows],
         }
-        counts = pa.table(meetings).group_by(list(meetings), use_threads=False).aggregate([([], "count_all")])
+        others = pa.table(meetings).filter(meetings["item"] != meetings["partner"])
+        counts = others.group_by(list(meetings), use_threads=False).aggregate([([], "count_all")])
         return counts.rename_columns({"count_all": "baskets"})
 
     def cut(counts: pa.Table) -> pa.Table:
@@ -193,7 +198,8 @@ def _counted_within_tasks(lists: DataFrame, limit: int, min_shared: int) -> Data
             for piece in pa.table(batch).to_batches(1 + len(batch) // pieces):
                 counts = count(piece)
                 yield from cut(counts).to_batches()
-                yield from cut(counts.rename_columns({"item": "partner", "partner": "item"})).to_batches()
+                if one_way:
+                    yield from cut(counts.rename_columns({"item": "partner", "partner": "item"})).to_batches()
 
     # Spark hands empty lists to Arrow much faster than a long run of null ones.
     lists = lists.withColumn("partner_masks", F.coalesce("partner_masks", F.array()))
