@@ -80,4 +80,5 @@ class RentalPaymentMatch(StreamJob):
         # A rental whose hour runs into an unread period is out of the batch's reach, and would lose its payments there.
         rentals = rentals.where(period_of(F.col("rental_date") + within, self.period).isin(periods))
         payments = with_keys(narrowed_to(self._payments.read(periods), end_ids), ids).select(*_PAYMENT)
-        return rentals.unionByName(payments, allowMissingColumns=True)
+        # Staged, so that the task which picks a hot rental's payments need not also hold them to drop copies.
+        return stage(rentals.unionByName(payments, allowMissingColumns=True))
